@@ -1,0 +1,281 @@
+"""Start the agents and jobs from the command line: ``python -m leadflow --help``."""
+
+from __future__ import annotations
+
+import argparse
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from leadflow import plans, streaming
+from leadflow.agents.hotels import hotel_agent
+from leadflow.agents.leads import INCOMING, LeadChain, nurture_agent, outreach_agent, research_agent, scoring_agent
+from leadflow.agents.prompts import DEFAULT_PRODUCT
+from leadflow.agents.spec import Agent
+from leadflow.agents.tools import campaign_tools, hotel_tools, research_tools
+from leadflow.models import stand_ins
+from leadflow.models.base import Model
+from leadflow.models.hosted import KEY_VARIABLE, hosted_model
+from leadflow.plans.backfill import Backfill
+from leadflow.plans.master_data import CrmMirror, LeadMaster
+from leadflow.session import build_session
+from leadflow.sources.broker import BrokerTopic, read_properties
+from leadflow.sources.catalog import TableTopic
+from leadflow.sources.tables import SCHEMAS, Tables
+from leadflow.sources.topics import EARLIEST, LATEST, FolderTopic, Topic
+from leadflow.storage import Location
+from leadflow.streaming.deduplication import RedeliveryFilter
+from leadflow.streaming.lead_files import LeadFileLoader
+from leadflow.streaming.monitors import FailureAlerts, ReplyTracker, RouteCounts
+from leadflow.streaming.people import CampaignCooldown, GuestSessions, LatestEvaluations
+from leadflow.streaming.preview import RoutePreview
+from leadflow.streaming.relay import relay
+from leadflow.streaming.runner import AgentRunner, topics_of
+from leadflow.streaming.runtime import FOREVER, UNTIL_CAUGHT_UP, Trigger, wait_for
+from leadflow.streaming.table_jobs import campaign_table_job, research_table_job, scoring_table_job
+
+LEAD_AGENTS = LeadChain._fields
+
+_STAND_INS = {
+    "research": stand_ins.research,
+    "scoring": stand_ins.scoring,
+    "outreach": stand_ins.outreach,
+    "nurture": stand_ins.nurture,
+    "hotel": stand_ins.hotel_report,
+}
+
+# Each stateful job with the tables whose schemas its inputs have.
+_MONITORS = {
+    "redeliveries": (RedeliveryFilter, ["scored_leads"]),
+    "route-counts": (RouteCounts, ["scored_leads"]),
+    "latest-evaluations": (LatestEvaluations, ["scored_leads"]),
+    "cooldown": (CampaignCooldown, ["scored_leads"]),
+    "preview": (RoutePreview, ["scored_leads"]),
+    "guest-sessions": (GuestSessions, ["hotel_requests"]),
+    "failure-alerts": (FailureAlerts, ["model_calls"]),
+    "replies": (ReplyTracker, ["hotel_requests", "model_calls"]),
+}
+_MASTER_TABLES = {"leads": (LeadMaster, "incoming_leads"), "crm": (CrmMirror, "crm_activities")}
+
+
+def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the library that needs just ``(spark, data_dir)``, by name."""
+    found = {}
+    for package in (plans, streaming):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+                parameters = inspect.signature(function).parameters.values()
+                if [item.name for item in parameters if item.default is item.empty] == ["spark", "data_dir"]:
+                    found[name] = function
+    return dict(sorted(found.items()))
+
+
+def _model(options: argparse.Namespace, agent: str) -> Model:
+    if options.model:
+        model = pkgutil.resolve_name(options.model)
+        return model if isinstance(model, Model) else model(agent)
+    if options.hosted:
+        url, model_id = options.hosted
+        return hosted_model(model_id, url, options.key_variable)
+    if options.stand_in:
+        return stand_ins.stand_in(_STAND_INS[agent])
+    raise SystemExit("choose a model with --hosted, --model or --stand-in")
+
+
+def _agents(options: argparse.Namespace, tables: Tables, names: Sequence[str]) -> list[Agent]:
+    """Built-in agents by name, ``chain`` for the four lead agents, or ``module:function`` for one's own."""
+    shared_tools = cache(lambda: campaign_tools(tables))
+    built_in = {
+        "research": lambda model: research_agent(model, research_tools(tables), options.product),
+        "scoring": lambda model: scoring_agent(model, options.product),
+        "outreach": lambda model: outreach_agent(model, shared_tools(), options.product),
+        "nurture": lambda model: nurture_agent(model, shared_tools(), options.product),
+        "hotel": lambda model: hotel_agent(model, hotel_tools(tables)),
+    }
+    agents = []
+    for name in names:
+        if name == "chain":
+            agents += _agents(options, tables, LEAD_AGENTS)
+        elif name in built_in:
+            agents.append(built_in[name](_model(options, name)))
+        elif ":" in name:
+            agents += pkgutil.resolve_name(name)(tables)
+        else:
+            raise SystemExit(f"unknown agent {name!r}; choose from chain, {', '.join(built_in)}, or give module:function")
+    return agents
+
+
+def _broker_topic(spark: SparkSession, options: argparse.Namespace, name: str, start: str) -> Topic:
+    producer = read_properties(options.producer_properties) if options.producer_properties else None
+    return BrokerTopic(spark, name, read_properties(options.broker), start, producer_properties=producer)
+
+
+def _topic(spark: SparkSession, options: argparse.Namespace, name: str) -> Topic:
+    if options.broker:
+        return _broker_topic(spark, options, name, options.start or LATEST)
+    return FolderTopic(Location(spark, options.topics) / name, options.start or EARLIEST)
+
+
+def _trigger(options: argparse.Namespace) -> Trigger:
+    return UNTIL_CAUGHT_UP if options.once else FOREVER
+
+
+def _run_agents(spark: SparkSession, options: argparse.Namespace) -> None:
+    agents = _agents(options, Tables(spark, options.tables), options.agents)
+    if options.dead_letters:
+        agents = [replace(agent, dead_letters=options.dead_letters) for agent in agents]
+    topics = {name: _topic(spark, options, name) for name in topics_of(agents)}
+    runner = AgentRunner(agents, topics, Location(spark, options.checkpoints), options.echo)
+    if options.once:
+        runner.catch_up()
+    else:
+        wait_for(runner.start())
+
+
+def _run_table_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.step == "scoring":
+        job = scoring_table_job(spark, _model(options, "scoring"), options.product)
+    else:
+        [agent] = _agents(options, Tables(spark, options.tables), [options.step])
+        job = research_table_job(agent) if options.step == "research" else campaign_table_job(agent)
+
+    def declared(name: str) -> Topic:
+        if options.broker:
+            return _broker_topic(spark, options, name, EARLIEST)
+        declare = TableTopic.declare_input if name == INCOMING else TableTopic.declare_output
+        return declare(name, Location(spark, options.topics) / name)
+
+    tables = {name: declared(name) for name in (job.source, job.target)}
+    wait_for([job.start(tables, Location(spark, options.checkpoints), _trigger(options))])
+
+
+def _run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables, backfill = Tables(spark, options.tables), Backfill(Location(spark, options.output))
+    chain = LeadChain(*_agents(options, tables, LEAD_AGENTS))
+    backfill.run(tables.read("incoming_leads"), chain, options.first_day, options.last_day)
+    backfill.account().orderBy("produced_on", ascending=False).show()
+
+
+def _run_monitor(spark: SparkSession, options: argparse.Namespace) -> None:
+    make_job, tables = _MONITORS[options.job]
+    if len(options.inputs) != len(tables):
+        raise SystemExit(f"{options.job} needs one input folder for each of: {', '.join(tables)}")
+    streams = [
+        spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(path)
+        for table, path in zip(tables, options.inputs)
+    ]
+    job = make_job(Location(spark, options.output))
+    wait_for([job.start(*streams, _trigger(options))])
+    job.read().show()
+
+
+def _run_relay(spark: SparkSession, options: argparse.Namespace) -> None:
+    ends = [_broker_topic(spark, options, options.topic, options.start), FolderTopic(Location(spark, options.folder), options.start)]
+    source, target = ends if options.direction == "from-broker" else reversed(ends)
+    wait_for([relay(source, target, Location(spark, options.checkpoint), _trigger(options))])
+
+
+def _run_ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    wait_for(LeadFileLoader(Location(spark, options.output)).start(Location(spark, options.export), _trigger(options)))
+
+
+def _run_merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    make_table, schema_of = _MASTER_TABLES[options.table]
+    rows = spark.read.schema(SCHEMAS[schema_of]).parquet(options.input)
+    applied = make_table(Location(spark, options.output)).merge(rows, options.load)
+    print(f"load {options.load}: {'applied' if applied else 'was applied before'}")
+
+
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = queries()[options.name](spark, options.tables)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
+def _parser() -> argparse.ArgumentParser:
+    tables, once, models, endpoints = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    tables.add_argument("--tables", required=True, help="folder of the input tables")
+    once.add_argument("--once", action="store_true", help="work off what is waiting and stop")
+
+    model = models.add_mutually_exclusive_group()
+    model.add_argument("--hosted", nargs=2, metavar=("URL", "MODEL_ID"), help="a chat-completions service")
+    model.add_argument("--model", metavar="MODULE:NAME", help="a Model, or a function from agent name to Model")
+    model.add_argument("--stand-in", action="store_true", help="dry run with deterministic replies")
+    models.add_argument("--key-variable", default=KEY_VARIABLE, help="executor environment variable with the service's key")
+    models.add_argument("--product", default=DEFAULT_PRODUCT, help="what is being sold, for the prompts")
+
+    place = endpoints.add_mutually_exclusive_group(required=True)
+    place.add_argument("--topics", help="folder with one subfolder per topic")
+    place.add_argument("--broker", metavar="PROPERTIES", help="client properties file of a Kafka broker")
+    endpoints.add_argument("--producer-properties", help="other client properties for writing")
+    endpoints.add_argument("--checkpoints", required=True, help="folder for the positions of the streams")
+
+    parser = argparse.ArgumentParser(prog="leadflow", description="Model-driven lead and guest enrichment on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable | None, description: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=description, description=description, parents=parents)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    agents = command("agents", _run_agents, "run agents as streams", tables, endpoints, models, once)
+    agents.add_argument("agents", nargs="+", help=f"{', '.join(_STAND_INS)}, chain, or MODULE:FUNCTION from Tables to agents")
+    agents.add_argument("--start", choices=(EARLIEST, LATEST), help="default: latest on a broker, earliest in a folder")
+    agents.add_argument("--dead-letters", metavar="TOPIC", help="send failed messages here instead of forwarding them")
+    agents.add_argument("--echo", action="store_true", help="print every message that is received")
+
+    table_job = command("table-job", _run_table_job, "run a lead step between declared tables", tables, endpoints, models, once)
+    table_job.add_argument("step", choices=LEAD_AGENTS)
+
+    backfill = command("backfill", _run_backfill, "reprocess the lead history into daily tables", tables, models)
+    backfill.add_argument("--output", required=True, help="folder of the daily tables")
+    backfill.add_argument("--first-day", type=date.fromisoformat, help="default: from the beginning")
+    backfill.add_argument("--last-day", type=date.fromisoformat, help="included; default: to the end")
+
+    monitor = command("monitor", _run_monitor, "run a stateful job over growing Parquet folders", once)
+    monitor.add_argument("job", choices=_MONITORS)
+    monitor.add_argument("inputs", nargs="+")
+    monitor.add_argument("--output", required=True, help="folder of the job's state and result")
+
+    copy = command("relay", _run_relay, "copy a topic between a broker and a folder", once)
+    copy.add_argument("direction", choices=("from-broker", "to-broker"))
+    copy.add_argument("topic")
+    copy.add_argument("folder")
+    copy.add_argument("--broker", required=True, metavar="PROPERTIES", help="client properties file")
+    copy.add_argument("--checkpoint", required=True, help="folder for the position of the stream")
+    copy.add_argument("--start", choices=(EARLIEST, LATEST), default=EARLIEST)
+    copy.set_defaults(producer_properties=None)
+
+    ingest = command("ingest", _run_ingest, "load exported lead files into a typed table", once)
+    ingest.add_argument("export")
+    ingest.add_argument("--output", required=True, help="folder of the lead table and the quarantine")
+
+    merge = command("merge", _run_merge, "merge one load into the lead master or the CRM mirror")
+    merge.add_argument("table", choices=_MASTER_TABLES)
+    merge.add_argument("input", help="Parquet rows of the load")
+    merge.add_argument("--load", required=True, help="name of the load; a known name is skipped")
+    merge.add_argument("--output", required=True, help="folder of the stored table")
+
+    query = command("query", _run_query, "run one query over the tables", tables)
+    query.add_argument("name", choices=queries(), metavar="NAME", help="see the command 'list'")
+    query.add_argument("--output", help="write the result to this new Parquet folder instead of showing some of it")
+
+    command("list", None, "list the queries")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = _parser().parse_args(arguments)
+    if options.command == "list":
+        for name, function in queries().items():
+            print(f"{name}: {function.__doc__.splitlines()[0]}")
+    else:
+        options.run(build_session(f"leadflow {options.command}"), options)

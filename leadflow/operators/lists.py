@@ -1,0 +1,12 @@
+"""Turning list columns into rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def numbered(rows: DataFrame, items: Column, number: str, item: str) -> DataFrame:
+    """One row per element, numbered from 1. A row without elements stays, with 0 and null."""
+    exploded = rows.select("*", F.posexplode_outer(items).alias(number, item))
+    return exploded.withColumn(number, F.coalesce(F.col(number) + 1, F.lit(0)))
