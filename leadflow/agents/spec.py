@@ -20,6 +20,7 @@ from leadflow.sources.outputs import checked_name
 from leadflow.sources.tables import MESSAGE_COLUMNS, parsed
 
 DECLINED = "declined"
+NO_TEXT = "no_text"
 REPLY_NOT_JSON = "reply_not_json"
 
 
@@ -34,7 +35,8 @@ class OnError(Enum):
         """The message untouched, the word ``failed``, or the cause of the error."""
         if self is OnError.FAILED:
             return F.lit("failed")
-        return F.col("raw_data" if self is OnError.ORIGINAL else "cause")
+        # A message without text stays without text.
+        return F.col("raw_data") if self is OnError.ORIGINAL else F.nullif("cause", F.lit(NO_TEXT))
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -92,7 +94,7 @@ class Agent:
             rows = parsed(rows)
         if self.takes is not None:
             rows = rows.where(self.takes)
-        no_text = F.when(F.isnull("raw_data"), "no_text")
+        no_text = F.when(F.isnull("raw_data"), NO_TEXT)
         rows = rows.withColumn("obstacle", no_text if self.obstacle is None else self.obstacle)
         return self._published(self._answered(rows))
 

@@ -17,6 +17,7 @@ from leadflow.functions.leads import DISQUALIFY, ENGAGE, NURTURE
 from leadflow.models.base import Choice, Client, LeadModels, Model, Request, ToolCall
 
 _HOTEL_ID = re.compile(r"Hotel ID: \|([^|]*)")
+_NAMES_A_HOST = re.compile(r"(?:https?://)?+(?:www\.)?+[^/?#:]")
 _DECODER = json.JSONDecoder()
 
 
@@ -52,7 +53,9 @@ def _results(request: Request) -> dict:
 
 def _request_tools(request: Request, known: dict[str, str]) -> list[Choice]:
     """Request every offered tool, with empty text for the arguments that are not known."""
-    known = {"url": known.get("company_website", ""), **known}
+    _, at, email_domain = known.get("email", "").rpartition("@")
+    website = known.get("company_website", "")
+    known = {**known, "url": website if _NAMES_A_HOST.match(website.strip(" ").lower()) or not at else email_domain}
     requests = [
         ToolCall(
             f"call_{len(request.turns)}_{number}",

@@ -54,7 +54,10 @@ class AppendTable:
         return True
 
     def read(self) -> DataFrame:
-        return self.location.spark.read.schema(self._schema).parquet(self.location.path)
+        """The deliveries so far. They are named one by one, or Spark would take two reads for the same."""
+        folders = [self.folder_of(delivery).path for delivery in self.deliveries()]
+        reader = self.location.spark.read.schema(self._schema).option("basePath", self.location.path)
+        return reader.parquet(*folders) if folders else no_rows(self.location.spark, self._schema)
 
     def stream(self, **options: str) -> DataFrame:
         return self.location.spark.readStream.schema(self._schema).options(**options).parquet(self.location.path)
