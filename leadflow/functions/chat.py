@@ -27,10 +27,11 @@ def tool_requests(choices: Column) -> Column:
     return or_empty(F.flatten(F.array_compact(choices["tool_calls"])))
 
 
-def turn(role: str, content: Column, tool_call_id: Column | None = None, tool_calls: Column | None = None) -> Column:
-    nothing = F.lit(None)
-    parts = (F.lit(role), content, nothing if tool_call_id is None else tool_call_id, nothing if tool_calls is None else tool_calls)
-    return F.struct(*parts).cast(f"struct<role:string,content:string,tool_call_id:string,tool_calls:{TOOL_CALLS_TYPE}>")
+def turn(role: str, content: Column, **links: Column) -> Column:
+    """One turn. A tool's turn links to its ``tool_call_id``, an assistant's may hold ``tool_calls``."""
+    unlinked = {"tool_call_id": F.expr("CAST(NULL AS string)"), "tool_calls": F.expr(f"CAST(NULL AS {TOOL_CALLS_TYPE})")}
+    fields = {"role": F.lit(role), "content": content, **unlinked, **links}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
 def opening_turns(system: Column, prompt: Column) -> Column:
@@ -49,7 +50,7 @@ def tool_turns(choices: Column, results: Column) -> Column:
         answered_before = F.size(tool_requests(F.slice(choices, 1, position)))
         answers = F.transform(
             or_empty(requests),
-            lambda request, index: turn("tool", F.get(results, answered_before + index), request["id"]),
+            lambda request, index: turn("tool", F.get(results, answered_before + index), tool_call_id=request["id"]),
         )
         return F.concat(F.array(turn("assistant", choice["content"], tool_calls=requests)), answers)
 

@@ -72,13 +72,14 @@ def elements(value: Column | str, path: str = "") -> Column:
     return _get(value, path, "array<variant>")
 
 
-def is_text(value: Column | str, path: str = "") -> Column:
-    return F.schema_of_variant(child(value, path) if path else value).eqNullSafe("STRING")
-
-
 def text_at(value: Column | str, path: str = "") -> Column:
     """A JSON string as text; null for anything else."""
-    return F.when(is_text(value, path), _get(value, path, "string"))
+    # Every JSON value casts to a string, but only a string casts to binary.
+    return _get(value, path, "binary").cast("string")
+
+
+def is_text(value: Column | str, path: str = "") -> Column:
+    return F.isnotnull(_get(value, path, "binary"))
 
 
 def is_text_list(value: Column | str, path: str = "") -> Column:
@@ -108,15 +109,14 @@ def valid_score(value: Column | str, path: str = "") -> Column:
 
 def json_type(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``boolean``, ``null``, ``number``, or ``broken``."""
-    kind = F.schema_of_variant(value)
     return first_that_applies(
         {
             "broken": value.isNull(),
+            "string": is_text(value),
             "object": is_object(value),
             "array": elements(value).isNotNull(),
-            "string": kind == "STRING",
-            "boolean": kind == "BOOLEAN",
-            "null": kind == "VOID",
+            "null": F.is_variant_null(value),
+            "boolean": F.schema_of_variant(value) == "BOOLEAN",
         },
         otherwise="number",
     )

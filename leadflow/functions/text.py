@@ -48,8 +48,8 @@ def comma_joined(texts: Column | str) -> Column:
 
 
 def names_that_apply(conditions: Mapping[str, Column]) -> Column:
-    """The list of those names whose condition is true."""
-    return F.array_compact(F.array(*[F.when(condition, name) for name, condition in conditions.items()]))
+    """The names whose condition is true, sorted and joined by commas."""
+    return F.concat_ws(",", *[F.when(conditions[name], name) for name in sorted(conditions)])
 
 
 def first_that_applies(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:

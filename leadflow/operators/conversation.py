@@ -27,10 +27,10 @@ def predict_with_tools(rows: DataFrame, model: Model, prompt: Column, tools: Too
     Adds ``status``, ``reply`` and ``error``. A failed first call or a request that cannot be served
     ends that row's conversation. With ``repeat_prompt`` the prompt is put again after the results.
     """
-    start = opening(model, prompt)
-    served = _serve(_first_round(rows, model, start, tools), tools)
-    served = served.withColumns({"_failure": _failure(), "_choices": F.col("response.choices")})
-    turns = follow_up(start, F.col("_choices"), F.col("served.result"), F.lit(repeat_prompt))
+    start = opening(model, F.col("_prompt"))
+    served = _serve(_first_round(rows.withColumn("_prompt", prompt), model, start, tools), tools)
+    served = served.withColumn("_failure", _failure())
+    turns = follow_up(start, F.col("response.choices"), F.col("served.result"), F.lit(repeat_prompt))
     answered = ask(served, model, F.when(F.isnull("_failure"), turns), tools.declarations())
     answered = answered.withColumn("response", F.coalesce("_failure", "response"))
     return with_reply(answered.select(*rows.columns, "response"))

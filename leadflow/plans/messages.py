@@ -22,7 +22,7 @@ from leadflow.functions.leads import (
     research_obstacle,
     scoring_obstacle,
 )
-from leadflow.functions.text import clean, comma_joined, fill, first_that_applies, is_filled, names_that_apply
+from leadflow.functions.text import clean, fill, first_that_applies, is_filled, names_that_apply
 from leadflow.operators.concurrency import ERROR, OK
 from leadflow.operators.lists import numbered
 from leadflow.sources.tables import LEAD_TOPICS, TOPICS, Tables, parsed
@@ -148,16 +148,15 @@ def render_scoring_prompts(spark: SparkSession, data_dir: str, template: str = S
 
 def flag_thin_leads(spark: SparkSession, data_dir: str, min_words: int = 10) -> DataFrame:
     """Mark leads for review that left a required field blank or said very little. None is dropped."""
-    filled = names_that_apply({name: is_filled(lead_field(name)) for name in LEAD_FIELDS})
+    filled = {name: is_filled(lead_field(name)) for name in LEAD_FIELDS}
     word_count = F.regexp_count(lead_field("project_description"), F.lit(r"[^ \t\n\r]+"))
     return (
         Tables(spark, data_dir)
         .leads()
-        .withColumn("filled", filled)
         .select(
             "message_id",
-            F.size("filled").alias("filled_fields"),
-            comma_joined(F.array_except(F.lit(list(REQUIRED_FIELDS)), "filled")).alias("blank_required"),
+            sum(flag.cast("int") for flag in filled.values()).alias("filled_fields"),
+            names_that_apply({name: ~filled[name] for name in REQUIRED_FIELDS}).alias("blank_required"),
             F.coalesce(word_count, F.lit(0)).alias("description_words"),
         )
         .withColumn("needs_review", (F.col("blank_required") != "") | (F.col("description_words") < min_words))

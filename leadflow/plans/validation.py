@@ -24,7 +24,7 @@ from leadflow.functions.documents import (
 )
 from leadflow.functions.hotels import REPORT
 from leadflow.functions.leads import EMAIL_KEYS, LEAD_FIELDS, NEXT_STEPS, REQUIRED_FIELDS, has_evaluation, is_lead, lead_field
-from leadflow.functions.text import comma_joined, first_that_applies, is_email, is_uri, mapped, names_that_apply
+from leadflow.functions.text import first_that_applies, is_email, is_uri, mapped, names_that_apply
 from leadflow.sources.call_log import answers, by_agent, calls, succeeded
 from leadflow.sources.tables import Tables, parsed
 from leadflow.storage import RunFolder, stored
@@ -48,7 +48,7 @@ _OFFER_TEXTS = ("enhancement", "details", "justification")
 
 def checked(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """Add ``valid`` and ``violations``, given each code with the condition under which it is violated."""
-    rows = rows.withColumn("violations", comma_joined(names_that_apply(rules)))
+    rows = rows.withColumn("violations", names_that_apply(rules))
     return rows.withColumn("valid", F.col("violations") == "")
 
 
