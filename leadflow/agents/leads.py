@@ -37,7 +37,9 @@ def _part(key: str) -> Column:
     return json_text(child("doc", key))
 
 
-def research_agent(model: Model, tools: Toolbox, product: str = DEFAULT_PRODUCT, wording: Wording = prompts.RESEARCH) -> Agent:
+def research_agent(
+    model: Model, tools: Toolbox, product: str = DEFAULT_PRODUCT, wording: Wording = prompts.RESEARCH
+) -> Agent:
     """Adds the model's research to each lead as ``context`` and keeps everything else."""
     return Agent(
         name="research",
@@ -56,7 +58,10 @@ def research_agent(model: Model, tools: Toolbox, product: str = DEFAULT_PRODUCT,
 
 
 def scoring_agent(
-    model: Model, product: str = DEFAULT_PRODUCT, wording: Wording = prompts.SCORING, timeout: float = SCORING_TIMEOUT_SECONDS
+    model: Model,
+    product: str = DEFAULT_PRODUCT,
+    wording: Wording = prompts.SCORING,
+    timeout: float = SCORING_TIMEOUT_SECONDS,
 ) -> Agent:
     """Publishes each researched lead with the model's evaluation, and without the research.
 
@@ -70,19 +75,25 @@ def scoring_agent(
         handoffs=[SCORED],
         reads_json=True,
         obstacle=scoring_obstacle(),
-        prompt=fill(wording.template, F.lit(product), _part("lead_data"), F.when(is_text("doc", "context"), _part("context"))),
+        prompt=fill(
+            wording.template, F.lit(product), _part("lead_data"), F.when(is_text("doc", "context"), _part("context"))
+        ),
         replies_json=True,
         payload=scored_record(),
         on_error=OnError.ORIGINAL,
     )
 
 
-def outreach_agent(model: Model, tools: Toolbox, product: str = DEFAULT_PRODUCT, wording: Wording = prompts.OUTREACH) -> Agent:
+def outreach_agent(
+    model: Model, tools: Toolbox, product: str = DEFAULT_PRODUCT, wording: Wording = prompts.OUTREACH
+) -> Agent:
     """Writes one personal email for each lead marked for active engagement."""
     return _campaign_agent("outreach", model, tools, product, wording)
 
 
-def nurture_agent(model: Model, tools: Toolbox, product: str = DEFAULT_PRODUCT, wording: Wording = prompts.NURTURE) -> Agent:
+def nurture_agent(
+    model: Model, tools: Toolbox, product: str = DEFAULT_PRODUCT, wording: Wording = prompts.NURTURE
+) -> Agent:
     """Writes a sequence of three emails for each lead marked for nurturing."""
     return _campaign_agent("nurture", model, tools, product, wording)
 

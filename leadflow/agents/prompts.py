@@ -68,7 +68,8 @@ HOTEL_INSIGHTS = Wording(
     "Look up the reviews and amenities of the hotel that this guest viewed. Answer with one object of\n"
     "guest_id, hotel_id, hotel_name, location and hotel_and_guest_research_report, which holds:\n"
     "- guest_preference_alignment: room_match_score, amenities_match_score (0 to 100, as text), overall_alignment\n"
-    "- room_and_view_recommendation: recommended_room_type, reason_for_recommendation, available_views, bed_configuration\n"
+    "- room_and_view_recommendation: recommended_room_type, reason_for_recommendation,\n"
+    "  available_views, bed_configuration\n"
     "- amenities_and_services_match: lists matching_amenities, unavailable_amenities, recommended_alternatives\n"
     "- guest_experience_insights: potential_gaps (list of issue, suggestion) and guest_sentiment_analysis\n"
     "  (recent_reviews_match_guest_preferences, notable_review_highlights, areas_for_improvement)\n"

@@ -10,16 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.documents import with_json
-from leadflow.functions.leads import PASSTHROUGH
 from leadflow.models.base import Model
-from leadflow.operators.concurrency import ERROR, OK
 from leadflow.operators.conversation import predict_with_tools
 from leadflow.operators.inference import predict, spread
 from leadflow.operators.tools import Toolbox
 from leadflow.sources.outputs import checked_name
 from leadflow.sources.tables import MESSAGE_COLUMNS, parsed
+from leadflow.statuses import DECLINED, ERROR, OK, PASSTHROUGH
 
-DECLINED = "declined"
 NO_TEXT = "no_text"
 REPLY_NOT_JSON = "reply_not_json"
 
@@ -53,6 +51,7 @@ class Agent:
         repeat_prompt: Whether the prompt is put again after the tool results.
         payload: What is published, from the ``reply`` text and, if ``replies_json``, from that text
             as JSON in ``answer``. By default the reply as it is.
+        repairs_replies: Whether a JSON reply is also accepted inside a code fence or after prose.
         on_error: What is published instead when something fails.
         dead_letters: A topic that receives the failed messages, untouched, instead of the handoffs.
     """
@@ -69,6 +68,7 @@ class Agent:
     takes: Column | None = None
     obstacle: Column | None = None
     replies_json: bool = False
+    repairs_replies: bool = False
     payload: Column | None = None
     on_error: OnError = OnError.CAUSE
     dead_letters: str | None = None
@@ -89,7 +89,7 @@ class Agent:
 
         The model is called when the result is computed, so write it once.
         """
-        rows = spread(messages.select(*MESSAGE_COLUMNS))
+        rows = spread(messages.select(*MESSAGE_COLUMNS), self.model)
         if self.reads_json:
             rows = parsed(rows)
         if self.takes is not None:
@@ -109,7 +109,7 @@ class Agent:
         obstacle, status = F.col("obstacle"), F.col("status")
         no_reply = F.when(F.isnull("reply"), "no_prompt")
         if self.replies_json:
-            rows = with_json(rows, "answer", F.col("reply"))
+            rows = with_json(rows, "answer", F.col("reply"), self.repairs_replies)
             no_reply = no_reply.when(F.isnull("answer"), REPLY_NOT_JSON)
         harmless = obstacle.isin(PASSTHROUGH, DECLINED)
         cause = F.coalesce(obstacle, "error", no_reply)

@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 from leadflow.agents import prompts
 from leadflow.agents.leads import ROUTES
 from leadflow.agents.prompts import DEFAULT_PRODUCT, Wording
-from leadflow.agents.spec import DECLINED, REPLY_NOT_JSON, Agent, OnError
+from leadflow.agents.spec import REPLY_NOT_JSON, Agent, OnError
 from leadflow.functions.documents import LEADING_SCALAR, ONLY_WHITE_SPACE, has_key
 from leadflow.functions.leads import next_step, research_obstacle
-from leadflow.functions.text import NOT_PRINTABLE_ASCII, first_that_applies, format_pattern
+from leadflow.functions.text import KEEP_PRINTABLE_ASCII, first_that_applies, format_pattern
 from leadflow.models.base import SCORING_TIMEOUT_SECONDS, Model
 from leadflow.operators.inference import RESPONSE_TYPE, model_function
 from leadflow.session import prepare
 from leadflow.sources.catalog import sql_literal, sql_name
+from leadflow.statuses import DECLINED
 
 
 def _define(spark: SparkSession, signature: str, body: str) -> None:
@@ -38,34 +39,26 @@ def _define(spark: SparkSession, signature: str, body: str) -> None:
 
 def register_text_functions(spark: SparkSession) -> None:
     """Register ``clean_text(text)`` and ``read_json(text)``."""
-    _define(prepare(spark), "clean_text(text STRING)", f"regexp_replace(text, {sql_literal(NOT_PRINTABLE_ASCII)}, '')")
+    _define(
+        prepare(spark), "clean_text(text STRING)", f"regexp_replace(text, {sql_literal(KEEP_PRINTABLE_ASCII)}, '$1')"
+    )
     _define(
         spark,
         "read_json(text STRING)",
         f"""coalesce(
             try_parse_json(text),
-            try_parse_json(if(text RLIKE {sql_literal(ONLY_WHITE_SPACE)}, 'null', regexp_extract(text, {sql_literal(LEADING_SCALAR)}))))""",
+            try_parse_json(if(
+                text RLIKE {sql_literal(ONLY_WHITE_SPACE)},
+                'null',
+                regexp_extract(text, {sql_literal(LEADING_SCALAR)}))))""",
     )
 
 
 def register_model(spark: SparkSession, name: str, model: Model) -> None:
     """Register ``name(prompt)``: one call without tools, giving a struct of ``status``, ``reply`` and ``error``."""
-    spark.udf.register(f"{sql_name(name)}_chat", model_function(spark, model))
-    _define(
-        spark,
-        f"{name}_reply(response {RESPONSE_TYPE})",
-        """struct(
-            response.status,
-            if(response.status = 'ok', array_join(response.choices.content, '\\n', ''), NULL) AS reply,
-            response.error)""",
-    )
-    _define(
-        spark,
-        f"{name}(prompt STRING)",
-        f"""{name}_reply({name}_chat(if(prompt IS NULL, NULL, to_json(array(
-            struct('developer' AS role, {sql_literal(model.system)} AS content),
-            struct('user' AS role, prompt AS content))))))""",
-    )
+    spark.udf.register(f"{sql_name(name)}_call", model_function(spark, model))
+    _define(spark, f"{name}_reply(response {RESPONSE_TYPE})", "struct(response.status, response.reply, response.error)")
+    _define(spark, f"{name}(prompt STRING)", f"{name}_reply({name}_call(struct(prompt)))")
 
 
 def register_scoring(
@@ -82,7 +75,11 @@ def register_scoring(
     names them: each message is parsed once and costs at most one call.
     """
     register_text_functions(spark)
-    register_model(spark, f"{name}_model", replace(model, system=wording.system, timeout=min(model.timeout, SCORING_TIMEOUT_SECONDS)))
+    register_model(
+        spark,
+        f"{name}_model",
+        replace(model, system=wording.system, timeout=min(model.timeout, SCORING_TIMEOUT_SECONDS)),
+    )
     _define(
         spark,
         f"{name}_outcome(raw_data STRING, doc VARIANT, obstacle STRING, answer VARIANT)",
@@ -94,7 +91,8 @@ def register_scoring(
     )
     _define(
         spark,
-        f"{name}_answered(raw_data STRING, doc VARIANT, obstacle STRING, called STRUCT<status: STRING, reply: STRING, error: STRING>)",
+        f"{name}_answered(raw_data STRING, doc VARIANT, obstacle STRING, "
+        "called STRUCT<status: STRING, reply: STRING, error: STRING>)",
         f"{name}_outcome(raw_data, doc, coalesce(obstacle, called.error), read_json(called.reply))",
     )
     _define(

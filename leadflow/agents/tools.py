@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -64,8 +63,14 @@ def documents(rows: DataFrame, key: str, value: str | None = None) -> DataFrame:
 
 
 def crm_tool(tables: Tables) -> Tool:
-    history = Lookup("history", by_email, lambda: documents(crm_history(tables.activities()), "email"), json.dumps(_NO_HISTORY))
-    return Tool("get_crm", "What the CRM knows of earlier contact with this person.", PARAMETERS["get_crm"], ["email"], [history])
+    history = Lookup("history", by_email, lambda: documents(crm_history(tables.activities()), "email"), _NO_HISTORY)
+    return Tool(
+        "get_crm",
+        "What the CRM knows of earlier contact with this person.",
+        PARAMETERS["get_crm"],
+        ["email"],
+        [history],
+    )
 
 
 def paged_crm_tool(tables: Tables, page_size: int, pages: int) -> Tool:
@@ -78,7 +83,10 @@ def paged_crm_tool(tables: Tables, page_size: int, pages: int) -> Tool:
     def table() -> DataFrame:
         # One activity beyond the last page tells whether more remain.
         reachable = top_per_key(
-            tables.activities().dropna(subset=["email"]), ["email"], newest_first("occurred_at", "activity_id"), page_size * pages + 1
+            tables.activities().dropna(subset=["email"]),
+            ["email"],
+            newest_first("occurred_at", "activity_id"),
+            page_size * pages + 1,
         )
         history, page = F.col("history"), F.col("page")
         return documents(
@@ -102,7 +110,7 @@ def paged_crm_tool(tables: Tables, page_size: int, pages: int) -> Tool:
         'One page of the CRM activities with this person, newest first. Start with page "1".',
         ("email", "page"),
         ("email", "page"),
-        [Lookup("page", by_page, table, json.dumps({"activities": [], "next_page": None}))],
+        [Lookup("page", by_page, table, {"activities": [], "next_page": None})],
     )
 
 
@@ -125,18 +133,22 @@ def website_tool(tables: Tables) -> Tool:
 
 
 def posts_tool(tables: Tables) -> Tool:
-    posts = Lookup("posts", by_email, lambda: documents(recent_posts(tables.posts()), "email", "posts"), "[]")
+    posts = Lookup("posts", by_email, lambda: documents(recent_posts(tables.posts()), "email", "posts"), [])
     return Tool("get_posts", "This person's newest public posts.", PARAMETERS["get_posts"], ["email"], [posts])
 
 
 def reviews_tool(tables: Tables) -> Tool:
-    reviews = Lookup("reviews", by_hotel, lambda: documents(review_summary(tables.reviews()), "hotel_id"), json.dumps(_NO_REVIEWS))
-    return Tool("get_reviews", "A hotel's rating and its newest reviews.", PARAMETERS["get_reviews"], ["hotel_id"], [reviews])
+    reviews = Lookup("reviews", by_hotel, lambda: documents(review_summary(tables.reviews()), "hotel_id"), _NO_REVIEWS)
+    return Tool(
+        "get_reviews", "A hotel's rating and its newest reviews.", PARAMETERS["get_reviews"], ["hotel_id"], [reviews]
+    )
 
 
 def amenities_tool(tables: Tables) -> Tool:
     amenities = Lookup("amenities", by_hotel, lambda: documents(tables.hotels(), "hotel_id", "amenities"))
-    return Tool("get_amenities", "What a hotel offers its guests.", PARAMETERS["get_amenities"], ["hotel_id"], [amenities])
+    return Tool(
+        "get_amenities", "What a hotel offers its guests.", PARAMETERS["get_amenities"], ["hotel_id"], [amenities]
+    )
 
 
 def research_tools(tables: Tables, with_person: bool = True) -> Toolbox:

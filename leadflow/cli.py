@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 import argparse
-import importlib
-import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
-from functools import cache
+from datetime import date, timedelta
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from leadflow import plans, streaming
 from leadflow.agents.hotels import hotel_agent
 from leadflow.agents.leads import INCOMING, LeadChain, nurture_agent, outreach_agent, research_agent, scoring_agent
 from leadflow.agents.prompts import DEFAULT_PRODUCT
@@ -24,6 +21,7 @@ from leadflow.models.base import Model
 from leadflow.models.hosted import KEY_VARIABLE, hosted_model
 from leadflow.plans.backfill import Backfill
 from leadflow.plans.master_data import CrmMirror, LeadMaster
+from leadflow.queries import queries
 from leadflow.session import build_session
 from leadflow.sources.broker import BrokerTopic, read_properties
 from leadflow.sources.catalog import TableTopic
@@ -61,21 +59,10 @@ _MONITORS = {
     "failure-alerts": (FailureAlerts, ["model_calls"]),
     "replies": (ReplyTracker, ["hotel_requests", "model_calls"]),
 }
+_CAN_FORGET = ("redeliveries", "route-counts", "failure-alerts", "replies")
 _MASTER_TABLES = {"leads": (LeadMaster, "incoming_leads"), "crm": (CrmMirror, "crm_activities")}
 
 
-def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the library that needs just ``(spark, data_dir)``, by name."""
-    found = {}
-    for package in (plans, streaming):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                parameters = inspect.signature(function).parameters.values()
-                if [item.name for item in parameters if item.default is item.empty] == ["spark", "data_dir"]:
-                    found[name] = function
-    return dict(sorted(found.items()))
-
-
 def _model(options: argparse.Namespace, agent: str) -> Model:
     if options.model:
         model = pkgutil.resolve_name(options.model)
@@ -107,7 +94,9 @@ def _agents(options: argparse.Namespace, tables: Tables, names: Sequence[str]) -
         elif ":" in name:
             agents += pkgutil.resolve_name(name)(tables)
         else:
-            raise SystemExit(f"unknown agent {name!r}; choose from chain, {', '.join(built_in)}, or give module:function")
+            raise SystemExit(
+                f"unknown agent {name!r}; choose from chain, {', '.join(built_in)}, or give module:function"
+            )
     return agents
 
 
@@ -130,6 +119,8 @@ def _run_agents(spark: SparkSession, options: argparse.Namespace) -> None:
     agents = _agents(options, Tables(spark, options.tables), options.agents)
     if options.dead_letters:
         agents = [replace(agent, dead_letters=options.dead_letters) for agent in agents]
+    if options.repair_replies:
+        agents = [replace(agent, repairs_replies=True) for agent in agents]
     topics = {name: _topic(spark, options, name) for name in topics_of(agents)}
     runner = AgentRunner(agents, topics, Location(spark, options.checkpoints), options.echo)
     if options.once:
@@ -170,13 +161,20 @@ def _run_monitor(spark: SparkSession, options: argparse.Namespace) -> None:
         spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(path)
         for table, path in zip(tables, options.inputs)
     ]
+    if options.lateness_hours is not None:
+        if options.job not in _CAN_FORGET:
+            raise SystemExit(f"--lateness-hours applies only to: {', '.join(_CAN_FORGET)}")
+        make_job = partial(make_job, lateness=timedelta(hours=options.lateness_hours))
     job = make_job(Location(spark, options.output))
     wait_for([job.start(*streams, _trigger(options))])
     job.read().show()
 
 
 def _run_relay(spark: SparkSession, options: argparse.Namespace) -> None:
-    ends = [_broker_topic(spark, options, options.topic, options.start), FolderTopic(Location(spark, options.folder), options.start)]
+    ends = [
+        _broker_topic(spark, options, options.topic, options.start),
+        FolderTopic(Location(spark, options.folder), options.start),
+    ]
     source, target = ends if options.direction == "from-broker" else reversed(ends)
     wait_for([relay(source, target, Location(spark, options.checkpoint), _trigger(options))])
 
@@ -209,7 +207,9 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--hosted", nargs=2, metavar=("URL", "MODEL_ID"), help="a chat-completions service")
     model.add_argument("--model", metavar="MODULE:NAME", help="a Model, or a function from agent name to Model")
     model.add_argument("--stand-in", action="store_true", help="dry run with deterministic replies")
-    models.add_argument("--key-variable", default=KEY_VARIABLE, help="executor environment variable with the service's key")
+    models.add_argument(
+        "--key-variable", default=KEY_VARIABLE, help="executor environment variable with the service's key"
+    )
     models.add_argument("--product", default=DEFAULT_PRODUCT, help="what is being sold, for the prompts")
 
     place = endpoints.add_mutually_exclusive_group(required=True)
@@ -221,18 +221,25 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leadflow", description="Model-driven lead and guest enrichment on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable | None, description: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable | None, description: str, *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=description, description=description, parents=parents)
         subparser.set_defaults(run=run)
         return subparser
 
     agents = command("agents", _run_agents, "run agents as streams", tables, endpoints, models, once)
-    agents.add_argument("agents", nargs="+", help=f"{', '.join(_STAND_INS)}, chain, or MODULE:FUNCTION from Tables to agents")
+    agents.add_argument(
+        "agents", nargs="+", help=f"{', '.join(_STAND_INS)}, chain, or MODULE:FUNCTION from Tables to agents"
+    )
     agents.add_argument("--start", choices=(EARLIEST, LATEST), help="default: latest on a broker, earliest in a folder")
     agents.add_argument("--dead-letters", metavar="TOPIC", help="send failed messages here instead of forwarding them")
+    agents.add_argument("--repair-replies", action="store_true", help="accept JSON inside a code fence or prose")
     agents.add_argument("--echo", action="store_true", help="print every message that is received")
 
-    table_job = command("table-job", _run_table_job, "run a lead step between declared tables", tables, endpoints, models, once)
+    table_job = command(
+        "table-job", _run_table_job, "run a lead step between declared tables", tables, endpoints, models, once
+    )
     table_job.add_argument("step", choices=LEAD_AGENTS)
 
     backfill = command("backfill", _run_backfill, "reprocess the lead history into daily tables", tables, models)
@@ -244,6 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("job", choices=_MONITORS)
     monitor.add_argument("inputs", nargs="+")
     monitor.add_argument("--output", required=True, help="folder of the job's state and result")
+    monitor.add_argument("--lateness-hours", type=float, help="bound the state by ignoring later rows; default: none")
 
     copy = command("relay", _run_relay, "copy a topic between a broker and a folder", once)
     copy.add_argument("direction", choices=("from-broker", "to-broker"))

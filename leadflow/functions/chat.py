@@ -1,10 +1,9 @@
-"""Model responses and conversations as column values.
-
-A response is a list of choices. A conversation is a list of turns.
-"""
+"""Logged model responses, each a list of choices, as column values."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,37 +26,19 @@ def tool_requests(choices: Column) -> Column:
     return or_empty(F.flatten(F.array_compact(choices["tool_calls"])))
 
 
-def turn(role: str, content: Column, **links: Column) -> Column:
-    """One turn. A tool's turn links to its ``tool_call_id``, an assistant's may hold ``tool_calls``."""
-    unlinked = {"tool_call_id": F.expr("CAST(NULL AS string)"), "tool_calls": F.expr(f"CAST(NULL AS {TOOL_CALLS_TYPE})")}
-    fields = {"role": F.lit(role), "content": content, **unlinked, **links}
-    return F.struct(*[value.alias(name) for name, value in fields.items()])
-
-
-def opening_turns(system: Column, prompt: Column) -> Column:
-    """The start of every conversation: the instructions, then the prompt."""
-    return F.array(turn("developer", system), turn("user", prompt))
+def turn(role: str, content: Column, tool_call_id: Column | None = None) -> Column:
+    """One turn of a conversation; a tool's turn names the request that it answers."""
+    fields = F.struct(F.lit(role), F.lit(tool_call_id), content)
+    return fields.cast("struct<role:string,tool_call_id:string,content:string>")
 
 
-def tool_turns(choices: Column, results: Column) -> Column:
-    """Each choice as an assistant turn, followed by one tool turn for each of its requests.
+def exchange_turns(choices: Column, result_of: Callable[[Column], Column]) -> Column:
+    """Each choice as an assistant turn, followed by one tool turn for each of its requests."""
 
-    ``results`` holds the texts that answer :func:`tool_requests`, in the same order.
-    """
-
-    def turns_of(choice: Column, position: Column) -> Column:
-        requests = choice["tool_calls"]
-        answered_before = F.size(tool_requests(F.slice(choices, 1, position)))
+    def turns_of(choice: Column) -> Column:
         answers = F.transform(
-            or_empty(requests),
-            lambda request, index: turn("tool", F.get(results, answered_before + index), tool_call_id=request["id"]),
+            or_empty(choice["tool_calls"]), lambda request: turn("tool", result_of(request), request["id"])
         )
-        return F.concat(F.array(turn("assistant", choice["content"], tool_calls=requests)), answers)
+        return F.array_prepend(answers, turn("assistant", choice["content"]))
 
     return F.flatten(F.transform(or_empty(choices), turns_of))
-
-
-def follow_up(opening: Column, choices: Column, results: Column, repeat_prompt: Column) -> Column:
-    """The conversation for the second round, which may end by putting the prompt once more."""
-    prompt_again = F.slice(opening, -1, repeat_prompt.cast("int"))
-    return F.concat(opening, tool_turns(choices, results), prompt_again)

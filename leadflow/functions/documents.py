@@ -29,10 +29,19 @@ def read_json(text: Column) -> Column:
     return F.coalesce(F.try_parse_json(text), F.try_parse_json(scalar))
 
 
-def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the document read from ``text`` as a column that is parsed once per row."""
+def wrapped_object(text: Column | str) -> Column:
+    """The object that starts at a text's first brace, as in a code fence or after some prose.
+
+    JSON that was cut off is never completed, since that would invent content.
+    """
+    return F.try_parse_json(F.regexp_extract(text, r"(?s)\{.*", 0))
+
+
+def with_json(rows: DataFrame, name: str, text: Column, repair: bool = False) -> DataFrame:
+    """Add the document read from ``text``, parsed once per row; ``repair`` falls back on a wrapped object."""
     prepare(rows.sparkSession)
-    return computed_once(rows, name, read_json(text))
+    document = read_json(text)
+    return computed_once(rows, name, F.coalesce(document, wrapped_object(text)) if repair else document)
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -95,7 +104,9 @@ def texts_at(value: Column | str, path: str = "") -> Column:
 def scalar_text(value: Column) -> Column:
     """A string as it is, a number or boolean as its shortest plain text; null for anything else."""
     kind = F.schema_of_variant(value)
-    return F.when(kind == "DOUBLE", F.call_function("format_number", _get(value, "", "double"), F.lit(_PLAIN_NUMBER))).when(
+    return F.when(
+        kind == "DOUBLE", F.call_function("format_number", _get(value, "", "double"), F.lit(_PLAIN_NUMBER))
+    ).when(
         ~kind.rlike(r"\A(?:OBJECT|ARRAY)"), _get(value, "", "string")
     )
 

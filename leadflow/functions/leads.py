@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.documents import has_key, is_object, text_at, valid_score
 from leadflow.functions.text import first_that_applies, fold, host
+from leadflow.statuses import PASSTHROUGH
 
 # The fields of the lead form.
 REQUIRED_FIELDS = ("name", "email", "company_name", "lead_source", "job_title")
@@ -22,7 +23,7 @@ NEXT_STEPS = (ENGAGE, NURTURE, DISQUALIFY)
 # The keys of one email of a campaign.
 EMAIL_KEYS = ("to", "subject", "body")
 
-PASSTHROUGH = "passthrough"
+# Stands for a missing value in a column that is grouped by.
 UNKNOWN = "UNKNOWN"
 
 
@@ -70,17 +71,22 @@ def is_due_a_campaign() -> Column:
     return next_step().isin(ENGAGE, NURTURE)
 
 
-def research_obstacle() -> Column:
-    """What keeps a message from research: an error cause, ``passthrough``, or null for nothing."""
+def why_no_lead(without_lead_data: str = "no_lead_data") -> Column:
+    """The cause for which a message is no lead; null for a lead."""
     return first_that_applies(
         {
             "broken_json": F.isnull("doc"),
-            PASSTHROUGH: ~has_key("doc", "lead_data"),
+            without_lead_data: ~has_key("doc", "lead_data"),
             "lead_not_object": ~is_lead(),
         }
     )
 
 
+def research_obstacle() -> Column:
+    """What keeps a message from research: an error cause, ``passthrough``, or null for nothing."""
+    return why_no_lead(without_lead_data=PASSTHROUGH)
+
+
 def scoring_obstacle() -> Column:
     """As for research, and the research text must have been added."""
     return F.coalesce(research_obstacle(), F.when(~has_key("doc", "context"), "no_context"))

@@ -8,8 +8,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NOT_PRINTABLE_ASCII = r"[^\x20-\x7E]+"
-_CONTROL_CHARACTERS = r"\p{Cc}+"
+# A run to keep, then a run to delete. Matching whole runs is faster than searching for the rare odd character.
+KEEP_PRINTABLE_ASCII = r"([\x20-\x7E]*)[^\x20-\x7E]*"
+_KEEP_ALL_BUT_CONTROLS = r"(\P{Cc}*)\p{Cc}*"
 _HOST = r"\A(?:https?://)?+(?:www\.)?+([^/?#:]*)"
 # One @, no spaces, and a dot inside the domain; written so that it never backtracks.
 _EMAIL = r"\A[^@ ]++@[^@ ][^@ .]*+\.[^@ ]++\z"
@@ -18,7 +19,7 @@ _URI = r"\A[A-Za-z]++://[^ ]++\z"
 
 def clean(text: Column | str, keep_unicode: bool = False) -> Column:
     """Delete all but printable ASCII or, with ``keep_unicode``, only control characters."""
-    return F.regexp_replace(text, _CONTROL_CHARACTERS if keep_unicode else NOT_PRINTABLE_ASCII, "")
+    return F.regexp_replace(text, _KEEP_ALL_BUT_CONTROLS if keep_unicode else KEEP_PRINTABLE_ASCII, "$1")
 
 
 def non_empty(text: Column | str) -> Column:

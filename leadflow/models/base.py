@@ -11,6 +11,7 @@ MAX_OUTPUT_TOKENS = 2048
 MAX_IN_FLIGHT = 10
 TIMEOUT_SECONDS = 90
 SCORING_TIMEOUT_SECONDS = 30
+CALLS_PER_TASK = 20_000
 
 
 class ToolCall(NamedTuple):
@@ -30,7 +31,7 @@ class Choice(NamedTuple):
 
 
 class Request(NamedTuple):
-    """One call. Each turn has a ``role`` and, where they apply, ``content``, ``tool_calls`` and ``tool_call_id``.
+    """One call. Each turn has a ``role``, a ``content`` and, where they apply, ``tool_calls`` or ``tool_call_id``.
 
     Each tool has a ``name``, a ``description`` and the JSON Schema of its ``parameters``.
     """
@@ -53,6 +54,10 @@ class Model:
     read secrets and open connections. The client is called from up to ``max_in_flight`` threads at
     once and returns choices, or plain text for a single one. If it has a ``close`` method, that is
     called when the task ends.
+
+    A task is given about ``calls_per_task`` calls at most, which bounds what is paid for twice when
+    an executor is lost. To keep within a provider's quota, ``max_tasks`` limits the calls that one
+    step has in flight on the whole cluster to ``max_tasks`` times ``max_in_flight``.
     """
 
     name: str
@@ -62,10 +67,12 @@ class Model:
     max_output_tokens: int = MAX_OUTPUT_TOKENS
     max_in_flight: int = MAX_IN_FLIGHT
     timeout: float = TIMEOUT_SECONDS
+    calls_per_task: int = CALLS_PER_TASK
+    max_tasks: int | None = None
 
     def __post_init__(self):
-        if self.max_in_flight < 1 or self.timeout <= 0:
-            raise ValueError("max_in_flight and timeout must be positive")
+        if min(self.max_in_flight, self.timeout, self.calls_per_task) <= 0:
+            raise ValueError("max_in_flight, timeout and calls_per_task must be positive")
 
 
 class LeadModels(NamedTuple):

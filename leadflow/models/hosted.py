@@ -117,9 +117,9 @@ def _request_body(request: Request) -> dict:
 
 def _message(turn: dict) -> dict:
     if "tool_calls" not in turn:
-        return {"content": "", **turn}
+        return {**turn, "content": turn["content"] or ""}
     requests = [
-        {"id": call.get("id"), "type": "function", "function": {"name": call["name"], "arguments": call["arguments"]}}
+        {"id": call["id"], "type": "function", "function": {"name": call["name"], "arguments": call["arguments"]}}
         for call in turn["tool_calls"]
     ]
     return {**turn, "tool_calls": requests}

@@ -245,7 +245,9 @@ def recovering(request: Request) -> str:
 def meeting_search(request: Request) -> list[Choice] | str:
     """Pages through a lead's activities until it sees a meeting or a demo, or none remain."""
     page = _results(request).get("page", {"activities": [], "next_page": "1"})
-    met = [activity["activity_id"] for activity in page["activities"] if activity["activity_type"] in ("meeting", "demo")]
+    met = [
+        activity["activity_id"] for activity in page["activities"] if activity["activity_type"] in ("meeting", "demo")
+    ]
     if met or not page["next_page"]:
         return json.dumps({"outcome": "found" if met else "never_met", "activity_id": met[0] if met else None})
     return _request_tools(request, {**_form(request), "page": page["next_page"]})

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.text import digest
 from leadflow.models.base import Model
-from leadflow.operators.concurrency import OK
-from leadflow.operators.inference import predict, task_count
+from leadflow.operators.inference import predict, spread
 from leadflow.operators.joins import lookup
 from leadflow.sources.outputs import AppendTable
+from leadflow.statuses import OK
 from leadflow.storage import Location, pinned, unique_name
 
 
@@ -27,7 +27,9 @@ class ReplyCache:
     def __init__(self, folder: Location, model: Model):
         identity = json.dumps([model.model_id, model.system, model.max_output_tokens])
         self._model = model
-        self._table = AppendTable(folder / hashlib.sha256(identity.encode()).hexdigest()[:16], "prompt_hash string, reply string")
+        self._table = AppendTable(
+            folder / hashlib.sha256(identity.encode()).hexdigest()[:16], "prompt_hash string, reply string"
+        )
 
     def entries(self) -> DataFrame:
         """One row per ``prompt_hash``. Of runs that overlapped and both asked, the same one always wins."""
@@ -40,15 +42,15 @@ class ReplyCache:
         All three are null for a null prompt. ``reply`` is null too where the call failed.
         """
         prompted = pinned(rows.withColumn("_prompt", prompt).withColumn("prompt_hash", digest("_prompt")))
-        unanswered = (
-            prompted.select("prompt_hash", "_prompt")
-            .dropna()
-            .distinct()
-            .join(self._table.read(), "prompt_hash", "left_anti")
-            .repartition(task_count(prompted), F.xxhash64("prompt_hash"))
-        )
+        prompts = prompted.select("prompt_hash", "_prompt").dropna().distinct()
+        unanswered = pinned(prompts.join(self._table.read(), "prompt_hash", "left_anti"))
+        unanswered = spread(unanswered, self._model, "prompt_hash")
         replies = predict(unanswered, self._model, F.col("_prompt")).where(F.col("status") == OK)
         run = f"{len(self._table.deliveries()):08d}-{unique_name()}"
         self._table.append(replies.select("prompt_hash", "reply"), run)
         from_cache = F.when(F.isnotnull("prompt_hash"), (F.col("delivery") != run).eqNullSafe(True))
-        return lookup(prompted, self.entries(), "prompt_hash").withColumn("from_cache", from_cache).drop("_prompt", "delivery")
+        return (
+            lookup(prompted, self.entries(), "prompt_hash")
+            .withColumn("from_cache", from_cache)
+            .drop("_prompt", "delivery")
+        )

@@ -8,9 +8,7 @@ from collections import deque
 from collections.abc import Callable, Iterable
 from typing import Any, NamedTuple
 
-OK = "ok"
-ERROR = "error"
-TIMEOUT = "timeout"
+from leadflow.statuses import ERROR, OK, TIMEOUT
 
 _WATCH_INTERVAL_SECONDS = 0.005
 # A thread cannot be killed. A call that timed out keeps its slot, so that the bound holds, until it
@@ -70,7 +68,9 @@ class CallPool:
     :class:`Outcome`.
     """
 
-    def __init__(self, function: Callable[[Any], Any], limit: int, timeout: float, hung_after: float = _HUNG_AFTER_SECONDS):
+    def __init__(
+        self, function: Callable[[Any], Any], limit: int, timeout: float, hung_after: float = _HUNG_AFTER_SECONDS
+    ):
         self.function = function
         self.timeout = timeout
         self.timed_out = Outcome(TIMEOUT, error=f"no reply within {timeout:g} s")

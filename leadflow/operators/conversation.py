@@ -1,90 +1,87 @@
 """Conversations in which a model uses tools: model calls alternate with joins that serve them.
 
-Each round's responses are checkpointed before their requests are served. A model may answer
-differently when asked again, so a recomputed round would no longer match its tool results, and it
-would be paid for twice.
+Responses are checkpointed before their requests are served. A model may answer differently when
+asked again, so a recomputed call would no longer match its tool results, and it would be paid for
+twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.chat import follow_up, tool_requests, tool_turns
+from leadflow.functions.chat import or_empty
+from leadflow.functions.documents import computed_once
 from leadflow.models.base import Model
-from leadflow.operators.concurrency import ERROR, OK
-from leadflow.operators.inference import RESPONSE_TYPE, ask, opening, task_count, with_reply
+from leadflow.operators.frames import union_all
+from leadflow.operators.inference import REPLY_COLUMNS, failed_response, model_function
 from leadflow.operators.tools import Toolbox
-from leadflow.sources.tables import union_all
+from leadflow.session import side_by_side
+from leadflow.statuses import ERROR, OK, ROUND_LIMIT
 from leadflow.storage import pinned
 
-ROUND_LIMIT = "round_limit"
+_REPLY = [f"_response.{name}" for name in REPLY_COLUMNS]
+_STILL_ASKING = "size(_response.requests) > 0"
 
 
-def predict_with_tools(rows: DataFrame, model: Model, prompt: Column, tools: Toolbox, repeat_prompt: bool = False) -> DataFrame:
-    """Ask, serve the requested tools, and ask again; requests of the second round are ignored.
+def predict_with_tools(
+    rows: DataFrame, model: Model, prompt: Column, tools: Toolbox, repeat_prompt: bool = False
+) -> DataFrame:
+    """Ask, serve the requested tools, and ask again; what the second call requests is ignored.
 
     Adds ``status``, ``reply`` and ``error``. A failed first call or a request that cannot be served
     ends that row's conversation. With ``repeat_prompt`` the prompt is put again after the results.
     """
-    start = opening(model, F.col("_prompt"))
-    served = _serve(_first_round(rows.withColumn("_prompt", prompt), model, start, tools), tools)
-    served = served.withColumn("_failure", _failure())
-    turns = follow_up(start, F.col("response.choices"), F.col("served.result"), F.lit(repeat_prompt))
-    answered = ask(served, model, F.when(F.isnull("_failure"), turns), tools.declarations())
-    answered = answered.withColumn("response", F.coalesce("_failure", "response"))
-    return with_reply(answered.select(*rows.columns, "response"))
+    ask_again = model_function(rows.sparkSession, model, tools.declarations(), repeat_prompt=repeat_prompt)
+    return _continued(_opened(rows, model, prompt, tools), tools, ask_again).select(*rows.columns, *_REPLY)
 
 
 def converse(rows: DataFrame, model: Model, prompt: Column, tools: Toolbox, max_tool_rounds: int) -> DataFrame:
     """Serve tools for as long as the model asks for them, up to ``max_tool_rounds`` times.
 
-    Adds ``status``, ``reply`` and ``error``, the number of ``tool_rounds`` served and the ``turns``
-    that the model saw last. A model that is still asking at the limit gets the status
-    ``round_limit``. Each round works only on the rows that are still open.
+    Adds ``status``, ``reply`` and ``error``, the number of ``tool_rounds`` served and the list of
+    all ``tool_results``. A model that is still asking at the limit gets the status ``round_limit``.
+    Each pass works only on the rows that are still open.
     """
-    still_asking = F.size(tool_requests(F.col("response.choices"))) > 0
-    columns = (*rows.columns, "turns", "tool_rounds", "response")
-    opened = rows.withColumns({"turns": opening(model, prompt), "tool_rounds": F.lit(0)})
-    asked = _first_round(opened, model, F.col("turns"), tools)
-    finished = []
-    after_tools = {
-        "_failure": _failure(),
-        "turns": F.concat("turns", tool_turns(F.col("response.choices"), F.col("served.result"))),
-        "tool_rounds": F.col("tool_rounds") + 1,
-    }
+    ask_again = model_function(rows.sparkSession, model, tools.declarations(), goes_on=True)
+    nothing_served = {"tool_rounds": F.lit(0), "tool_results": F.expr("CAST(array() AS array<string>)")}
+    served_once_more = {"tool_rounds": F.expr("tool_rounds + 1"), "tool_results": F.concat("tool_results", "_results")}
+    asked, finished = _opened(rows, model, prompt, tools).withColumns(nothing_served), []
     for _ in range(max_tool_rounds):
-        waiting = asked.where(still_asking)
+        waiting = asked.where(_STILL_ASKING)
         if waiting.isEmpty():
             break
-        finished.append(asked.where(~still_asking))
-        served = _serve(waiting, tools).withColumns(after_tools)
-        answered = ask(served, model, F.when(F.isnull("_failure"), F.col("turns")), tools.declarations())
-        asked = pinned(answered.withColumn("response", F.coalesce("_failure", "response")).select("_row", *columns))
-    cut_off = _failed(ROUND_LIMIT, F.lit(f"still asking for tools after {max_tool_rounds} rounds"))
-    finished.append(asked.withColumn("response", F.when(still_asking, cut_off).otherwise(F.col("response"))))
-    return with_reply(union_all(finished).select(*columns))
+        finished.append(asked.where(f"NOT {_STILL_ASKING}"))
+        asked = pinned(_continued(waiting, tools, ask_again).withColumns(served_once_more).drop("_results"))
+    cut_off = failed_response(F.lit(ROUND_LIMIT), F.lit(f"still asking for tools after {max_tool_rounds} results"))
+    finished.append(asked.withColumn("_response", F.coalesce(F.when(F.expr(_STILL_ASKING), cut_off), "_response")))
+    return union_all(finished).select(*rows.columns, *nothing_served, *_REPLY)
 
 
-def _first_round(rows: DataFrame, model: Model, turns: Column, tools: Toolbox) -> DataFrame:
+def _opened(rows: DataFrame, model: Model, prompt: Column, tools: Toolbox) -> DataFrame:
     """Ask for the first time, and number the rows; the checkpoint makes the numbers permanent."""
-    return pinned(ask(rows, model, turns, tools.declarations()).withColumn("_row", F.monotonically_increasing_id()))
-
-
-def _serve(asked: DataFrame, tools: Toolbox) -> DataFrame:
-    """Add ``served``, keeping as many tasks for the next round as the last one had."""
-    tasks = task_count(asked)
-    results = tools.serve(asked, "_row", F.col("response.choices"), tasks)
-    return asked.repartition(tasks, "_row").join(results.hint("merge"), "_row", "left")
-
-
-def _failed(status: str, error: Column) -> Column:
-    return F.struct(F.lit(status), F.lit(None), error).cast(RESPONSE_TYPE)
-
-
-def _failure() -> Column:
-    """The response with which a served conversation ends early; null if it can go on."""
-    refused = F.get(F.filter("served", lambda request: request["status"] != OK), 0)
-    return F.when(F.col("response.status") != OK, F.col("response")).when(
-        refused.isNotNull(), _failed(ERROR, F.concat_ws(": ", refused["status"], refused["name"]))
+    ask = model_function(rows.sparkSession, model, tools.declarations(), goes_on=True)
+    asked = computed_once(rows, "_prompt", prompt).withColumns(
+        {"_response": ask(F.struct("_prompt")), "_row": F.monotonically_increasing_id()}
+    )
+    return side_by_side(rows.sparkSession, lambda: pinned(asked), tools.prepare)[0]
+
+
+def _continued(asked: DataFrame, tools: Toolbox, ask: Callable[[Column], Column]) -> DataFrame:
+    """Add the ``_results`` for the requests in ``_response``, and replace that by the model's next one."""
+    tasks = max(1, asked.rdd.getNumPartitions())
+    results = tools.serve(asked, "_row", F.expr("_response.requests"), tasks).toDF("_row", "_results", "_refusal")
+    # A merge join keeps the number of calling tasks, and spills if a task's results are large.
+    served = asked.repartition(tasks, "_row").join(results.hint("merge"), "_row", "left")
+    failure = F.coalesce(
+        F.when(F.expr(f"_response.status <> '{OK}'"), failed_response("_response.status", "_response.error")),
+        F.when(F.isnotnull("_refusal"), failed_response(F.lit(ERROR), "_refusal")),
+    )
+    return (
+        served.withColumns({"_failure": failure, "_results": or_empty("_results")})
+        .withColumn("_next", ask(F.expr("struct(if(_failure IS NULL, _prompt, NULL), _response.transcript, _results)")))
+        .withColumn("_response", F.coalesce("_failure", "_next"))
+        .drop("_failure", "_next", "_refusal")
     )

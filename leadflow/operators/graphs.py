@@ -10,8 +10,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.operators.frames import union_all
 from leadflow.operators.joins import lookup
-from leadflow.sources.tables import union_all
 from leadflow.storage import RunFolder, stored
 
 

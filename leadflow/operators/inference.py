@@ -1,53 +1,82 @@
 """Calling a model for every row: batched through Arrow, concurrent, and isolated from faults.
 
-Only the conversation crosses into Python. Prompts are built, and replies are read, in the JVM.
+Only what the model has to see crosses into Python. Prompts are built, and replies are read, in the JVM.
 """
 
 from __future__ import annotations
 
-import json
+import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.functions.chat import CHOICES_TYPE, opening_turns, reply_text
+from leadflow.functions.chat import TOOL_CALLS_TYPE
 from leadflow.functions.documents import computed_once
-from leadflow.models.base import Choice, Model, Request, ToolCall
-from leadflow.operators.concurrency import OK, CallPool, Outcome
+from leadflow.models.base import Choice, Client, Model, Request, ToolCall
+from leadflow.models.turns import conversation, from_transcript, to_transcript
+from leadflow.operators.concurrency import CallPool, Outcome
 from leadflow.session import ship_library
+from leadflow.statuses import OK, SKIPPED
 
-SKIPPED = "skipped"
+# What a finished call adds to its row.
+REPLY_COLUMNS = ("status", "reply", "error")
 
-RESPONSE_TYPE = f"struct<status:string,choices:{CHOICES_TYPE},error:string>"
+RESPONSE_TYPE = f"struct<status:string,reply:string,error:string,requests:{TOOL_CALLS_TYPE},transcript:string>"
 _TEXT = pa.string()
-_ARROW_TOOL_CALL = pa.struct({"id": _TEXT, "name": _TEXT, "arguments": _TEXT})
-_ARROW_CHOICE = pa.struct({"content": _TEXT, "finish_reason": _TEXT, "tool_calls": pa.list_(_ARROW_TOOL_CALL)})
-_ARROW_RESPONSE = pa.struct({"status": _TEXT, "choices": pa.list_(_ARROW_CHOICE), "error": _TEXT})
-
-
-def model_function(spark: SparkSession, model: Model, tools: Sequence[dict] = ()) -> Callable[[Column], Column]:
-    """A UDF from a conversation, as JSON text, to the model's response.
-
-    The response's ``status`` is ``ok``, ``error`` or ``timeout``; a null conversation makes no call
-    and is ``skipped``. The UDF is marked non-deterministic so that Catalyst never repeats it.
+_ARROW_REQUESTS = pa.list_(pa.struct({"id": _TEXT, "name": _TEXT, "arguments": _TEXT}))
+_ARROW_RESPONSE = pa.struct(
+    {"status": _TEXT, "reply": _TEXT, "error": _TEXT, "requests": _ARROW_REQUESTS, "transcript": _TEXT}
+)
+
+
+class _Response(NamedTuple):
+    status: str
+    reply: str | None = None
+    error: str | None = None
+    requests: Sequence[ToolCall] = ()
+    transcript: str | None = None
+
+
+def model_function(
+    spark: SparkSession,
+    model: Model,
+    tools: Sequence[dict] = (),
+    *,
+    repeat_prompt: bool = False,
+    goes_on: bool = False,
+) -> Callable[[Column], Column]:
+    """A UDF that makes one call for each struct of a ``prompt`` and, after tools, ``transcript`` and ``results``.
+
+    Its result has the ``status`` (``ok``, ``error`` or ``timeout``), the ``reply`` (the contents of
+    all choices, joined by line feeds) and the ``error``. A null prompt makes no call and is
+    ``skipped``. If the conversation ``goes_on``, it also has the tool ``requests`` and the
+    ``transcript`` for the next call. The UDF is non-deterministic, so Catalyst never repeats it.
     """
     ship_library(spark)
 
+    def call(client: Client, row: tuple) -> _Response:
+        prompt, *after_tools = row
+        exchanges = from_transcript(*after_tools) if after_tools else []
+        turns = conversation(model.system, prompt, exchanges, repeat_prompt)
+        choices = _checked(client(Request(model.model_id, turns, tools, model.max_output_tokens, model.timeout)))
+        reply = "\n".join([choice.content or "" for choice in choices])
+        if not goes_on:
+            return _Response(OK, reply)
+        requests = [request for choice in choices for request in choice.tool_calls]
+        return _Response(OK, reply, None, requests, to_transcript(exchanges, choices))
+
     def call_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         client = model.connect()
-
-        def call(conversation: str) -> list[Choice]:
-            request = Request(model.model_id, json.loads(conversation), tools, model.max_output_tokens, model.timeout)
-            return _checked(client(request))
-
-        pool = CallPool(call, model.max_in_flight, model.timeout)
+        pool = CallPool(partial(call, client), model.max_in_flight, model.timeout)
         try:
             for batch in batches:
-                conversations = batch.to_pylist()
-                outcomes = iter(pool.map(text for text in conversations if text is not None))
-                responses = [Outcome(SKIPPED) if text is None else next(outcomes) for text in conversations]
+                rows = list(zip(*[field.to_numpy(zero_copy_only=False) for field in batch.flatten()]))
+                outcomes = iter(pool.map(row for row in rows if row[0] is not None))
+                responses = [_Response(SKIPPED) if row[0] is None else _response(next(outcomes)) for row in rows]
                 yield pa.array(responses, _ARROW_RESPONSE)
         finally:
             if hasattr(client, "close"):
@@ -56,55 +85,51 @@ def model_function(spark: SparkSession, model: Model, tools: Sequence[dict] = ()
     return F.arrow_udf(call_model, RESPONSE_TYPE).asNondeterministic()
 
 
+def _response(outcome: Outcome) -> _Response:
+    return outcome.value if outcome.status == OK else _Response(outcome.status, error=outcome.error)
+
+
 def _checked(response: Sequence[Choice] | str) -> list[Choice]:
     """Make a misshapen response fail its own call, not the conversion of the whole batch."""
     if isinstance(response, str):
-        return [Choice(_text(response))]
+        return [Choice(_text(response), tool_calls=())]
     return [
-        Choice(_text(content), _text(reason), [ToolCall(*map(_text, request)) for request in requests] if requests else None)
-        for content, reason, requests in ((choice.content, choice.finish_reason, choice.tool_calls) for choice in response)
+        Choice(_text(choice.content), tool_calls=[ToolCall(*map(_text, call)) for call in choice.tool_calls or ()])
+        for choice in response
     ]
 
 
 def _text(value: str | None) -> str | None:
+    """Text that Arrow can hold: a lone surrogate is replaced, and anything but text is refused."""
     return value if value is None or str.isascii(value) else value.encode(errors="replace").decode()
 
 
-def ask(rows: DataFrame, model: Model, turns: Column, tools: Sequence[dict] = ()) -> DataFrame:
-    """Add ``response``: the model's response to each row's conversation, unless that is null."""
-    # Spark fails to plan a UDF whose argument holds nested lambdas, so the UDF gets a plain column.
-    rows = computed_once(rows, "_conversation", F.to_json(turns))
-    response = model_function(rows.sparkSession, model, tools)(F.col("_conversation"))
-    return rows.withColumn("response", response).drop("_conversation")
-
-
-def with_reply(responses: DataFrame) -> DataFrame:
-    """Replace ``response`` by its ``status``, its ``reply`` text (null unless ok) and its ``error``."""
-    status = F.col("response.status")
-    reply = F.when(status == OK, reply_text(F.col("response.choices")))
-    return responses.withColumns({"status": status, "reply": reply, "error": F.col("response.error")}).drop("response")
-
-
-def opening(model: Model, prompt: Column) -> Column:
-    """The conversation that puts a prompt to the model; null for a null prompt."""
-    return F.when(prompt.isNotNull(), opening_turns(F.lit(model.system), prompt))
+def failed_response(status: Column | str, error: Column | str) -> Column:
+    """A value like those of :func:`model_function`, for a conversation that ends without a reply."""
+    return F.struct(status, F.lit(None), error, F.array(), F.lit(None)).cast(RESPONSE_TYPE)
 
 
 def predict(rows: DataFrame, model: Model, prompt: Column) -> DataFrame:
-    """Call a model without tools once for each row with a prompt; see :func:`with_reply`."""
-    prompted = rows.withColumn("_prompt", prompt)
-    return with_reply(ask(prompted, model, opening(model, F.col("_prompt")))).drop("_prompt")
+    """Call a model without tools once for each row with a prompt; adds ``status``, ``reply`` and ``error``."""
+    # Spark fails to plan a UDF whose argument holds nested lambdas, so the UDF gets a plain column.
+    prompted = computed_once(rows, "_prompt", prompt)
+    called = prompted.withColumn("_response", model_function(rows.sparkSession, model)(F.struct("_prompt")))
+    return (
+        called.withColumns({name: F.expr(f"_response.{name}") for name in REPLY_COLUMNS}).drop("_prompt", "_response")
+    )
 
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks should call a model for stored rows: one per core, or more if they are many.
+def task_count(spark: SparkSession, model: Model, calls: int) -> int:
+    """How many tasks should share this many calls: whole waves over all cores, unless the calls are few.
 
     Spark sizes tasks by bytes, but a row that is small to read can take seconds to answer.
     """
-    return max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(calls / (cores * model.calls_per_task))
+    tasks = max(1, min(cores * waves, math.ceil(calls / model.max_in_flight)))
+    return min(tasks, model.max_tasks or tasks)
 
 
-def spread(rows: DataFrame, key: str = "message_id") -> DataFrame:
-    """Give every core a share of stored rows. Rows that fill the cluster already are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+def spread(rows: DataFrame, model: Model, key: str = "message_id") -> DataFrame:
+    """Deal stored rows out evenly, by a unique key, to the tasks that will call the model for them."""
+    return rows.repartition(task_count(rows.sparkSession, model, rows.count()), key)

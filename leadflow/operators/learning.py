@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from functools import partial
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.session import side_by_side
 from leadflow.storage import Location
 
 
-def train_classifier(examples: DataFrame, classes: int, folder: Location, prior_strength: float, dimensions: int = 1 << 14) -> None:
+def train_classifier(
+    examples: DataFrame, classes: int, folder: Location, prior_strength: float, dimensions: int = 1 << 14
+) -> None:
     """Fit a logistic regression from ``features`` (a list of texts) to ``target`` (from 0), and save it.
 
     Features are hashed, so there is no vocabulary to collect. ``prior_strength`` pulls the weights
     towards 0 with the force of a fixed number of examples, and so fades as the data grows. One
     example without features per class keeps the fit defined when a class, or all data, is missing.
     """
-    blanks = examples.sparkSession.range(0, classes, 1, 1).selectExpr("CAST(array() AS array<string>) AS features", "id AS target")
+    blanks = examples.sparkSession.range(0, classes, 1, 1).selectExpr(
+        "CAST(array() AS array<string>) AS features", "id AS target"
+    )
     examples = examples.select("features", "target").unionByName(blanks)
-    hashing = HashingTF(inputCol="features", outputCol="_vector", numFeatures=dimensions)
     regression = LogisticRegression(
         featuresCol="_vector",
         labelCol="target",
@@ -31,17 +37,22 @@ def train_classifier(examples: DataFrame, classes: int, folder: Location, prior_
         maxIter=50,
         tol=1e-4,
     )
-    Pipeline(stages=[hashing, regression]).fit(examples).write().save(folder.path)
+    regression.fit(_hashed(examples, dimensions)).write().save(folder.path)
 
 
 def classify(rows: DataFrame, folder: Location) -> DataFrame:
     """Add ``probabilities``, one per class, from the classifier saved in ``folder``."""
-    scored = PipelineModel.load(folder.path).transform(rows)
+    model = LogisticRegressionModel.load(folder.path)
+    scored = model.transform(_hashed(rows, model.numFeatures))
     # Tasks add up their gradients in any order; rounding hides the last digits, which that moves.
     rounded = F.transform(vector_to_array("probability"), lambda probability: F.round(probability, 6))
     return scored.select(*rows.columns, rounded.alias("probabilities"))
 
 
+def _hashed(rows: DataFrame, dimensions: int) -> DataFrame:
+    return HashingTF(inputCol="features", outputCol="_vector", numFeatures=dimensions).transform(rows)
+
+
 def fit_segments(rows: DataFrame, segments: int, restarts: int = 3, dimensions: int = 1 << 13) -> PipelineModel:
     """A model that adds a ``segment`` to rows with ``terms``: k-means on their unit-length vectors.
 
@@ -52,11 +63,12 @@ def fit_segments(rows: DataFrame, segments: int, restarts: int = 3, dimensions:
         Normalizer(inputCol="_counts", outputCol="_vector"),
     ]
     vectors = PipelineModel(stages).transform(rows).select("_vector").persist()
+    starts = [
+        KMeans(featuresCol="_vector", predictionCol="segment", k=segments, seed=seed, maxIter=15, tol=0.005)
+        for seed in range(restarts)
+    ]
     try:
-        fits = [
-            KMeans(featuresCol="_vector", predictionCol="segment", k=segments, seed=seed, maxIter=15, tol=0.005).fit(vectors)
-            for seed in range(restarts)
-        ]
+        fits = side_by_side(rows.sparkSession, *[partial(start.fit, vectors) for start in starts])
     finally:
         vectors.unpersist()
     return PipelineModel([*stages, min(fits, key=lambda fit: fit.summary.trainingCost)])

@@ -1,8 +1,8 @@
-"""Running totals, as-of values and neighbours per key, for keys too large for one task.
+"""Running totals, as-of values and neighbours per key, also for keys too large for one task.
 
-A plain window sends all rows of a key to one task. Here the rows are range-partitioned by key and
-order into slices of equal size, so that a hot key spans many slices. Windows run within a slice,
-and what a slice needs from the others is carried over through a table of two rows per slice.
+A plain window sends all rows of a key to one task, and ordinary keys get just that. The rows of hot
+keys are range-partitioned by key and order into slices of equal size instead. Windows run within a
+slice, and what a slice needs from the others is carried over through a table of one row per slice.
 """
 
 from __future__ import annotations
@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 
 from leadflow.storage import pinned
 
+# The session setting for the number of rows from which a key counts as hot, and its default.
+HOT_KEY_ROWS_SETTING = "spark.leadflow.hotKeyRows"
+_HOT_KEY_ROWS = 200_000
+_SAMPLED_PER_HOT_KEY = 50
+# Any key beyond the hottest this many holds less than that share of the rows.
+_MAX_HOT_KEYS = 10_000
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -79,53 +86,73 @@ def following(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows cut into balanced slices by :func:`in_order`. Scans and filters keep the slices."""
+    """Rows as :func:`in_order` divides them. Scans and filters keep that division."""
 
-    _sliced: DataFrame
+    _ordinary: DataFrame
+    _sliced: DataFrame | None
     _keys: Sequence[str]
     _order: Sequence[str]
-    _edge_keys: DataFrame | None
 
     @property
     def rows(self) -> DataFrame:
-        return self._sliced.drop("_slice")
+        return self._ordinary if self._sliced is None else self._ordinary.unionByName(self._sliced.drop("_slice"))
 
     def where(self, condition: Column) -> OrderedRows:
-        return replace(self, _sliced=self._sliced.where(condition))
+        sliced = None if self._sliced is None else self._sliced.where(condition)
+        return replace(self, _ordinary=self._ordinary.where(condition), _sliced=sliced)
 
     def scan(self, **scans: Scan) -> OrderedRows:
         """Add one column per scan."""
-        within = Window.partitionBy("_slice", *self._keys).orderBy(*self._order)
-        rows = self._sliced.withColumns({name: scan.within_slice(within) for name, scan in scans.items()})
-        if self._edge_keys is not None:
-            rows = (
-                rows.join(F.broadcast(self._carried(scans)), ["_slice", *self._keys], "left")
-                .withColumns({name: scan.combine(F.col(name), F.col(f"_carried.{name}")) for name, scan in scans.items()})
-                .drop("_carried")
-            )
-        return replace(self, _sliced=rows)
+        ordinary = self._windowed(self._ordinary, self._keys, scans)
+        if self._sliced is None:
+            return replace(self, _ordinary=ordinary)
+        slice_keys = ["_slice", *self._keys]
+        sliced = (
+            self._windowed(self._sliced, slice_keys, scans)
+            .join(F.broadcast(self._carried(scans)), slice_keys)
+            .withColumns({name: scan.combine(F.col(name), F.col(f"_carried.{name}")) for name, scan in scans.items()})
+            .drop("_carried")
+        )
+        return replace(self, _ordinary=ordinary, _sliced=sliced)
+
+    def _windowed(self, rows: DataFrame, keys: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*self._order)
+        return rows.withColumns({name: scan.within_slice(window) for name, scan in scans.items()})
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
-        """What each slice inherits for its first and last key, the only ones it can share."""
+        """What each slice inherits for its keys: fewer rows than there are slices and hot keys together."""
         position = F.struct(*self._order)
         slices = Window.partitionBy(*self._keys).orderBy("_slice")
         inherited = [scan.across_slices(F.col(name), slices).alias(name) for name, scan in scans.items()]
         return (
-            self._sliced.join(F.broadcast(self._edge_keys), list(self._keys), "left_semi")
-            .groupBy("_slice", *self._keys)
+            self._sliced.groupBy("_slice", *self._keys)
             .agg(*[scan.slice_summary(position).alias(name) for name, scan in scans.items()])
             .select("_slice", *self._keys, F.struct(*inherited).alias("_carried"))
         )
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
-    """Slice rows with non-null ``keys`` for scans in ascending ``order``.
+    """Prepare rows with non-null ``keys`` for scans in ascending ``order``.
 
-    The slices are checkpointed, because range boundaries come from a sample and must not move
+    The rows are read more than once, so checkpoint them first if they are costly to compute. The
+    slices are checkpointed here, because range boundaries come from a sample and must not move
     between the passes or after an executor is lost.
     """
-    sliced = pinned(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    edge_keys = None
-    if sliced.rdd.getNumPartitions() > 1:
-        edge_keys = sliced.groupBy("_slice").agg(F.max(F.struct(*keys)).alias("last")).select("last.*")
-    return OrderedRows(sliced, keys, order, edge_keys)
+    is_hot = _hot_keys(rows, keys)
+    if is_hot is None:
+        return OrderedRows(rows, None, keys, order)
+    sliced = rows.where(is_hot).repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    return OrderedRows(rows.where(~is_hot), pinned(sliced), keys, order)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition for the keys that a sample shows to be hot, if there are any.
+
+    The sample decides only which way a key takes. Both ways give the exact result.
+    """
+    hot_from = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
+    share = min(1.0, _SAMPLED_PER_HOT_KEY / hot_from)
+    key_hash = F.xxhash64(*keys)
+    counts = rows.sample(share, seed=0).groupBy(key_hash).count().where(F.col("count") >= hot_from * share)
+    hottest = [row[0] for row in counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    return key_hash.isin(hottest) if hottest else None

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.models.base import Model
-from leadflow.operators.concurrency import OK
-from leadflow.operators.inference import SKIPPED, predict, spread
+from leadflow.operators.inference import predict, spread
 from leadflow.sources.tables import MESSAGE_COLUMNS, MESSAGE_SCHEMA, parsed
+from leadflow.statuses import OK, SKIPPED
 from leadflow.storage import Location
 
 REJECTED = "rejected"
@@ -18,7 +18,9 @@ EXHAUSTED = "exhausted"
 _OUTPUT_SCHEMA = f"{MESSAGE_SCHEMA}, reply string, error string, output string, status string, attempts int"
 
 
-def predict_with_retries(messages: DataFrame, model: Model, prompt: Column, folder: Location, max_passes: int = 4) -> DataFrame:
+def predict_with_retries(
+    messages: DataFrame, model: Model, prompt: Column, folder: Location, max_passes: int = 4
+) -> DataFrame:
     """Call the model for every message, then again for those that failed, for up to ``max_passes``.
 
     ``prompt`` sees the message, its ``doc`` and the number of the ``attempt``; where it is null the
@@ -31,13 +33,16 @@ def predict_with_retries(messages: DataFrame, model: Model, prompt: Column, fold
     spark, status = messages.sparkSession, F.col("status")
     pending = messages.select(*MESSAGE_COLUMNS)
     for attempt in range(1, max_passes + 1):
-        called = predict(parsed(spread(pending)).withColumn("attempt", F.lit(attempt)), model, prompt)
+        called = predict(parsed(spread(pending, model)).withColumn("attempt", F.lit(attempt)), model, prompt)
         called.select(
             *MESSAGE_COLUMNS,
             "reply",
             "error",
             F.when(status == OK, "data").otherwise("dead_letter").alias("output"),
-            F.when(status == OK, OK).when(status == SKIPPED, REJECTED).otherwise(RETRY if attempt < max_passes else EXHAUSTED).alias("status"),
+            F.when(status == OK, OK)
+            .when(status == SKIPPED, REJECTED)
+            .otherwise(RETRY if attempt < max_passes else EXHAUSTED)
+            .alias("status"),
             F.when(status == SKIPPED, attempt - 1).otherwise(attempt).alias("attempts"),
         ).write.partitionBy("output", "status", "attempts").mode("append").parquet(folder.path)
         failures = folder / f"output=dead_letter/status={RETRY}/attempts={attempt}"

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.operators.frames import before_fan_out, union_all
 from leadflow.operators.joins import lookup
 from leadflow.operators.ranking import first_per_key
-from leadflow.sources.tables import union_all
 from leadflow.storage import pinned
 
 # A text is cut into at most this many pieces: single characters for any ordinary name.
@@ -29,7 +29,9 @@ def within_one_edit(probes: DataFrame, known: DataFrame) -> DataFrame:
             texts.selectExpr(name, f"explode(array({length_changes})) AS change")
             .selectExpr(name, f"bigint(length({name}) + change) AS length")
             .where("length > 0")
-            .selectExpr("*", f"least(length, {_PIECES}) AS pieces", f"explode(sequence(1, least(length, {_PIECES}))) AS piece")
+            .selectExpr(
+                "*", f"least(length, {_PIECES}) AS pieces", f"explode(sequence(1, least(length, {_PIECES}))) AS piece"
+            )
             .selectExpr(
                 name,
                 f"""xxhash64(
@@ -67,24 +69,37 @@ def most_similar_set(probes: DataFrame, known: DataFrame, small_set: int = SMALL
 
 
 def _through_subsets(probes: DataFrame, known: DataFrame) -> DataFrame:
-    """Candidates among small sets: one per subset of the probe, however many known sets there are.
+    """Candidates among small sets: a few per probe, however many known sets there are.
 
-    What two similar sets share is at least half of each. Among the known sets that contain a given
-    subset, the smallest is at least as similar as any that shares just that subset with the probe,
-    so it can stand for them all.
+    What two similar sets share is at least half of each. Of the known sets of one size that contain
+    a given subset, any is at least as similar as one that shares just that subset with the probe,
+    so it can stand for them all. Until the end, sets travel as their hashes.
     """
 
     def subsets(sets: DataFrame, name: str) -> DataFrame:
         chosen = " ^ ".join(f"if(bit_get(mask, {bit}) = 1, get(hashes, {bit}), 0L)" for bit in range(SMALL_SET))
         return (
-            sets.selectExpr(name, f"transform({name}, item -> xxhash64(item)) AS hashes")
-            .selectExpr("*", f"explode(sequence(1, shiftleft(1, size({name})) - 1)) AS mask")
-            .where(f"2 * bit_count(mask) >= size({name})")
-            .selectExpr(name, f"{chosen} AS subset")
+            before_fan_out(sets.withColumn(f"{name}_id", F.xxhash64(name)), f"{name}_id")
+            .selectExpr(
+                f"{name}_id", f"size({name}) AS {name}_size", f"transform({name}, item -> xxhash64(item)) AS hashes"
+            )
+            .selectExpr("*", f"explode(sequence(1, shiftleft(1, {name}_size) - 1)) AS mask")
+            .where(f"2 * bit_count(mask) >= {name}_size")
+            .selectExpr(f"{name}_id", f"{name}_size", "bit_count(mask) AS shared", f"{chosen} AS subset")
         )
 
-    smallest = subsets(known, "known").groupBy("subset").agg(F.expr("min_by(known, (size(known), known)) AS known"))
-    return lookup(subsets(probes, "probe"), smallest, "subset", how="inner").drop("subset")
+    any_one = F.min("known_id").alias("known_id")
+    offered = subsets(known, "known").groupBy("subset", "known_size").agg(any_one)
+    pairs = (
+        lookup(subsets(probes, "probe"), offered, "subset", how="inner")
+        .where("3 * shared >= probe_size + known_size")
+        .groupBy("probe_id", F.expr("shared / (probe_size + known_size - shared) AS at_least"))
+        .agg(any_one)
+    )
+    best = first_per_key(pairs, ["probe_id"], [F.desc("at_least")]).join(
+        probes, F.col("probe_id") == F.xxhash64("probe")
+    )
+    return lookup(best, known.withColumn("known_id", F.xxhash64("known")), "known_id").select("probe", "known")
 
 
 def _through_rare_items(probes: DataFrame, known: DataFrame, small_set: int) -> DataFrame:
@@ -92,7 +107,12 @@ def _through_rare_items(probes: DataFrame, known: DataFrame, small_set: int) ->
 
     With all items ordered from rare to common, two similar sets share one among the rarer half of each.
     """
-    sets = union_all([probes.selectExpr("probe AS items", "true AS is_probe"), known.selectExpr("known AS items", "false AS is_probe")])
+    sets = union_all(
+        [
+            probes.selectExpr("probe AS items", "true AS is_probe"),
+            known.selectExpr("known AS items", "false AS is_probe"),
+        ]
+    )
     members = sets.where(F.size("items") * 2 > small_set).withColumn("item", F.explode("items"))
     rarer_half = F.expr("slice(sort_array(collect_list(struct(count, item))).item, 1, int(size(items) div 2 + 1))")
     prefixes = pinned(
@@ -102,7 +122,9 @@ def _through_rare_items(probes: DataFrame, known: DataFrame, small_set: int) ->
         .selectExpr("items", "is_probe", f"size(items) > {small_set:d} AS is_large", "explode(prefix) AS item")
     )
     # A large probe looks among large and small known sets, a small one only among the large.
-    seeking = prefixes.where("is_probe").selectExpr("items AS probe", "item", "explode(array_distinct(array(true, NOT is_large))) AS is_large")
+    seeking = prefixes.where("is_probe").selectExpr(
+        "items AS probe", "item", "explode(array_distinct(array(true, NOT is_large))) AS is_large"
+    )
     offered = prefixes.where("NOT is_probe").selectExpr("items AS known", "item", "is_large")
     return (
         lookup(seeking, offered, "item", "is_large", how="inner")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.models.base import Model
+from leadflow.operators.frames import union_all
 from leadflow.operators.inference import predict, task_count
 from leadflow.operators.ordered import following, in_order, running_total
 from leadflow.operators.ranking import in_rank_order
-from leadflow.sources.tables import union_all
 from leadflow.storage import pinned
 
 
@@ -22,20 +24,29 @@ def summarize(rows: DataFrame, key: str, order: str, text: Column, model: Model,
     """
     if group_size < 2:
         raise ValueError("groups need at least two texts, or the levels would never end")
-    leaves = in_order(rows.dropna(subset=[key]).select(key, order, text.alias("text")), [key], [order])
-    tasks = task_count(leaves.rows)
-    level = leaves.scan(number=running_total(F.lit(1)), next=following(F.col(order))).rows.selectExpr(
-        key, "number - 1 AS position", "next IS NULL AS is_last", "text", "1L AS texts", "0L AS calls", "string(NULL) AS error"
+    leaves = pinned(rows.dropna(subset=[key]).select(key, order, text.alias("text")))
+    numbered_leaves = in_order(leaves, [key], [order]).scan(
+        number=running_total(F.lit(1)), next=following(F.col(order))
+    )
+    level = numbered_leaves.rows.selectExpr(
+        key,
+        "number - 1 AS position",
+        "next IS NULL AS is_last",
+        "text",
+        "1L AS texts",
+        "0L AS calls",
+        "string(NULL) AS error",
     )
     is_root = F.expr("position = 0 AND is_last")
-    roots = []
+    roots, open_texts = [], leaves.count()
     while True:
+        tasks = task_count(rows.sparkSession, model, math.ceil(open_texts / group_size))
         level = pinned(_next_level(level, key, model, group_size, tasks))
         roots.append(level.where(is_root).withColumn("levels", F.lit(len(roots) + 1)))
         level = level.where(~is_root)
-        if level.isEmpty():
+        open_texts = level.count()
+        if not open_texts:
             return union_all(roots).select(key, "texts", "levels", "calls", F.col("text").alias("summary"), "error")
-        tasks = max(tasks // group_size, rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def _next_level(level: DataFrame, key: str, model: Model, group_size: int, tasks: int) -> DataFrame:

@@ -2,39 +2,43 @@
 
 from __future__ import annotations
 
+import json
 import threading
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.chat import tool_requests
-from leadflow.functions.documents import is_text, with_json
-from leadflow.operators.concurrency import OK
-from leadflow.operators.joins import lookup, narrowed_to
-from leadflow.sources.outputs import LARGE_TABLE_BYTES
-from leadflow.sources.tables import union_all
+from leadflow.functions.documents import text_at, with_json
+from leadflow.functions.text import mapped
+from leadflow.operators.frames import union_all
+from leadflow.operators.joins import LARGE_TABLE_BYTES, lookup, narrowed_to
+from leadflow.statuses import OK
 from leadflow.storage import RunFolder, stored
 
 UNKNOWN_TOOL = "unknown_tool"
 BAD_ARGUMENTS = "bad_arguments"
 
+# Agents that share tools may still be in a batch that reads one of the last few copies of the tables.
+_COPIES_KEPT = 3
+
 
 @dataclass(frozen=True)
 class Lookup:
     """One part of a tool's result.
 
     ``key`` turns a request's parsed arguments into a text key. ``table`` builds one row per ``key``
-    with the JSON text to return in ``value``. Keys that it lacks get the JSON text ``default``.
+    with the JSON text to return, on one line, in ``value``. Keys that it lacks get ``default``.
     """
 
     name: str
     key: Callable[[Column], Column]
     table: Callable[[], DataFrame]
-    default: str = "null"
+    default: object = None
 
 
 @dataclass(frozen=True)
@@ -63,47 +67,43 @@ class Tool:
             },
         }
 
+    def sources(self) -> dict[str, Lookup]:
+        """The lookups, under names that differ from those of any other tool's."""
+        return {f"{self.name}.{part.name}": part for part in self.lookups}
+
 
-class _Index:
+class _LookupTables:
     """The lookup tables of some tools as one table of ``source``, ``key`` and ``value``."""
 
     def __init__(self, tools: Sequence[Tool], keep_for: timedelta | None):
-        self._tools = tools
+        self._sources = {source: part for tool in tools for source, part in tool.sources().items()}
         self._keep_for = keep_for
         self._lock = threading.Lock()
         self._folders: list[RunFolder] = []
-        self._stored: tuple[DataFrame, int] | None = None
+        self._copy: tuple[DataFrame, int] | None = None
         self._expires = 0.0
 
+    def refresh(self) -> None:
+        """Write a new copy if one is to be kept and the last is too old."""
+        with self._lock:
+            if self._keep_for is None or (self._copy and time.monotonic() < self._expires):
+                return
+            rows = self._build()
+            folder = RunFolder(rows.sparkSession, "tools")
+            self._copy = stored(rows, folder), folder.size()
+            self._expires = time.monotonic() + self._keep_for.total_seconds()
+            self._folders.append(folder)
+            if len(self._folders) > _COPIES_KEPT:
+                self._folders.pop(0).discard()
+
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        if self._keep_for is None:
+        if self._copy is None:
             return self._build()
-        with self._lock:
-            if self._stored is None or time.monotonic() >= self._expires:
-                self._refresh()
-            rows, size = self._stored
+        rows, size = self._copy
         return narrowed_to(rows, wanted, "source", "key") if size > LARGE_TABLE_BYTES else rows
 
     def _build(self) -> DataFrame:
-        return union_all(
-            part.table().select(F.lit(_source(tool, part)).alias("source"), "key", "value")
-            for tool in self._tools
-            for part in tool.lookups
-        )
-
-    def _refresh(self) -> None:
-        rows = self._build()
-        folder = RunFolder(rows.sparkSession, "tools")
-        self._stored = stored(rows, folder), folder.size()
-        self._expires = time.monotonic() + self._keep_for.total_seconds()
-        self._folders.append(folder)
-        # Agents that share the tools may still be in a batch that reads one of the last few.
-        if len(self._folders) > 3:
-            self._folders.pop(0).discard()
-
-
-def _source(tool: Tool, part: Lookup) -> str:
-    return f"{tool.name}.{part.name}"
+        return union_all(part.table().withColumn("source", F.lit(source)) for source, part in self._sources.items())
 
 
 class Toolbox:
@@ -117,64 +117,81 @@ class Toolbox:
         self.tools = {tool.name: tool for tool in tools}
         if not tools or len(self.tools) != len(tools):
             raise ValueError("a toolbox needs at least one tool, and no name twice")
-        self._index = _Index(tools, keep_for)
+        self._tables = _LookupTables(tools, keep_for)
 
     def only(self, *names: str) -> Toolbox:
         """Some of the tools, served from the same lookup tables."""
         subset = Toolbox([self.tools[name] for name in names])
-        subset._index = self._index
+        subset._tables = self._tables
         return subset
 
     def declarations(self) -> list[dict]:
         return [tool.declaration() for tool in self.tools.values()]
 
-    def serve(self, rows: DataFrame, row_id: str, choices: Column, tasks: int | None = None) -> DataFrame:
-        """Answer the tool requests in each row's ``choices``.
+    def prepare(self) -> None:
+        """Bring the kept lookup tables up to date, ahead of a batch of conversations."""
+        self._tables.refresh()
 
-        Returns ``row_id`` and ``served`` for the rows that have requests: the ``id``, ``name``,
-        ``status`` and ``result`` of each, in order. A request for a tool that is not in this box, or
-        without the arguments it needs, has a status that says so and no result. However many tools
-        there are, this takes one join. ``tasks`` fixes the number of partitions of the result.
+    def look_up(self, rows: DataFrame, row_id: str, requests: Column) -> DataFrame:
+        """One row per request and lookup: ``row_id``, ``request_no`` from 0, ``request``, ``status`` and ``value``.
+
+        A request for a tool that is not in this box, or without the arguments it needs, has one row
+        with a status that says so and no value. However many tools there are, this takes one join.
+        """
+        single = rows.select(row_id, F.posexplode(requests)).toDF(row_id, "request_no", "request")
+        wanted = (
+            with_json(single, "arguments", F.expr("request.arguments"))
+            .select(row_id, "request_no", "request.id", "request.name", F.posexplode_outer(self._parts))
+            .selectExpr(row_id, "request_no", "struct(id, name) AS request", "pos AS part_no", "col.*")
+        )
+        refusal = F.when(F.expr("request.name").isin(*self.tools), BAD_ARGUMENTS).otherwise(UNKNOWN_TOOL)
+        default = self._by_source(lambda tool, part: json.dumps(part.default))
+        return lookup(wanted, self._tables.rows_for(wanted), "source", "key").withColumns(
+            {"status": F.nvl2("source", F.lit(OK), refusal), "value": F.coalesce("value", default)}
+        )
+
+    def serve(self, rows: DataFrame, row_id: str, requests: Column, tasks: int) -> DataFrame:
+        """Answer each row's tool requests, in ``tasks`` partitions by ``row_id``.
+
+        Returns, for the rows that have requests, ``row_id``, the ``results`` as JSON texts in the
+        order of the requests, and the ``refusal`` of the first that could not be served, if any.
         """
-        requests = rows.select(row_id, F.posexplode(tool_requests(choices)).alias("request_no", "request"))
-        requests = with_json(requests, "arguments", F.col("request.arguments"))
-        wanted = requests.select(
-            row_id, "request_no", "request.id", "request.name", F.posexplode_outer(self._parts()).alias("part_no", "part")
-        ).select("*", "part.source", "part.key")
-        found = lookup(wanted, self._index.rows_for(wanted), "source", "key")
-
-        known = F.col("name").isin(*self.tools)
-        status = F.when(F.isnotnull("part"), OK).when(known, BAD_ARGUMENTS).otherwise(UNKNOWN_TOOL)
-        entry = F.concat("part.label", F.coalesce("value", "part.default"))
-        piece = F.struct("request_no", "part_no", "id", "name", status.alias("status"), entry.alias("entry"))
-        pieces = found.select(row_id, piece.alias("piece"))
-        # Shuffling first spares a partial aggregation that could not shrink anything.
-        pieces = pieces.repartition(tasks, row_id) if tasks else pieces.repartition(row_id)
-        grouped = pieces.groupBy(row_id).agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-        return grouped.select(row_id, _assembled(F.col("pieces")).alias("served"))
+        # The pieces of a row, put end to end, spell its results, each on a line of its own.
+        before = self._by_source(
+            lambda tool, part: f"{'{' if part is tool.lookups[0] else ','}{json.dumps(part.name)}:"
+        )
+        after = self._by_source(lambda tool, part: "}\n" if part is tool.lookups[-1] else "")
+        return (
+            self.look_up(rows, row_id, requests)
+            .withColumn("text", F.concat(before, "value", after))
+            .selectExpr(
+                row_id,
+                "struct(request_no, part_no, text) AS piece",
+                f"if(status = '{OK}', NULL, (request_no, concat_ws(': ', status, request.name) AS text)) AS refused",
+            )
+            # Shuffling first spares a partial aggregation that could not shrink anything.
+            .repartition(tasks, row_id)
+            .groupBy(row_id)
+            .agg(
+                F.expr(
+                    r"array_remove(split(array_join(sort_array(collect_list(piece)).text, ''), '\n'), '') AS results"
+                ),
+                F.expr("min(refused).text AS refusal"),
+            )
+        )
 
+    @cached_property
     def _parts(self) -> Column:
-        """The lookups that answer a request; null if it cannot be served."""
-        arguments, requested = F.col("arguments"), F.col("request.name")
+        """The ``source`` and ``key`` of each lookup that answers a request; null if it cannot be served."""
+        arguments, requested = F.expr("arguments"), F.expr("request.name")
         cases = []
         for tool in self.tools.values():
-            servable = requested == tool.name
-            for parameter in tool.needs:
-                servable &= is_text(arguments, parameter)
-            parts = [
-                F.struct(F.lit(_source(tool, part)), part.key(arguments), F.lit(f'"{part.name}":'), F.lit(part.default))
-                for part in tool.lookups
-            ]
-            cases.append(F.when(servable, F.array(*parts)))
-        return F.coalesce(*cases).cast("array<struct<source:string,key:string,label:string,default:string>>")
-
-
-def _assembled(pieces: Column) -> Column:
-    """Put the sorted pieces of one row together into one result per request."""
-
-    def result_of(first: Column) -> Column:
-        own = F.filter(pieces, lambda piece: piece["request_no"] == first["request_no"])
-        result = F.when(first["status"] == OK, F.concat(F.lit("{"), F.array_join(own["entry"], ","), F.lit("}")))
-        return F.struct(*[first[name].alias(name) for name in ("id", "name", "status")], result.alias("result"))
-
-    return F.transform(F.filter(pieces, lambda piece: F.coalesce(piece["part_no"], F.lit(0)) == 0), result_of)
+            has_all_it_needs = F.isnotnull(F.concat(*[text_at(arguments, parameter) for parameter in tool.needs]))
+            parts = [F.struct(F.lit(source), part.key(arguments)) for source, part in tool.sources().items()]
+            cases.append(F.when((requested == tool.name) & has_all_it_needs, F.array(*parts)))
+        return F.coalesce(*cases).cast("array<struct<source:string,key:string>>")
+
+    def _by_source(self, text_of: Callable[[Tool, Lookup], str]) -> Column:
+        """A constant text for each lookup, chosen by the column ``source``."""
+        texts = {source: text_of(tool, part) for tool in self.tools.values() for source, part in tool.sources().items()}
+        return mapped(F.expr("source"), texts)

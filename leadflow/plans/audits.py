@@ -34,10 +34,14 @@ def wrong_person_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             "written_to": F.transform("emails", lambda email: text_at(email, "to")),
         }
     )
-    leads = leads_in(tables.messages("incoming_leads", "scored_leads")).select("topic", "message_id", lead_email().alias("lead_email"))
+    leads = leads_in(tables.messages("incoming_leads", "scored_leads")).select(
+        "topic", "message_id", lead_email().alias("lead_email")
+    )
     return (
         lookup(uses, leads, "topic", "message_id", how="inner")
-        .selectExpr("call_id", "lead_email", "stack(2, 'tool', looked_up, 'recipient', written_to) AS (used_as, addresses)")
+        .selectExpr(
+            "call_id", "lead_email", "stack(2, 'tool', looked_up, 'recipient', written_to) AS (used_as, addresses)"
+        )
         .withColumn("address", F.explode("addresses"))
         .withColumn("used_email", fold("address"))
         .where("used_email IS NOT NULL AND NOT used_email <=> lead_email")
@@ -56,7 +60,12 @@ def hotel_report_fact_check(spark: SparkSession, data_dir: str) -> DataFrame:
         folded_set(texts_at("answer", f"{section}.matching_amenities")).alias("promised"),
         folded_set(texts_at("answer", f"{section}.unavailable_amenities")).alias("denied"),
     )
-    claims = lookup(claims, tables.hotel_requests().select("message_id", viewed_hotel().alias("hotel_id")), "message_id", how="inner")
+    claims = lookup(
+        claims,
+        tables.hotel_requests().select("message_id", viewed_hotel().alias("hotel_id")),
+        "message_id",
+        how="inner",
+    )
     claims = lookup(claims, tables.hotels(), "hotel_id", how="inner")
     correct = F.array_contains("amenities", F.col("amenity")) == (F.col("claim") == "available")
     return (

@@ -3,74 +3,89 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.agents.leads import LeadChain, lead_chain
+from leadflow.agents.spec import Agent
 from leadflow.agents.tools import research_tools
 from leadflow.functions.documents import elements, with_json
-from leadflow.functions.leads import PASSTHROUGH, research_obstacle
+from leadflow.functions.leads import why_no_lead
 from leadflow.functions.text import digest
 from leadflow.functions.times import day_of
 from leadflow.models.base import LeadModels
 from leadflow.models.stand_ins import LEAD_CHAIN
-from leadflow.operators.concurrency import OK
+from leadflow.operators.frames import union_all
+from leadflow.session import side_by_side
 from leadflow.sources.outputs import DailyTable
-from leadflow.sources.tables import MESSAGE_COLUMNS, MESSAGE_SCHEMA, Tables, parsed, union_all
+from leadflow.sources.tables import MESSAGE_COLUMNS, MESSAGE_SCHEMA, Tables, parsed
+from leadflow.statuses import OK
 from leadflow.storage import Location, RunFolder, pinned
 
+DUPLICATE = "duplicate"
+
 _TALLIES = ("rejected", "duplicates", "outreach", "nurture", "evaluated", "emails")
 
 
 class Backfill:
-    """Four tables by day, which together account for every incoming message.
+    """Three tables by day, which together account for every incoming message.
 
-    ``rejected`` holds, with their original text and the cause, the messages that are no lead and the
-    leads on which an agent failed. ``duplicates`` lists later copies of a text. Every other lead is
-    in ``evaluations`` and, unless it was disqualified, in ``campaigns``.
+    ``set_aside`` holds, with their original text and the ``cause``, the messages that are no lead,
+    the later copies of a lead, and the leads on which an agent failed. Every other lead is in
+    ``evaluations`` and, unless it was disqualified, in ``campaigns``.
     """
 
     def __init__(self, folder: Location):
-        self.rejected = DailyTable(folder / "rejected", f"{MESSAGE_SCHEMA}, cause string")
-        self.duplicates = DailyTable(folder / "duplicates", "message_id bigint")
+        self._spark = folder.spark
+        self.set_aside = DailyTable(folder / "set-aside", f"{MESSAGE_SCHEMA}, cause string")
         self.evaluations = DailyTable(folder / "evaluations", MESSAGE_SCHEMA)
         self.campaigns = DailyTable(folder / "campaigns", f"{MESSAGE_SCHEMA}, agent string")
 
-    def run(self, history: DataFrame, chain: LeadChain, first_day: date | None = None, last_day: date | None = None) -> None:
+    def run(
+        self, history: DataFrame, chain: LeadChain, first_day: date | None = None, last_day: date | None = None
+    ) -> None:
         """Process the days from ``first_day`` to ``last_day``, by default all, and replace only those."""
         messages = pinned(_screened(history, _within(first_day, last_day)))
         days = [row[0] for row in messages.select(day_of("produced_at")).distinct().collect()]
         succeeded = F.col("status") == OK
 
-        researched = pinned(chain.research.process(messages.where("cause IS NULL AND is_first")))
-        scored = pinned(chain.scoring.process(researched.where(succeeded)))
-        written = pinned(union_all(agent.process(scored.where(succeeded)) for agent in (chain.outreach, chain.nurture)))
+        researched = _processed(chain.research, messages.where("cause IS NULL"))
+        scored = _processed(chain.scoring, researched.where(succeeded))
+        writers = [partial(_processed, agent, scored.where(succeeded)) for agent in (chain.outreach, chain.nurture)]
+        written = union_all(side_by_side(self._spark, *writers))
         failures = union_all([researched, scored, written]).where(~succeeded)
         failures = failures.select("message_id", F.concat_ws(": ", "agent", "cause").alias("cause"))
 
-        def replace(table: DailyTable, rows: DataFrame, *columns: str) -> None:
-            table.replace_days(rows.select(*columns, day_of("produced_at").alias("produced_on")), days)
-
-        rejected = union_all([messages.where("cause IS NOT NULL"), messages.drop("cause").join(failures, "message_id")])
-        replace(self.rejected, rejected, *MESSAGE_COLUMNS, "cause")
-        replace(self.duplicates, messages.where("cause IS NULL AND is_first IS NULL"), "message_id")
-        replace(self.evaluations, scored.join(failures, "message_id", "left_anti"), *MESSAGE_COLUMNS)
-        replace(self.campaigns, written.where(succeeded), *MESSAGE_COLUMNS, "agent")
+        contents = {
+            self.set_aside: union_all(
+                [messages.where("cause IS NOT NULL"), messages.drop("cause").join(failures, "message_id")]
+            ),
+            self.evaluations: scored.join(failures, "message_id", "left_anti").select(*MESSAGE_COLUMNS),
+            self.campaigns: written.where(succeeded).select(*MESSAGE_COLUMNS, "agent"),
+        }
+        writes = [
+            partial(table.replace_days, rows.withColumn("produced_on", day_of("produced_at")), days)
+            for table, rows in contents.items()
+        ]
+        side_by_side(self._spark, *writes)
 
     def account(self) -> DataFrame:
         """What became of each day's messages, counted from the written tables."""
-        campaigns = with_json(self.campaigns.read(), "doc", F.col("raw_data")).withColumn("emails", F.array_size(elements("doc", "emails")))
-        tallies = union_all(
-            [
-                self.rejected.read().selectExpr("produced_on", "1 AS rejected"),
-                self.duplicates.read().selectExpr("produced_on", "1 AS duplicates"),
-                self.evaluations.read().selectExpr("produced_on", "1 AS evaluated"),
-                campaigns.selectExpr("produced_on", "int(agent = 'outreach') AS outreach", "int(agent = 'nurture') AS nurture", "emails"),
-            ]
-        )
+        campaigns = with_json(self.campaigns.read(), "doc", F.col("raw_data"))
+        tallies = [
+            self.set_aside.read().selectExpr(
+                "produced_on", f"int(cause <> '{DUPLICATE}') AS rejected", f"int(cause = '{DUPLICATE}') AS duplicates"
+            ),
+            self.evaluations.read().selectExpr("produced_on", "1 AS evaluated"),
+            campaigns.withColumn("emails", F.array_size(elements("doc", "emails"))).selectExpr(
+                "produced_on", "int(agent = 'outreach') AS outreach", "int(agent = 'nurture') AS nurture", "emails"
+            ),
+        ]
         return (
-            tallies.fillna(0)
+            union_all(tallies)
+            .fillna(0)
             .groupBy("produced_on")
             .agg(*[F.sum(name).alias(name) for name in _TALLIES])
             .selectExpr(
@@ -86,6 +101,10 @@ class Backfill:
         )
 
 
+def _processed(agent: Agent, messages: DataFrame) -> DataFrame:
+    return pinned(agent.process(messages))
+
+
 def _within(first_day: date | None, last_day: date | None) -> Column:
     """The range as a condition on ``produced_at`` itself, so that it reaches the scan."""
     condition = F.lit(True)
@@ -97,13 +116,14 @@ def _within(first_day: date | None, last_day: date | None) -> Column:
 
 
 def _screened(history: DataFrame, in_range: Column) -> DataFrame:
-    """The messages in range, with the ``cause`` if they are no lead and whether each ``is_first`` of its text.
+    """The messages in range, with a ``cause`` unless they are the first copy of a lead.
 
     Copies are looked for in the whole history, so a day comes out the same whichever range it is in.
     """
     firsts = history.groupBy(F.unhex(digest("raw_data"))).agg(F.min("message_id").alias("message_id"))
-    messages = history.where(in_range).join(firsts.select("message_id", F.lit(True).alias("is_first")), "message_id", "left")
-    return parsed(messages).withColumn("cause", research_obstacle()).replace(PASSTHROUGH, "no_lead_data", "cause").drop("doc")
+    messages = history.where(in_range).join(firsts.selectExpr("message_id", "true AS is_first"), "message_id", "left")
+    cause = F.coalesce(why_no_lead(), F.when(F.isnull("is_first"), DUPLICATE))
+    return parsed(messages).select(*MESSAGE_COLUMNS, cause.alias("cause"))
 
 
 def lead_to_campaign_backfill(
@@ -119,5 +139,6 @@ def lead_to_campaign_backfill(
     about a lead from the past.
     """
     tables, backfill = Tables(spark, data_dir), Backfill(RunFolder(spark, "backfill"))
-    backfill.run(tables.read("incoming_leads"), lead_chain(models, research_tools(tables, with_person=False)), first_day, last_day)
+    chain = lead_chain(models, research_tools(tables, with_person=False))
+    backfill.run(tables.read("incoming_leads"), chain, first_day, last_day)
     return backfill.account()

@@ -54,10 +54,14 @@ def parse_hotel_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_request_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct reviews inside each request, so that a repeated one reaches the model only once."""
     # Sorting brings the copies of a text together, so one pass finds them without a shuffle.
-    numbered_texts = F.transform(carried_reviews(), lambda text, index: F.struct(text.alias("text"), (index + 1).alias("number")))
+    numbered_texts = F.transform(
+        carried_reviews(), lambda text, index: F.struct(text.alias("text"), (index + 1).alias("number"))
+    )
     requests = computed_once(Tables(spark, data_dir).hotel_requests(), "pieces", F.sort_array(numbered_texts))
     pieces, starts = F.col("pieces"), F.col("starts")
-    first_copies = F.transform(pieces, lambda piece, index: F.when(~piece["text"].eqNullSafe(F.get(pieces, index - 1)["text"]), index))
+    first_copies = F.transform(
+        pieces, lambda piece, index: F.when(~piece["text"].eqNullSafe(F.get(pieces, index - 1)["text"]), index)
+    )
     reviews = F.transform(
         starts,
         lambda start, index: F.struct(
@@ -89,7 +93,11 @@ def reviews_for_guest_preferences(spark: SparkSession, data_dir: str) -> DataFra
     for at their hotel, and those meet the hotel's distinct wishes in an equi-join.
     """
     tables = Tables(spark, data_dir)
-    wished = _views(tables).dropna(subset=["hotel_id"]).select("message_id", "hotel_id", F.explode("wishes").alias("amenity"))
+    wished = (
+        _views(tables)
+        .dropna(subset=["hotel_id"])
+        .select("message_id", "hotel_id", F.explode("wishes").alias("amenity"))
+    )
     wish_words = words("amenity")
     wished = pinned(wished.withColumns({"phrase": F.array_join(wish_words, " "), "length": F.size(wish_words)}))
     phrases = wished.where("length > 0").select("hotel_id", "phrase", "length").distinct()
@@ -102,7 +110,13 @@ def reviews_for_guest_preferences(spark: SparkSession, data_dir: str) -> DataFra
         .withColumn("length", F.explode("lengths"))
         .where(F.size("words") >= length)
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - length + 1)))
-        .select("hotel_id", "review_id", "reviewed_at", "rating", F.array_join(F.slice("words", F.col("start"), length), " ").alias("phrase"))
+        .select(
+            "hotel_id",
+            "review_id",
+            "reviewed_at",
+            "rating",
+            F.array_join(F.slice("words", F.col("start"), length), " ").alias("phrase"),
+        )
     )
     mentions = (
         lookup(review_phrases, phrases, "hotel_id", "phrase", how="left_semi")
@@ -151,7 +165,9 @@ def alternative_hotels(spark: SparkSession, data_dir: str, offers: int = 3) -> D
             }
         )
     )
-    best = top_per_key(compared, ["hotel_id", "wishes"], [F.desc("wishes_met"), F.desc("shared_amenities"), *popularity], offers)
+    best = top_per_key(
+        compared, ["hotel_id", "wishes"], [F.desc("wishes_met"), F.desc("shared_amenities"), *popularity], offers
+    )
     return lookup(views, best, "hotel_id", "wishes", how="inner").selectExpr(
         "message_id", "rank AS rank_no", "candidate AS hotel_id", "wishes_met", "shared_amenities", "review_count"
     )
@@ -174,7 +190,10 @@ def review_context_budget(spark: SparkSession, data_dir: str, budget: int = 2000
         newest.withColumn("used", used)
         .where(F.col("used") <= budget)
         .groupBy("hotel_id")
-        .agg(F.count("*").cast("int").alias("included"), F.array_join(in_rank_order("text"), REVIEW_SEPARATOR).alias("reviews_text"))
+        .agg(
+            F.count("*").cast("int").alias("included"),
+            F.array_join(in_rank_order("text"), REVIEW_SEPARATOR).alias("reviews_text"),
+        )
     )
     return (
         tables.hotels()

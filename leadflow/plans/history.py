@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.leads import lead_email, lead_host
 from leadflow.functions.text import fold, folded_set, host
+from leadflow.operators.frames import union_all
 from leadflow.operators.ordered import following, greatest_before, in_order, last_known, previous, running_total
 from leadflow.operators.ranking import first_per_key
-from leadflow.sources.tables import Tables, union_all
+from leadflow.sources.tables import Tables
+from leadflow.storage import pinned
 
 
 def company_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,11 +23,13 @@ def company_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
             host("company_domain").alias("host"),
             "profile_id",
             F.col("fetched_at").alias("valid_from"),
-            F.struct("industry", "employee_count", folded_set("technologies_used").alias("technologies")).alias("facts"),
+            F.struct(
+                "industry", "employee_count", folded_set("technologies_used").alias("technologies")
+            ).alias("facts"),
         )
         .dropna(subset=["host"])
     )
-    snapshots = first_per_key(snapshots, ["host", "valid_from"], [F.desc("profile_id")])
+    snapshots = pinned(first_per_key(snapshots, ["host", "valid_from"], [F.desc("profile_id")]))
     versions = (
         in_order(snapshots, ["host"], ["valid_from"])
         .scan(facts_before=previous(F.col("facts")))
@@ -56,7 +60,11 @@ def activity_count_changes(revisions: DataFrame) -> DataFrame:
     highest = F.struct("revision", "holder")
     ordered = in_order(revisions, ["activity_id"], ["synced_at", "revision"]).scan(before=greatest_before(highest))
     moves = ordered.rows.where("before IS NULL OR revision > before.revision")
-    return moves.selectExpr("synced_at", "stack(2, holder, 1, before.holder, -1) AS (email, change)").dropna(subset=["email"])
+    return (
+        moves.selectExpr(
+            "synced_at", "stack(2, holder, 1, before.holder, -1) AS (email, change)"
+        ).dropna(subset=["email"])
+    )
 
 
 def point_in_time_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +91,11 @@ def point_in_time_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("message_id", "produced_at AS at", "stack(2, 'company', host, 'person', email) AS (timeline, key)")
     )
     # Facts have no message_id, so at equal times they come before the leads, as they should.
-    timelines = in_order(union_all([profiles.dropna(subset=["key"]), changes, leads]), ["timeline", "key"], ["at", "message_id", "profile"])
-    seen = timelines.scan(known_profile=last_known(F.col("profile")), activities=running_total(F.coalesce("change", F.lit(0))))
+    events = pinned(union_all([profiles.dropna(subset=["key"]), changes, leads]))
+    timelines = in_order(events, ["timeline", "key"], ["at", "message_id", "profile"])
+    seen = timelines.scan(
+        known_profile=last_known(F.col("profile")), activities=running_total(F.coalesce("change", F.lit(0)))
+    )
     return (
         seen.rows.dropna(subset=["message_id"])
         .groupBy("message_id")

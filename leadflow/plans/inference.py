@@ -17,11 +17,12 @@ from leadflow.models.base import Model
 from leadflow.models.stand_ins import stand_in
 from leadflow.operators.cache import ReplyCache
 from leadflow.operators.conversation import converse
+from leadflow.operators.frames import union_all
 from leadflow.operators.inference import predict, spread, task_count
 from leadflow.operators.retries import predict_with_retries
 from leadflow.operators.summary_tree import summarize
 from leadflow.operators.tools import Toolbox
-from leadflow.sources.tables import Tables, leads_in, parsed, union_all
+from leadflow.sources.tables import Tables, leads_in, parsed
 from leadflow.storage import RunFolder
 
 
@@ -32,7 +33,7 @@ def model_predict_reviews(
     stored_reviews = Tables(spark, data_dir).read("hotel_reviews")
     reviews = stored_reviews.select("review_id", "review_text").distinct()
     # A shuffle of its own, after the copies are gone, keeps Spark from merging the calling tasks.
-    reviews = reviews.repartition(task_count(stored_reviews), F.xxhash64("review_id"))
+    reviews = reviews.repartition(task_count(spark, model, stored_reviews.count()), F.xxhash64("review_id"))
     prompt = F.when(is_filled("review_text"), clean("review_text"))
     return predict(reviews, model, prompt).selectExpr("review_id", "status", "reply AS response")
 
@@ -41,7 +42,7 @@ def bounded_async_inference(
     spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.unreliable, timeout=1)
 ) -> DataFrame:
     """Call a slow, unreliable model for every lead. A call that fails or times out harms no other row."""
-    messages = parsed(spread(Tables(spark, data_dir).read("incoming_leads")))
+    messages = parsed(spread(Tables(spark, data_dir).read("incoming_leads"), model))
     prompt = F.when(is_lead(), fill("Message %s\n%s", "message_id", json_text("doc")))
     return predict(messages, model, prompt).selectExpr("message_id", "status", "reply AS response")
 
@@ -78,7 +79,9 @@ def multi_round_tool_loop(
 ) -> DataFrame:
     """Let the model page through each lead's CRM history until it knows whether we ever met them."""
     tables = Tables(spark, data_dir)
-    leads = leads_in(spread(tables.read("incoming_leads"))).select("message_id", json_text(child("doc", "lead_data")).alias("form"))
+    leads = leads_in(spread(tables.read("incoming_leads"), model)).select(
+        "message_id", json_text(child("doc", "lead_data")).alias("form")
+    )
     prompt = fill(
         "Has this lead ever had a meeting or a demo with us? Page through the CRM until you know. Answer with\n"
         f'one JSON object of "outcome" ("found" or "never_met") and "activity_id".\n{FORM_LABEL}%s',
@@ -87,9 +90,10 @@ def multi_round_tool_loop(
     tools = Toolbox([paged_crm_tool(tables, page_size=3, pages=max_tool_rounds)], REFRESH_EVERY)
     finished = with_json(converse(leads, model, prompt, tools, max_tool_rounds), "answer", F.col("reply"))
     activities_seen = F.aggregate(
-        F.filter("turns", lambda turn: turn["role"] == "tool")["content"],
+        "tool_results",
         F.lit(0),
-        lambda seen, result: seen + F.coalesce(F.json_array_length(F.get_json_object(result, "$.page.activities")), F.lit(0)),
+        lambda seen, result: seen
+        + F.coalesce(F.json_array_length(F.get_json_object(result, "$.page.activities")), F.lit(0)),
     )
     return finished.select(
         "message_id",
@@ -101,7 +105,9 @@ def multi_round_tool_loop(
 
 
 def review_summary_tree(
-    spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.fingerprint, system="Summarize these reviews.")
+    spark: SparkSession,
+    data_dir: str,
+    model: Model = stand_in(stand_ins.fingerprint, system="Summarize these reviews."),
 ) -> DataFrame:
     """One summary of all reviews of each hotel, however many there are."""
     summaries = summarize(Tables(spark, data_dir).reviews(), "hotel_id", "review_id", clean("review_text"), model)

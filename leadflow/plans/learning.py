@@ -26,7 +26,9 @@ def _split(identifier: str) -> Column:
     return F.when(F.isnull("target"), "open").when(F.col(identifier) % 5 == 0, "test").otherwise("train")
 
 
-def _fitted_and_scored(examples: DataFrame, identifier: str, classes: int, prior_strength: float, model_dir: str | None) -> DataFrame:
+def _fitted_and_scored(
+    examples: DataFrame, identifier: str, classes: int, prior_strength: float, model_dir: str | None
+) -> DataFrame:
     spark = examples.sparkSession
     folder = Location(spark, model_dir) if model_dir else RunFolder(spark, "classifier")
     examples = pinned(examples.withColumn("split", _split(identifier)))
@@ -66,7 +68,9 @@ def _with_lead_features(forms: DataFrame, tables: Tables) -> DataFrame:
         _tagged("title", words("job_title")),
         _tagged("says", F.array_distinct(description)),
         _magnitudes("words", F.size(description)),
-        _tagged("company", F.array_compact(F.array(fold("industry"), fold("company_type"), fold("funding_info.last_round")))),
+        _tagged(
+            "company", F.array_compact(F.array(fold("industry"), fold("company_type"), fold("funding_info.last_round")))
+        ),
         _magnitudes("employees", F.col("employee_count")),
         _magnitudes("openings", F.col("hiring_trends.open_positions")),
     )
@@ -102,12 +106,18 @@ def learn_review_sentiment(spark: SparkSession, data_dir: str, model_dir: str |
     """How positive each review reads, learned from those with a clearly good or bad rating."""
     rating, text = F.col("rating"), F.col("words")
     # Pairs of words tell "not bad" from "bad".
-    pairs = F.transform(text, lambda word, index: F.concat_ws(" ", word, F.coalesce(F.get(text, index + 1), F.lit("."))))
+    pairs = F.transform(
+        text, lambda word, index: F.concat_ws(" ", word, F.coalesce(F.get(text, index + 1), F.lit(".")))
+    )
     examples = (
         Tables(spark, data_dir)
         .reviews()
         .withColumn("words", words("review_text"))
-        .select("review_id", F.concat(text, pairs).alias("features"), F.when(rating.isin(4, 5), 1).when(rating.isin(1, 2), 0).alias("target"))
+        .select(
+            "review_id",
+            F.concat(text, pairs).alias("features"),
+            F.when(rating.isin(4, 5), 1).when(rating.isin(1, 2), 0).alias("target"),
+        )
     )
     return _fitted_and_scored(examples, "review_id", 2, 30.0, model_dir).selectExpr(
         "review_id", "split", "target AS label", "probabilities[1] AS positive_probability"
@@ -123,4 +133,6 @@ def lead_interest_segments(spark: SparkSession, data_dir: str, segments: int = 8
         segmented = leads.withColumn("segment", F.lit(0))
     else:
         segmented = fit_segments(leads.where(says_enough), segments).transform(leads)
-    return segmented.select("message_id", F.size("terms").alias("term_count"), F.when(says_enough, F.col("segment")).alias("segment"))
+    return segmented.select(
+        "message_id", F.size("terms").alias("term_count"), F.when(says_enough, F.col("segment")).alias("segment")
+    )

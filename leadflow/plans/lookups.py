@@ -9,18 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.agents.tools import PARAMETERS
+from leadflow.functions.chat import tool_requests
 from leadflow.functions.documents import json_object, text_at
 from leadflow.functions.hotels import NO_REVIEWS, REVIEW_SEPARATOR
 from leadflow.functions.leads import is_due_a_campaign, lead_email, lead_host
 from leadflow.functions.text import first_that_applies, fold, folded_set, host, is_filled
 from leadflow.functions.times import micros, micros_between
-from leadflow.operators.concurrency import OK
 from leadflow.operators.joins import lookup
-from leadflow.operators.lists import numbered
 from leadflow.operators.tools import Lookup, Tool, Toolbox
 from leadflow.sources.call_log import calls, succeeded
 from leadflow.sources.summaries import crm_history, recent_posts, review_summary
 from leadflow.sources.tables import Tables
+from leadflow.statuses import OK
 
 
 def crm_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,9 @@ def hotel_reviews_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def _figure_tools(tables: Tables) -> Toolbox:
     """The six tools, each cut down to the one number that shows which data a request reached."""
 
-    def tool(name: str, needs: str, key: Callable[[Column], Column], figures: DataFrame, default: str = "null") -> Tool:
+    def tool(
+        name: str, needs: str, key: Callable[[Column], Column], figures: DataFrame, default: int | None = None
+    ) -> Tool:
         table = figures.toDF("key", "value").withColumn("value", F.col("value").cast("string"))
         figure = Lookup("figure", lambda arguments: key(text_at(arguments, needs)), lambda: table, default)
         return Tool(name, f"A number looked up by {needs}.", PARAMETERS[name], [needs], [figure])
@@ -116,11 +118,11 @@ def _figure_tools(tables: Tables) -> Toolbox:
     newest_posts = tables.posts().groupBy("email").agg(F.max(F.struct("posted_at", "post_id"))["post_id"])
     return Toolbox(
         [
-            tool("get_crm", "email", fold, tables.activities().groupBy("email").count(), default="0"),
+            tool("get_crm", "email", fold, tables.activities().groupBy("email").count(), default=0),
             tool("get_posts", "email", fold, newest_posts),
             tool("get_profile", "company_website", host, tables.companies().select("host", "profile_id")),
             tool("get_website", "url", host, tables.home_pages().select("host", "page_id")),
-            tool("get_reviews", "hotel_id", as_given, tables.reviews().groupBy("hotel_id").count(), default="0"),
+            tool("get_reviews", "hotel_id", as_given, tables.reviews().groupBy("hotel_id").count(), default=0),
             tool("get_amenities", "hotel_id", as_given, tables.hotels().select("hotel_id", F.size("amenities"))),
         ]
     )
@@ -130,19 +132,20 @@ def resolve_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve every logged first-round tool request; a bad request marks its own call and no other."""
     tables = Tables(spark, data_dir)
     first_rounds = calls(tables, succeeded() & (F.col("call_round") == 1))
-    served = _figure_tools(tables).serve(first_rounds, "call_id", F.col("choices"))
-    served = served.withColumn("call_failed", F.exists("served", lambda request: request["status"] != OK))
-    return numbered(served, F.col("served"), "request_no", "request").select(
+    served = _figure_tools(tables).look_up(first_rounds, "call_id", tool_requests(F.col("choices")))
+    return served.selectExpr(
         "call_id",
-        "request_no",
-        F.col("request.id").alias("tool_call_id"),
-        "request.status",
-        F.get_json_object("request.result", "$.figure").cast("bigint").alias("result"),
-        "call_failed",
+        "request_no + 1 AS request_no",
+        "request.id AS tool_call_id",
+        "status",
+        "try_cast(value AS bigint) AS result",
+        f"any(status <> '{OK}') OVER (PARTITION BY call_id) AS call_failed",
     )
 
 
-def enrichment_refresh_worklist(spark: SparkSession, data_dir: str, stale_after: timedelta = timedelta(days=180)) -> DataFrame:
+def enrichment_refresh_worklist(
+    spark: SparkSession, data_dir: str, stale_after: timedelta = timedelta(days=180)
+) -> DataFrame:
     """The companies whose profile or home page is missing, or was already stale at their latest lead."""
 
     def state(fetched_at: str) -> Column:

@@ -24,7 +24,9 @@ def fuzzy_company_match(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     companies = pinned(tables.companies().select("host", name_key("company_name").alias("known")))
     leads = tables.leads().select("message_id", lead_host().alias("host"), lead_field("company_name").alias("name"))
-    unplaced = pinned(lookup(leads, companies, "host", how="left_anti").select("message_id", name_key("name").alias("probe")))
+    unplaced = pinned(
+        lookup(leads, companies, "host", how="left_anti").select("message_id", name_key("name").alias("probe"))
+    )
     # Names are matched once each, however many leads or companies share them.
     names = companies.dropna().groupBy("known").agg(F.min("host").alias("host"), F.count("*").alias("companies"))
     matches = (
@@ -34,7 +36,11 @@ def fuzzy_company_match(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min(F.struct("distance", "host")).alias("best"), F.sum("companies").alias("candidates"))
     )
     return lookup(unplaced, matches, "probe").selectExpr(
-        "message_id", "probe AS name_key", "best.host AS matched_host", "best.distance", "coalesce(candidates, 0) AS candidates"
+        "message_id",
+        "probe AS name_key",
+        "best.host AS matched_host",
+        "best.distance",
+        "coalesce(candidates, 0) AS candidates",
     )
 
 
@@ -44,11 +50,20 @@ def lookalike_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     Prospects that share less than half of the combined technologies with every customer get no row.
     """
     tables = Tables(spark, data_dir)
-    won = tables.activities().where("activity_type = 'deal_won'").select("host", F.lit(True).alias("is_customer")).distinct()
+    won = (
+        tables.activities()
+        .where("activity_type = 'deal_won'")
+        .select("host", F.lit(True).alias("is_customer"))
+        .distinct()
+    )
     companies = tables.companies().select("host", folded_set("technologies_used").alias("technologies"))
     companies = pinned(companies.where("size(technologies) > 0").join(won, "host", "left"))
     prospects = companies.where("is_customer IS NULL").selectExpr("host AS prospect_host", "technologies AS probe")
-    customers = companies.where("is_customer").groupBy(F.col("technologies").alias("known")).agg(F.min("host").alias("customer_host"))
+    customers = (
+        companies.where("is_customer")
+        .groupBy(F.col("technologies").alias("known"))
+        .agg(F.min("host").alias("customer_host"))
+    )
     best = lookup(most_similar_set(prospects.select("probe").distinct(), customers.select("known")), customers, "known")
     return lookup(prospects, best, "probe", how="inner").select("prospect_host", "customer_host", "similarity")
 
@@ -90,9 +105,18 @@ def website_redirect_resolution(spark: SparkSession, data_dir: str) -> DataFrame
     is_state = F.col("http_status").isin(200, 301, 302)
     state = F.max(F.when(is_state, F.struct("fetched_at", "page_id", "http_status", "redirect_url")))
     pages = Tables(spark, data_dir).read("company_pages")
-    hosts = pinned(pages.groupBy(host("url").alias("host")).agg(state.alias("state")).dropna(subset=["host"]).select("host", "state.*"))
-    redirects = hosts.where("http_status <> 200").select(F.col("host").alias("node"), host("redirect_url").alias("target"))
-    staying = hosts.where("http_status IS NULL OR http_status = 200").selectExpr("host AS node", "host AS target", "0 AS hops", "true AS ended")
+    hosts = pinned(
+        pages.groupBy(host("url").alias("host"))
+        .agg(state.alias("state"))
+        .dropna(subset=["host"])
+        .select("host", "state.*")
+    )
+    redirects = hosts.where("http_status <> 200").select(
+        F.col("host").alias("node"), host("redirect_url").alias("target")
+    )
+    staying = hosts.where("http_status IS NULL OR http_status = 200").selectExpr(
+        "host AS node", "host AS target", "0 AS hops", "true AS ended"
+    )
     served = hosts.where("http_status = 200").selectExpr("host AS target", "page_id")
     resolved = F.isnotnull("page_id")
     return lookup(follow_to_end(redirects).unionByName(staying), served, "target").select(

@@ -11,7 +11,6 @@ from leadflow.functions.documents import child, entries, has_key, is_text, json_
 from leadflow.functions.leads import (
     DISQUALIFY,
     LEAD_FIELDS,
-    PASSTHROUGH,
     REQUIRED_FIELDS,
     campaign_obstacle,
     has_evaluation,
@@ -23,9 +22,9 @@ from leadflow.functions.leads import (
     scoring_obstacle,
 )
 from leadflow.functions.text import clean, fill, first_that_applies, is_filled, names_that_apply
-from leadflow.operators.concurrency import ERROR, OK
-from leadflow.operators.lists import numbered
+from leadflow.operators.frames import numbered
 from leadflow.sources.tables import LEAD_TOPICS, TOPICS, Tables, parsed
+from leadflow.statuses import ERROR, OK, PASSTHROUGH
 from leadflow.storage import RunFolder, stored
 
 # Slots: name, job title, company, project description, research.
@@ -35,7 +34,9 @@ SCORING_PROMPT = "Score this lead from 0 to 100.\nWho: %s, %s at %s\nRequest: %s
 def clean_message_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as the agents see it, with the number of characters that cleaning took away."""
     messages = Tables(spark, data_dir).messages(*TOPICS).withColumn("cleaned", clean("raw_data"))
-    return messages.select("topic", "message_id", "cleaned", (F.length("raw_data") - F.octet_length("cleaned")).alias("removed"))
+    return messages.select(
+        "topic", "message_id", "cleaned", (F.length("raw_data") - F.octet_length("cleaned")).alias("removed")
+    )
 
 
 def routed(messages: DataFrame) -> DataFrame:
@@ -51,7 +52,11 @@ def routed(messages: DataFrame) -> DataFrame:
             "unknown_step": ~step.isin(*ROUTES.values()),
         }
     )
-    return parsed(messages).withColumn("step", next_step()).select(*messages.columns, reason.alias("reason"), route.alias("route"))
+    return (
+        parsed(messages)
+        .withColumn("step", next_step())
+        .select(*messages.columns, reason.alias("reason"), route.alias("route"))
+    )
 
 
 def route_scored_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +122,8 @@ def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_entry(entry: Column) -> Column:
         path = F.concat(F.lit("$."), entry["key"])
         inner = F.transform(
-            F.map_entries(entries(entry["value"])), lambda below: sighting(F.concat_ws(".", path, below["key"]), below["value"])
+            F.map_entries(entries(entry["value"])),
+            lambda below: sighting(F.concat_ws(".", path, below["key"]), below["value"]),
         )
         return F.array_append(or_empty(inner), sighting(path, entry["value"]))
 
@@ -129,8 +135,19 @@ def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
         parsed(Tables(spark, data_dir).messages(*TOPICS))
         .select("topic", "produced_at", F.explode(sightings).alias("sighting"))
         .groupBy("topic", "sighting")
-        .agg(F.count("*").alias("messages"), F.min("produced_at").alias("first_seen"), F.max("produced_at").alias("last_seen"))
-        .select("topic", type_and_path[1].alias("path"), type_and_path[0].alias("json_type"), "messages", "first_seen", "last_seen")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("produced_at").alias("first_seen"),
+            F.max("produced_at").alias("last_seen"),
+        )
+        .select(
+            "topic",
+            type_and_path[1].alias("path"),
+            type_and_path[0].alias("json_type"),
+            "messages",
+            "first_seen",
+            "last_seen",
+        )
     )
 
 

@@ -59,7 +59,11 @@ def agent_run_traces(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     outcome = first_that_applies(
-        {"repeated": F.col("answers") > 1, "complete": F.col("answers") == 1, "abandoned": F.col("failed_calls") < F.col("calls")},
+        {
+            "repeated": F.col("answers") > 1,
+            "complete": F.col("answers") == 1,
+            "abandoned": F.col("failed_calls") < F.col("calls"),
+        },
         otherwise="failed",
     )
     elapsed = whole(F.col("first_answer_micros") - F.unix_micros("first_started_at"), MILLISECOND)

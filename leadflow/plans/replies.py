@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.agents.leads import ROUTES, campaign_record, scored_record
-from leadflow.functions.chat import follow_up, opening_turns, or_empty, reply_text, tool_requests
+from leadflow.functions.chat import exchange_turns, or_empty, reply_text, tool_requests, turn
 from leadflow.functions.documents import (
     ONLY_WHITE_SPACE,
     computed_once,
@@ -17,15 +17,16 @@ from leadflow.functions.documents import (
     text_at,
     valid_score,
     with_json,
+    wrapped_object,
 )
 from leadflow.functions.hotels import REPORT
 from leadflow.functions.leads import email_fields, lead_email
 from leadflow.functions.text import clean, fill, first_that_applies
-from leadflow.operators.concurrency import ERROR, OK
+from leadflow.operators.frames import numbered
 from leadflow.operators.joins import lookup
-from leadflow.operators.lists import numbered
 from leadflow.sources.call_log import AGENT_TOPICS, LAST_ROUNDS, answers, by_agent, calls, newest_answers, succeeded
 from leadflow.sources.tables import Tables, leads_in
+from leadflow.statuses import ERROR, OK
 from leadflow.storage import RunFolder, stored
 
 
@@ -42,13 +43,8 @@ def join_reply_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repaired(replies: DataFrame) -> DataFrame:
-    """Add ``outcome`` and ``document`` to rows with a ``reply`` and its parsed ``answer``.
-
-    An object inside a code fence or after some prose is recovered by reading from the first brace.
-    JSON that was cut off is never completed, since that would invent content.
-    """
-    from_first_brace = F.regexp_extract("reply", r"(?s)\{.*", 0)
-    replies = computed_once(replies, "document", F.coalesce("answer", F.try_parse_json(from_first_brace)))
+    """Add ``outcome`` and the object in ``document`` to rows with a ``reply`` and its parsed ``answer``."""
+    replies = computed_once(replies, "document", F.coalesce("answer", wrapped_object("reply")))
     outcome = first_that_applies(
         {
             "clean": is_object("answer"),
@@ -64,7 +60,9 @@ def repaired(replies: DataFrame) -> DataFrame:
 def repair_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the JSON of every answer that should have been an object, and say how it went."""
     replies = repaired(answers(Tables(spark, data_dir), "scoring", "outreach", "nurture", "hotel"))
-    return replies.select("call_id", "agent", "outcome", key_list("document").alias("top_keys"), json_text("document").alias("document"))
+    return replies.select(
+        "call_id", "agent", "outcome", key_list("document").alias("top_keys"), json_text("document").alias("document")
+    )
 
 
 def evaluations_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +86,15 @@ def campaigns_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild outreach and nurture campaigns into one output, and list the emails in it."""
     record = F.when(F.col("agent") == "outreach", campaign_record("outreach")).otherwise(campaign_record("nurture"))
     campaigns = newest_answers(Tables(spark, data_dir), *ROUTES).select(
-        "call_id", "message_id", by_agent(ROUTES).alias("campaign_type"), F.when(F.isnotnull("answer"), record).alias("raw_data")
+        "call_id",
+        "message_id",
+        by_agent(ROUTES).alias("campaign_type"),
+        F.when(F.isnotnull("answer"), record).alias("raw_data"),
     )
     written = with_json(stored(campaigns, RunFolder(spark, "campaigns")), "doc", F.col("raw_data"))
-    status = first_that_applies({ERROR: F.isnull("doc"), "no_emails": F.size(or_empty(elements("doc", "emails"))) == 0}, OK)
+    status = first_that_applies(
+        {ERROR: F.isnull("doc"), "no_emails": F.size(or_empty(elements("doc", "emails"))) == 0}, OK
+    )
     return numbered(written.withColumn("status", status), elements("doc", "emails"), "email_no", "email").select(
         "call_id", "email_no", "message_id", "campaign_type", "status", *email_fields("email")
     )
@@ -108,13 +111,13 @@ def tool_conversation_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     agent, choices = F.col("agent"), F.col("choices")
     first_rounds = calls(tables, succeeded() & (F.col("call_round") == 1) & agent.isin(*topics))
     messages = tables.messages(*sorted(set(topics.values())))
-    conversations = lookup(first_rounds.withColumn("topic", by_agent(topics)), messages, "topic", "message_id").withColumns(
-        {
-            "opening": opening_turns(agent, clean("raw_data")),
-            "results": F.transform(tool_requests(choices), lambda request: fill("result:%s", request["name"])),
-        }
+    conversations = lookup(first_rounds.withColumn("topic", by_agent(topics)), messages, "topic", "message_id")
+    conversations = conversations.withColumn("asked", turn("user", clean("raw_data")))
+    turns = F.concat(
+        F.array(turn("developer", agent), "asked"),
+        exchange_turns(choices, lambda request: fill("result:%s", request["name"])),
+        or_empty(F.when(agent != "hotel", F.array("asked"))),
     )
-    turns = follow_up(F.col("opening"), choices, F.col("results"), repeat_prompt=agent != "hotel")
     return numbered(conversations, turns, "turn_no", "turn").select(
         "call_id", "turn_no", F.col("turn.role").alias("speaker"), "turn.tool_call_id", "turn.content"
     )
@@ -132,7 +135,12 @@ def flatten_hotel_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         "gap_count": F.array_size(elements("answer", f"{REPORT}.guest_experience_insights.potential_gaps")),
     }
     reports = newest_answers(Tables(spark, data_dir), "hotel").where(is_object("answer")).withColumns(facts)
-    offers = numbered(reports, elements("answer", f"{REPORT}.personalized_stay_enhancements"), "enhancement_no", "offer")
+    offers = numbered(
+        reports, elements("answer", f"{REPORT}.personalized_stay_enhancements"), "enhancement_no", "offer"
+    )
     return offers.select(
-        "message_id", "enhancement_no", *facts, *[text_at("offer", key).alias(key) for key in ("enhancement", "details")]
+        "message_id",
+        "enhancement_no",
+        *facts,
+        *[text_at("offer", key).alias(key) for key in ("enhancement", "details")],
     )

@@ -7,14 +7,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.functions.leads import DISQUALIFY, ENGAGE, NEXT_STEPS, NURTURE, UNKNOWN, lead_email, lead_host, lead_score, lead_source, next_step
+from leadflow.functions.leads import (
+    DISQUALIFY,
+    ENGAGE,
+    NEXT_STEPS,
+    NURTURE,
+    UNKNOWN,
+    lead_email,
+    lead_host,
+    lead_score,
+    lead_source,
+    next_step,
+)
 from leadflow.functions.text import digest
 from leadflow.functions.times import HOUR, micros, micros_between, month_of
+from leadflow.operators.frames import union_all
 from leadflow.operators.joins import lookup
 from leadflow.operators.ordered import following, in_order
 from leadflow.operators.ranking import first_per_key, oldest_first
 from leadflow.sources.summaries import MONEY, won_amount
-from leadflow.sources.tables import LEAD_TOPICS, Tables, leads_in, union_all
+from leadflow.sources.tables import LEAD_TOPICS, Tables, leads_in
 from leadflow.storage import pinned
 
 # 2**14 registers put the standard error of a distinct count below 1 %.
@@ -89,7 +101,9 @@ def lead_source_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_outcomes(people: DataFrame, activities: DataFrame) -> DataFrame:
     """Per ``email``, whether the first deal to close after the person's ``produced_at`` was ``won``."""
     deals = activities.where(F.col("activity_type").isin("deal_won", "deal_lost"))
-    later = lookup(deals, people.select("email", "produced_at"), "email", how="inner").where("occurred_at > produced_at")
+    later = lookup(deals, people.select("email", "produced_at"), "email", how="inner").where(
+        "occurred_at > produced_at"
+    )
     first = F.min_by(F.col("activity_type") == "deal_won", F.struct("occurred_at", "activity_id"))
     return later.groupBy("email").agg(first.alias("won"))
 
@@ -97,7 +111,9 @@ def first_outcomes(people: DataFrame, activities: DataFrame) -> DataFrame:
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The win rate of people by the band of their first score: do higher scores really close more often?"""
     tables = Tables(spark, data_dir)
-    scored = tables.leads("scored_leads").select("message_id", "produced_at", lead_email().alias("email"), lead_score().alias("score"))
+    scored = tables.leads("scored_leads").select(
+        "message_id", "produced_at", lead_email().alias("email"), lead_score().alias("score")
+    )
     people = pinned(first_per_key(scored.dropna(), ["email"], oldest_first("produced_at", "message_id")))
     score, won = F.col("score"), F.col("won")
     return (
@@ -113,7 +129,9 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def campaign_reply_attribution(spark: SparkSession, data_dir: str, within: timedelta = timedelta(hours=168)) -> DataFrame:
+def campaign_reply_attribution(
+    spark: SparkSession, data_dir: str, within: timedelta = timedelta(hours=168)
+) -> DataFrame:
     """How often, and how fast, emails get a response; a response counts for the last email before it.
 
     In a person's time order, an email got a response exactly if the very next event is one. At equal
@@ -124,9 +142,15 @@ def campaign_reply_attribution(spark: SparkSession, data_dir: str, within: timed
         .activities()
         .where(F.col("activity_type").isin("email_sent", "email_replied"))
         .dropna(subset=["email", "occurred_at"])
-        .select("email", "occurred_at", (F.col("activity_type") == "email_replied").alias("is_response"), "activity_id", "campaign_type")
+        .select(
+            "email",
+            "occurred_at",
+            (F.col("activity_type") == "email_replied").alias("is_response"),
+            "activity_id",
+            "campaign_type",
+        )
     )
-    ordered = in_order(events, ["email"], ["occurred_at", "is_response", "activity_id"])
+    ordered = in_order(pinned(events), ["email"], ["occurred_at", "is_response", "activity_id"])
     sent = ordered.scan(next=following(F.struct("is_response", "occurred_at"))).rows.where("NOT is_response")
     gap = micros_between("occurred_at", "next.occurred_at")
     hours = F.when(F.col("next.is_response") & (gap <= micros(within)), gap / micros(HOUR))
@@ -162,7 +186,10 @@ def approx_distinct_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         union_all([sketches, grand_total])
         .groupBy("lead_source", "lead_month")
-        .agg(F.sum("leads").alias("leads"), *[F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name) for name in counted])
+        .agg(
+            F.sum("leads").alias("leads"),
+            *[F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name) for name in counted],
+        )
     )
 
 
@@ -180,7 +207,10 @@ def approx_frequent_companies(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr(f"approx_top_k_accumulate(host, {_HOSTS_TRACKED})").alias("sketch"), F.count("host").alias("leads"))
         # Unlike a global aggregate, a constant key gives no row when there are no leads.
         .groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {_HOSTS_TRACKED})").alias("sketch"), F.sum("leads").alias("total_leads"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {_HOSTS_TRACKED})").alias("sketch"),
+            F.sum("leads").alias("total_leads"),
+        )
         .selectExpr("inline(approx_top_k_estimate(sketch, 1000)) AS (lead_host, estimated_leads)", "total_leads")
         .where("lead_host IS NOT NULL AND estimated_leads >= 0.003 * total_leads")
     )

@@ -23,7 +23,15 @@ from leadflow.functions.documents import (
     with_json,
 )
 from leadflow.functions.hotels import REPORT
-from leadflow.functions.leads import EMAIL_KEYS, LEAD_FIELDS, NEXT_STEPS, REQUIRED_FIELDS, has_evaluation, is_lead, lead_field
+from leadflow.functions.leads import (
+    EMAIL_KEYS,
+    LEAD_FIELDS,
+    NEXT_STEPS,
+    REQUIRED_FIELDS,
+    has_evaluation,
+    is_lead,
+    lead_field,
+)
 from leadflow.functions.text import first_that_applies, is_email, is_uri, mapped, names_that_apply
 from leadflow.sources.call_log import answers, by_agent, calls, succeeded
 from leadflow.sources.tables import Tables, parsed
@@ -150,14 +158,19 @@ def hotel_report_rules() -> dict[str, Column]:
         REPORT: in_answer & ~in_report,
         **{key: in_report & ~is_object(report, key) for key in _REPORT_SECTIONS},
         _OFFERS: in_report & ~offers_complete.eqNullSafe(True),
-        **{key: is_object(alignment) & ~(is_text(alignment, key) & valid_score(alignment, key).isNotNull()) for key in _MATCH_SCORES},
+        **{
+            key: is_object(alignment) & ~(is_text(alignment, key) & valid_score(alignment, key).isNotNull())
+            for key in _MATCH_SCORES
+        },
         **{key: is_object(amenities) & ~is_text_list(amenities, key) for key in _AMENITY_LISTS},
     }
 
 
 def validate_hotel_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every answer of the hotel agent against the structure it was asked for."""
-    return checked(answers(Tables(spark, data_dir), "hotel"), hotel_report_rules()).select("call_id", "valid", "violations")
+    return checked(answers(Tables(spark, data_dir), "hotel"), hotel_report_rules()).select(
+        "call_id", "valid", "violations"
+    )
 
 
 def validate_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:

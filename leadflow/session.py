@@ -6,18 +6,25 @@ import io
 import threading
 import weakref
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from leadflow.storage import RunFolder
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 REQUIRED_SETTINGS = {
     # A JSON object may repeat a key; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Split the partition of a hot join key even if a later step then has to shuffle again.
+    # Split the partition of a hot join key, even if a later step then has to shuffle again.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -28,12 +35,15 @@ DEFAULT_SETTINGS = {
     "spark.speculation": "false",
     # Agents checkpoint every micro-batch; Spark removes the files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A chain of agents generates more classes than the default holds, and would compile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _shipped_to: weakref.WeakSet = weakref.WeakSet()
 _shipping = threading.Lock()
+_overriding = threading.RLock()
 
 
 def build_session(
@@ -55,18 +65,26 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply runtime settings for the length of a short block, one thread at a time."""
+    with _overriding:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at the same time, in the caller's job group, and return their results."""
+    with ThreadPoolExecutor(len(actions)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -6,9 +6,10 @@ import re
 
 from pyspark.sql import DataFrame
 
-from leadflow.sources.outputs import checked_name, no_rows
-from leadflow.sources.tables import MESSAGE_SCHEMA, union_all
-from leadflow.sources.topics import EARLIEST, HEADER_SCHEMA, ArchiveTopic, Topic
+from leadflow.operators.frames import no_rows, union_all
+from leadflow.sources.outputs import checked_name
+from leadflow.sources.tables import MESSAGE_COLUMNS, MESSAGE_SCHEMA
+from leadflow.sources.topics import DEFAULT_BYTES_PER_BATCH, EARLIEST, HEADER_SCHEMA, ArchiveTopic, Topic
 from leadflow.storage import Location
 
 _OUTPUT_SCHEMA = f"{MESSAGE_SCHEMA}, {HEADER_SCHEMA}"
@@ -59,7 +60,11 @@ class TableTopic(Topic):
         return spark.table(self.name).drop("delivery")
 
     def stream(self, checkpoint: Location) -> DataFrame:
-        return ArchiveTopic(self._location).stream(checkpoint)
+        if self._location.is_file():
+            # Spark streams a table by its name only if the table is a folder.
+            return ArchiveTopic(self._location).stream(checkpoint)
+        reader = self._location.spark.readStream.option("maxBytesPerTrigger", DEFAULT_BYTES_PER_BATCH)
+        return reader.table(self.name).select(*MESSAGE_COLUMNS)
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         spark = messages.sparkSession

@@ -18,7 +18,11 @@ def load_conditions(rows: DataFrame, order: str, loads: int) -> list[Column]:
     shares = [number / loads for number in range(1, loads)]
     quantiles = rows.agg(F.percentile_approx(F.unix_micros(column) if is_time else column, shares, 100)).first()[0]
     bounds = [F.timestamp_micros(F.lit(bound)) if is_time else F.lit(bound) for bound in quantiles or [0] * len(shares)]
-    return [column <= bounds[0], *[(column > low) & (column <= high) for low, high in pairwise(bounds)], column > bounds[-1]]
+    return [
+        column <= bounds[0],
+        *[(column > low) & (column <= high) for low, high in pairwise(bounds)],
+        column > bounds[-1],
+    ]
 
 
 def in_loads(rows: DataFrame, order: str, loads: int) -> list[DataFrame]:

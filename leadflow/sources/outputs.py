@@ -7,16 +7,14 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.operators.joins import narrowed_to
+from leadflow.operators.frames import no_rows
+from leadflow.operators.joins import LARGE_TABLE_BYTES, narrowed_to
 from leadflow.operators.ranking import first_per_key
 from leadflow.storage import Location, unique_name
 
-# From this size on, it pays to filter a table by a batch's keys before joining the two.
-LARGE_TABLE_BYTES = 256 << 20
-
 
 def checked_name(name: str) -> str:
     """A name of a delivery or load, which becomes part of a path."""
@@ -37,7 +35,7 @@ class AppendTable:
         self._schema = f"{schema}, delivery string"
 
     def deliveries(self) -> list[str]:
-        return [name.partition("=")[2] for name in self.location.children() if name.startswith("delivery=")]
+        return _partitions(self.location, "delivery")
 
     def folder_of(self, delivery: str) -> Location:
         return self.location / f"delivery={checked_name(delivery)}"
@@ -47,17 +45,14 @@ class AppendTable:
         target = self.folder_of(delivery)
         if target.exists():
             return False
-        # Spark's readers skip names that start with an underscore.
-        draft = self.location / f"_draft-{unique_name()}"
+        draft = _draft_in(self.location)
         rows.write.parquet(draft.path)
         draft.move_to(target)
         return True
 
     def read(self) -> DataFrame:
-        """The deliveries so far. They are named one by one, or Spark would take two reads for the same."""
-        folders = [self.folder_of(delivery).path for delivery in self.deliveries()]
-        reader = self.location.spark.read.schema(self._schema).option("basePath", self.location.path)
-        return reader.parquet(*folders) if folders else no_rows(self.location.spark, self._schema)
+        """The deliveries so far."""
+        return _read_folders(self.location, map(self.folder_of, self.deliveries()), self._schema)
 
     def stream(self, **options: str) -> DataFrame:
         return self.location.spark.readStream.schema(self._schema).options(**options).parquet(self.location.path)
@@ -120,11 +115,12 @@ class UpsertTable:
             return False
         rows, kind = changed_rows(commits), "changes"
         if len(self._live(commits)) >= self._compact_every:
-            both = rows.withColumn("version", F.lit(1)).unionByName(self._current(commits).withColumn("version", F.lit(0)))
+            both = rows.withColumn("version", F.lit(1)).unionByName(
+                self._current(commits).withColumn("version", F.lit(0))
+            )
             rows, kind = self._latest(both), "whole"
         # Folders of loads that stopped halfway keep their numbers.
-        taken = [int(name.partition("=")[2]) for name in self.location.children() if name.startswith("version=")]
-        version = max(taken, default=0) + 1
+        version = max(map(int, _partitions(self.location, "version")), default=0) + 1
         rows.write.parquet((self.location / f"version={version}").path)
         (self.location / "_commits" / f"{version}.{kind}.{load}").write_bytes(b"")
         return True
@@ -138,12 +134,9 @@ class UpsertTable:
         return [self.location / f"version={commit.version}" for commit in commits if commit.version >= start]
 
     def _current(self, commits: list[_Commit], wanted: DataFrame | None = None) -> DataFrame:
-        spark, folders = self.location.spark, self._live(commits)
-        if not folders:
-            return no_rows(spark, self._schema)
-        reader = spark.read.schema(f"{self._schema}, version int").option("basePath", self.location.path)
-        rows = reader.parquet(*[folder.path for folder in folders])
-        if wanted is not None:
+        folders = self._live(commits)
+        rows = _read_folders(self.location, folders, f"{self._schema}, version int")
+        if folders and wanted is not None:
             if sum(folder.size() for folder in folders) > LARGE_TABLE_BYTES:
                 rows = narrowed_to(rows, wanted, *wanted.columns)
             rows = rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
@@ -154,28 +147,51 @@ class UpsertTable:
 
 
 class DailyTable:
-    """A table divided by the column ``produced_on``, in which a run replaces only its own days."""
+    """A table divided by the column ``produced_on``, in which a run replaces only its own days.
+
+    Each run adds a folder of days, which appears whole, by a rename, and readers take every day
+    from the latest run that has it. Nothing is overwritten, so a run that stops halfway changes
+    nothing, and a reader that is under way keeps its files.
+    """
 
     def __init__(self, location: Location, schema: str):
-        self.location = location.make_folder()
-        self._schema = schema
+        self.location = location
+        self._schema = f"{schema}, run int, produced_on date"
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """Make ``rows``, which must be safe to compute twice, the whole content of ``days``."""
-        earlier = {f"produced_on={day}" for day in days}.intersection(self.location.children())
+        """Make ``rows`` the whole content of ``days``, which leaves a day without rows empty."""
+        draft = _draft_in(self.location)
         # Rebalancing gives few files per day and still splits a day that is too large for one task.
-        writer = rows.hint("rebalance", "produced_on").write.partitionBy("produced_on")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.location.path)
-        if earlier:
-            # A dynamic overwrite leaves a day alone that no longer has any rows.
-            filled = {f"produced_on={row.produced_on}" for row in rows.select("produced_on").distinct().collect()}
-            for folder in earlier - filled:
-                no_rows(rows.sparkSession, self._schema).write.mode("overwrite").parquet((self.location / folder).path)
+        rows.hint("rebalance", "produced_on").write.partitionBy("produced_on").parquet(draft.path)
+        for empty_day in {f"produced_on={day}" for day in days}.difference(draft.children()):
+            (draft / empty_day).make_folder()
+        draft.move_to(self.location / f"run={max(self._runs(), default=0) + 1}")
 
     def read(self) -> DataFrame:
-        return self.location.spark.read.schema(f"{self._schema}, produced_on date").parquet(self.location.path)
+        latest = {
+            day: self.location / f"run={run}/produced_on={day}"
+            for run in self._runs()
+            for day in _partitions(self.location / f"run={run}", "produced_on")
+        }
+        return _read_folders(self.location, latest.values(), self._schema).drop("run")
+
+    def _runs(self) -> list[int]:
+        return sorted(map(int, _partitions(self.location, "run")))
+
+
+def _draft_in(table: Location) -> Location:
+    # Spark's readers skip names that start with an underscore.
+    return table / f"_draft-{unique_name()}"
+
+
+def _partitions(folder: Location, column: str) -> list[str]:
+    """The values of the subfolders that are named ``column=value``."""
+    return [name.removeprefix(f"{column}=") for name in folder.children() if name.startswith(f"{column}=")]
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+def _read_folders(table: Location, folders: Iterable[Location], schema: str) -> DataFrame:
+    """Some partition folders of a table. Naming them keeps Spark from taking a later read for an earlier one."""
+    paths = [folder.path for folder in folders]
+    if not paths:
+        return no_rows(table.spark, schema)
+    return table.spark.read.schema(schema).option("basePath", table.path).parquet(*paths)

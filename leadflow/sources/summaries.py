@@ -46,7 +46,9 @@ def recent_posts(posts: DataFrame, limit: int = 3) -> DataFrame:
 def review_summary(reviews: DataFrame, limit: int = 5) -> DataFrame:
     """Per ``hotel_id``: ``review_count``, ``mean_rating`` and the newest distinct texts in ``recent_reviews``."""
     reviews = reviews.dropna(subset=["hotel_id"])
-    totals = reviews.groupBy("hotel_id").agg(F.count("*").alias("review_count"), F.avg(valid_rating()).alias("mean_rating"))
+    totals = reviews.groupBy("hotel_id").agg(
+        F.count("*").alias("review_count"), F.avg(valid_rating()).alias("mean_rating")
+    )
     texts = reviews.groupBy("hotel_id", "review_text").agg(F.max(F.struct("reviewed_at", "review_id")).alias("newest"))
     recent = (
         top_per_key(texts, ["hotel_id"], [F.desc("newest")], limit)

@@ -6,9 +6,6 @@ domains in many ways. Each view here settles that once.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +13,7 @@ from leadflow.functions.chat import CHOICES_TYPE
 from leadflow.functions.documents import computed_once, text_at, with_json
 from leadflow.functions.leads import is_lead
 from leadflow.functions.text import clean, fold, folded_set, host, is_filled
+from leadflow.operators.frames import union_all
 from leadflow.operators.ranking import first_per_key, newest_first
 from leadflow.session import prepare
 from leadflow.storage import Location
@@ -62,11 +60,6 @@ SCHEMAS = {
 }
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames; a column that one of them lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 def parsed(messages: DataFrame) -> DataFrame:
     """Add ``doc``: each message's cleaned text read as JSON, null if it is broken."""
     return with_json(messages, "doc", clean("raw_data"))

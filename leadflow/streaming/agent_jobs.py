@@ -30,11 +30,11 @@ from leadflow.functions.text import clean
 from leadflow.models import stand_ins
 from leadflow.models.base import LeadModels, Model
 from leadflow.models.stand_ins import stand_in
-from leadflow.operators.concurrency import OK
-from leadflow.operators.lists import numbered
+from leadflow.operators.frames import numbered, union_all
 from leadflow.operators.tools import Toolbox
-from leadflow.sources.tables import Tables, union_all
+from leadflow.sources.tables import Tables
 from leadflow.sources.topics import ArchiveTopic, FolderTopic, Topic
+from leadflow.statuses import OK
 from leadflow.storage import RunFolder
 from leadflow.streaming.replay import deliver
 from leadflow.streaming.runner import AgentRunner, topics_of
@@ -51,7 +51,9 @@ def run_over_archives(tables: Tables, agents: Sequence[Agent], archives: Mapping
 
 def unpacked(published: DataFrame) -> DataFrame:
     """Published messages with their text as ``payload`` and, where the status is ok, as JSON in ``doc``."""
-    return with_json(published.withColumnRenamed("raw_data", "payload"), "doc", F.when(F.col("status") == OK, F.col("payload")))
+    return with_json(
+        published.withColumnRenamed("raw_data", "payload"), "doc", F.when(F.col("status") == OK, F.col("payload"))
+    )
 
 
 def _output_of(tables: Tables, agent: Agent, table: str) -> DataFrame:
@@ -66,11 +68,17 @@ def lead_research_job(spark: SparkSession, data_dir: str, model: Model = stand_i
     """Research every incoming lead with the CRM and profile tools; one row per message."""
     tables = Tables(spark, data_dir)
     return _output_of(tables, research_agent(model, research_tools(tables)), "incoming_leads").select(
-        "message_id", "status", text_at("doc", "context").alias("context"), key_list("doc").alias("payload_keys"), "payload"
+        "message_id",
+        "status",
+        text_at("doc", "context").alias("context"),
+        key_list("doc").alias("payload_keys"),
+        "payload",
     )
 
 
-def lead_scoring_job(spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.careful_scoring)) -> DataFrame:
+def lead_scoring_job(
+    spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.careful_scoring)
+) -> DataFrame:
     """Score every researched lead with one model call; one row per message."""
     return _output_of(Tables(spark, data_dir), scoring_agent(model), "researched_leads").select(
         "message_id",
@@ -100,7 +108,9 @@ def nurture_campaign_job(spark: SparkSession, data_dir: str, model: Model = stan
     )
 
 
-def hotel_insights_job(spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.hotel_report)) -> DataFrame:
+def hotel_insights_job(
+    spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.hotel_report)
+) -> DataFrame:
     """Report on the hotel of every guest request, with the review and amenity tools."""
     tables = Tables(spark, data_dir)
     return _output_of(tables, hotel_agent(model, hotel_tools(tables)), "hotel_requests").select(
@@ -176,7 +186,9 @@ def _all_published(outputs: Mapping[str, Topic]) -> DataFrame:
 def agent_runner_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`handoff_agents` and return the content of all their handoff topics."""
     tables = Tables(spark, data_dir)
-    outputs = run_over_archives(tables, handoff_agents(tables), {name: name for name in ("hotel_requests", "incoming_leads")})
+    outputs = run_over_archives(
+        tables, handoff_agents(tables), {name: name for name in ("hotel_requests", "incoming_leads")}
+    )
     return _all_published(outputs).select("topic", "agent", "message_id", "payload", "rounds")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,11 +15,11 @@ from leadflow.sources.outputs import AppendTable
 from leadflow.sources.tables import MESSAGE_SCHEMA, Tables
 from leadflow.storage import Location
 from leadflow.streaming.replay import DELIVERIES, replayed
-from leadflow.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start_stream
+from leadflow.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, no_later_than, start_stream
 
 
-def first_copies(stream: DataFrame, key: str) -> DataFrame:
-    """One row of a stream per non-null key, however far apart its copies arrive.
+def first_copies(stream: DataFrame, key: str, time: str, lateness: timedelta | None = None) -> DataFrame:
+    """One row of a stream per non-null key. Keys are remembered for ``lateness``, by default for ever.
 
     Spark's stateful deduplication shuffles every copy to the task that owns its key. Thinning out
     each Arrow batch first keeps a flood of one message from landing on that one task.
@@ -28,18 +29,21 @@ def first_copies(stream: DataFrame, key: str) -> DataFrame:
         for batch in batches:
             yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
 
-    return stream.dropna(subset=[key]).mapInArrow(thinned, stream.schema).dropDuplicates([key])
+    fewer = no_later_than(stream.dropna(subset=[key]).mapInArrow(thinned, stream.schema), time, lateness)
+    return fewer.dropDuplicates([key]) if lateness is None else fewer.dropDuplicatesWithinWatermark([key])
 
 
 class RedeliveryFilter:
     """Lets each distinct message text through once. Its state holds only their digests, ``record_id``."""
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, lateness: timedelta | None = None):
         self._checkpoint = folder / "checkpoint"
         self._output = AppendTable(folder / "output", f"{MESSAGE_SCHEMA}, record_id string")
+        self._lateness = lateness
 
     def start(self, messages: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        firsts = first_copies(messages.withColumn("record_id", digest("raw_data")), "record_id")
+        records = messages.withColumn("record_id", digest("raw_data"))
+        firsts = first_copies(records, "record_id", "produced_at", self._lateness)
         return start_stream(firsts, self._output.append, self._checkpoint, trigger)
 
     def read(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadflow.functions.documents import with_json
-from leadflow.functions.leads import LEAD_FIELDS, PASSTHROUGH, lead_field, research_obstacle
+from leadflow.functions.leads import LEAD_FIELDS, lead_field, why_no_lead
 from leadflow.sources.topics import DEFAULT_BYTES_PER_BATCH
 from leadflow.storage import Location
 from leadflow.streaming.runtime import UNTIL_CAUGHT_UP, Trigger
@@ -35,12 +35,11 @@ class LeadFileLoader:
         reader = export.spark.readStream.schema(EXPORT_SCHEMA).option("maxBytesPerTrigger", DEFAULT_BYTES_PER_BATCH)
         halves = F.split("value", "\t", 2)
         lines = reader.text(export.path, lineSep="\n").withColumn("message_id", F.get(halves, 0).try_cast("bigint"))
-        lines = (
-            with_json(lines, "doc", F.get(halves, 1))
-            .withColumn("cause", F.when(F.isnull("message_id"), "no_message_id").otherwise(research_obstacle()))
-            .replace(PASSTHROUGH, "no_lead_data", "cause")
+        cause = F.when(F.isnull("message_id"), "no_message_id").otherwise(why_no_lead())
+        lines = with_json(lines, "doc", F.get(halves, 1)).withColumn("cause", cause)
+        leads = lines.where("cause IS NULL").select(
+            "message_id", *[lead_field(name).alias(name) for name in LEAD_FIELDS], "produced_on"
         )
-        leads = lines.where("cause IS NULL").select("message_id", *[lead_field(name).alias(name) for name in LEAD_FIELDS], "produced_on")
         others = lines.where("cause IS NOT NULL").selectExpr("message_id", "value AS line", "cause", "produced_on")
         writers = {"leads": leads.writeStream.partitionBy("produced_on"), "quarantine": others.writeStream}
         return [

@@ -1,7 +1,8 @@
 """Live counts over the topics and the call log.
 
-None of these jobs sets a watermark, because a message counts however late it comes. Their state is
-one small row per window or key, and only the rows that a micro-batch changes are written.
+Their state is one small row per window or key, and only the rows that a micro-batch changes are
+written. By default a message counts however late it comes, so the state is kept for ever, on disk.
+Given a ``lateness``, a job forgets what lies further back and ignores rows that come later still.
 """
 
 from __future__ import annotations
@@ -15,36 +16,37 @@ from pyspark.sql.streaming import StreamingQuery
 from leadflow.agents.leads import ROUTES
 from leadflow.functions.leads import DISQUALIFY, lead_score, next_step
 from leadflow.functions.text import mapped
-from leadflow.functions.times import HOUR, MILLISECOND, floor_to, micros, micros_between, whole
+from leadflow.functions.times import MILLISECOND, micros_between, whole
+from leadflow.operators.frames import union_all
 from leadflow.sources.call_log import is_answer, succeeded
 from leadflow.sources.outputs import AppendTable, UpsertTable
-from leadflow.sources.tables import Tables, parsed, union_all
+from leadflow.sources.tables import Tables, parsed
 from leadflow.storage import Location
 from leadflow.streaming.deduplication import first_copies
 from leadflow.streaming.replay import DELIVERIES, replayed
-from leadflow.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start_stream
+from leadflow.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, no_later_than, start_stream
 
 
 class RouteCounts:
     """How many scored leads go to each route in each clock hour, and how they score."""
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, lateness: timedelta | None = None):
         self._checkpoint = folder / "checkpoint"
         self._hours = UpsertTable(
-            folder / "output", "hour_start timestamp, route string, messages bigint, scored bigint, mean_score double", ["hour_start", "route"]
+            folder / "output",
+            "hour_start timestamp, route string, messages bigint, scored bigint, mean_score double",
+            ["hour_start", "route"],
         )
+        self._lateness = lateness
 
     def start(self, messages: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         routes = {step: agent for agent, step in ROUTES.items()} | {DISQUALIFY: "disqualified"}
         counts = (
-            parsed(messages)
-            .select(
-                floor_to("produced_at", HOUR).alias("hour_start"),
-                F.coalesce(mapped(next_step(), routes), F.lit("unrouted")).alias("route"),
-                lead_score().alias("score"),
-            )
-            .groupBy("hour_start", "route")
+            parsed(no_later_than(messages, "produced_at", self._lateness))
+            .withColumns({"route": F.coalesce(mapped(next_step(), routes), F.lit("unrouted")), "score": lead_score()})
+            .groupBy(F.window("produced_at", "1 hour"), "route")
             .agg(F.count("*").alias("messages"), F.count("score").alias("scored"), F.avg("score").alias("mean_score"))
+            .selectExpr("window.start AS hour_start", "route", "messages", "scored", "mean_score")
         )
         return start_stream(counts, self._hours.upsert, self._checkpoint, trigger, mode="update")
 
@@ -55,20 +57,25 @@ class RouteCounts:
 class FailureAlerts:
     """The quarters of an hour, taken every five minutes, in which too many of an agent's calls failed."""
 
-    def __init__(self, folder: Location, min_calls: int = 5, min_failed_share: float = 0.25):
+    def __init__(
+        self, folder: Location, min_calls: int = 5, min_failed_share: float = 0.25, lateness: timedelta | None = None
+    ):
         self._checkpoint = folder / "checkpoint"
         self._windows = UpsertTable(
             folder / "output",
-            "agent string, window_start timestamp, calls bigint, failed_calls bigint, rate_limited bigint, alert boolean",
+            "agent string, window_start timestamp, calls bigint, failed_calls bigint, "
+            "rate_limited bigint, alert boolean",
             ["agent", "window_start"],
         )
         self._min_calls = min_calls
         self._min_failed_share = min_failed_share
+        self._lateness = lateness
 
     def start(self, calls: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        calls = calls.select("call_id", "agent", "started_at", "http_status")
         windows = (
-            first_copies(calls.select("call_id", "agent", "started_at", "http_status"), "call_id")
-            .groupBy("agent", F.window("started_at", "15 minutes", "5 minutes")["start"].alias("window_start"))
+            first_copies(calls, "call_id", "started_at", self._lateness)
+            .groupBy("agent", F.window("started_at", "15 minutes", "5 minutes"))
             .agg(
                 F.count("*").alias("calls"),
                 F.count_if(~succeeded()).alias("failed_calls"),
@@ -76,6 +83,7 @@ class FailureAlerts:
             )
             # Late successes can clear an alert, so a window with enough calls is written either way.
             .where(F.col("calls") >= self._min_calls)
+            .selectExpr("agent", "window.start AS window_start", "calls", "failed_calls", "rate_limited")
             .withColumn("alert", F.col("failed_calls") >= F.col("calls") * self._min_failed_share)
         )
         return start_stream(windows, self._windows.upsert, self._checkpoint, trigger, mode="update")
@@ -91,30 +99,40 @@ class ReplyTracker:
     unanswered for as long as the log holds no match for it, so no timeout has to guess at lateness.
     """
 
-    def __init__(self, folder: Location, patience: timedelta = timedelta(minutes=10)):
+    def __init__(
+        self, folder: Location, patience: timedelta = timedelta(minutes=10), lateness: timedelta | None = None
+    ):
         self._checkpoint = folder / "checkpoint"
         self._log = AppendTable(folder / "output", "message_id bigint, call_id bigint, wait_ms bigint")
         self._patience = patience
+        self._lateness = lateness
 
     def start(self, requests: DataFrame, calls: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        answers = calls.where((F.col("agent") == "hotel") & is_answer())
+        answers = answers.select("call_id", "message_id", "started_at", "latency_ms")
+        answers = first_copies(answers, "call_id", "started_at", self._lateness)
+        waiting = no_later_than(requests.select("message_id", "produced_at"), "produced_at", self._lateness)
         # An answer lies in its request's period or the next. Joining on the period as well spreads
         # the answers to a message that was run over and over.
-        period = whole(F.unix_micros("produced_at"), self._patience)
-        waiting = requests.select("message_id", "produced_at", F.explode(F.array(period, period + 1)).alias("period"))
-        answers = calls.where((F.col("agent") == "hotel") & is_answer()).select("call_id", "message_id", "started_at", "latency_ms")
-        answers = first_copies(answers, "call_id").withColumn("period", whole(F.unix_micros("started_at"), self._patience))
-        delay = micros_between("produced_at", "started_at")
+        asked_in, answered_in = (whole(F.unix_micros(time), self._patience) for time in ("produced_at", "started_at"))
+        delay_ms = whole(micros_between("produced_at", "started_at"), MILLISECOND)
         matches = (
-            waiting.join(answers, ["message_id", "period"])
-            .where(delay.between(0, micros(self._patience)))
-            .select("message_id", "call_id", (whole(delay, MILLISECOND) + F.coalesce("latency_ms", F.lit(0))).alias("wait_ms"))
+            waiting.withColumn("period", F.explode(F.array(asked_in, asked_in + 1)))
+            .join(answers.withColumn("period", answered_in), ["message_id", "period"])
+            .where("started_at >= produced_at")
+            .where(f"started_at <= produced_at + INTERVAL {self._patience.total_seconds():f} SECONDS")
+            .select("message_id", "call_id", (delay_ms + F.coalesce("latency_ms", F.lit(0))).alias("wait_ms"))
+        )
+        return start_stream(
+            union_all([matches, requests.select("message_id")]), self._log.append, self._checkpoint, trigger
         )
-        return start_stream(union_all([matches, requests.select("message_id")]), self._log.append, self._checkpoint, trigger)
 
     def read(self) -> DataFrame:
         log = self._log.read().select("message_id", "call_id", F.isnotnull("call_id").alias("answered"), "wait_ms")
         matches = log.where("answered")
-        return matches.unionByName(log.where("NOT answered").join(matches.select("message_id").distinct(), "message_id", "left_anti"))
+        return matches.unionByName(
+            log.where("NOT answered").join(matches.select("message_id").distinct(), "message_id", "left_anti")
+        )
 
 
 def stream_route_counts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:

@@ -13,13 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadflow.functions.chat import or_empty
 from leadflow.functions.hotels import guest_email, viewed_hotel
 from leadflow.functions.leads import is_due_a_campaign, lead_email, lead_score, next_step
 from leadflow.functions.times import floor_to, micros, micros_between
+from leadflow.operators.frames import union_all
 from leadflow.operators.joins import lookup
 from leadflow.operators.ranking import in_rank_order, top_per_key
 from leadflow.sources.outputs import AppendTable, UpsertTable
-from leadflow.sources.tables import Tables, leads_in, requests_in, union_all
+from leadflow.sources.tables import Tables, leads_in, requests_in
 from leadflow.storage import Location, pinned
 from leadflow.streaming.replay import DELIVERIES, replayed
 from leadflow.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start_stream
@@ -32,12 +34,19 @@ class LatestEvaluations:
 
     def __init__(self, folder: Location):
         self._checkpoint = folder / "checkpoint"
-        self._people = UpsertTable(folder / "output", f"email string, newest array<{self._EVALUATION}>, evaluations bigint", ["email"])
+        self._people = UpsertTable(
+            folder / "output", f"email string, newest array<{self._EVALUATION}>, evaluations bigint", ["email"]
+        )
 
     def start(self, messages: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         evaluation = F.struct("produced_at", "message_id", lead_score().alias("score"), next_step().alias("next_step"))
         evaluations = leads_in(messages).select(lead_email().alias("email"), evaluation.alias("evaluation"))
-        return start_stream(evaluations.where("email IS NOT NULL AND evaluation.score IS NOT NULL"), self._merge, self._checkpoint, trigger)
+        return start_stream(
+            evaluations.where("email IS NOT NULL AND evaluation.score IS NOT NULL"),
+            self._merge,
+            self._checkpoint,
+            trigger,
+        )
 
     def read(self) -> DataFrame:
         return self._people.read().selectExpr(
@@ -50,12 +59,17 @@ class LatestEvaluations:
 
     def _merge(self, batch: DataFrame, load: str) -> None:
         batch = pinned(batch)
-        newest = top_per_key(batch, ["email"], [F.desc("evaluation")], 2).selectExpr("email", "array(evaluation) AS newest")
+        newest = top_per_key(batch, ["email"], [F.desc("evaluation")], 2).selectExpr(
+            "email", "array(evaluation) AS newest"
+        )
         counts = batch.groupBy("email").agg(F.count("*").alias("evaluations"))
         merged = (
             union_all([newest, counts, self._people.rows_for(counts, "email")])
             .groupBy("email")
-            .agg(F.expr("slice(sort_array(flatten(collect_list(newest)), false), 1, 2) AS newest"), F.sum("evaluations").alias("evaluations"))
+            .agg(
+                F.expr("slice(sort_array(flatten(collect_list(newest)), false), 1, 2) AS newest"),
+                F.sum("evaluations").alias("evaluations"),
+            )
         )
         self._people.upsert(merged, load)
 
@@ -70,7 +84,9 @@ class CampaignCooldown:
 
     def __init__(self, folder: Location, wait: timedelta = timedelta(hours=168), leads_per_pass: int = 32):
         self._checkpoint = folder / "checkpoint"
-        self._decisions = AppendTable(folder / "output", "message_id bigint, email string, decision string, blocked_by bigint")
+        self._decisions = AppendTable(
+            folder / "output", "message_id bigint, email string, decision string, blocked_by bigint"
+        )
         self._last_sends = UpsertTable(folder / "last-sends", f"email string, sends array<{self._SEND}>", ["email"])
         self._wait = wait
         self._leads_per_pass = leads_per_pass
@@ -92,7 +108,10 @@ class CampaignCooldown:
         decisions = lookup(leads, people, "email").withColumn("blocked_by", F.nullif(in_force, "lead.message_id"))
         # The state is written last: a batch that is repeated starts from the same state as before.
         self._decisions.append(
-            decisions.selectExpr("lead.message_id", "email", "if(blocked_by IS NULL, 'send', 'suppress') AS decision", "blocked_by"), name
+            decisions.selectExpr(
+                "lead.message_id", "email", "if(blocked_by IS NULL, 'send', 'suppress') AS decision", "blocked_by"
+            ),
+            name,
         )
         self._last_sends.upsert(people.selectExpr("email", "slice(sends, -1, 1) AS sends"), name)
 
@@ -112,20 +131,20 @@ class CampaignCooldown:
             return F.when(self._may_follow(sends, lead), F.array_append(sends, lead)).otherwise(sends)
 
         people = self._last_sends.rows_for(leads.select("email").distinct(), "email")
-        settled = []
+        so_far, queue = or_empty("sends").cast(f"array<{self._SEND}>"), or_empty("queue")
+        after_pass = {"sends": F.aggregate(queue, so_far, extended), "has_more": F.size(queue) == self._leads_per_pass}
+        still_open, settled = leads, []
         while True:
-            queues = top_per_key(leads, ["email"], [F.asc("lead")], self._leads_per_pass).groupBy("email").agg(in_rank_order("lead").alias("queue"))
-            so_far = F.coalesce("sends", F.array()).cast(f"array<{self._SEND}>")
-            people = pinned(
-                queues.join(people, "email", "left").select(
-                    "email", F.aggregate("queue", so_far, extended).alias("sends"), (F.size("queue") == self._leads_per_pass).alias("has_more")
-                )
-            )
+            firsts = top_per_key(still_open, ["email"], [F.asc("lead")], self._leads_per_pass)
+            queues = firsts.groupBy("email").agg(in_rank_order("lead").alias("queue"))
+            # The join keeps both sides: a person may be new, or turn out to have no open leads left.
+            people = pinned(queues.join(people, "email", "full").withColumns(after_pass).drop("queue"))
             settled.append(people.where("NOT has_more"))
             people = people.where("has_more").drop("has_more")
             if people.isEmpty():
                 return union_all(settled).drop("has_more")
-            leads = lookup(leads, people, "email", how="inner").where(self._may_follow(F.col("sends"), F.col("lead"))).drop("sends")
+            with_sends = lookup(leads, people, "email", how="inner")
+            still_open = with_sends.where(self._may_follow(F.col("sends"), F.col("lead"))).drop("sends")
 
 
 class GuestSessions:
@@ -141,13 +160,16 @@ class GuestSessions:
         self._checkpoint = folder / "checkpoint"
         self._views = UpsertTable(
             folder / "output",
-            "guest_email string, session_start timestamp, hotel_id string, requests bigint, last struct<produced_at:timestamp,message_id:bigint>",
+            "guest_email string, session_start timestamp, hotel_id string, requests bigint, "
+            "last struct<produced_at:timestamp,message_id:bigint>",
             self._KEYS,
         )
         self._gap = gap
 
     def start(self, messages: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        views = requests_in(messages).select(guest_email().alias("guest_email"), viewed_hotel().alias("hotel_id"), "produced_at", "message_id")
+        views = requests_in(messages).select(
+            guest_email().alias("guest_email"), viewed_hotel().alias("hotel_id"), "produced_at", "message_id"
+        )
         return start_stream(views.dropna(subset=["guest_email"]), self._merge, self._checkpoint, trigger)
 
     def read(self) -> DataFrame:
@@ -170,14 +192,21 @@ class GuestSessions:
         arrived = batch.select(
             "guest_email",
             "hotel_id",
-            F.struct(F.lit(False).alias("is_stored"), floor_to("produced_at", self._gap).alias("start")).alias("stretch"),
+            F.struct(
+                F.lit(False).alias("is_stored"), floor_to("produced_at", self._gap).alias("start")
+            ).alias("stretch"),
             F.col("produced_at").alias("first_at"),
             F.struct("produced_at", "message_id").alias("last"),
             F.lit(1).alias("requests"),
         )
         earlier = self._views.rows_for(batch.select("guest_email").distinct(), "guest_email").where("requests > 0")
         earlier = earlier.selectExpr(
-            "guest_email", "hotel_id", "struct(true AS is_stored, session_start AS start) AS stretch", "session_start AS first_at", "last", "requests"
+            "guest_email",
+            "hotel_id",
+            "struct(true AS is_stored, session_start AS start) AS stretch",
+            "session_start AS first_at",
+            "last",
+            "requests",
         )
         views = union_all([arrived, earlier])
         changed = lookup(views, self._changed_sessions(views), "guest_email", "stretch", how="inner").selectExpr(
@@ -188,7 +217,11 @@ class GuestSessions:
                 if(stretch.is_stored, stretch.start, NULL), 0L, NULL
             ) AS (session_start, requests, last)""",
         )
-        rows = changed.dropna(subset=["session_start"]).groupBy(*self._KEYS).agg(F.sum("requests").alias("requests"), F.max("last").alias("last"))
+        rows = (
+            changed.dropna(subset=["session_start"])
+            .groupBy(*self._KEYS)
+            .agg(F.sum("requests").alias("requests"), F.max("last").alias("last"))
+        )
         self._views.upsert(rows, load)
 
     def _changed_sessions(self, views: DataFrame) -> DataFrame:
@@ -201,7 +234,9 @@ class GuestSessions:
             .agg(F.min("first_at").alias("first_at"), F.max("last.produced_at").alias("last_at"))
             .withColumn("opened_at", F.when(opens, F.col("first_at")))
             .withColumn("session_start", F.max("opened_at").over(in_time))
-            .withColumn("unchanged", F.bool_and("stretch.is_stored").over(Window.partitionBy("guest_email", "session_start")))
+            .withColumn(
+                "unchanged", F.bool_and("stretch.is_stored").over(Window.partitionBy("guest_email", "session_start"))
+            )
             .where("NOT unchanged")
             .select("guest_email", "stretch", "session_start")
         )

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadflow.agents.leads import ROUTES
 from leadflow.functions.leads import next_step
+from leadflow.operators.frames import union_all
 from leadflow.sources.outputs import AppendTable
-from leadflow.sources.tables import Tables, parsed, union_all
+from leadflow.sources.tables import Tables, parsed
 from leadflow.storage import Location
 from leadflow.streaming.replay import DELIVERIES, replayed
 from leadflow.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start_stream
@@ -28,7 +29,9 @@ class RoutePreview:
 
     def __init__(self, folder: Location, limit: int = 1):
         self._checkpoint = folder / "checkpoint"
-        self._taken = AppendTable(folder / "output", "taken_for string, step string, message_id bigint, raw_data string")
+        self._taken = AppendTable(
+            folder / "output", "taken_for string, step string, message_id bigint, raw_data string"
+        )
         self._limit = limit
 
     def start(self, messages: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadflow.session import SHUFFLE_PARTITIONS, overridden
 from leadflow.sources.loads import load_conditions
 from leadflow.sources.outputs import AppendTable
 from leadflow.storage import Location, RunFolder, unique_name
@@ -16,6 +17,9 @@ from leadflow.streaming.runtime import wait_for
 
 DELIVERIES = 3
 
+# Each partition of state is a store that every micro-batch opens and commits, so a small replay gets few.
+_BYTES_PER_STATE_PARTITION = 1 << 20
+
 
 class StreamJob(Protocol):
     """A streaming job that keeps its checkpoint and its output in one folder."""
@@ -29,7 +33,9 @@ class StreamJob(Protocol):
 
 def deliver(rows: DataFrame, order: str, deliveries: int, feed: AppendTable) -> Iterator[int]:
     """Hand rows to a feed in consecutive deliveries, pausing after each. The rows are written once."""
-    part = F.coalesce(*[F.when(condition, number) for number, condition in enumerate(load_conditions(rows, order, deliveries))])
+    part = F.coalesce(
+        *[F.when(condition, number) for number, condition in enumerate(load_conditions(rows, order, deliveries))]
+    )
     staged = feed.location / f"_replay-{unique_name()}"
     rows.withColumn("part", part).write.partitionBy("part").parquet(staged.path)
     for number in range(deliveries):
@@ -47,8 +53,17 @@ def replayed(make_job: Callable[[Location], StreamJob], *inputs: DataFrame, deli
     """
     folder = RunFolder(inputs[0].sparkSession, "replay")
     job = make_job(folder)
-    feeds = [AppendTable(folder / f"input-{number}", rows.schema.toNullable().toDDL()) for number, rows in enumerate(inputs)]
+    feeds = [
+        AppendTable(folder / f"input-{number}", rows.schema.toNullable().toDDL()) for number, rows in enumerate(inputs)
+    ]
     streams = [feed.stream().drop("delivery") for feed in feeds]
     for _ in zip(*[deliver(rows, rows.columns[0], deliveries, feed) for rows, feed in zip(inputs, feeds)]):
-        wait_for([job.start(*streams)])
+        with overridden(folder.spark, {SHUFFLE_PARTITIONS: str(_state_partitions(feeds))}):
+            query = job.start(*streams)
+        wait_for([query])
     return job.read()
+
+
+def _state_partitions(feeds: Sequence[AppendTable]) -> int:
+    configured = int(feeds[0].location.spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(configured, 2 + sum(feed.location.size() for feed in feeds) // _BYTES_PER_STATE_PARTITION)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadflow.agents.spec import Agent
-from leadflow.operators.concurrency import ERROR
 from leadflow.sources.topics import Topic
+from leadflow.statuses import ERROR
 from leadflow.storage import Location, pinned
 from leadflow.streaming.runtime import FOREVER, UNTIL_CAUGHT_UP, Trigger, start_stream, wait_for
 
@@ -64,7 +64,9 @@ class AgentRunner:
     def _start(self, agent: Agent, trigger: Trigger) -> StreamingQuery:
         checkpoint = self._checkpoints / agent.name
         messages = self._topics[agent.source].stream(checkpoint)
-        return start_stream(messages, lambda batch, name: self._hand_off(agent, batch, f"{agent.name}-{name}"), checkpoint, trigger)
+        return start_stream(
+            messages, lambda batch, name: self._hand_off(agent, batch, f"{agent.name}-{name}"), checkpoint, trigger
+        )
 
     def _hand_off(self, agent: Agent, batch: DataFrame, delivery: str) -> None:
         if self._echo:

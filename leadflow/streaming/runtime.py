@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -18,11 +19,18 @@ FOREVER: Trigger = {"processingTime": "5 seconds"}
 
 # State that no watermark ever drops has to live on disk, not in the executors' heap.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
+def no_later_than(stream: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
+    """Let Spark forget state, and ignore rows, that lie more than ``lateness`` behind; None keeps all."""
+    return stream if lateness is None else stream.withWatermark(time, f"{lateness.total_seconds():f} seconds")
+
+
 def start_stream(
     rows: DataFrame,
     write: Callable[[DataFrame, str], bool | None],
@@ -44,7 +52,12 @@ def start_stream(
             # The output has this batch already, but Spark's state only moves on if it is computed.
             batch.write.format("noop").mode("append").save()
 
-    writer = rows.writeStream.foreachBatch(write_batch).outputMode(mode).option("checkpointLocation", checkpoint.path).trigger(**trigger)
+    writer = (
+        rows.writeStream.foreachBatch(write_batch)
+        .outputMode(mode)
+        .option("checkpointLocation", checkpoint.path)
+        .trigger(**trigger)
+    )
     with overridden(spark, {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}):
         return writer.start()
 

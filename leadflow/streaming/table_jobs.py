@@ -19,11 +19,11 @@ from leadflow.functions.leads import lead_score, next_step
 from leadflow.models import stand_ins
 from leadflow.models.base import Model
 from leadflow.models.stand_ins import stand_in
-from leadflow.operators.concurrency import OK
 from leadflow.operators.inference import spread
 from leadflow.sources.catalog import TableTopic, sql_literal
 from leadflow.sources.tables import Tables
 from leadflow.sources.topics import Topic
+from leadflow.statuses import OK
 from leadflow.storage import Location, RunFolder, unique_name
 from leadflow.streaming.agent_jobs import unpacked
 from leadflow.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start_stream, wait_for
@@ -34,7 +34,7 @@ class TableJob:
     """Inserts the result of ``select`` into the table ``target`` as messages arrive in ``source``.
 
     The statement sees each micro-batch as the view ``arrived``, and each of ``steps`` as a view of
-    that name over it.
+    that name over it. If it calls a ``model`` through a function, the batch is spread to suit that.
     """
 
     name: str
@@ -42,12 +42,15 @@ class TableJob:
     target: str
     select: str
     steps: Mapping[str, Agent] = field(default_factory=dict)
+    model: Model | None = None
 
-    def start(self, tables: Mapping[str, Topic], checkpoints: Location, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+    def start(
+        self, tables: Mapping[str, Topic], checkpoints: Location, trigger: Trigger = UNTIL_CAUGHT_UP
+    ) -> StreamingQuery:
         def insert(batch: DataFrame, delivery: str) -> None:
             # Every query has a session of its own, so these names clash with no other job's.
             session = batch.sparkSession
-            (batch if self.steps else spread(batch)).createOrReplaceTempView("arrived")
+            (spread(batch, self.model) if self.model else batch).createOrReplaceTempView("arrived")
             for name, agent in self.steps.items():
                 register_step(session, name, agent, "arrived")
             tables[self.target].publish(session.sql(self.select), f"{self.name}-{delivery}")
@@ -57,7 +60,9 @@ class TableJob:
 
 
 def research_table_job(agent: Agent) -> TableJob:
-    return TableJob("research-table", INCOMING, RESEARCHED, "SELECT * FROM research_lead", {"research_lead": research_step(agent)})
+    return TableJob(
+        "research-table", INCOMING, RESEARCHED, "SELECT * FROM research_lead", {"research_lead": research_step(agent)}
+    )
 
 
 def scoring_table_job(spark: SparkSession, model: Model, product: str = DEFAULT_PRODUCT) -> TableJob:
@@ -66,13 +71,19 @@ def scoring_table_job(spark: SparkSession, model: Model, product: str = DEFAULT_
         SELECT message_id, produced_at, scored.payload AS raw_data, 'scoring' AS agent, scored.status
         FROM (SELECT message_id, produced_at, score_lead_result(raw_data) AS scored FROM arrived)
     """
-    return TableJob("scoring-table", RESEARCHED, SCORED, select)
+    return TableJob("scoring-table", RESEARCHED, SCORED, select, model=model)
 
 
 def campaign_table_job(agent: Agent) -> TableJob:
     """The job of the outreach or the nurture agent, which drops its empty results for the other route."""
     step = f"write_{agent.name}"
-    return TableJob(f"{agent.name}-table", SCORED, CAMPAIGNS, f"SELECT * FROM {step} WHERE status <> 'declined'", {step: campaign_step(agent)})
+    return TableJob(
+        f"{agent.name}-table",
+        SCORED,
+        CAMPAIGNS,
+        f"SELECT * FROM {step} WHERE status <> 'declined'",
+        {step: campaign_step(agent)},
+    )
 
 
 def _inserted_by(jobs: Sequence[TableJob], tables: Tables, archive: str) -> DataFrame:
@@ -88,7 +99,9 @@ def _inserted_by(jobs: Sequence[TableJob], tables: Tables, archive: str) -> Data
     return unpacked(declared[target].read()).withColumn("forwarded", F.when(F.col("status") != OK, F.col("payload")))
 
 
-def lead_research_table_job(spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.research)) -> DataFrame:
+def lead_research_table_job(
+    spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.research)
+) -> DataFrame:
     """Replay the incoming leads through the step ``research_lead``; one row per inserted message."""
     tables = Tables(spark, data_dir)
     job = research_table_job(research_agent(model, research_tools(tables, with_person=False)))
@@ -113,7 +126,10 @@ def email_campaigns_table_job(
     """Replay the scored leads through both campaign steps into one table; one row per message and agent."""
     tables = Tables(spark, data_dir)
     tools = campaign_tools(tables, with_person=False)
-    jobs = [campaign_table_job(outreach_agent(outreach_model, tools)), campaign_table_job(nurture_agent(nurture_model, tools))]
+    jobs = [
+        campaign_table_job(outreach_agent(outreach_model, tools)),
+        campaign_table_job(nurture_agent(nurture_model, tools)),
+    ]
     return _inserted_by(jobs, tables, "scored_leads").select(
         "message_id",
         "agent",
