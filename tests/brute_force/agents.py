@@ -44,7 +44,10 @@ def step_for(score):
 def evaluation_of(lead):
     score = (len(lead.project_description or "") + len(lead.context or "")) % 101
     points = [shown(lead.name), shown(lead.job_title), shown(lead.company_name)]
-    payload = {"lead_data": lead.form, "lead_evaluation": {"score": str(score), "next_step": step_for(score), "talking_points": points}}
+    payload = {
+        "lead_data": lead.form,
+        "lead_evaluation": {"score": str(score), "next_step": step_for(score), "talking_points": points},
+    }
     return score, points, Json(payload)
 
 
@@ -82,7 +85,10 @@ def lead_scoring_job(data):
             yield m.message_id, unusable(m), None, None, None, m.raw_data
 
 
-@returns("message_id bigint, status string, campaign_type string, recipient string, subject string, body string, payload string")
+@returns(
+    """message_id bigint, status string, campaign_type string, recipient string, subject string,
+    body string, payload string"""
+)
 def active_outreach_job(data):
     for m in data.messages("scored_leads"):
         if m.step != "Actively Engage":
@@ -94,7 +100,10 @@ def active_outreach_job(data):
         yield m.message_id, "ok", m.step, *email.values(), Json({"campaign_type": m.step, "emails": [email]})
 
 
-@returns("message_id bigint, email_no int, status string, campaign_type string, recipient string, subject string, body string")
+@returns(
+    """message_id bigint, email_no int, status string, campaign_type string, recipient string,
+    subject string, body string"""
+)
 def nurture_campaign_job(data):
     for m in data.messages("scored_leads"):
         if m.step != "Nurture":
@@ -103,11 +112,16 @@ def nurture_campaign_job(data):
             yield m.message_id, 0, "error", None, None, None, None
             continue
         activities, industry, page, post = tool_facts(data, m)
-        for number, body in enumerate([f"account {shown(activities, industry)}", f"site {shown(page)}", f"post {shown(post)}"], 1):
+        for number, body in enumerate(
+            [f"account {shown(activities, industry)}", f"site {shown(page)}", f"post {shown(post)}"], 1
+        ):
             yield m.message_id, number, "ok", "Nurture", shown(m.email), f"Hello {shown(m.name)} {number}", body
 
 
-@returns("message_id bigint, status string, hotel_id string, review_count bigint, newest_review string, amenities string, payload string")
+@returns(
+    """message_id bigint, status string, hotel_id string, review_count bigint, newest_review string,
+    amenities string, payload string"""
+)
 def hotel_insights_job(data):
     for m in data.messages("hotel_requests"):
         if m.raw_data is None:
@@ -148,7 +162,9 @@ def lead_scoring_table_job(data):
         yield m.message_id, unusable(m), forwarded, None, None, forwarded
 
 
-@returns("message_id bigint, agent string, status string, email_count int, recipient string, body string, payload string")
+@returns(
+    "message_id bigint, agent string, status string, email_count int, recipient string, body string, payload string"
+)
 def email_campaigns_table_job(data):
     for agent, route in ROUTES.items():
         for m in data.messages("scored_leads"):
@@ -159,17 +175,23 @@ def email_campaigns_table_job(data):
             elif m.step == route:
                 email = {"to": shown(m.email), "subject": AnyText(), "body": shown(*tool_facts(data, m))}
                 emails = [email] * (1 if agent == "outreach" else 3)
-                yield m.message_id, agent, "ok", len(emails), email["to"], email["body"], Json({"campaign_type": route, "emails": emails})
+                yield m.message_id, agent, "ok", len(emails), email["to"], email["body"], Json(
+                    {"campaign_type": route, "emails": emails}
+                )
 
 
-@returns("message_id bigint, email_no int, campaign_type string, score int, recipient string, subject string, body string")
+@returns(
+    "message_id bigint, email_no int, campaign_type string, score int, recipient string, subject string, body string"
+)
 def lead_to_campaign_stream(data):
     for m in data.leads():
         score = chain_score(data, m)
         lead = SimpleNamespace(**form_facts({below_del(key): below_del(value) for key, value in m.form.items()}))
         body = shown(score, *tool_facts(data, lead)[2:])
         for number in range(1, {"Actively Engage": 2, "Nurture": 4, "Disqualify": 1}[step_for(score)]):
-            yield m.message_id, number, step_for(score), score, shown(lead.email), f"Hello {shown(lead.name)} {number}", body
+            yield m.message_id, number, step_for(score), score, shown(
+                lead.email
+            ), f"Hello {shown(lead.name)} {number}", body
 
 
 @returns(
@@ -228,7 +250,9 @@ def cached_model_inference(data):
     for m in data.leads():
         run, prompt = 1 + (m.produced_at >= march), f"Describe {m.host}"
         if m.host:
-            yield m.message_id, run, hashlib.sha256(prompt.encode()).hexdigest(), f"{m.host}:{len(prompt)}", run == 2 and m.host in paid
+            yield m.message_id, run, hashlib.sha256(
+                prompt.encode()
+            ).hexdigest(), f"{m.host}:{len(prompt)}", run == 2 and m.host in paid
         else:
             yield m.message_id, run, None, None, None
 
@@ -249,7 +273,11 @@ def multi_round_tool_loop(data):
     for m in data.leads():
         history = data.history[m.person]
         for page in range(1, 5):
-            met = [activity.activity_id for activity in history[3 * page - 3 : 3 * page] if activity.activity_type in ("meeting", "demo")]
+            met = [
+                activity.activity_id
+                for activity in history[3 * page - 3 : 3 * page]
+                if activity.activity_type in ("meeting", "demo")
+            ]
             outcome = "found" if met else "never_met" if len(history) <= 3 * page else "round_limit"
             if outcome != "round_limit":
                 break
@@ -262,6 +290,9 @@ def review_summary_tree(data):
         texts = [clean(review.review_text) for review in sorted(reviews, key=lambda review: review.review_id)]
         levels = calls = 0
         while not levels or len(texts) > 1:
-            texts = [hashlib.sha256("\n".join(texts[start : start + 16]).encode()).hexdigest() for start in range(0, len(texts), 16)]
+            texts = [
+                hashlib.sha256("\n".join(texts[start : start + 16]).encode()).hexdigest()
+                for start in range(0, len(texts), 16)
+            ]
             levels, calls = levels + 1, calls + len(texts)
         yield hotel, len(reviews), levels, calls, texts[0]

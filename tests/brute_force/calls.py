@@ -25,7 +25,12 @@ from tests.brute_force.terms import (
     well_formed,
 )
 
-TOPIC_OF = {"research": "incoming_leads", "outreach": "scored_leads", "nurture": "scored_leads", "hotel": "hotel_requests"}
+TOPIC_OF = {
+    "research": "incoming_leads",
+    "outreach": "scored_leads",
+    "nurture": "scored_leads",
+    "hotel": "hotel_requests",
+}
 MILLISECOND = timedelta(milliseconds=1)
 
 
@@ -49,7 +54,9 @@ def join_reply_choices(data):
     for call in data.calls:
         if call.ok:
             truncated = any(choice.get("finish_reason") == "length" for choice in call.choices)
-            yield call.call_id, call.reply, len(call.choices), truncated, len(call.requests) if call.call_round == 2 else 0
+            yield call.call_id, call.reply, len(call.choices), truncated, len(
+                call.requests
+            ) if call.call_round == 2 else 0
 
 
 @returns("call_id bigint, agent string, outcome string, top_keys string, document string")
@@ -74,15 +81,22 @@ def evaluations_from_replies(data):
             yield m.message_id, call.call_id, m.person, "error", None, None, m.raw_data
         elif call:
             payload = Json({"lead_data": m.form, "lead_evaluation": call.answer})
-            yield m.message_id, call.call_id, m.person, "ok", valid_score(at(call.answer, "score")), field(call.answer, "next_step"), payload
+            yield m.message_id, call.call_id, m.person, "ok", valid_score(at(call.answer, "score")), field(
+                call.answer, "next_step"
+            ), payload
 
 
-@returns("call_id bigint, email_no int, message_id bigint, campaign_type string, status string, recipient string, subject string, body string")
+@returns(
+    """call_id bigint, email_no int, message_id bigint, campaign_type string, status string,
+    recipient string, subject string, body string"""
+)
 def campaigns_from_replies(data):
     for call in data.newest_answers(*ROUTES):
         status = "error" if call.answer is BROKEN else "ok" if emails_of(call) else "no_emails"
         for number, email in list(enumerate(emails_of(call) or [], 1)) or [(0, None)]:
-            yield call.call_id, number, call.message_id, ROUTES[call.agent], status, *[field(email, key) for key in ("to", "subject", "body")]
+            yield call.call_id, number, call.message_id, ROUTES[call.agent], status, *[
+                field(email, key) for key in ("to", "subject", "body")
+            ]
 
 
 @returns("call_id bigint, turn_no int, speaker string, tool_call_id string, content string")
@@ -94,7 +108,10 @@ def tool_conversation_assembly(data):
             turns = [("developer", None, call.agent), prompt]
             for choice in call.choices:
                 turns.append(("assistant", None, choice.get("content")))
-                turns += [("tool", field(request, "id"), f"result:{shown(field(request, 'name'))}") for request in choice.get("tool_calls") or []]
+                turns += [
+                    ("tool", field(request, "id"), f"result:{shown(field(request, 'name'))}")
+                    for request in choice.get("tool_calls") or []
+                ]
             turns += [prompt] * (call.agent != "hotel")
             yield from ((call.call_id, number, *turn) for number, turn in enumerate(turns, 1))
 
@@ -117,7 +134,9 @@ def flatten_hotel_reports(data):
             field(report, "room_and_view_recommendation", "recommended_room_type"),
             None if gaps is None else len(gaps),
         )
-        for number, offer in list(enumerate(typed(list, report, "personalized_stay_enhancements") or [], 1)) or [(0, None)]:
+        for number, offer in list(
+            enumerate(typed(list, report, "personalized_stay_enhancements") or [], 1)
+        ) or [(0, None)]:
             yield call.message_id, number, *facts, field(offer, "enhancement"), field(offer, "details")
 
 
@@ -142,7 +161,10 @@ def resolve_tool_calls(data):
     for call in data.calls:
         if call.ok and call.call_round == 1:
             failed = any(serve(request)[0] != "ok" for request in call.requests)
-            yield from ((call.call_id, number, request.get("id"), *serve(request), failed) for number, request in enumerate(call.requests, 1))
+            yield from (
+                (call.call_id, number, request.get("id"), *serve(request), failed)
+                for number, request in enumerate(call.requests, 1)
+            )
 
 
 @returns("call_id bigint, agent string, valid boolean, violations string")
@@ -181,7 +203,9 @@ def validate_hotel_reports(data):
         REPORT: {
             "guest_preference_alignment": dict.fromkeys(("room_match_score", "amenities_match_score"), is_score),
             "room_and_view_recommendation": {},
-            "amenities_and_services_match": dict.fromkeys(("matching_amenities", "unavailable_amenities"), list_of(is_text)),
+            "amenities_and_services_match": dict.fromkeys(
+                ("matching_amenities", "unavailable_amenities"), list_of(is_text)
+            ),
             "guest_experience_insights": {},
             "personalized_stay_enhancements": list_of(
                 lambda offer: all(is_text(at(offer, key)) for key in ("enhancement", "details", "justification"))
@@ -197,7 +221,9 @@ def validate_hotel_reports(data):
                 yield key
 
     for call in data.answers("hotel"):
-        yield call.call_id, *verdict(list(violations(call.answer, shape)) if isinstance(call.answer, dict) else ["not_object"])
+        yield call.call_id, *verdict(
+            list(violations(call.answer, shape)) if isinstance(call.answer, dict) else ["not_object"]
+        )
 
 
 @returns("agent string, tool string, verdict string, requests bigint, calls bigint")
@@ -286,15 +312,21 @@ def model_usage_daily(data):
 def agent_run_traces(data):
     for key, calls in grouped(data.calls, lambda call: (call.agent, call.message_id)).items():
         ends, failed = [end_of(call) for call in calls if call.is_answer], sum(not call.ok for call in calls)
-        outcome = "repeated" if len(ends) > 1 else "complete" if ends else "abandoned" if failed < len(calls) else "failed"
+        outcome = (
+            "repeated" if len(ends) > 1 else "complete" if ends else "abandoned" if failed < len(calls) else "failed"
+        )
         first = min(call.started_at for call in calls)
         tokens = sum((call.prompt_tokens or 0) + (call.completion_tokens or 0) for call in calls)
-        yield *key, len(calls), failed, len(ends), outcome, first, (min(ends) - first) // MILLISECOND if ends else None, tokens
+        yield *key, len(calls), failed, len(ends), outcome, first, (
+            min(ends) - first
+        ) // MILLISECOND if ends else None, tokens
 
 
 @returns("agent string, call_day date, peak_calls bigint, peak_at timestamp")
 def model_peak_concurrency(data):
-    for agent, calls in grouped([call for call in data.calls if (call.latency_ms or 0) > 0], lambda call: call.agent).items():
+    for agent, calls in grouped(
+        [call for call in data.calls if (call.latency_ms or 0) > 0], lambda call: call.agent
+    ).items():
         spans = [(call.started_at, end_of(call)) for call in calls]
         instants = {start for start, _ in spans} | {
             datetime.combine(start.date() + timedelta(days=days + 1), time(), UTC)

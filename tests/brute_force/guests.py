@@ -26,7 +26,9 @@ def parse_hotel_requests(data):
         else:
             status = "no_hotel" if m.hotel_id is None else "ok" if m.hotel_id in data.amenities else "unknown_hotel"
         guest, time = fold(label(m.context, "Customer Email")), activity_time(label(m.context, "Activity Time"))
-        yield m.message_id, status, guest, m.hotel_id, time, *[label(m.context, name) for name in ("Hotel Name", "City", "Similar Hotels")]
+        yield m.message_id, status, guest, m.hotel_id, time, *[
+            label(m.context, name) for name in ("Hotel Name", "City", "Similar Hotels")
+        ]
 
 
 @returns("message_id bigint, review_no int, review_text string, copies int")
@@ -42,7 +44,9 @@ def guest_amenity_match(data):
         if m.hotel_id in data.amenities:
             met = [wish for wish in m.wishes if wish in data.amenities[m.hotel_id]]
             unmet = [wish for wish in m.wishes if wish not in met]
-            yield m.message_id, m.hotel_id, ",".join(met), ",".join(unmet), 100 * len(met) // len(m.wishes) if m.wishes else None
+            yield m.message_id, m.hotel_id, ",".join(met), ",".join(unmet), 100 * len(met) // len(
+                m.wishes
+            ) if m.wishes else None
 
 
 @returns("hotel_id string, amenities string, review_count bigint, mean_rating double, recent_reviews string")
@@ -50,7 +54,9 @@ def hotel_reviews_lookup(data):
     for hotel, amenities in data.amenities.items():
         reviews = data.reviews[hotel]
         texts = list(dict.fromkeys(review.review_text for review in reviews))
-        yield hotel, ",".join(amenities), len(reviews), mean_rating(reviews), "|||".join(texts[:5]) or "No reviews found"
+        yield hotel, ",".join(amenities), len(reviews), mean_rating(reviews), "|||".join(
+            texts[:5]
+        ) or "No reviews found"
 
 
 @returns("message_id bigint, amenity string, mentions bigint, mean_rating double, newest_review_id bigint")
@@ -61,7 +67,11 @@ def reviews_for_guest_preferences(data):
 
     @cache
     def mentions(hotel, wish):
-        return [review for review in data.reviews[hotel] if spaced(wish) and f" {spaced(wish)} " in f" {spaced(review.review_text)} "]
+        return [
+            review
+            for review in data.reviews[hotel]
+            if spaced(wish) and f" {spaced(wish)} " in f" {spaced(review.review_text)} "
+        ]
 
     for m in data.messages("hotel_requests"):
         for wish in m.wishes if m.hotel_id else ():
@@ -71,10 +81,16 @@ def reviews_for_guest_preferences(data):
 
 @returns("message_id bigint, rank_no int, hotel_id string, wishes_met int, shared_amenities int, review_count bigint")
 def alternative_hotels(data):
-    places = {row.hotel_id: (row.city, row.country) for row in data.table("hotels") if None not in (row.city, row.country)}
+    places = {
+        row.hotel_id: (row.city, row.country) for row in data.table("hotels") if None not in (row.city, row.country)
+    }
     for m in data.messages("hotel_requests"):
         candidates = [
-            (hotel, *[len(set(liked) & set(data.amenities[hotel])) for liked in (m.wishes, data.amenities[m.hotel_id])], len(data.reviews[hotel]))
+            (
+                hotel,
+                *[len(set(liked) & set(data.amenities[hotel])) for liked in (m.wishes, data.amenities[m.hotel_id])],
+                len(data.reviews[hotel]),
+            )
             for hotel, place in places.items()
             if place == places.get(m.hotel_id) and hotel != m.hotel_id
         ]

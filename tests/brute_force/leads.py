@@ -30,7 +30,9 @@ def crm_history_lookup(data):
     for m in data.leads():
         history = data.history[m.person]
         last = [of(next(iter(history), None), name) for name in ("activity_id", "activity_type", "occurred_at")]
-        yield m.message_id, len(history), *last, won_amount(history), any(row.activity_type == "unsubscribe" for row in history)
+        yield m.message_id, len(history), *last, won_amount(history), any(
+            row.activity_type == "unsubscribe" for row in history
+        )
 
 
 @returns(
@@ -41,7 +43,10 @@ def crm_history_lookup(data):
 def firmographic_lookup(data):
     for m in data.leads():
         person, company = data.people.get(m.person), data.companies.get(m.host)
-        document = {name: row and {**vars(row), "fetched_at": AnyText()} for name, row in (("person", person), ("company", company))}
+        document = {
+            name: row and {**vars(row), "fetched_at": AnyText()}
+            for name, row in (("person", person), ("company", company))
+        }
         yield (
             m.message_id,
             m.host,
@@ -62,7 +67,9 @@ def firmographic_lookup(data):
 @returns("message_id bigint, lead_host string, page_id bigint, fetched_at timestamp, page_text string")
 def website_lookup(data):
     for m in data.leads():
-        yield m.message_id, m.host, *[of(data.pages.get(m.host), name) for name in ("page_id", "fetched_at", "page_text")]
+        yield m.message_id, m.host, *[
+            of(data.pages.get(m.host), name) for name in ("page_id", "fetched_at", "page_text")
+        ]
 
 
 @returns("message_id bigint, post_count bigint, post_ids string, digest string")
@@ -70,7 +77,9 @@ def recent_posts_lookup(data):
     for m in data.leads("scored_leads"):
         if m.step in ROUTES.values():
             posts = [post for post in data.posts[m.person] if trimmed(post.post_text)]
-            ids, texts = ",".join(str(post.post_id) for post in posts[:3]), "\n".join(post.post_text for post in posts[:3])
+            ids, texts = ",".join(str(post.post_id) for post in posts[:3]), "\n".join(
+                post.post_text for post in posts[:3]
+            )
             yield m.message_id, len(posts), ids or None, texts or None
 
 
@@ -94,8 +103,12 @@ def point_in_time_enrichment(data):
     for m in data.leads():
         profile = max((row for row in profiles[m.host] if row.fetched_at <= m.produced_at), key=age, default=None)
         activities = {row.activity_id for row in mentions[m.person]}
-        known = live_activities(row for activity in activities for row in revisions[activity] if row.synced_at <= m.produced_at)
-        yield m.message_id, of(profile, "profile_id"), of(profile, "employee_count"), sum(fold(row.email) == m.person for row in known)
+        known = live_activities(
+            row for activity in activities for row in revisions[activity] if row.synced_at <= m.produced_at
+        )
+        yield m.message_id, of(profile, "profile_id"), of(profile, "employee_count"), sum(
+            fold(row.email) == m.person for row in known
+        )
 
 
 @returns(
@@ -110,14 +123,18 @@ def company_profile_history(data):
         rows = sorted(newest_by(rows, lambda row: row.fetched_at).values(), key=age)
         starts = [row for before, row in zip([None, *rows], rows) if before is None or facts(before) != facts(row)]
         for number, (row, after) in enumerate(zip(starts, [*starts[1:], None]), 1):
-            yield company, number, row.profile_id, row.fetched_at, of(after, "fetched_at"), *facts(row)[:2], ",".join(facts(row)[2])
+            yield company, number, row.profile_id, row.fetched_at, of(after, "fetched_at"), *facts(row)[:2], ",".join(
+                facts(row)[2]
+            )
 
 
 def one_edit_apart(left, right):
     shorter, longer = sorted((left, right), key=len)
     if len(shorter) == len(longer):
         return sum(a != b for a, b in zip(left, right)) == 1
-    return len(longer) - len(shorter) == 1 and any(longer[:cut] + longer[cut + 1 :] == shorter for cut in range(len(longer)))
+    return len(longer) - len(shorter) == 1 and any(
+        longer[:cut] + longer[cut + 1 :] == shorter for cut in range(len(longer))
+    )
 
 
 @returns("message_id bigint, name_key string, matched_host string, distance int, candidates bigint")
@@ -129,7 +146,11 @@ def fuzzy_company_match(data):
     for m in data.leads():
         if m.host not in data.companies:
             key = key_of(m.company_name)
-            near = sorted((int(key != name), company) for name, company in known if key and (key == name or one_edit_apart(key, name)))
+            near = sorted(
+                (int(key != name), company)
+                for name, company in known
+                if key and (key == name or one_edit_apart(key, name))
+            )
             distance, company = near[0] if near else (None, None)
             yield m.message_id, key, company, distance, len(near)
 

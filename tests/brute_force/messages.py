@@ -29,7 +29,9 @@ from tests.brute_force.terms import (
 def clean_message_text(data):
     for topic in TOPICS:
         for m in data.table(topic):
-            yield topic, m.message_id, clean(m.raw_data), None if m.raw_data is None else len(m.raw_data) - len(clean(m.raw_data))
+            yield topic, m.message_id, clean(m.raw_data), None if m.raw_data is None else len(m.raw_data) - len(
+                clean(m.raw_data)
+            )
 
 
 @returns("message_id bigint, route string, reason string")
@@ -65,7 +67,10 @@ def dead_letter_split(data):
                 yield topic, m.message_id, "error", fate(m), "dead_letter", m.raw_data
 
 
-@returns("message_id bigint, point_no int, email string, score int, score_text string, next_step string, talking_point string")
+@returns(
+    """message_id bigint, point_no int, email string, score int, score_text string, next_step string,
+    talking_point string"""
+)
 def typed_lead_evaluations(data):
     for m in data.messages("scored_leads"):
         if m.evaluation is None:
@@ -81,14 +86,27 @@ def typed_lead_evaluations(data):
 
 @returns("topic string, path string, json_type string, messages bigint, first_seen timestamp, last_seen timestamp")
 def message_field_census(data):
-    names = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", float: "number", type(None): "null"}
+    names = {
+        dict: "object",
+        list: "array",
+        str: "string",
+        bool: "boolean",
+        int: "number",
+        float: "number",
+        type(None): "null",
+    }
 
     def paths(value, path, depth):
         yield path, names.get(type(value), "broken")
         for key, below in value.items() if isinstance(value, dict) and depth else ():
             yield from paths(below, f"{path}.{key}", depth - 1)
 
-    seen = [((topic, *found), m.produced_at) for topic in TOPICS for m in data.messages(topic) for found in set(paths(m.doc, "$", 2))]
+    seen = [
+        ((topic, *found), m.produced_at)
+        for topic in TOPICS
+        for m in data.messages(topic)
+        for found in set(paths(m.doc, "$", 2))
+    ]
     for key, group in grouped(seen, lambda sighting: sighting[0]).items():
         yield *key, len(group), min(group)[1], max(group)[1]
 
@@ -98,7 +116,8 @@ def render_scoring_prompts(data):
     for m in data.leads("researched_leads"):
         if "context" in m.doc:
             prompt = (
-                f"Score this lead from 0 to 100.\nWho: {shown(m.name)}, {shown(m.job_title)} at {shown(m.company_name)}\n"
+                "Score this lead from 0 to 100.\n"
+                f"Who: {shown(m.name)}, {shown(m.job_title)} at {shown(m.company_name)}\n"
                 f"Request: {shown(m.project_description)}\nResearch: {shown(m.context)}"
             )
             yield m.message_id, prompt, len(prompt)
@@ -146,7 +165,8 @@ def validate_lead_evaluations(data):
             "score_type": "score" in given and not isinstance(given["score"], str),
             "score_value": "score" in given and m.score is None,
             "next_step": "next_step" in given and m.step not in STEPS,
-            "points_type": "talking_points" in given and (points is None or not all(isinstance(point, str) for point in points)),
+            "points_type": "talking_points" in given
+            and (points is None or not all(isinstance(point, str) for point in points)),
             "points_count": points is not None and len(points) < 3,
         }
         return [code for code, violated in rules.items() if violated]

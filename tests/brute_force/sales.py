@@ -3,7 +3,19 @@
 from datetime import timedelta
 from statistics import median
 
-from tests.brute_force.terms import STEPS, age, first_outcome, fold, grouped, host, mean, month_of, of, returns, won_amount
+from tests.brute_force.terms import (
+    STEPS,
+    age,
+    first_outcome,
+    fold,
+    grouped,
+    host,
+    mean,
+    month_of,
+    of,
+    returns,
+    won_amount,
+)
 
 
 @returns(
@@ -11,7 +23,9 @@ from tests.brute_force.terms import STEPS, age, first_outcome, fold, grouped, ho
     won_amount decimal(22,2), last_activity_at timestamp, industry string"""
 )
 def account_engagement_rollup(data):
-    all_leads, all_activities = grouped(data.leads(), lambda m: m.host), grouped(data.activities, lambda row: host(row.company_domain))
+    all_leads, all_activities = grouped(data.leads(), lambda m: m.host), grouped(
+        data.activities, lambda row: host(row.company_domain)
+    )
     for company in {*all_leads, *all_activities}:
         leads, activities = all_leads[company], all_activities[company]
         senders, known = {m.person for m in leads} - {None}, {fold(row.email) for row in activities} - {None}
@@ -30,13 +44,17 @@ def lead_source_funnel(data):
         steps = [sum(m.step == step for m in leads) for step in STEPS]
         scores = [m.score for m in leads if m.score is not None]
         people = len({m.person for m in leads} - {None})
-        yield *key, len(leads), people, *steps, len(leads) - sum(steps), mean(scores), float(median(scores)) if scores else None
+        yield *key, len(leads), people, *steps, len(leads) - sum(steps), mean(scores), float(
+            median(scores)
+        ) if scores else None
 
 
 @returns("score_band int, people bigint, won bigint, lost bigint, still_open bigint, win_rate double")
 def score_calibration(data):
     scored = grouped([m for m in data.leads("scored_leads") if m.score is not None], lambda m: m.person)
-    for band, leads in grouped([min(forms, key=age) for forms in scored.values()], lambda m: min(m.score // 10, 9) * 10).items():
+    for band, leads in grouped(
+        [min(forms, key=age) for forms in scored.values()], lambda m: min(m.score // 10, 9) * 10
+    ).items():
         outcomes = [first_outcome(data, m) for m in leads]
         yield band, len(leads), outcomes.count(True), outcomes.count(False), outcomes.count(None), mean(outcomes)
 
@@ -48,12 +66,18 @@ def campaign_reply_attribution(data):
     sent_to = grouped(sent, lambda row: fold(row.email))
     waits = {}
     for response in (row for row in usable if row.activity_type == "email_replied"):
-        recent = [row for row in sent_to[fold(response.email)] if timedelta(0) <= response.occurred_at - row.occurred_at <= timedelta(hours=168)]
+        recent = [
+            row
+            for row in sent_to[fold(response.email)]
+            if timedelta(0) <= response.occurred_at - row.occurred_at <= timedelta(hours=168)
+        ]
         if recent:
             email = max(recent, key=age)
             hours = (response.occurred_at - email.occurred_at) / timedelta(hours=1)
             waits[email.activity_id] = min(hours, waits.get(email.activity_id, hours))
-    by_campaign = grouped(sent, lambda row: ("UNKNOWN" if row.campaign_type is None else row.campaign_type, month_of(row.occurred_at)))
+    by_campaign = grouped(
+        sent, lambda row: ("UNKNOWN" if row.campaign_type is None else row.campaign_type, month_of(row.occurred_at))
+    )
     for key, emails in by_campaign.items():
         hours = [waits[row.activity_id] for row in emails if row.activity_id in waits]
         yield *key, len(emails), len(hours), len(hours) / len(emails), mean(hours)

@@ -32,7 +32,9 @@ def stream_latest_evaluation(data):
     scored = newest_first(m for m in data.leads("scored_leads") if m.score is not None)
     for person, (m, *older) in grouped(scored, lambda m: m.person).items():
         before = next(iter(older), None)
-        yield person, m.message_id, m.produced_at, m.score, m.step, of(before, "score"), of(before, "step"), 1 + len(older)
+        yield person, m.message_id, m.produced_at, m.score, m.step, of(before, "score"), of(before, "step"), 1 + len(
+            older
+        )
 
 
 @returns("message_id bigint, email string, decision string, blocked_by bigint")
@@ -53,13 +55,21 @@ def stream_request_reply_join(data):
     answers = grouped(data.answers("hotel"), lambda call: call.message_id)
     for m in data.table("hotel_requests"):
         yield from [
-            (m.message_id, call.call_id, True, (call.started_at - m.produced_at) // timedelta(milliseconds=1) + (call.latency_ms or 0))
+            (
+                m.message_id,
+                call.call_id,
+                True,
+                (call.started_at - m.produced_at) // timedelta(milliseconds=1) + (call.latency_ms or 0),
+            )
             for call in answers[m.message_id]
             if timedelta(0) <= call.started_at - m.produced_at <= timedelta(minutes=10)
         ] or [(m.message_id, None, False, None)]
 
 
-@returns("guest_email string, session_start timestamp, session_end timestamp, requests bigint, hotels_viewed bigint, last_hotel_id string")
+@returns(
+    """guest_email string, session_start timestamp, session_end timestamp, requests bigint,
+    hotels_viewed bigint, last_hotel_id string"""
+)
 def stream_guest_sessions(data):
     in_time = sorted(data.messages("hotel_requests"), key=age)
     for guest, views in grouped(in_time, lambda m: fold(label(m.context, "Customer Email"))).items():
@@ -70,7 +80,9 @@ def stream_guest_sessions(data):
             sessions[-1].append(m)
         for session in sessions:
             hotels = {m.hotel_id for m in session} - {None}
-            yield guest, session[0].produced_at, session[-1].produced_at, len(session), len(hotels), session[-1].hotel_id
+            yield guest, session[0].produced_at, session[-1].produced_at, len(session), len(hotels), session[
+                -1
+            ].hotel_id
 
 
 @returns("agent string, window_start timestamp, calls bigint, failed_calls bigint, rate_limited bigint")

@@ -250,7 +250,9 @@ class Data:
 
     @cached_property
     def pages(self):
-        return newest_by([page for page in self.table("company_pages") if page.http_status == 200], lambda page: host(page.url))
+        return newest_by(
+            [page for page in self.table("company_pages") if page.http_status == 200], lambda page: host(page.url)
+        )
 
     @cached_property
     def posts(self):
@@ -270,7 +272,9 @@ class Data:
 
 
 def live_activities(revisions):
-    latest = [max(group, key=lambda row: row.revision) for group in grouped(revisions, lambda row: row.activity_id).values()]
+    latest = [
+        max(group, key=lambda row: row.revision) for group in grouped(revisions, lambda row: row.activity_id).values()
+    ]
     return [row for row in latest if not row.is_deleted]
 
 
@@ -283,7 +287,9 @@ def first_outcome(data, lead):
     deals = [
         activity
         for activity in data.history[lead.person]
-        if activity.activity_type in ("deal_won", "deal_lost") and activity.occurred_at and activity.occurred_at > lead.produced_at
+        if activity.activity_type in ("deal_won", "deal_lost")
+        and activity.occurred_at
+        and activity.occurred_at > lead.produced_at
     ]
     return min(deals, key=age).activity_type == "deal_won" if deals else None
 

@@ -9,13 +9,14 @@ from leadflow.session import build_session
 from leadflow.storage import Location
 from tests.brute_force import Data
 from tests.odd_tables import OddTables, write_tables
+from tests.support import CallLog
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Days and hours are meant in UTC; a zone far from it shows any code that relies on the session's.
@@ -64,6 +65,11 @@ def data(request) -> Data:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def call_log(tmp_path_factory) -> CallLog:
+    return CallLog(tmp_path_factory.mktemp("calls"))
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))

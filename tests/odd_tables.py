@@ -22,12 +22,60 @@ TABLES = (
 ).split()
 
 _ODD_VALUES = [None, True, 0, 80, 80.0, 1e22, -3.5, 10**22, "", " ", "text", [], ["a", 1, None], {}, {"to": "x"}]
-_ODD_TEXTS = [None, "", " \t\r\n", "null", "7", "true", "404: gone", '"text" more', "[1]", "{}", "{bad", "failed", "{'a': 1}"]
+_ODD_TEXTS = [
+    None,
+    "",
+    " \t\r\n",
+    "null",
+    "7",
+    "true",
+    "404: gone",
+    '"text" more',
+    "[1]",
+    "{}",
+    "{bad",
+    "failed",
+    "{'a': 1}",
+]
 _PHRASES = ["Zoë Ñ", "100% {x} %s \\", "line\nbreak\ttab", "日本 😀", "", "  ", "İSTANBUL", "del\x7f", "Form: {}", "null"]
 _AMENITIES = ["Spa", " spa ", "POOL", "Rooftop Bar", "rooftop-bar", "Gym", "Café", "24/7", "", "a very long wish"]
-_REVIEWS = ["A spacious room.", "The SPA and the spa!", "rooftop  bar, pool", "bar rooftop", "café", "駅", " ", "a|b", "x" * 996, "y" * 2001]
-_NAMES = ["Acme Inc", "ACME, Ltd.", "acmee", "acm", "bcme", "Inc", "a", "ab", "incinc", "Zinc", "acem", "k" * 70 + "x", "k" * 70]
-_STEPS = ["Actively Engage", "Nurture", "Actively Engage", "Nurture", "Disqualify", "nurture", "Nurture ", "Nur\u200bture"]
+_REVIEWS = [
+    "A spacious room.",
+    "The SPA and the spa!",
+    "rooftop  bar, pool",
+    "bar rooftop",
+    "café",
+    "駅",
+    " ",
+    "a|b",
+    "x" * 996,
+    "y" * 2001,
+]
+_NAMES = [
+    "Acme Inc",
+    "ACME, Ltd.",
+    "acmee",
+    "acm",
+    "bcme",
+    "Inc",
+    "a",
+    "ab",
+    "incinc",
+    "Zinc",
+    "acem",
+    "k" * 70 + "x",
+    "k" * 70,
+]
+_STEPS = [
+    "Actively Engage",
+    "Nurture",
+    "Actively Engage",
+    "Nurture",
+    "Disqualify",
+    "nurture",
+    "Nurture ",
+    "Nur\u200bture",
+]
 _KINDS = ["email_sent"] * 4 + ["email_replied"] * 3 + ["deal_won", "deal_lost", "web_visit", "unsubscribe", "meeting"]
 
 
@@ -47,7 +95,9 @@ class OddTables(random.Random):
             "scored_leads": self.topic(lambda: {"lead_data": self.form(), "lead_evaluation": self.evaluation()}, 500),
             "hotel_requests": self.topic(lambda: {"context": self.hotel_request()}),
             "model_calls": self.with_copies([self.call(number) for number in range(900)]),
-            "crm_activities": self.with_copies([row for number in range(400) for row in self.revisions(number)] + self.contact_chain(60)),
+            "crm_activities": self.with_copies(
+                [row for number in range(400) for row in self.revisions(number)] + self.contact_chain(60)
+            ),
             "company_profiles": [self.company(number) for number in self.sample(range(500), 150)],
             "person_profiles": [self.person(number) for number in self.sample(range(500), 60)],
             "company_pages": [self.page(number) for number in range(80)] + self.redirect_chain(40),
@@ -68,7 +118,9 @@ class OddTables(random.Random):
 
     def time(self) -> datetime:
         days = self.choice([0, 0, 0, 1, 7, 14, 20, 28, 29, 45])
-        return START + timedelta(days=days, minutes=10 * self.randrange(14), microseconds=self.choice([0, 0, 0, 1, -1, 1500]))
+        return START + timedelta(
+            days=days, minutes=10 * self.randrange(14), microseconds=self.choice([0, 0, 0, 1, -1, 1500])
+        )
 
     def fetch_time(self) -> datetime:
         return self.time() - timedelta(days=self.choice([0, 180, 180]))
@@ -78,7 +130,9 @@ class OddTables(random.Random):
 
     def email(self) -> str:
         if self.random() < 0.08:
-            return self.choice(["", " ", "nobody", "a@b@c1.example", "a@", "é@c2.example", "a b@c.d", "a@.x", "a@..x", "a@b.\n"])
+            return self.choice(
+                ["", " ", "nobody", "a@b@c1.example", "a@", "é@c2.example", "a b@c.d", "a@.x", "a@..x", "a@b.\n"]
+            )
         return self.spelled(f"p{(number := self.skewed(40))}@c{number}.example")
 
     def url(self) -> str:
@@ -106,7 +160,14 @@ class OddTables(random.Random):
         if self.random() < 0.8:
             return text
         repeated_key = text.replace("{", '{"lead_data": 1, "context": [], "to": 2, "email": 3, ', 1)
-        forms = [text[: len(text) // 2], f"{text} trailing", f"```json\n{text}\n```", f"\ufeff {text}", f"[{text}]", repeated_key]
+        forms = [
+            text[: len(text) // 2],
+            f"{text} trailing",
+            f"```json\n{text}\n```",
+            f"\ufeff {text}",
+            f"[{text}]",
+            repeated_key,
+        ]
         return self.choice(self.choice([forms, _ODD_TEXTS]))
 
     def topic(self, document, count: int = 300) -> list[dict]:
@@ -114,7 +175,10 @@ class OddTables(random.Random):
         while len(texts) < count:
             texts.append(self.choice(texts) if self.random() < 0.1 else self.as_text(document()))
         self.shuffle(texts)
-        rows = [{"message_id": number - 20, "produced_at": self.time(), "raw_data": text} for number, text in enumerate(texts)]
+        rows = [
+            {"message_id": number - 20, "produced_at": self.time(), "raw_data": text}
+            for number, text in enumerate(texts)
+        ]
         return self.sample(rows, len(rows))
 
     def form(self) -> dict:
@@ -125,17 +189,27 @@ class OddTables(random.Random):
             "lead_source": self.spelled(self.choice(["Demo", "Webinar", "", "all"])),
             "job_title": self.choice(["Founder", "Intern", " "]),
             "company_website": self.url(),
-            "project_description": " ".join(self.some([*_PHRASES, "move our tables", "faster reports", "lower costs"], 12)),
+            "project_description": " ".join(
+                self.some([*_PHRASES, "move our tables", "faster reports", "lower costs"], 12)
+            ),
         }
 
     def score(self):
-        return self.choice([str(self.randrange(101))] * 8 + [self.randrange(101), "100", "007", "101", "0100", "80\n", " 8", -1, "٣"])
+        return self.choice(
+            [str(self.randrange(101))] * 8 + [self.randrange(101), "100", "007", "101", "0100", "80\n", " 8", -1, "٣"]
+        )
 
     def evaluation(self) -> dict:
         return {"score": self.score(), "next_step": self.choice(_STEPS), "talking_points": self.some(_PHRASES, 5)}
 
     def hotel_request(self) -> str:
-        times = ["2026-01-31 23:59:59.000", "2026-02-30 10:00:00.000", "2026-01-31 24:00:00.000", "2026-01-31 10:00:00", "0000-01-01 00:00:00.000"]
+        times = [
+            "2026-01-31 23:59:59.000",
+            "2026-02-30 10:00:00.000",
+            "2026-01-31 24:00:00.000",
+            "2026-01-31 10:00:00",
+            "0000-01-01 00:00:00.000",
+        ]
         values = {
             "Customer Email": self.email(),
             "Hotel ID": self.hotel_id(),
@@ -156,14 +230,22 @@ class OddTables(random.Random):
             "hotel_and_guest_research_report": {
                 "guest_preference_alignment": {"room_match_score": self.score(), "amenities_match_score": self.score()},
                 "room_and_view_recommendation": {"recommended_room_type": "Loft"},
-                "amenities_and_services_match": {key: self.some(_AMENITIES, 3) for key in ("matching_amenities", "unavailable_amenities")},
+                "amenities_and_services_match": {
+                    key: self.some(_AMENITIES, 3) for key in ("matching_amenities", "unavailable_amenities")
+                },
                 "guest_experience_insights": {"potential_gaps": self.some([{}], 2)},
                 "personalized_stay_enhancements": self.some([offer], 2),
             },
         }
 
     def tool_call(self) -> dict | None:
-        about_lead = {"email": self.email(), "company_website": self.url(), "company_name": "", "job_title": "", "name": ""}
+        about_lead = {
+            "email": self.email(),
+            "company_website": self.url(),
+            "company_name": "",
+            "job_title": "",
+            "name": "",
+        }
         name, arguments = self.choice(
             [
                 ("get_crm", about_lead),
@@ -176,12 +258,21 @@ class OddTables(random.Random):
                 ("GET_CRM", about_lead),
             ]
         )
-        return self.maybe({"id": self.maybe(f"t{self.randrange(3)}"), "name": self.maybe(name), "arguments": self.as_text(arguments)})
+        return self.maybe(
+            {"id": self.maybe(f"t{self.randrange(3)}"), "name": self.maybe(name), "arguments": self.as_text(arguments)}
+        )
 
     def call(self, number: int) -> dict:
         agent = self.choice(["research", "scoring", "outreach", "nurture", "hotel", "hotel", "retired"])
-        emails = [{"to": self.email(), "subject": "Hi", "body": self.choice(_PHRASES)} for _ in range(self.choice([1, 3, 3, 3]))]
-        reply = {"scoring": self.evaluation(), "nurture": {"emails": emails}, "hotel": self.report()}.get(agent, emails[0])
+        emails = [
+            {"to": self.email(), "subject": "Hi", "body": self.choice(_PHRASES)}
+            for _ in range(self.choice([1, 3, 3, 3]))
+        ]
+        reply = {
+            "scoring": self.evaluation(),
+            "nurture": {"emails": emails},
+            "hotel": self.report(),
+        }.get(agent, emails[0])
         choices = [
             self.maybe(
                 {
@@ -199,7 +290,9 @@ class OddTables(random.Random):
             "call_round": self.choice([1, 2]),
             "model_name": self.maybe(self.choice(["large", ""])),
             "started_at": self.time(),
-            "latency_ms": self.maybe(self.choice([0, -5, 1, 30_000, 30_001, 600_000, 600_000, 3_600_000, 200_000_000, 2**31 - 1])),
+            "latency_ms": self.maybe(
+                self.choice([0, -5, 1, 30_000, 30_001, 600_000, 600_000, 3_600_000, 200_000_000, 2**31 - 1])
+            ),
             "http_status": self.maybe(self.choice([200] * 8 + [429, 500])),
             "prompt_tokens": self.maybe(self.choice([10, 2**31 - 1])),
             "completion_tokens": self.maybe(self.choice([5, 2047, 2048])),
@@ -244,7 +337,9 @@ class OddTables(random.Random):
             "industry": self.maybe(self.choice(["Retail"] * 5 + ["Café"])),
             "employee_count": self.maybe(self.choice([10] * 6 + [0, -1, 5000])),
             "headquarters": self.maybe({"country": self.maybe("Norland")}),
-            "technologies_used": self.maybe(self.choice([stack, ["t1", "T0"], [], [f"t{item}" for item in self.sample(range(20), 14)]])),
+            "technologies_used": self.maybe(
+                self.choice([stack, ["t1", "T0"], [], [f"t{item}" for item in self.sample(range(20), 14)]])
+            ),
             "funding_info": self.maybe({"last_round": self.maybe("Seed"), "investors": [None]}),
             "hiring_trends": self.maybe({"open_positions": self.maybe(3)}),
         }
@@ -273,7 +368,13 @@ class OddTables(random.Random):
         links = [(f"hop{number}", f"hop{number + 1}") for number in range(length)] + [(f"hop{length}", None)]
         links += [("self", "self"), ("into", "ring0"), ("ring0", "ring1"), ("ring1", "ring2"), ("ring2", "ring0")]
         return [
-            {"page_id": 1000 + number, "url": source, "fetched_at": START, "http_status": 301 if target else 200, "redirect_url": target}
+            {
+                "page_id": 1000 + number,
+                "url": source,
+                "fetched_at": START,
+                "http_status": 301 if target else 200,
+                "redirect_url": target,
+            }
             for number, (source, target) in enumerate(links)
         ]
 

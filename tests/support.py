@@ -1,14 +1,17 @@
-"""Building small inputs and comparing results."""
+"""Building small inputs, watching model calls and comparing results."""
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leadflow.models.base import Model
 from leadflow.sources.tables import MESSAGE_SCHEMA
 from tests.brute_force.terms import AnyText, Json
 
@@ -25,6 +28,14 @@ def message(number: int, document: object, at: datetime = NOON) -> dict:
     return {"message_id": number, "produced_at": at, "raw_data": text}
 
 
+def lead(number: int, at: datetime = NOON, step: str | None = None, **form: object) -> dict:
+    """The message of a made-up lead, with an evaluation if it is given a next step."""
+    document = {"lead_data": {"name": f"Lead {number}", "email": f"lead{number}@firm.example", **form}}
+    if step:
+        document["lead_evaluation"] = {"score": "50", "next_step": step, "talking_points": []}
+    return message(number, document, at)
+
+
 def frame(spark: SparkSession, *messages: dict) -> DataFrame:
     return spark.createDataFrame(list(messages), MESSAGE_SCHEMA).coalesce(1)
 
@@ -37,10 +48,12 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in result.toArrow().columns]))
 
 
-def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_same_rows(result: DataFrame | list[tuple], expected: Iterable[tuple]) -> None:
     """Compare in any order; floats may differ in their last digits and JSON in its spelling."""
-    actual, expected = rows_of(result), list(expected)
-    loose = {position for row in expected for position, value in enumerate(row) if isinstance(value, (Json, AnyText, float))}
+    actual, expected = result if isinstance(result, list) else rows_of(result), list(expected)
+    loose = {
+        position for row in expected for position, value in enumerate(row) if isinstance(value, (Json, AnyText, float))
+    }
 
     def key(row: tuple) -> list:
         return [(value is not None, value) for position, value in enumerate(row) if position not in loose]
@@ -55,6 +68,52 @@ def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
+class CallLog:
+    """What a model's clients did in the Python workers, noted in a file that the test can read."""
+
+    def __init__(self, folder: Path):
+        self._file = folder / "calls.jsonl"
+        self._file.touch()
+
+    def model(self, answer: Callable, **settings) -> Model:
+        """A model that lets ``answer`` reply. That must be a local function, since workers do not import tests."""
+        path = str(self._file)
+
+        def note(event: object) -> None:
+            with open(path, "ab", buffering=0) as log:
+                log.write(f"{json.dumps(event)}\n".encode())
+
+        class NotingClient:
+            def __init__(self):
+                note("opened")
+
+            def __call__(self, request):
+                note(request._asdict())
+                return answer(request)
+
+            def close(self):
+                note("closed")
+
+        return Model("noted", "noted-1", NotingClient, **settings)
+
+    @property
+    def events(self) -> list:
+        return [json.loads(line) for line in self._file.read_text().splitlines()]
+
+    @property
+    def requests(self) -> list[dict]:
+        return [event for event in self.events if isinstance(event, dict)]
+
+    @property
+    def prompts(self) -> list[str]:
+        return sorted(request["turns"][1]["content"] for request in self.requests)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows, but any task that computes them fails."""
+    return rows.where(F.raise_error(F.concat(F.lit("stopped halfway at "), F.hash("*"))).isNull())
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as adaptive execution left it after running."""
     result.collect()

@@ -38,7 +38,10 @@ def test_distinct_leads_are_within_five_percent(spark, data):
 @on_all_tables
 def test_latency_percentiles_are_near_their_ranks(spark, data):
     result = approx_latency_percentiles(spark, data.folder)
-    assert columns_of(result) == "agent string, call_round int, calls bigint, max_ms int, p50_ms int, p95_ms int, p99_ms int"
+    assert (
+        columns_of(result)
+        == "agent string, call_round int, calls bigint, max_ms int, p50_ms int, p95_ms int, p99_ms int"
+    )
     timed = [call for call in data.calls if call.ok and call.latency_ms is not None]
     groups, rows = grouped(timed, lambda call: (call.agent, call.call_round)), rows_of(result)
     assert sorted(row[:2] for row in rows) == sorted(groups)
@@ -86,7 +89,10 @@ def test_every_prospect_gets_its_most_similar_customer(spark, data):
     def similarity(left, right):
         return len(stacks[left] & stacks[right]) / len(stacks[left] | stacks[right])
 
-    best = {prospect: max((similarity(prospect, other) for other in customers), default=0) for prospect in stacks.keys() - won}
+    best = {
+        prospect: max((similarity(prospect, other) for other in customers), default=0)
+        for prospect in stacks.keys() - won
+    }
     rows = rows_of(result)
     assert sorted((row[0], row[2]) for row in rows) == sorted(entry for entry in best.items() if entry[1] >= 0.5)
     assert all(customer in customers and similarity(prospect, customer) == found for prospect, customer, found in rows)

@@ -1,17 +1,61 @@
-"""Every query with an exact result equals its brute-force version, on ordinary, odd and empty tables."""
+"""Every query with an exact result equals its brute-force version, and its SQL version if it has one."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
+from pathlib import Path
+
+import duckdb
 import pytest
 
-from leadflow.cli import queries
+import leadflow
+from leadflow.queries import queries
 from tests.brute_force import EXPECTED
-from tests.support import assert_same_rows, columns_of
+from tests.odd_tables import TABLES
+from tests.support import assert_same_rows, columns_of, rows_of
 
 QUERIES = queries()
+SQL_VERSIONS = {path.stem: path.read_text() for path in Path(leadflow.__file__).parent.rglob("*.sql")}
+
+
+@pytest.fixture(scope="module", params=sorted(EXPECTED))
+def name(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def results(spark, name, sample, odd, empty):
+    """The query's columns and rows on ordinary, odd and empty tables, run side by side to save time."""
+
+    def run(data):
+        result = QUERIES[name](spark.newSession(), data.folder)
+        return columns_of(result), rows_of(result)
+
+    with ThreadPoolExecutor() as threads:
+        return {data: threads.submit(run, data) for data in (sample, odd, empty)}
+
+
+def sql_result(sql, data):
+    """The column names and rows that DuckDB computes; its times are in UTC without saying so."""
+    with duckdb.connect() as connection:
+        for table in TABLES:
+            connection.read_parquet(f"{data.folder}/{table}.parquet").create_view(table)
+        result = connection.sql(sql)
+        return result.columns, [
+            tuple(value.replace(tzinfo=UTC) if isinstance(value, datetime) else value for value in row)
+            for row in result.fetchall()
+        ]
 
 
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"], indirect=True)
-@pytest.mark.parametrize("name", sorted(EXPECTED))
-def test_query_equals_brute_force(spark, name, data):
-    result = QUERIES[name](spark, data.folder)
-    assert columns_of(result) == EXPECTED[name].columns
-    assert_same_rows(result, EXPECTED[name].rows(data))
+def test_query_equals_its_other_versions(name, results, data):
+    columns, rows = results[data].result()
+    assert columns == EXPECTED[name].columns
+    assert_same_rows(rows, EXPECTED[name].rows(data))
+    if name in SQL_VERSIONS:
+        sql_columns, sql_rows = sql_result(SQL_VERSIONS[name], data)
+        assert sql_columns == [column.split()[0] for column in columns.split(", ")]
+        assert_same_rows(rows, sql_rows)
+
+
+def test_every_sql_version_is_compared():
+    assert SQL_VERSIONS and SQL_VERSIONS.keys() <= EXPECTED.keys()

@@ -7,7 +7,12 @@ from collections import Counter
 import pytest
 
 from leadflow.operators.learning import classify
-from leadflow.plans.learning import lead_interest_segments, learn_lead_conversion, learn_next_step_router, learn_review_sentiment
+from leadflow.plans.learning import (
+    lead_interest_segments,
+    learn_lead_conversion,
+    learn_next_step_router,
+    learn_review_sentiment,
+)
 from tests.brute_force.terms import STEPS, age, first_outcome, grouped, newest_by
 from tests.support import columns_of, rows_of
 
@@ -32,7 +37,9 @@ def test_lead_conversion(spark, data, large):
     firsts = [min(forms, key=age) for forms in grouped(data.leads(), lambda m: m.person).values()]
     labelled = [(m, first_outcome(data, m)) for m in firsts]
     rows = rows_of(result)
-    assert sorted(row[:4] for row in rows) == sorted((m.person, m.message_id, split_of(m.message_id, won), won) for m, won in labelled)
+    assert sorted(row[:4] for row in rows) == sorted(
+        (m.person, m.message_id, split_of(m.message_id, won), won) for m, won in labelled
+    )
     assert all(0 <= row[4] <= 1 for row in rows)
     if data is large:
         assert area_under_roc([row for row in rows if row[2] == "test"]) >= 0.68
@@ -41,10 +48,14 @@ def test_lead_conversion(spark, data, large):
 @on_all_tables
 def test_next_step_router(spark, data, large):
     result = learn_next_step_router(spark, data.folder)
-    assert columns_of(result) == "message_id bigint, split string, label string, predicted_step string, confidence double"
+    assert (
+        columns_of(result) == "message_id bigint, split string, label string, predicted_step string, confidence double"
+    )
     newest = newest_by([m for m in data.leads("scored_leads") if m.step in STEPS], lambda m: m.person).values()
     rows = rows_of(result)
-    assert sorted(row[:3] for row in rows) == sorted((m.message_id, split_of(m.message_id, m.step), m.step) for m in newest)
+    assert sorted(row[:3] for row in rows) == sorted(
+        (m.message_id, split_of(m.message_id, m.step), m.step) for m in newest
+    )
     assert all(row[3] in STEPS and 0.33 <= row[4] <= 1 for row in rows)
     if data is large:
         held_out = [row for row in rows if row[1] == "test"]
@@ -59,7 +70,9 @@ def test_review_sentiment(spark, data, large):
     labels = {review.review_id: {1: 0, 2: 0, 4: 1, 5: 1}.get(review.rating) for review in data.all_reviews}
     texts = {review.review_id: review.review_text for review in data.all_reviews}
     rows = rows_of(result)
-    assert sorted(row[:3] for row in rows) == sorted((number, split_of(number, label), label) for number, label in labels.items())
+    assert sorted(row[:3] for row in rows) == sorted(
+        (number, split_of(number, label), label) for number, label in labels.items()
+    )
     assert all(0 <= row[3] <= 1 for row in rows)
     assert len({(texts[row[0]], row[3]) for row in rows}) == len(set(texts.values()))
     if data is large:
@@ -92,7 +105,9 @@ def spread_around_mean(term_sets):
 def test_interest_segments(spark, data, sample):
     result = lead_interest_segments(spark, data.folder)
     assert columns_of(result) == "message_id bigint, term_count int, segment int"
-    terms = {m.message_id: frozenset(re.findall("[a-z]{4,}", (m.project_description or "").lower())) for m in data.leads()}
+    terms = {
+        m.message_id: frozenset(re.findall("[a-z]{4,}", (m.project_description or "").lower())) for m in data.leads()
+    }
     rows = rows_of(result)
     assert sorted(row[:2] for row in rows) == sorted((number, len(found)) for number, found in terms.items())
     assert all(segment in range(8) if count >= 3 else segment is None for _, count, segment in rows)
