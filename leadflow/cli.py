@@ -112,7 +112,7 @@ def _topic(spark: SparkSession, options: argparse.Namespace, name: str) -> Topic
 
 
 def _trigger(options: argparse.Namespace) -> Trigger:
-    return UNTIL_CAUGHT_UP if options.once else FOREVER
+    return UNTIL_CAUGHT_UP if options.once else {"processingTime": options.every}
 
 
 def _run_agents(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -126,7 +126,7 @@ def _run_agents(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.once:
         runner.catch_up()
     else:
-        wait_for(runner.start())
+        wait_for(runner.start(_trigger(options)))
 
 
 def _run_table_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -202,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     tables, once, models, endpoints = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     tables.add_argument("--tables", required=True, help="folder of the input tables")
     once.add_argument("--once", action="store_true", help="work off what is waiting and stop")
+    once.add_argument("--every", default=FOREVER["processingTime"], help="pause between batches; default: %(default)s")
 
     model = models.add_mutually_exclusive_group()
     model.add_argument("--hosted", nargs=2, metavar=("URL", "MODEL_ID"), help="a chat-completions service")

@@ -24,6 +24,8 @@ KEY_VARIABLE = "LEADFLOW_MODEL_KEY"
 _WORTH_RETRYING = frozenset({408, 429, 500, 502, 503, 504})
 _ATTEMPTS = 4
 _FIRST_PAUSE_SECONDS = 0.5
+# At several seconds a call, this keeps a task, and what its loss costs, to some minutes.
+_CALLS_PER_TASK = 1000
 
 
 class ModelServiceError(RuntimeError):
@@ -144,4 +146,5 @@ def hosted_model(
     """The model behind a chat-completions ``url``; ``settings`` are those of :class:`Model`."""
     if urlsplit(url).scheme != "https":
         raise ValueError("the model's URL must use https, since every call carries the key")
+    settings.setdefault("calls_per_task", _CALLS_PER_TASK)
     return Model(model_id, model_id, partial(ChatClient, url, key_variable, transport), **settings)

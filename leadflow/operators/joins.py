@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.storage import pinned
+
 # From this size on, it pays to filter a table by a batch's keys before joining the two.
 LARGE_TABLE_BYTES = 256 << 20
 # Eight bytes each, so the set of keys that is broadcast stays within a few tens of megabytes.
@@ -31,7 +33,7 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, *keys: str, max_keys: int =
     Beyond that the table is returned whole, for the ordinary shuffle join that follows.
     """
     key_hash = F.xxhash64(*keys)
-    hashes = wanted.select(key_hash.alias("_key_hash")).distinct()
+    hashes = pinned(wanted.select(key_hash.alias("_key_hash")).distinct())
     if hashes.count() > max_keys:
         return table
     return table.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_semi")

@@ -15,44 +15,44 @@ from pyspark.sql import functions as F
 from leadflow.session import side_by_side
 from leadflow.storage import Location
 
+_DIMENSIONS = 1 << 14
 
-def train_classifier(
-    examples: DataFrame, classes: int, folder: Location, prior_strength: float, dimensions: int = 1 << 14
-) -> None:
-    """Fit a logistic regression from ``features`` (a list of texts) to ``target`` (from 0), and save it.
 
-    Features are hashed, so there is no vocabulary to collect. ``prior_strength`` pulls the weights
-    towards 0 with the force of a fixed number of examples, and so fades as the data grows. One
-    example without features per class keeps the fit defined when a class, or all data, is missing.
+def hashed(rows: DataFrame) -> DataFrame:
+    """Replace ``features``, a list of texts, by a ``vector``. Hashing leaves no vocabulary to collect."""
+    hashing = HashingTF(inputCol="features", outputCol="vector", numFeatures=_DIMENSIONS)
+    return hashing.transform(rows).drop("features")
+
+
+def train_classifier(examples: DataFrame, classes: int, folder: Location, prior_strength: float = 30.0) -> None:
+    """Fit a logistic regression from :func:`hashed` examples to their ``target`` (from 0), and save it.
+
+    ``prior_strength`` pulls the weights towards 0 with the force of a fixed number of examples, and
+    so fades as the data grows. One example without features per class keeps the fit defined when a
+    class, or all data, is missing.
     """
-    blanks = examples.sparkSession.range(0, classes, 1, 1).selectExpr(
-        "CAST(array() AS array<string>) AS features", "id AS target"
-    )
-    examples = examples.select("features", "target").unionByName(blanks)
+    blanks = examples.sparkSession.range(0, classes, 1, 1)
+    blanks = hashed(blanks.selectExpr("CAST(array() AS array<string>) AS features", "id AS target"))
+    examples = examples.select("vector", "target").unionByName(blanks)
     regression = LogisticRegression(
-        featuresCol="_vector",
+        featuresCol="vector",
         labelCol="target",
         regParam=prior_strength / examples.count(),
         standardization=False,
         maxIter=50,
         tol=1e-4,
     )
-    regression.fit(_hashed(examples, dimensions)).write().save(folder.path)
+    regression.fit(examples).write().save(folder.path)
 
 
 def classify(rows: DataFrame, folder: Location) -> DataFrame:
-    """Add ``probabilities``, one per class, from the classifier saved in ``folder``."""
-    model = LogisticRegressionModel.load(folder.path)
-    scored = model.transform(_hashed(rows, model.numFeatures))
+    """Add ``probabilities``, one per class, to :func:`hashed` rows from the classifier saved in ``folder``."""
+    scored = LogisticRegressionModel.load(folder.path).transform(rows)
     # Tasks add up their gradients in any order; rounding hides the last digits, which that moves.
     rounded = F.transform(vector_to_array("probability"), lambda probability: F.round(probability, 6))
     return scored.select(*rows.columns, rounded.alias("probabilities"))
 
 
-def _hashed(rows: DataFrame, dimensions: int) -> DataFrame:
-    return HashingTF(inputCol="features", outputCol="_vector", numFeatures=dimensions).transform(rows)
-
-
 def fit_segments(rows: DataFrame, segments: int, restarts: int = 3, dimensions: int = 1 << 13) -> PipelineModel:
     """A model that adds a ``segment`` to rows with ``terms``: k-means on their unit-length vectors.
 

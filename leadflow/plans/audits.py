@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.chat import reply_text, tool_requests
-from leadflow.functions.documents import text_at, texts_at, with_json
+from leadflow.functions.documents import text_at, texts_at, valid_score, with_json
 from leadflow.functions.hotels import REPORT, viewed_hotel
-from leadflow.functions.leads import lead_email
-from leadflow.functions.text import fold, folded_set
+from leadflow.functions.leads import NEXT_STEPS, is_due_a_campaign, lead_email
+from leadflow.functions.text import first_that_applies, fold, folded_set, is_email
 from leadflow.operators.joins import lookup
 from leadflow.plans.validation import drafted_emails
 from leadflow.sources.call_log import AGENT_TOPICS, answers, by_agent, calls, is_answer, succeeded
@@ -17,7 +17,11 @@ from leadflow.sources.tables import Tables, leads_in
 
 
 def wrong_person_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls that looked up, or wrote to, an address other than that of the lead they worked on."""
+    """The calls that looked up, or wrote to, an address other than that of the lead they worked on.
+
+    Such a call puts one person's data into another's email. One row per call, address and use (``tool``
+    or ``recipient``), with how many ``times`` it occurs. Case and padding are no difference.
+    """
     tables = Tables(spark, data_dir)
     agent, choices = F.col("agent"), F.col("choices")
     logged = calls(tables, succeeded() & agent.isin("research", "outreach", "nurture"))
@@ -51,7 +55,11 @@ def wrong_person_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotel_report_fact_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every amenity that a report promises or denies, and whether the viewed hotel bears that out."""
+    """Every amenity that a report promises or denies, and whether the viewed hotel bears that out.
+
+    The hotel is the one in the request, whichever the report names, and must be in the catalogue. One
+    row per answer, ``claim`` and amenity.
+    """
     tables = Tables(spark, data_dir)
     section = f"{REPORT}.amenities_and_services_match"
     claims = answers(tables, "hotel").select(
@@ -73,3 +81,53 @@ def hotel_report_fact_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("amenity", F.explode("claimed"))
         .select("call_id", "claim", "amenity", "hotel_id", correct.alias("correct"))
     )
+
+
+def campaign_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each lead that is due a campaign may be written to, going by the CRM.
+
+    The model is shown an opt-out but cannot be relied on to honour it, so this is decided by rule.
+    ``hold`` is the first that applies of ``bad_address``, ``unsubscribed`` and ``customer`` (a deal
+    with this person was won); the lead is ``cleared`` if none does.
+    """
+    tables = Tables(spark, data_dir)
+    kind = F.col("activity_type")
+    standing = (
+        tables.activities()
+        .where(kind.isin("unsubscribe", "deal_won"))
+        .groupBy("email")
+        .agg(F.bool_or(kind == "unsubscribe").alias("unsubscribed"), F.bool_or(kind == "deal_won").alias("customer"))
+    )
+    due = tables.leads("scored_leads").where(is_due_a_campaign()).select("message_id", lead_email().alias("email"))
+    hold = first_that_applies(
+        {
+            "bad_address": ~is_email(F.col("email")).eqNullSafe(True),
+            "unsubscribed": F.col("unsubscribed"),
+            "customer": F.col("customer"),
+        }
+    )
+    return lookup(due, standing, "email").select(
+        "message_id", "email", hold.isNull().alias("cleared"), hold.alias("hold")
+    )
+
+
+def scoring_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the scoring model disagreed with itself on messages that it answered more than once.
+
+    A replayed message is put to the model again, so this shows what a restart can change. One row
+    per such message: its ``answers``, the range of their valid scores, and whether they named
+    different next steps (``route_changed``), which would start two kinds of campaign.
+    """
+    score, step = valid_score("answer", "score"), text_at("answer", "next_step")
+    return (
+        answers(Tables(spark, data_dir), "scoring")
+        .select("message_id", score.alias("score"), F.when(step.isin(*NEXT_STEPS), step).alias("step"))
+        .groupBy("message_id")
+        .agg(
+            F.count("*").alias("answers"),
+            F.min("score").alias("lowest_score"),
+            F.max("score").alias("highest_score"),
+            (~F.min("step").eqNullSafe(F.max("step"))).alias("route_changed"),
+        )
+        .where("answers > 1")
+    )

@@ -135,8 +135,11 @@ def lead_to_campaign_backfill(
 ) -> DataFrame:
     """Backfill the incoming leads into new daily tables, and account for every message of every day.
 
-    The campaign agents get the CRM and company tools only: today's home page and posts say little
-    about a lead from the past.
+    One row per day. Its ``messages`` are the sum of ``rejected``, ``duplicates``, ``outreach``,
+    ``nurture`` and ``disqualified``, and ``emails`` counts what was stored.
+
+    The campaign agents get the CRM and company tools only: today's home page and posts say little about
+    a lead from the past.
     """
     tables, backfill = Tables(spark, data_dir), Backfill(RunFolder(spark, "backfill"))
     chain = lead_chain(models, research_tools(tables, with_person=False))

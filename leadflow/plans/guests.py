@@ -34,7 +34,11 @@ def _review_counts(tables: Tables) -> DataFrame:
 
 
 def parse_hotel_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled text of every hotel request as typed columns, checked against the catalogue."""
+    """The labelled text of every hotel request as typed columns, checked against the catalogue.
+
+    Labels may come in any order or not at all. The ``status`` is ``ok`` or says what is missing:
+    ``broken``, ``no_context``, ``no_hotel`` or ``unknown_hotel``.
+    """
     tables = Tables(spark, data_dir)
     requests = tables.hotel_requests().select(
         "message_id",
@@ -52,7 +56,11 @@ def parse_hotel_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_request_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct reviews inside each request, so that a repeated one reaches the model only once."""
+    """The distinct reviews inside each request, so that a repeated one reaches the model only once.
+
+    One row per request and text, with the place of its first occurrence in ``review_no`` and its number
+    of ``copies``.
+    """
     # Sorting brings the copies of a text together, so one pass finds them without a shuffle.
     numbered_texts = F.transform(
         carried_reviews(), lambda text, index: F.struct(text.alias("text"), (index + 1).alias("number"))
@@ -74,7 +82,11 @@ def split_request_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guest_amenity_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of each guest's wishes the viewed hotel meets, and their share as a score from 0 to 100."""
+    """Which of each guest's wishes the viewed hotel meets, and their share as a score from 0 to 100.
+
+    The facts for a report's amenity section, worked out instead of guessed. One row per request for a
+    catalogued hotel; a guest without wishes has no score.
+    """
     tables = Tables(spark, data_dir)
     met = F.array_intersect("wishes", "amenities")
     return lookup(_views(tables), tables.hotels(), "hotel_id", how="inner").select(
@@ -89,8 +101,10 @@ def guest_amenity_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviews_for_guest_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each wish of each guest, how many reviews of the viewed hotel mention it, and how they rate it.
 
-    Reviews are never paired with requests. They are cut into phrases of the lengths that are wished
-    for at their hotel, and those meet the hotel's distinct wishes in an equi-join.
+    A mention is the wish's words in a row, as whole words. A wish that nobody mentions keeps its row.
+
+    Reviews are never paired with requests. They are cut into phrases of the lengths that are wished for
+    at their hotel, and those meet the hotel's distinct wishes in an equi-join.
     """
     tables = Tables(spark, data_dir)
     wished = (
@@ -138,9 +152,12 @@ def reviews_for_guest_preferences(spark: SparkSession, data_dir: str) -> DataFra
 def alternative_hotels(spark: SparkSession, data_dir: str, offers: int = 3) -> DataFrame:
     """The hotels in the same city that best meet a guest's wishes and resemble the one they viewed.
 
-    Hotels are ranked once per distinct pair of viewed hotel and wishes, not once per request. Of
-    hotels in a city with the same amenities only the most reviewed can ever be offered, so the
-    others are not ranked at all.
+    For a guest who did not book: up to ``offers`` rows per request, ranked by wishes met, then by
+    amenities shared with the viewed hotel, then by number of reviews.
+
+    Hotels are ranked once per distinct pair of viewed hotel and wishes, not once per request. Of hotels
+    in a city with the same amenities only the most reviewed can ever be offered, so the others are not
+    ranked at all.
     """
     tables = Tables(spark, data_dir)
     hotels = tables.hotels().dropna(subset=["city", "country"]).select("hotel_id", "city", "country", "amenities")
@@ -174,7 +191,11 @@ def alternative_hotels(spark: SparkSession, data_dir: str, offers: int = 3) -> D
 
 
 def review_context_budget(spark: SparkSession, data_dir: str, budget: int = 2000) -> DataFrame:
-    """For each hotel, as many of its newest reviews as fit into ``budget`` characters of a prompt, uncut."""
+    """For each hotel, as many of its newest reviews as fit into ``budget`` characters of a prompt, uncut.
+
+    A review that is too long by itself is passed over. Otherwise packing stops at the first that does
+    not fit, so the text never skips to older ones. ``omitted`` counts what was left out.
+    """
     tables = Tables(spark, data_dir)
     separator = len(REVIEW_SEPARATOR)
     usable = (

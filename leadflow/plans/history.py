@@ -15,7 +15,11 @@ from leadflow.storage import pinned
 
 
 def company_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Company snapshots as gapless periods, with a new one whenever industry, size or technology changes."""
+    """Company snapshots as gapless periods, with a new one whenever industry, size or technology changes.
+
+    Such a change is a buying signal. One row per host and ``version_no``, valid from the snapshot that
+    showed the change until the next change; the current one has no ``valid_to``.
+    """
     snapshots = (
         Tables(spark, data_dir)
         .read("company_profiles")
@@ -70,6 +74,9 @@ def activity_count_changes(revisions: DataFrame) -> DataFrame:
 def point_in_time_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming lead with the company profile and the number of CRM activities known when it came.
 
+    A replay or a training set must not see later facts. What counts is when a profile was fetched and
+    when a CRM revision was exported, so later corrections and deletions do not show.
+
     Instead of joining every lead with its whole history, the facts and the leads are put on one
     timeline per company and per person, and each lead reads off the state at its own place.
     """

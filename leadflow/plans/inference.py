@@ -29,7 +29,11 @@ from leadflow.storage import RunFolder
 def model_predict_reviews(
     spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.three_choices, system="Summarize")
 ) -> DataFrame:
-    """One call without tools for each hotel review; a blank review makes none and is ``skipped``."""
+    """One call without tools for each hotel review; a blank review makes none and is ``skipped``.
+
+    The plainest use of a model: the cleaned text is the prompt, and ``response`` joins all choices. A
+    review that was exported twice is paid for once.
+    """
     stored_reviews = Tables(spark, data_dir).read("hotel_reviews")
     reviews = stored_reviews.select("review_id", "review_text").distinct()
     # A shuffle of its own, after the copies are gone, keeps Spark from merging the calling tasks.
@@ -41,9 +45,13 @@ def model_predict_reviews(
 def bounded_async_inference(
     spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.unreliable, timeout=1)
 ) -> DataFrame:
-    """Call a slow, unreliable model for every lead. A call that fails or times out harms no other row."""
+    """Call a slow, unreliable model for every lead. A call that fails or times out harms no other row.
+
+    One row per message, with the ``status`` that its call really had: ``ok``, ``error``, ``timeout``,
+    or ``skipped`` for what is no lead.
+    """
     messages = parsed(spread(Tables(spark, data_dir).read("incoming_leads"), model))
-    prompt = F.when(is_lead(), fill("Message %s\n%s", "message_id", json_text("doc")))
+    prompt = F.when(is_lead(), fill("Message %s\n%s", "message_id", clean("raw_data")))
     return predict(messages, model, prompt).selectExpr("message_id", "status", "reply AS response")
 
 
@@ -53,7 +61,11 @@ def cached_model_inference(
     model: Model = stand_in(stand_ins.describe),
     second_run_from: datetime = datetime(2026, 3, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Describe each lead's company in two runs, of which the second reuses what the first paid for."""
+    """Describe each lead's company in two runs, of which the second reuses what the first paid for.
+
+    Leads of one company share a prompt, so a run makes one call per new company. One row per lead;
+    ``from_cache`` tells whether an earlier run had its prompt, and a lead without a company has none.
+    """
     leads = Tables(spark, data_dir).leads().select("message_id", "produced_at", lead_host().alias("host"))
     cache = ReplyCache(RunFolder(spark, "reply-cache"), model)
     is_later = F.col("produced_at") >= second_run_from
@@ -67,7 +79,11 @@ def cached_model_inference(
 def dead_letter_retry(
     spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.recovering), max_passes: int = 4
 ) -> DataFrame:
-    """Send failed leads to the model again, pass by pass, until they succeed or run out of attempts."""
+    """Send failed leads to the model again, pass by pass, until they succeed or run out of attempts.
+
+    One row per message: ``ok`` with its ``response``, ``exhausted`` after ``max_passes`` calls, or
+    ``rejected`` untried because it is no lead.
+    """
     prompt = F.when(is_lead(), fill("Attempt %s\n%s", "attempt", clean("raw_data")))
     messages = Tables(spark, data_dir).read("incoming_leads")
     results = predict_with_retries(messages, model, prompt, RunFolder(spark, "retries"), max_passes)
@@ -77,7 +93,12 @@ def dead_letter_retry(
 def multi_round_tool_loop(
     spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.meeting_search), max_tool_rounds: int = 4
 ) -> DataFrame:
-    """Let the model page through each lead's CRM history until it knows whether we ever met them."""
+    """Let the model page through each lead's CRM history until it knows whether we ever met them.
+
+    One row per lead. The ``outcome`` is ``found``, with the activity, or ``never_met``, or
+    ``round_limit`` if the model wanted more than ``max_tool_rounds`` pages of three. ``tool_rounds``
+    and ``activities_seen`` show what the answer cost.
+    """
     tables = Tables(spark, data_dir)
     leads = leads_in(spread(tables.read("incoming_leads"), model)).select(
         "message_id", json_text(child("doc", "lead_data")).alias("form")
@@ -109,6 +130,10 @@ def review_summary_tree(
     data_dir: str,
     model: Model = stand_in(stand_ins.fingerprint, system="Summarize these reviews."),
 ) -> DataFrame:
-    """One summary of all reviews of each hotel, however many there are."""
+    """One summary of all reviews of each hotel, however many there are.
+
+    Reviews are summarized sixteen at a time in the order of their ids, and the summaries likewise,
+    until one is left. ``levels`` and ``calls`` show what that took.
+    """
     summaries = summarize(Tables(spark, data_dir).reviews(), "hotel_id", "review_id", clean("review_text"), model)
     return summaries.selectExpr("hotel_id", "texts AS review_count", "levels", "calls", "summary")

@@ -13,7 +13,7 @@ from leadflow.functions.chat import or_empty
 from leadflow.functions.leads import NEXT_STEPS, lead_email, lead_field, lead_host, lead_source, next_step
 from leadflow.functions.text import fold, words
 from leadflow.operators.joins import lookup
-from leadflow.operators.learning import classify, fit_segments, train_classifier
+from leadflow.operators.learning import classify, fit_segments, hashed, train_classifier
 from leadflow.operators.ranking import first_per_key, newest_first, oldest_first
 from leadflow.plans.sales import first_outcomes
 from leadflow.sources.tables import Tables
@@ -26,13 +26,11 @@ def _split(identifier: str) -> Column:
     return F.when(F.isnull("target"), "open").when(F.col(identifier) % 5 == 0, "test").otherwise("train")
 
 
-def _fitted_and_scored(
-    examples: DataFrame, identifier: str, classes: int, prior_strength: float, model_dir: str | None
-) -> DataFrame:
+def _fitted_and_scored(examples: DataFrame, identifier: str, classes: int, model_dir: str | None) -> DataFrame:
     spark = examples.sparkSession
     folder = Location(spark, model_dir) if model_dir else RunFolder(spark, "classifier")
-    examples = pinned(examples.withColumn("split", _split(identifier)))
-    train_classifier(examples.where("split = 'train'"), classes, folder, prior_strength)
+    examples = pinned(hashed(examples).withColumn("split", _split(identifier)))
+    train_classifier(examples.where("split = 'train'"), classes, folder)
     return classify(examples, folder)
 
 
@@ -78,18 +76,26 @@ def _with_lead_features(forms: DataFrame, tables: Tables) -> DataFrame:
 
 
 def learn_lead_conversion(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """How likely each person is to be won, judged by their first form and learned from closed deals."""
+    """How likely each person is to be won, judged by their first form and learned from closed deals.
+
+    One row per folded email. The ``label`` is the outcome of the first deal that closed after the form;
+    people without one are ``open`` and get a ``win_probability`` all the same.
+    """
     tables = Tables(spark, data_dir)
     people = pinned(first_per_key(_forms(tables.leads()), ["email"], oldest_first("produced_at", "message_id")))
     labelled = people.join(first_outcomes(people, tables.activities()), "email", "left")
     examples = _with_lead_features(labelled, tables).selectExpr("email", "message_id", "features", "int(won) AS target")
-    return _fitted_and_scored(examples, "message_id", 2, 30.0, model_dir).selectExpr(
+    return _fitted_and_scored(examples, "message_id", 2, model_dir).selectExpr(
         "email", "message_id", "split", "target AS label", "probabilities[1] AS win_probability"
     )
 
 
 def learn_next_step_router(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The step that scoring would choose for each person, so that confident cases need no model call."""
+    """The step that scoring would choose for each person, so that confident cases need no model call.
+
+    The ``label`` is the step in the person's newest evaluation. The prediction sees only the form and
+    the company profile, and ``confidence`` is its probability.
+    """
     tables, steps = Tables(spark, data_dir), F.lit(list(NEXT_STEPS))
     decided = _forms(tables.leads("scored_leads"), next_step().alias("label")).where(F.col("label").isin(*NEXT_STEPS))
     newest = first_per_key(decided, ["email"], newest_first("produced_at", "message_id"))
@@ -97,13 +103,17 @@ def learn_next_step_router(spark: SparkSession, data_dir: str, model_dir: str |
     examples = _with_lead_features(newest, tables).select("message_id", "label", "features", target)
     confidence = F.array_max("probabilities")
     predicted = F.element_at(steps, F.array_position("probabilities", confidence).cast("int"))
-    return _fitted_and_scored(examples, "message_id", len(NEXT_STEPS), 30.0, model_dir).select(
+    return _fitted_and_scored(examples, "message_id", len(NEXT_STEPS), model_dir).select(
         "message_id", "split", "label", predicted.alias("predicted_step"), confidence.alias("confidence")
     )
 
 
 def learn_review_sentiment(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """How positive each review reads, learned from those with a clearly good or bad rating."""
+    """How positive each review reads, learned from those with a clearly good or bad rating.
+
+    Ratings of 4 and 5 are labelled 1, those of 1 and 2 are labelled 0, and other reviews are ``open``.
+    Only the text is learned from, so the result can pick highlights among unrated reviews too.
+    """
     rating, text = F.col("rating"), F.col("words")
     # Pairs of words tell "not bad" from "bad".
     pairs = F.transform(
@@ -119,13 +129,17 @@ def learn_review_sentiment(spark: SparkSession, data_dir: str, model_dir: str |
             F.when(rating.isin(4, 5), 1).when(rating.isin(1, 2), 0).alias("target"),
         )
     )
-    return _fitted_and_scored(examples, "review_id", 2, 30.0, model_dir).selectExpr(
+    return _fitted_and_scored(examples, "review_id", 2, model_dir).selectExpr(
         "review_id", "split", "target AS label", "probabilities[1] AS positive_probability"
     )
 
 
 def lead_interest_segments(spark: SparkSession, data_dir: str, segments: int = 8) -> DataFrame:
-    """Groups of leads that describe their project in like terms; none for those who say too little."""
+    """Groups of leads that describe their project in like terms; none for those who say too little.
+
+    Nurture content can then be written once per ``segment``. Terms are the distinct words of four or
+    more letters, and the numbers of the segments mean nothing.
+    """
     terms = F.array_distinct(or_empty(words(lead_field("project_description"), min_length=4)))
     leads = pinned(Tables(spark, data_dir).leads().select("message_id", terms.alias("terms")))
     says_enough = F.size("terms") >= MIN_TERMS

@@ -12,9 +12,10 @@ from leadflow.agents.tools import PARAMETERS
 from leadflow.functions.chat import tool_requests
 from leadflow.functions.documents import json_object, text_at
 from leadflow.functions.hotels import NO_REVIEWS, REVIEW_SEPARATOR
-from leadflow.functions.leads import is_due_a_campaign, lead_email, lead_host
+from leadflow.functions.leads import is_due_a_campaign, lead_email, lead_host, lead_source
 from leadflow.functions.text import first_that_applies, fold, folded_set, host, is_filled
 from leadflow.functions.times import micros, micros_between
+from leadflow.operators.frames import union_all
 from leadflow.operators.joins import lookup
 from leadflow.operators.tools import Lookup, Tool, Toolbox
 from leadflow.sources.call_log import calls, succeeded
@@ -24,7 +25,11 @@ from leadflow.statuses import OK
 
 
 def crm_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incoming lead with its CRM history; a lead without any stays, with zeros."""
+    """Each incoming lead with its CRM history; a lead without any stays, with zeros.
+
+    The history is that of the lead's folded email after corrections and deletions: the number of
+    activities, the latest one, the sum of won deals, and whether the person ever opted out.
+    """
     tables = Tables(spark, data_dir)
     leads = tables.leads().select("message_id", lead_email().alias("email"))
     return (
@@ -35,7 +40,11 @@ def crm_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def firmographic_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incoming lead with the newest profiles of the person and the company, also as one document."""
+    """Each incoming lead with the newest profiles of the person and the company, also as one document.
+
+    The person is found by email and the company by host, each without the other. Gaps in the newest
+    snapshot stay gaps, since an older value may no longer be true.
+    """
 
     def nested(profiles: DataFrame, key: str, name: str) -> DataFrame:
         return profiles.select(key, F.struct(*profiles.drop(key).columns).alias(name))
@@ -63,7 +72,11 @@ def firmographic_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def website_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incoming lead with its company's home page, whatever form the typed address has."""
+    """Each incoming lead with its company's home page, whatever form the typed address has.
+
+    The page is the newest successful fetch of the lead's host, with its whole text. Redirects are not
+    followed here; ``website_redirect_resolution`` shows where they lead.
+    """
     tables = Tables(spark, data_dir)
     leads = tables.leads().select("message_id", lead_host().alias("host"))
     return lookup(leads, tables.home_pages(), "host").select(
@@ -72,7 +85,11 @@ def website_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_posts_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lead that is due a campaign with its three newest posts, as material for the emails."""
+    """Each lead that is due a campaign with its three newest posts, as material for the emails.
+
+    Posts without text are left out. ``post_count`` counts all the others; ``post_ids`` and ``digest``
+    list the chosen ones, newest first, and are null if there are none.
+    """
     tables = Tables(spark, data_dir)
     posts = tables.posts().where(is_filled("post_text"))
     authors = posts.groupBy("email").agg(F.count("*").alias("post_count")).join(recent_posts(posts), "email")
@@ -86,7 +103,11 @@ def recent_posts_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotel_reviews_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hotel with its amenities, its rating and its five newest distinct reviews."""
+    """Every hotel with its amenities, its rating and its five newest distinct reviews.
+
+    This is what the two hotel tools return. Ratings off the scale do not enter the mean, and a text
+    that was posted again is shown once.
+    """
     tables = Tables(spark, data_dir)
     return (
         tables.hotels()
@@ -129,7 +150,12 @@ def _figure_tools(tables: Tables) -> Toolbox:
 
 
 def resolve_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve every logged first-round tool request; a bad request marks its own call and no other."""
+    """Serve every logged first-round tool request; a bad request marks its own call and no other.
+
+    One row per request, in the order in which the model made them. The ``status`` is ``ok``,
+    ``unknown_tool`` or ``bad_arguments``. ``result`` is a count of activities, reviews or amenities, or
+    the id of the post, profile or page that was found.
+    """
     tables = Tables(spark, data_dir)
     first_rounds = calls(tables, succeeded() & (F.col("call_round") == 1))
     served = _figure_tools(tables).look_up(first_rounds, "call_id", tool_requests(F.col("choices")))
@@ -146,7 +172,11 @@ def resolve_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_refresh_worklist(
     spark: SparkSession, data_dir: str, stale_after: timedelta = timedelta(days=180)
 ) -> DataFrame:
-    """The companies whose profile or home page is missing, or was already stale at their latest lead."""
+    """The companies whose profile or home page is missing, or was already stale at their latest lead.
+
+    One row per host, however many ``leads`` it sent, so that each is fetched once. ``profile_state``
+    and ``page_state`` are ``missing``, ``stale`` or ``fresh``.
+    """
 
     def state(fetched_at: str) -> Column:
         age = micros_between(fetched_at, "last_lead_at")
@@ -169,3 +199,31 @@ def enrichment_refresh_worklist(
         )
         .where("profile_state <> 'fresh' OR page_state <> 'fresh'")
     )
+
+
+def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each lead source, how many leads each tool has anything to say about.
+
+    A model that finds nothing tends to invent, so this tells which data is worth buying or fetching.
+    Redeliveries count, since each of them is researched.
+    """
+    tables = Tables(spark, data_dir)
+    known = {
+        "with_history": tables.activities().select("email").distinct(),
+        "with_person": tables.people().select("email"),
+        "with_posts": tables.posts().select("email").distinct(),
+        "with_company": tables.companies().select("host"),
+        "with_page": tables.home_pages().select("host"),
+    }
+    senders = tables.leads().select(
+        lead_source().alias("lead_source"), lead_email().alias("email"), lead_host().alias("host")
+    )
+    senders = senders.groupBy("lead_source", "email", "host").count()
+    for key in ("email", "host"):
+        flags = union_all(keys.withColumn(name, F.lit(1)) for name, keys in known.items() if keys.columns == [key])
+        senders = lookup(senders, flags.groupBy(key).max().toDF(*flags.columns), key)
+    return (
+        senders.fillna(0)
+        .groupBy("lead_source")
+        .agg(F.sum("count").alias("leads"), *[F.sum(F.col("count") * F.col(name)).alias(name) for name in known])
+    )

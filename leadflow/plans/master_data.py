@@ -82,7 +82,11 @@ class CrmMirror:
 
 
 def lead_master_upsert(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
-    """Build the master table from the incoming leads in several loads, of which the first comes twice."""
+    """Build the master table from the incoming leads in several loads, of which the first comes twice.
+
+    One row per folded email: the newest filled-in value of each profile field, the source of the first
+    form, when the person was first and last seen, and how many forms they sent.
+    """
     master = LeadMaster(RunFolder(spark, "lead-master"))
     cut = list(enumerate(in_loads(Tables(spark, data_dir).read("incoming_leads"), "message_id", loads)))
     for number, messages in [*cut, cut[0]]:
@@ -91,7 +95,10 @@ def lead_master_upsert(spark: SparkSession, data_dir: str, loads: int = 3) -> Da
 
 
 def crm_change_merge(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
-    """Apply the change export in loads by export time, and return the live activities."""
+    """Apply the change export in loads by export time, and return the live activities.
+
+    Each appears once, as its highest revision left it; see :class:`CrmMirror`.
+    """
     mirror = CrmMirror(RunFolder(spark, "crm-mirror"))
     for number, changes in enumerate(in_loads(Tables(spark, data_dir).read("crm_activities"), "synced_at", loads)):
         mirror.merge(changes, f"load-{number}")

@@ -20,7 +20,11 @@ def name_key(name: Column | str) -> Column:
 
 
 def fuzzy_company_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For leads whose address finds no company profile, the companies named the same but for one typo."""
+    """For leads whose address finds no company profile, the companies named the same but for one typo.
+
+    Names are compared by their :func:`name_key`. One row per such lead, with the number of
+    ``candidates`` and the nearest of them; among equally near ones, the first host in the alphabet.
+    """
     tables = Tables(spark, data_dir)
     companies = pinned(tables.companies().select("host", name_key("company_name").alias("known")))
     leads = tables.leads().select("message_id", lead_host().alias("host"), lead_field("company_name").alias("name"))
@@ -88,7 +92,11 @@ def email_owners(activities: DataFrame) -> DataFrame:
 
 
 def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which addresses are one person, linked through shared CRM contacts over any number of steps."""
+    """Which addresses are one person, linked through shared CRM contacts over any number of steps.
+
+    One row per folded address. The person is named by their alphabetically first address, and the
+    counts of ``emails``, ``contacts`` and ``activities`` are those of the whole person.
+    """
     addresses = pinned(email_owners(Tables(spark, data_dir).activities()))
     people = addresses.groupBy("person").agg(
         F.min("email").alias("person_email"),
@@ -100,7 +108,11 @@ def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def website_redirect_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each host's redirects lead: to a page (``resolved``), nowhere (``dead_end``) or in a ``loop``."""
+    """Where each host's redirects lead: to a page (``resolved``), nowhere (``dead_end``) or in a ``loop``.
+
+    Leads often give a company's former domain. A host counts as its newest fetch that was a page or a
+    redirect. Only a resolved host has a ``final_host``, a ``page_id`` and a number of ``hops``.
+    """
     # A failed fetch says nothing about a host, so it only counts where there is no other.
     is_state = F.col("http_status").isin(200, 301, 302)
     state = F.max(F.when(is_state, F.struct("fetched_at", "page_id", "http_status", "redirect_url")))

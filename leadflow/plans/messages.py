@@ -32,7 +32,11 @@ SCORING_PROMPT = "Score this lead from 0 to 100.\nWho: %s, %s at %s\nRequest: %s
 
 
 def clean_message_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message as the agents see it, with the number of characters that cleaning took away."""
+    """Every message as the agents see it, with the number of characters that cleaning took away.
+
+    Cleaning deletes accents, other scripts and line breaks without a trace, so ``removed`` shows where
+    names and texts suffer. One row per topic and message.
+    """
     messages = Tables(spark, data_dir).messages(*TOPICS).withColumn("cleaned", clean("raw_data"))
     return messages.select(
         "topic", "message_id", "cleaned", (F.length("raw_data") - F.octet_length("cleaned")).alias("removed")
@@ -60,7 +64,12 @@ def routed(messages: DataFrame) -> DataFrame:
 
 
 def route_scored_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the scored leads into an outreach, a nurture and an unrouted output, in one pass."""
+    """Split the scored leads into an outreach, a nurture and an unrouted output, in one pass.
+
+    A route takes only its exact next step, so a misspelt one would vanish unnoticed. Here every message
+    has a row, and an unrouted one says why: ``broken``, ``no_evaluation``, ``no_step``,
+    ``disqualified`` or ``unknown_step``.
+    """
     outputs = stored(routed(Tables(spark, data_dir).read("scored_leads")), RunFolder(spark, "routes"), "route")
     return outputs.select("message_id", "route", "reason")
 
@@ -87,14 +96,23 @@ def triaged(messages: DataFrame) -> DataFrame:
 
 
 def dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep unusable lead messages out of the data: write them, with their cause, to a dead-letter output."""
+    """Keep unusable lead messages out of the data: write them, with their cause, to a dead-letter output.
+
+    Each message of the three lead topics is held against what the agent that reads it needs. An
+    ``error`` goes to the ``dead_letter`` sink and shows its ``original`` text, ready for repair; the
+    rest go to ``data``.
+    """
     outputs = stored(triaged(Tables(spark, data_dir).messages(*LEAD_TOPICS)), RunFolder(spark, "triage"), "sink")
     original = F.when(F.col("status") == ERROR, F.col("raw_data"))
     return outputs.select("topic", "message_id", "status", "cause", "sink", original.alias("original"))
 
 
 def typed_lead_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluations as typed columns, one row per talking point, however loosely the model wrote them."""
+    """Evaluations as typed columns, one row per talking point, however loosely the model wrote them.
+
+    ``score`` is set only if it is valid, while ``score_text`` keeps any scalar that was written. A
+    single string counts as one point, and an evaluation without points keeps a row numbered 0.
+    """
     points = child("doc", "lead_evaluation.talking_points")
     evaluations = (
         parsed(Tables(spark, data_dir).read("scored_leads"))
@@ -114,7 +132,11 @@ def typed_lead_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which keys occur in each topic with which JSON type, two levels deep: how often, and since when."""
+    """Which keys occur in each topic with which JSON type, two levels deep: how often, and since when.
+
+    Producers change their messages without notice, and a new ``path`` or ``json_type`` shows when. The
+    path ``$`` is the document itself, so its rows add up to the topic; lists are not looked into.
+    """
 
     def sighting(path: Column, value: Column) -> Column:
         return F.concat_ws(" ", json_type(value), path)
@@ -152,7 +174,11 @@ def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def render_scoring_prompts(spark: SparkSession, data_dir: str, template: str = SCORING_PROMPT) -> DataFrame:
-    """A filled prompt for each researched lead, to inspect or to send to a model's batch interface."""
+    """A filled prompt for each researched lead, to inspect or to send to a model's batch interface.
+
+    ``template`` has five ``%s`` slots: name, job title, company, project description and research.
+    Values go in whole, and a missing one reads ``null``.
+    """
     fields = [lead_field(name) for name in ("name", "job_title", "company_name", "project_description")]
     return (
         Tables(spark, data_dir)
@@ -164,7 +190,11 @@ def render_scoring_prompts(spark: SparkSession, data_dir: str, template: str = S
 
 
 def flag_thin_leads(spark: SparkSession, data_dir: str, min_words: int = 10) -> DataFrame:
-    """Mark leads for review that left a required field blank or said very little. None is dropped."""
+    """Mark leads for review that left a required field blank or said very little. None is dropped.
+
+    A model scores an empty form as readily as a full one, so these deserve a human look. A description
+    is too short below ``min_words``.
+    """
     filled = {name: is_filled(lead_field(name)) for name in LEAD_FIELDS}
     word_count = F.regexp_count(lead_field("project_description"), F.lit(r"[^ \t\n\r]+"))
     return (

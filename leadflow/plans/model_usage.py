@@ -25,7 +25,11 @@ def _end_micros() -> Column:
 
 
 def model_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calls, failures, calls beyond the timeout or at the token limit, and tokens, per day, agent and model."""
+    """Calls, failures, calls beyond the timeout or at the token limit, and tokens, per day, agent and model.
+
+    This is the model's bill and its health at a glance. A call without any response counts as failed,
+    and ``messages`` shows how many messages the calls were spent on.
+    """
     timeout_ms = F.when(F.col("agent") == "scoring", SCORING_TIMEOUT_SECONDS * 1000).otherwise(TIMEOUT_SECONDS * 1000)
     return (
         calls(Tables(spark, data_dir))
@@ -44,7 +48,12 @@ def model_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agent_run_traces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of each message at each agent: complete, paid for repeatedly, abandoned or failed."""
+    """What became of each message at each agent: complete, paid for repeatedly, abandoned or failed.
+
+    The ``outcome`` goes by the number of final answers; ``abandoned`` means that a call succeeded but
+    none was final. ``elapsed_ms`` runs from the first call to the end of the earliest answer, and
+    ``tokens`` is the cost of all calls.
+    """
     answered = is_answer()
     runs = (
         calls(Tables(spark, data_dir))
@@ -107,7 +116,11 @@ def model_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and worst latency per agent and round, from a mergeable sketch, to choose timeouts."""
+    """Typical and worst latency per agent and round, from a mergeable sketch, to choose timeouts.
+
+    Only successful calls count. ``calls`` and ``max_ms`` are exact, and each percentile is a real
+    latency within 0.05 % of its rank.
+    """
     quantiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     estimates = F.percentile_approx("latency_ms", list(quantiles.values()), _PERCENTILE_ACCURACY)
     return (

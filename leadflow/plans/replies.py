@@ -31,7 +31,11 @@ from leadflow.storage import RunFolder, stored
 
 
 def join_reply_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reply text of each successful call, marking those that were cut off or still asked for tools."""
+    """The reply text of each successful call, marking those that were cut off or still asked for tools.
+
+    ``truncated`` means that a choice met the token limit. ``ignored_tool_calls`` counts what was
+    requested in a second call, when tools are no longer served; such a reply is usually empty.
+    """
     choices = F.col("choices")
     return calls(Tables(spark, data_dir), succeeded()).select(
         "call_id",
@@ -58,7 +62,11 @@ def repaired(replies: DataFrame) -> DataFrame:
 
 
 def repair_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the JSON of every answer that should have been an object, and say how it went."""
+    """Recover the JSON of every answer that should have been an object, and say how it went.
+
+    The ``outcome`` is ``clean``, or ``repaired`` if the object stood in a code fence or after prose;
+    these have a ``document``. The others are ``empty``, ``not_object``, or ``lost``.
+    """
     replies = repaired(answers(Tables(spark, data_dir), "scoring", "outreach", "nurture", "hotel"))
     return replies.select(
         "call_id", "agent", "outcome", key_list("document").alias("top_keys"), json_text("document").alias("document")
@@ -66,7 +74,12 @@ def repair_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluations_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each researched lead's scored record from the newest logged scoring answer."""
+    """Rebuild each researched lead's scored record from the newest logged scoring answer.
+
+    One row per lead that has an answer, with the ``payload`` that the scoring agent would have
+    published: the form with the evaluation or, if the reply is no JSON, the original text as an
+    ``error``.
+    """
     tables = Tables(spark, data_dir)
     # Joining first leaves only the messages that have an answer to be parsed.
     answered = leads_in(tables.read("researched_leads").join(newest_answers(tables, "scoring"), "message_id"))
@@ -83,7 +96,11 @@ def evaluations_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaigns_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild outreach and nurture campaigns into one output, and list the emails in it."""
+    """Rebuild outreach and nurture campaigns into one output, and list the emails in it.
+
+    Only the newest answer for each agent and message counts. A campaign without emails keeps a row
+    numbered 0, as an ``error`` if its reply is broken and as ``no_emails`` otherwise.
+    """
     record = F.when(F.col("agent") == "outreach", campaign_record("outreach")).otherwise(campaign_record("nurture"))
     campaigns = newest_answers(Tables(spark, data_dir), *ROUTES).select(
         "call_id",
@@ -124,7 +141,12 @@ def tool_conversation_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_hotel_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest report for each hotel request as flat rows, one per enhancement that it offers."""
+    """The newest report for each hotel request as flat rows, one per enhancement that it offers.
+
+    The report's ids, match scores, recommended room and number of gaps repeat on each row, and are null
+    where the model left them out or got their type wrong. A report without offers keeps a row numbered
+    0.
+    """
     alignment = f"{REPORT}.guest_preference_alignment"
     facts = {
         "guest_id": text_at("answer", "guest_id"),

@@ -37,7 +37,11 @@ _SKETCH_GROUPS = 256
 
 
 def account_engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company as a whole: its leads, the people and activity in the CRM, and the business won."""
+    """Each company as a whole: its leads, the people and activity in the CRM, and the business won.
+
+    One row per host that either side knows. ``new_people`` sent a form but have no activity with that
+    company yet.
+    """
     tables = Tables(spark, data_dir)
     leads = tables.leads().select(lead_host().alias("host"), lead_email().alias("email"), "message_id")
     activities = tables.activities().select("host", "email", "activity_id", "occurred_at", won_amount().alias("won"))
@@ -66,7 +70,11 @@ def account_engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lead_source_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the leads of each source were scored and routed, month by month, without redeliveries."""
+    """How the leads of each source were scored and routed, month by month, without redeliveries.
+
+    Of messages with the same text, the first counts. ``undecided`` holds the leads without a recognised
+    next step, so the four outcomes add up to ``leads``. Mean and median are of the valid scores.
+    """
     leads = (
         Tables(spark, data_dir)
         .leads("scored_leads")
@@ -109,7 +117,11 @@ def first_outcomes(people: DataFrame, activities: DataFrame) -> DataFrame:
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The win rate of people by the band of their first score: do higher scores really close more often?"""
+    """The win rate of people by the band of their first score: do higher scores really close more often?
+
+    Each person counts once, in a band of ten points, and is judged by the first deal that closed after
+    that score. Those without one are ``still_open`` and do not enter the rate.
+    """
     tables = Tables(spark, data_dir)
     scored = tables.leads("scored_leads").select(
         "message_id", "produced_at", lead_email().alias("email"), lead_score().alias("score")
@@ -134,6 +146,9 @@ def campaign_reply_attribution(
 ) -> DataFrame:
     """How often, and how fast, emails get a response; a response counts for the last email before it.
 
+    One row per campaign type and month of sending. A response that comes later than ``within`` counts
+    for nothing, and ``mean_hours`` is the time to the first response.
+
     In a person's time order, an email got a response exactly if the very next event is one. At equal
     times, emails come before responses.
     """
@@ -183,13 +198,13 @@ def approx_distinct_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     for dimension in ("lead_source", "lead_month"):
         sketches = sketches.withColumn(dimension, F.explode(F.array(dimension, F.lit("ALL"))))
     grand_total = spark.sql("SELECT 'ALL' AS lead_source, 'ALL' AS lead_month, 0L AS leads")
+    # Uniting a sketch with itself makes it estimate from its registers alone, not from the order of its rows.
+    estimates = {name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in counted}
     return (
         union_all([sketches, grand_total])
         .groupBy("lead_source", "lead_month")
-        .agg(
-            F.sum("leads").alias("leads"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name) for name in counted],
-        )
+        .agg(F.sum("leads").alias("leads"), *[F.hll_union_agg(name, True).alias(name) for name in counted])
+        .withColumns(estimates)
     )
 
 

@@ -85,7 +85,11 @@ def lead_message_rules(allows_context: Column) -> dict[str, Column]:
 
 
 def validate_lead_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check incoming and researched messages against their topics' schemas; quarantine the invalid ones."""
+    """Check incoming and researched messages against their topics' schemas; quarantine the invalid ones.
+
+    No agent enforces the schema, so this finds producers that break it. The codes name absent required
+    fields, fields that are no strings, and malformed addresses; see :func:`lead_message_rules`.
+    """
     messages = parsed(Tables(spark, data_dir).messages("incoming_leads", "researched_leads"))
     rules = lead_message_rules(allows_context=F.col("topic") == "researched_leads")
     return _with_quarantine(checked(messages, rules), "raw_data", "topic", "message_id")
@@ -109,7 +113,11 @@ def evaluation_rules() -> dict[str, Column]:
 
 
 def validate_lead_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the evaluation of every scored lead; quarantine the invalid ones."""
+    """Check the evaluation of every scored lead; quarantine the invalid ones.
+
+    A valid one has a score from 0 to 100 written as text, one of the three next steps, and three or
+    more talking points.
+    """
     messages = parsed(Tables(spark, data_dir).read("scored_leads"))
     return _with_quarantine(checked(messages, evaluation_rules()), "raw_data", "message_id")
 
@@ -137,7 +145,11 @@ def drafted_emails() -> Column:
 
 
 def validate_campaign_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every drafted campaign before it is published; hold back the invalid ones."""
+    """Check every drafted campaign before it is published; hold back the invalid ones.
+
+    One row per logged answer. Every email needs a well-formed recipient, a subject and a body, and a
+    nurture sequence needs exactly three emails.
+    """
     drafts = answers(Tables(spark, data_dir), *ROUTES).withColumn("emails", drafted_emails())
     return _with_quarantine(checked(drafts, campaign_rules(F.col("emails"))), "reply", "call_id", "agent")
 
@@ -167,14 +179,22 @@ def hotel_report_rules() -> dict[str, Column]:
 
 
 def validate_hotel_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every answer of the hotel agent against the structure it was asked for."""
+    """Check every answer of the hotel agent against the structure it was asked for.
+
+    The agent publishes replies unread, so this is what protects their consumers. Each code is the name
+    of a key that is absent or has the wrong type.
+    """
     return checked(answers(Tables(spark, data_dir), "hotel"), hotel_report_rules()).select(
         "call_id", "valid", "violations"
     )
 
 
 def validate_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per agent and tool, how often the model's requests keep to the tool's declaration."""
+    """Count, per agent and tool, how often the model's requests keep to the tool's declaration.
+
+    Each request gets one ``verdict``: the first fault found, from an unknown tool down to an argument
+    of the wrong type, or ``ok``. A rise in faults points to a prompt or a model that changed.
+    """
     requests = calls(Tables(spark, data_dir), succeeded()).select(
         "call_id", "agent", F.explode(tool_requests(F.col("choices"))).alias("request")
     )

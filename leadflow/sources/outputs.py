@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from leadflow.operators.frames import no_rows
 from leadflow.operators.joins import LARGE_TABLE_BYTES, narrowed_to
 from leadflow.operators.ranking import first_per_key
-from leadflow.storage import Location, unique_name
+from leadflow.storage import Location, pinned, unique_name
+
+_CHANGES = "changes"
+_WHOLE = "whole"
 
 
 def checked_name(name: str) -> str:
@@ -42,12 +45,9 @@ class AppendTable:
 
     def append(self, rows: DataFrame, delivery: str) -> bool:
         """Add a delivery unless it is there already; tell whether it was added."""
-        target = self.folder_of(delivery)
-        if target.exists():
+        if self.folder_of(delivery).exists():
             return False
-        draft = _draft_in(self.location)
-        rows.write.parquet(draft.path)
-        draft.move_to(target)
+        _write_whole(rows, self.location, f"delivery={delivery}")
         return True
 
     def read(self) -> DataFrame:
@@ -58,84 +58,59 @@ class AppendTable:
         return self.location.spark.readStream.schema(self._schema).options(**options).parquet(self.location.path)
 
 
-class _Commit(NamedTuple):
-    version: int
-    kind: str
-    load: str
-
-
 class UpsertTable:
     """A table with one row per key, changed by named loads from a single writer.
 
-    A load writes only the rows it changes, to a new version folder, and counts from the moment its
-    marker file exists. So a load that stops halfway is never seen, and one that is applied again is
-    skipped. Readers take each key's latest version. Every ``compact_every`` loads the whole table
-    is written instead, after which older versions are no longer read.
+    A load writes only the rows that it changes, to a new version folder, and readers take each
+    key's latest version. The folder appears whole, by a rename, and bears the load's name. So a load
+    that stops halfway is never seen, and one that is applied again is skipped. Every
+    ``compact_every`` loads the whole table is written instead, and older versions are no longer read.
     """
 
     def __init__(self, location: Location, schema: str, keys: Sequence[str], compact_every: int = 32):
         self.location = location
-        self._schema = schema
+        self._schema = f"{schema}, version string"
         self._keys = list(keys)
         self._compact_every = compact_every
 
     def loads(self) -> list[str]:
         """The names of the applied loads, oldest first."""
-        return [commit.load for commit in self._commits()]
+        return [version.load for version in self._versions()]
 
     def read(self) -> DataFrame:
-        return self._current(self._commits())
+        return self._current()
 
     def rows_for(self, wanted: DataFrame, *keys: str) -> DataFrame:
         """The stored rows that agree with some row of ``wanted`` in these key columns."""
-        return self._current(self._commits(), wanted.select(*keys))
+        return self._current(wanted.select(*keys))
 
     def upsert(self, rows: DataFrame, load: str) -> bool:
         """Insert or replace rows with distinct keys; tell whether the load was new."""
-        return self._apply(load, lambda commits: rows)
+        versions = self._versions()
+        if checked_name(load) in {version.load for version in versions}:
+            return False
+        kind = _CHANGES
+        if len(_live(versions)) >= self._compact_every:
+            both = rows.withColumn("version", F.lit(1)).unionByName(self.read().withColumn("version", F.lit(0)))
+            rows, kind = self._latest(both), _WHOLE
+        _write_whole(rows, self.location, _Version(f"{len(versions):010d}", kind, load).folder)
+        return True
 
     def merge(self, rows: DataFrame, load: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
         """Fold rows into the table; ``combine`` reduces any rows of its schema to one per key."""
         changes = combine(rows)
-
-        def merged(commits: list[_Commit]) -> DataFrame:
-            if not commits:
-                return changes
-            changes.persist()
-            return combine(changes.unionByName(self._current(commits, changes.select(*self._keys))))
-
-        try:
-            return self._apply(load, merged)
-        finally:
-            changes.unpersist()
-
-    def _apply(self, load: str, changed_rows: Callable[[list[_Commit]], DataFrame]) -> bool:
-        commits = self._commits()
-        if checked_name(load) in {commit.load for commit in commits}:
-            return False
-        rows, kind = changed_rows(commits), "changes"
-        if len(self._live(commits)) >= self._compact_every:
-            both = rows.withColumn("version", F.lit(1)).unionByName(
-                self._current(commits).withColumn("version", F.lit(0))
-            )
-            rows, kind = self._latest(both), "whole"
-        # Folders of loads that stopped halfway keep their numbers.
-        version = max(map(int, _partitions(self.location, "version")), default=0) + 1
-        rows.write.parquet((self.location / f"version={version}").path)
-        (self.location / "_commits" / f"{version}.{kind}.{load}").write_bytes(b"")
-        return True
-
-    def _commits(self) -> list[_Commit]:
-        markers = (name.split(".") for name in (self.location / "_commits").children())
-        return sorted(_Commit(int(version), kind, load) for version, kind, load in markers)
-
-    def _live(self, commits: list[_Commit]) -> list[Location]:
-        start = max((commit.version for commit in commits if commit.kind == "whole"), default=0)
-        return [self.location / f"version={commit.version}" for commit in commits if commit.version >= start]
-
-    def _current(self, commits: list[_Commit], wanted: DataFrame | None = None) -> DataFrame:
-        folders = self._live(commits)
-        rows = _read_folders(self.location, folders, f"{self._schema}, version int")
+        applied = self.loads()
+        if applied and load not in applied:
+            changes = pinned(changes)
+            changes = combine(changes.unionByName(self.rows_for(changes, *self._keys)))
+        return self.upsert(changes, load)
+
+    def _versions(self) -> list[_Version]:
+        return [_Version(*name.split(".")) for name in _partitions(self.location, "version")]
+
+    def _current(self, wanted: DataFrame | None = None) -> DataFrame:
+        folders = [self.location / version.folder for version in _live(self._versions())]
+        rows = _read_folders(self.location, folders, self._schema)
         if folders and wanted is not None:
             if sum(folder.size() for folder in folders) > LARGE_TABLE_BYTES:
                 rows = narrowed_to(rows, wanted, *wanted.columns)
@@ -146,6 +121,23 @@ class UpsertTable:
         return first_per_key(rows, self._keys, [F.desc("version")]).drop("version")
 
 
+class _Version(NamedTuple):
+    """The parts of a version folder's name. The number is padded, so that names sort by age."""
+
+    number: str
+    kind: str
+    load: str
+
+    @property
+    def folder(self) -> str:
+        return f"version={'.'.join(self)}"
+
+
+def _live(versions: list[_Version]) -> list[_Version]:
+    """The latest version that holds the whole table, and the changes since."""
+    return versions[max((place for place, version in enumerate(versions) if version.kind == _WHOLE), default=0) :]
+
+
 class DailyTable:
     """A table divided by the column ``produced_on``, in which a run replaces only its own days.
 
@@ -179,6 +171,13 @@ class DailyTable:
         return sorted(map(int, _partitions(self.location, "run")))
 
 
+def _write_whole(rows: DataFrame, table: Location, folder: str) -> None:
+    """Write rows to a new folder of a table that no reader sees before all of them are in it."""
+    draft = _draft_in(table)
+    rows.write.parquet(draft.path)
+    draft.move_to(table / folder)
+
+
 def _draft_in(table: Location) -> Location:
     # Spark's readers skip names that start with an underscore.
     return table / f"_draft-{unique_name()}"

@@ -25,9 +25,12 @@ class Location:
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self):
@@ -47,7 +50,11 @@ class Location:
         """Sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._hadoop_path))
+        # Joined in the JVM, since fetching the names one by one is slow for a folder with thousands.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._hadoop_path))
+        each_path = self._java("org.apache.commons.collections4.iterators.ArrayIterator")(paths)
+        listing = self._java("org.apache.commons.lang3.StringUtils").join(each_path, "\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def make_folder(self) -> Location:
         self._files.mkdirs(self._hadoop_path)

@@ -65,7 +65,12 @@ def _campaign_type() -> Column:
 
 
 def lead_research_job(spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.research)) -> DataFrame:
-    """Research every incoming lead with the CRM and profile tools; one row per message."""
+    """Research every incoming lead with the CRM and profile tools; one row per message.
+
+    A lead is ``ok``: its ``payload`` is its document with the research added as ``context``, and
+    ``payload_keys`` shows that nothing else was lost. A document without ``lead_data`` is a
+    ``passthrough`` and anything else an ``error``; both are forwarded as they came, without a call.
+    """
     tables = Tables(spark, data_dir)
     return _output_of(tables, research_agent(model, research_tools(tables)), "incoming_leads").select(
         "message_id",
@@ -79,7 +84,12 @@ def lead_research_job(spark: SparkSession, data_dir: str, model: Model = stand_i
 def lead_scoring_job(
     spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.careful_scoring)
 ) -> DataFrame:
-    """Score every researched lead with one model call; one row per message."""
+    """Score every researched lead with one model call; one row per message.
+
+    The ``payload`` of an ``ok`` row holds the form and the evaluation, which is also spread into
+    columns. A lead that lacks its research, or for which the model does not answer in JSON, is an
+    ``error`` and is forwarded as it came, so that no message is lost.
+    """
     return _output_of(Tables(spark, data_dir), scoring_agent(model), "researched_leads").select(
         "message_id",
         "status",
@@ -91,7 +101,12 @@ def lead_scoring_job(
 
 
 def active_outreach_job(spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.outreach)) -> DataFrame:
-    """Write one email for each lead marked for active engagement; no other message costs a call."""
+    """Write one email for each lead marked for active engagement; no other message costs a call.
+
+    The model may look up the CRM history, the company, its home page and the person's posts first. One
+    row per message on the route, with the email as columns and the published campaign as ``payload``. A
+    form that is no object is an ``error``; a missing form is written to all the same.
+    """
     tables = Tables(spark, data_dir)
     agent = outreach_agent(model, campaign_tools(tables, with_person=False))
     return _output_of(tables, agent, "scored_leads").select(
@@ -100,7 +115,10 @@ def active_outreach_job(spark: SparkSession, data_dir: str, model: Model = stand
 
 
 def nurture_campaign_job(spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.nurture)) -> DataFrame:
-    """Write three emails for each lead marked for nurturing; one row per email, or number 0 on error."""
+    """Write three emails for each lead marked for nurturing; one row per email, or number 0 on error.
+
+    It works like :func:`active_outreach_job` and publishes to the same topic, one campaign per lead.
+    """
     tables = Tables(spark, data_dir)
     campaigns = _output_of(tables, nurture_agent(model, campaign_tools(tables, with_person=False)), "scored_leads")
     return numbered(campaigns, elements("doc", "emails"), "email_no", "email").select(
@@ -111,7 +129,11 @@ def nurture_campaign_job(spark: SparkSession, data_dir: str, model: Model = stan
 def hotel_insights_job(
     spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.hotel_report)
 ) -> DataFrame:
-    """Report on the hotel of every guest request, with the review and amenity tools."""
+    """Report on the hotel of every guest request, with the review and amenity tools.
+
+    The request reaches the model as cleaned text and need not be JSON; only a message without any text
+    is an ``error``. ``payload`` is the reply, and the other columns are what the stand-in puts into it.
+    """
     tables = Tables(spark, data_dir)
     return _output_of(tables, hotel_agent(model, hotel_tools(tables)), "hotel_requests").select(
         "message_id",
@@ -127,6 +149,9 @@ def hotel_insights_job(
 def lead_to_campaign_stream(spark: SparkSession, data_dir: str, models: LeadModels = stand_ins.LEAD_CHAIN) -> DataFrame:
     """Stream the incoming leads through all four agents; one row per email that comes out.
 
+    Disqualified leads and messages that are no lead end without an email. ``score`` is the one that the
+    lead was given on its way.
+
     The leads arrive in two deliveries. The chain stops after the first, with the second still
     outstanding, and resumes from its checkpoints.
     """
@@ -184,7 +209,11 @@ def _all_published(outputs: Mapping[str, Topic]) -> DataFrame:
 
 
 def agent_runner_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`handoff_agents` and return the content of all their handoff topics."""
+    """Run :func:`handoff_agents` and return the content of all their handoff topics.
+
+    One row per topic, agent and message. ``rounds`` is the number of calls that the reply took, however
+    many topics received it.
+    """
     tables = Tables(spark, data_dir)
     outputs = run_over_archives(
         tables, handoff_agents(tables), {name: name for name in ("hotel_requests", "incoming_leads")}

@@ -51,5 +51,8 @@ class RedeliveryFilter:
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream the scored leads without their redeliveries, so that no lead gets a campaign twice."""
+    """Stream the scored leads without their redeliveries, so that no lead gets a campaign twice.
+
+    One row per distinct text, compared exactly, with the id of the copy that was let through.
+    """
     return replayed(RedeliveryFilter, Tables(spark, data_dir).read("scored_leads"), deliveries=deliveries)

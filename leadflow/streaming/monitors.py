@@ -136,17 +136,29 @@ class ReplyTracker:
 
 
 def stream_route_counts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream the scored leads into hourly counts per route; a late message updates its stored hour."""
+    """Stream the scored leads into hourly counts per route; a late message updates its stored hour.
+
+    Every message counts, under ``outreach``, ``nurture``, ``disqualified`` or ``unrouted``. ``scored``
+    and ``mean_score`` cover those with a valid score.
+    """
     return replayed(RouteCounts, Tables(spark, data_dir).read("scored_leads"), deliveries=deliveries)
 
 
 def stream_model_failure_alerts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream the call log and return the windows that are in alert once all rows are in."""
+    """Stream the call log and return the windows that are in alert once all rows are in.
+
+    A window is in alert if it has five calls or more and a quarter of them failed. ``rate_limited``
+    tells an exhausted quota from an outage.
+    """
     return replayed(FailureAlerts, Tables(spark, data_dir).read("model_calls").drop("choices"), deliveries=deliveries)
 
 
 def stream_request_reply_join(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream hotel requests and the call log side by side; one row per match or unanswered request."""
+    """Stream hotel requests and the call log side by side; one row per match or unanswered request.
+
+    ``wait_ms`` is how long the guest's report took, from the request to the end of the call; see
+    :class:`ReplyTracker`.
+    """
     tables = Tables(spark, data_dir)
     requests, calls = tables.read("hotel_requests").drop("raw_data"), tables.read("model_calls").drop("choices")
     return replayed(ReplyTracker, requests, calls, deliveries=deliveries)

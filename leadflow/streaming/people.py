@@ -243,15 +243,27 @@ class GuestSessions:
 
 
 def stream_latest_evaluation(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream the scored leads into each person's current and previous evaluation."""
+    """Stream the scored leads into each person's current and previous evaluation.
+
+    One row per folded email. Only evaluations with a valid score count, and they are ordered by when
+    they were produced, not by when they arrived.
+    """
     return replayed(LatestEvaluations, Tables(spark, data_dir).read("scored_leads"), deliveries=deliveries)
 
 
 def stream_campaign_cooldown(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream the scored leads and decide for each that is due a campaign whether it may start."""
+    """Stream the scored leads and decide for each that is due a campaign whether it may start.
+
+    The ``decision`` is ``send`` at most once a week per person, over both routes. A lead that is told
+    to ``suppress`` names the campaign that it is ``blocked_by``, and does not prolong the wait.
+    """
     return replayed(CampaignCooldown, Tables(spark, data_dir).read("scored_leads"), deliveries=deliveries)
 
 
 def stream_guest_sessions(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream the hotel requests into browsing sessions, so that one report can follow a whole visit."""
+    """Stream the hotel requests into browsing sessions, so that one report can follow a whole visit.
+
+    One row per guest and session, open ones included: its span, its number of views and of different
+    hotels, and the hotel seen last.
+    """
     return replayed(GuestSessions, Tables(spark, data_dir).read("hotel_requests"), deliveries=deliveries)

@@ -56,5 +56,9 @@ class RoutePreview:
 
 
 def first_message_preview(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream the scored leads with a limit of one message, placed before and after each route's filter."""
+    """Stream the scored leads with a limit of one message, placed before and after each route's filter.
+
+    For trying a route at the cost of a single campaign. At most one row per route and ``placement``;
+    see :class:`RoutePreview`.
+    """
     return replayed(RoutePreview, Tables(spark, data_dir).read("scored_leads"), deliveries=deliveries)

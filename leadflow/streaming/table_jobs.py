@@ -102,7 +102,11 @@ def _inserted_by(jobs: Sequence[TableJob], tables: Tables, archive: str) -> Data
 def lead_research_table_job(
     spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.research)
 ) -> DataFrame:
-    """Replay the incoming leads through the step ``research_lead``; one row per inserted message."""
+    """Replay the incoming leads through the step ``research_lead``; one row per inserted message.
+
+    Unlike the agent job, it researches whatever stands under ``lead_data``, and inserts the word
+    ``failed`` for a broken message. ``forwarded`` is the inserted text of a row that is not ``ok``.
+    """
     tables = Tables(spark, data_dir)
     job = research_table_job(research_agent(model, research_tools(tables, with_person=False)))
     return _inserted_by([job], tables, "incoming_leads").select(
@@ -111,7 +115,11 @@ def lead_research_table_job(
 
 
 def lead_scoring_table_job(spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.scoring)) -> DataFrame:
-    """Replay the researched leads through the function ``score_lead``; one row per inserted message."""
+    """Replay the researched leads through the function ``score_lead``; one row per inserted message.
+
+    A message that cannot be scored is replaced by its cause (``broken_json``, ``lead_not_object`` or
+    ``no_context``), and one without a form is copied. Either text is in ``forwarded``.
+    """
     return _inserted_by([scoring_table_job(spark, model)], Tables(spark, data_dir), "researched_leads").select(
         "message_id", "status", "forwarded", lead_score().alias("score"), next_step().alias("next_step"), "payload"
     )
@@ -123,7 +131,12 @@ def email_campaigns_table_job(
     outreach_model: Model = stand_in(stand_ins.outreach),
     nurture_model: Model = stand_in(stand_ins.repeated_outreach),
 ) -> DataFrame:
-    """Replay the scored leads through both campaign steps into one table; one row per message and agent."""
+    """Replay the scored leads through both campaign steps into one table; one row per message and agent.
+
+    Each step sees every message and drops those on another route. What neither can place, an ``error``
+    or a ``passthrough``, is therefore inserted by both. An ``ok`` row shows the number of emails and
+    the first of them.
+    """
     tables = Tables(spark, data_dir)
     tools = campaign_tools(tables, with_person=False)
     jobs = [

@@ -35,6 +35,15 @@ def test_distinct_leads_are_within_five_percent(spark, data):
         assert companies == pytest.approx(len({m.host for m in members} - {None}), rel=0.05, abs=2)
 
 
+def test_redeliveries_and_their_order_change_no_distinct_estimate(spark, large, make_tables):
+    once = [vars(row) for row in large.table("incoming_leads")]
+    twice = make_tables(incoming_leads=[{**row, "message_id": -row["message_id"]} for row in reversed(once)] + once)
+    before, after = (
+        sorted(rows_of(approx_distinct_leads(spark, data.folder).drop("leads"))) for data in (large, twice)
+    )
+    assert before == after
+
+
 @on_all_tables
 def test_latency_percentiles_are_near_their_ranks(spark, data):
     result = approx_latency_percentiles(spark, data.folder)

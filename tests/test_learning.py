@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from leadflow.operators.learning import classify
+from leadflow.operators.learning import classify, hashed
 from leadflow.plans.learning import (
     lead_interest_segments,
     learn_lead_conversion,
@@ -89,7 +89,7 @@ def test_held_out_labels_change_nothing_and_the_saved_model_can_be_reused(spark,
     assert {row[0]: row[3] for row in after} == pytest.approx({row[0]: row[3] for row in before}, abs=2e-6)
 
     new_texts = spark.createDataFrame([(["superb"],), (["letdown"],)], "features array<string>")
-    praise, blame = (row.probabilities[1] for row in classify(new_texts, folder / "model").collect())
+    praise, blame = (row.probabilities[1] for row in classify(hashed(new_texts), folder / "model").collect())
     assert praise > blame
 
 
@@ -101,8 +101,8 @@ def spread_around_mean(term_sets):
     return len(term_sets) - sum(value**2 for value in sums.values()) / len(term_sets)
 
 
-@pytest.mark.parametrize("data", ["sample", "odd", "empty"], indirect=True)
-def test_interest_segments(spark, data, sample):
+@pytest.mark.parametrize("data", ["large", "sample", "odd", "empty"], indirect=True)
+def test_interest_segments(spark, data, large, sample):
     result = lead_interest_segments(spark, data.folder)
     assert columns_of(result) == "message_id bigint, term_count int, segment int"
     terms = {
@@ -112,6 +112,6 @@ def test_interest_segments(spark, data, sample):
     assert sorted(row[:2] for row in rows) == sorted((number, len(found)) for number, found in terms.items())
     assert all(segment in range(8) if count >= 3 else segment is None for _, count, segment in rows)
     assert len({(terms[row[0]], row[2]) for row in rows}) == len(set(terms.values()))
-    if data is sample:
+    if data in (large, sample):
         segments = [[terms[row[0]] for row in members] for members in grouped(rows, lambda row: row[2]).values()]
         assert sum(map(spread_around_mean, segments)) <= 0.87 * spread_around_mean(sum(segments, []))
