@@ -138,7 +138,7 @@ def posts_tool(tables: Tables) -> Tool:
 
 
 def reviews_tool(tables: Tables) -> Tool:
-    reviews = Lookup("reviews", by_hotel, lambda: documents(review_summary(tables.reviews()), "hotel_id"), _NO_REVIEWS)
+    reviews = Lookup("reviews", by_hotel, lambda: documents(review_summary(tables), "hotel_id"), _NO_REVIEWS)
     return Tool(
         "get_reviews", "A hotel's rating and its newest reviews.", PARAMETERS["get_reviews"], ["hotel_id"], [reviews]
     )

@@ -55,7 +55,7 @@ def converse(rows: DataFrame, model: Model, prompt: Column, tools: Toolbox, max_
             break
         finished.append(asked.where(f"NOT {_STILL_ASKING}"))
         asked = pinned(_continued(waiting, tools, ask_again).withColumns(served_once_more).drop("_results"))
-    cut_off = failed_response(F.lit(ROUND_LIMIT), F.lit(f"still asking for tools after {max_tool_rounds} results"))
+    cut_off = failed_response(F.lit(ROUND_LIMIT), F.lit(f"still asking after {max_tool_rounds} uses of tools"))
     finished.append(asked.withColumn("_response", F.coalesce(F.when(F.expr(_STILL_ASKING), cut_off), "_response")))
     return union_all(finished).select(*rows.columns, *nothing_served, *_REPLY)
 
@@ -72,7 +72,7 @@ def _opened(rows: DataFrame, model: Model, prompt: Column, tools: Toolbox) -> Da
 def _continued(asked: DataFrame, tools: Toolbox, ask: Callable[[Column], Column]) -> DataFrame:
     """Add the ``_results`` for the requests in ``_response``, and replace that by the model's next one."""
     tasks = max(1, asked.rdd.getNumPartitions())
-    results = tools.serve(asked, "_row", F.expr("_response.requests"), tasks).toDF("_row", "_results", "_refusal")
+    results = tools.serve(asked, "_row", F.col("_response.requests"), tasks).toDF("_row", "_results", "_refusal")
     # A merge join keeps the number of calling tasks, and spills if a task's results are large.
     served = asked.repartition(tasks, "_row").join(results.hint("merge"), "_row", "left")
     failure = F.coalesce(

@@ -16,6 +16,8 @@ from leadflow.session import side_by_side
 from leadflow.storage import Location
 
 _DIMENSIONS = 1 << 14
+# Each pass reads all examples, and held-out accuracy hardly moves after this many.
+_PASSES = 20
 
 
 def hashed(rows: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def train_classifier(examples: DataFrame, classes: int, folder: Location, prior_
         labelCol="target",
         regParam=prior_strength / examples.count(),
         standardization=False,
-        maxIter=50,
+        maxIter=_PASSES,
         tol=1e-4,
     )
     regression.fit(examples).write().save(folder.path)

@@ -140,11 +140,11 @@ class Toolbox:
         """
         single = rows.select(row_id, F.posexplode(requests)).toDF(row_id, "request_no", "request")
         wanted = (
-            with_json(single, "arguments", F.expr("request.arguments"))
+            with_json(single, "arguments", F.col("request.arguments"))
             .select(row_id, "request_no", "request.id", "request.name", F.posexplode_outer(self._parts))
             .selectExpr(row_id, "request_no", "struct(id, name) AS request", "pos AS part_no", "col.*")
         )
-        refusal = F.when(F.expr("request.name").isin(*self.tools), BAD_ARGUMENTS).otherwise(UNKNOWN_TOOL)
+        refusal = F.when(F.col("request.name").isin(*self.tools), BAD_ARGUMENTS).otherwise(UNKNOWN_TOOL)
         default = self._by_source(lambda tool, part: json.dumps(part.default))
         return lookup(wanted, self._tables.rows_for(wanted), "source", "key").withColumns(
             {"status": F.nvl2("source", F.lit(OK), refusal), "value": F.coalesce("value", default)}
@@ -157,10 +157,9 @@ class Toolbox:
         order of the requests, and the ``refusal`` of the first that could not be served, if any.
         """
         # The pieces of a row, put end to end, spell its results, each on a line of its own.
-        before = self._by_source(
-            lambda tool, part: f"{'{' if part is tool.lookups[0] else ','}{json.dumps(part.name)}:"
-        )
+        before = self._by_source(_text_before)
         after = self._by_source(lambda tool, part: "}\n" if part is tool.lookups[-1] else "")
+        lines = F.expr("array_join(sort_array(collect_list(piece)).text, '')")
         return (
             self.look_up(rows, row_id, requests)
             .withColumn("text", F.concat(before, "value", after))
@@ -172,18 +171,13 @@ class Toolbox:
             # Shuffling first spares a partial aggregation that could not shrink anything.
             .repartition(tasks, row_id)
             .groupBy(row_id)
-            .agg(
-                F.expr(
-                    r"array_remove(split(array_join(sort_array(collect_list(piece)).text, ''), '\n'), '') AS results"
-                ),
-                F.expr("min(refused).text AS refusal"),
-            )
+            .agg(F.array_remove(F.split(lines, "\n"), "").alias("results"), F.expr("min(refused).text AS refusal"))
         )
 
     @cached_property
     def _parts(self) -> Column:
         """The ``source`` and ``key`` of each lookup that answers a request; null if it cannot be served."""
-        arguments, requested = F.expr("arguments"), F.expr("request.name")
+        arguments, requested = F.col("arguments"), F.col("request.name")
         cases = []
         for tool in self.tools.values():
             has_all_it_needs = F.isnotnull(F.concat(*[text_at(arguments, parameter) for parameter in tool.needs]))
@@ -194,4 +188,9 @@ class Toolbox:
     def _by_source(self, text_of: Callable[[Tool, Lookup], str]) -> Column:
         """A constant text for each lookup, chosen by the column ``source``."""
         texts = {source: text_of(tool, part) for tool in self.tools.values() for source, part in tool.sources().items()}
-        return mapped(F.expr("source"), texts)
+        return mapped(F.col("source"), texts)
+
+
+def _text_before(tool: Tool, part: Lookup) -> str:
+    opener = "{" if part is tool.lookups[0] else ","
+    return f"{opener}{json.dumps(part.name)}:"

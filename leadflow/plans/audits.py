@@ -24,7 +24,8 @@ def wrong_person_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     agent, choices = F.col("agent"), F.col("choices")
-    logged = calls(tables, succeeded() & agent.isin("research", "outreach", "nurture"))
+    on_leads = succeeded() & agent.isin("research", "outreach", "nurture")
+    logged = calls(tables, "agent", "message_id", "call_round", "http_status", "choices", where=on_leads)
     logged = with_json(logged, "answer", F.when(is_answer() & (agent != "research"), reply_text(choices)))
     uses = logged.select(
         "call_id",

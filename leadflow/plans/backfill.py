@@ -22,7 +22,7 @@ from leadflow.session import side_by_side
 from leadflow.sources.outputs import DailyTable
 from leadflow.sources.tables import MESSAGE_COLUMNS, MESSAGE_SCHEMA, Tables, parsed
 from leadflow.statuses import OK
-from leadflow.storage import Location, RunFolder, pinned
+from leadflow.storage import Location, output_folder, pinned
 
 DUPLICATE = "duplicate"
 
@@ -132,8 +132,9 @@ def lead_to_campaign_backfill(
     first_day: date | None = None,
     last_day: date | None = None,
     models: LeadModels = LEAD_CHAIN,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Backfill the incoming leads into new daily tables, and account for every message of every day.
+    """Backfill the incoming leads into daily tables, and account for every message of every day.
 
     One row per day. Its ``messages`` are the sum of ``rejected``, ``duplicates``, ``outreach``,
     ``nurture`` and ``disqualified``, and ``emails`` counts what was stored.
@@ -141,7 +142,7 @@ def lead_to_campaign_backfill(
     The campaign agents get the CRM and company tools only: today's home page and posts say little about
     a lead from the past.
     """
-    tables, backfill = Tables(spark, data_dir), Backfill(RunFolder(spark, "backfill"))
+    tables, backfill = Tables(spark, data_dir), Backfill(output_folder(spark, output_dir, "backfill"))
     chain = lead_chain(models, research_tools(tables, with_person=False))
     backfill.run(tables.read("incoming_leads"), chain, first_day, last_day)
     return backfill.account()

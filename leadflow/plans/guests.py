@@ -29,8 +29,8 @@ def _views(tables: Tables) -> DataFrame:
     return tables.hotel_requests().select("message_id", viewed_hotel().alias("hotel_id"), wishes().alias("wishes"))
 
 
-def _review_counts(tables: Tables) -> DataFrame:
-    return tables.reviews().groupBy("hotel_id").agg(F.count("*").alias("review_count"))
+def _review_counts(reviews: DataFrame) -> DataFrame:
+    return reviews.groupBy("hotel_id").agg(F.count("*").alias("review_count"))
 
 
 def parse_hotel_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,9 @@ def reviews_for_guest_preferences(spark: SparkSession, data_dir: str) -> DataFra
     lengths = phrases.groupBy("hotel_id").agg(F.collect_set("length").alias("lengths"))
 
     length = F.col("length")
-    reviews = lookup(tables.reviews(), lengths, "hotel_id", how="inner")
+    reviews = lookup(
+        tables.reviews("hotel_id", "reviewed_at", "rating", "review_text"), lengths, "hotel_id", how="inner"
+    )
     review_phrases = (
         computed_once(reviews, "words", words("review_text"))
         .withColumn("length", F.explode("lengths"))
@@ -163,7 +165,7 @@ def alternative_hotels(spark: SparkSession, data_dir: str, offers: int = 3) -> D
     hotels = tables.hotels().dropna(subset=["city", "country"]).select("hotel_id", "city", "country", "amenities")
     popularity = [F.desc("review_count"), F.asc("candidate")]
     candidates = (
-        hotels.join(_review_counts(tables), "hotel_id", "left")
+        hotels.join(_review_counts(tables.reviews("hotel_id")), "hotel_id", "left")
         .fillna({"review_count": 0})
         .withColumnsRenamed({"hotel_id": "candidate", "amenities": "offered"})
     )
@@ -197,9 +199,10 @@ def review_context_budget(spark: SparkSession, data_dir: str, budget: int = 2000
     not fit, so the text never skips to older ones. ``omitted`` counts what was left out.
     """
     tables = Tables(spark, data_dir)
+    reviews = tables.reviews("hotel_id", "reviewed_at", "review_text").where("hotel_id IS NOT NULL")
     separator = len(REVIEW_SEPARATOR)
     usable = (
-        computed_once(tables.reviews(), "text", F.trim(clean("review_text")))
+        computed_once(reviews, "text", F.trim(clean("review_text")))
         .where(F.length("text").between(1, budget))
         .select("hotel_id", "review_id", "reviewed_at", "text")
     )
@@ -218,7 +221,7 @@ def review_context_budget(spark: SparkSession, data_dir: str, budget: int = 2000
     )
     return (
         tables.hotels()
-        .join(_review_counts(tables), "hotel_id", "left")
+        .join(_review_counts(reviews), "hotel_id", "left")
         .join(packed, "hotel_id", "left")
         .fillna({"review_count": 0, "included": 0, "reviews_text": NO_REVIEWS})
         .selectExpr("hotel_id", "included", "review_count - included AS omitted", "reviews_text")

@@ -23,7 +23,7 @@ from leadflow.operators.retries import predict_with_retries
 from leadflow.operators.summary_tree import summarize
 from leadflow.operators.tools import Toolbox
 from leadflow.sources.tables import Tables, leads_in, parsed
-from leadflow.storage import RunFolder
+from leadflow.storage import output_folder
 
 
 def model_predict_reviews(
@@ -60,6 +60,7 @@ def cached_model_inference(
     data_dir: str,
     model: Model = stand_in(stand_ins.describe),
     second_run_from: datetime = datetime(2026, 3, 1, tzinfo=UTC),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Describe each lead's company in two runs, of which the second reuses what the first paid for.
 
@@ -67,7 +68,7 @@ def cached_model_inference(
     ``from_cache`` tells whether an earlier run had its prompt, and a lead without a company has none.
     """
     leads = Tables(spark, data_dir).leads().select("message_id", "produced_at", lead_host().alias("host"))
-    cache = ReplyCache(RunFolder(spark, "reply-cache"), model)
+    cache = ReplyCache(output_folder(spark, output_dir, "reply-cache"), model)
     is_later = F.col("produced_at") >= second_run_from
     runs = [
         cache.predict(leads.where(period), F.concat(F.lit("Describe "), "host")).withColumn("run_no", F.lit(number))
@@ -77,7 +78,11 @@ def cached_model_inference(
 
 
 def dead_letter_retry(
-    spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.recovering), max_passes: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    model: Model = stand_in(stand_ins.recovering),
+    max_passes: int = 4,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Send failed leads to the model again, pass by pass, until they succeed or run out of attempts.
 
@@ -86,7 +91,7 @@ def dead_letter_retry(
     """
     prompt = F.when(is_lead(), fill("Attempt %s\n%s", "attempt", clean("raw_data")))
     messages = Tables(spark, data_dir).read("incoming_leads")
-    results = predict_with_retries(messages, model, prompt, RunFolder(spark, "retries"), max_passes)
+    results = predict_with_retries(messages, model, prompt, output_folder(spark, output_dir, "retries"), max_passes)
     return results.selectExpr("message_id", "status", "attempts", "reply AS response")
 
 
@@ -135,5 +140,6 @@ def review_summary_tree(
     Reviews are summarized sixteen at a time in the order of their ids, and the summaries likewise,
     until one is left. ``levels`` and ``calls`` show what that took.
     """
-    summaries = summarize(Tables(spark, data_dir).reviews(), "hotel_id", "review_id", clean("review_text"), model)
+    reviews = Tables(spark, data_dir).reviews("hotel_id", "review_text")
+    summaries = summarize(reviews, "hotel_id", "review_id", clean("review_text"), model)
     return summaries.selectExpr("hotel_id", "texts AS review_count", "levels", "calls", "summary")

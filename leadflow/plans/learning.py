@@ -1,7 +1,7 @@
 """Cheap learned second opinions: conversion, routing, review sentiment and interest segments.
 
 Rows whose id is divisible by five are held out as ``test``. Models are fitted on the ``train`` rows
-only, saved (to ``model_dir`` if one is given), loaded again and applied to all rows.
+only, saved (to ``output_dir`` if one is given), loaded again and applied to all rows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from leadflow.operators.learning import classify, fit_segments, hashed, train_cl
 from leadflow.operators.ranking import first_per_key, newest_first, oldest_first
 from leadflow.plans.sales import first_outcomes
 from leadflow.sources.tables import Tables
-from leadflow.storage import Location, RunFolder, pinned
+from leadflow.storage import output_folder, pinned
 
 MIN_TERMS = 3
 
@@ -26,9 +26,8 @@ def _split(identifier: str) -> Column:
     return F.when(F.isnull("target"), "open").when(F.col(identifier) % 5 == 0, "test").otherwise("train")
 
 
-def _fitted_and_scored(examples: DataFrame, identifier: str, classes: int, model_dir: str | None) -> DataFrame:
-    spark = examples.sparkSession
-    folder = Location(spark, model_dir) if model_dir else RunFolder(spark, "classifier")
+def _fitted_and_scored(examples: DataFrame, identifier: str, classes: int, output_dir: str | None) -> DataFrame:
+    folder = output_folder(examples.sparkSession, output_dir, "classifier")
     examples = pinned(hashed(examples).withColumn("split", _split(identifier)))
     train_classifier(examples.where("split = 'train'"), classes, folder)
     return classify(examples, folder)
@@ -75,7 +74,7 @@ def _with_lead_features(forms: DataFrame, tables: Tables) -> DataFrame:
     return lookup(forms, tables.companies(), "host").withColumn("features", features)
 
 
-def learn_lead_conversion(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def learn_lead_conversion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How likely each person is to be won, judged by their first form and learned from closed deals.
 
     One row per folded email. The ``label`` is the outcome of the first deal that closed after the form;
@@ -85,12 +84,12 @@ def learn_lead_conversion(spark: SparkSession, data_dir: str, model_dir: str | N
     people = pinned(first_per_key(_forms(tables.leads()), ["email"], oldest_first("produced_at", "message_id")))
     labelled = people.join(first_outcomes(people, tables.activities()), "email", "left")
     examples = _with_lead_features(labelled, tables).selectExpr("email", "message_id", "features", "int(won) AS target")
-    return _fitted_and_scored(examples, "message_id", 2, model_dir).selectExpr(
+    return _fitted_and_scored(examples, "message_id", 2, output_dir).selectExpr(
         "email", "message_id", "split", "target AS label", "probabilities[1] AS win_probability"
     )
 
 
-def learn_next_step_router(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def learn_next_step_router(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The step that scoring would choose for each person, so that confident cases need no model call.
 
     The ``label`` is the step in the person's newest evaluation. The prediction sees only the form and
@@ -103,12 +102,12 @@ def learn_next_step_router(spark: SparkSession, data_dir: str, model_dir: str |
     examples = _with_lead_features(newest, tables).select("message_id", "label", "features", target)
     confidence = F.array_max("probabilities")
     predicted = F.element_at(steps, F.array_position("probabilities", confidence).cast("int"))
-    return _fitted_and_scored(examples, "message_id", len(NEXT_STEPS), model_dir).select(
+    return _fitted_and_scored(examples, "message_id", len(NEXT_STEPS), output_dir).select(
         "message_id", "split", "label", predicted.alias("predicted_step"), confidence.alias("confidence")
     )
 
 
-def learn_review_sentiment(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def learn_review_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How positive each review reads, learned from those with a clearly good or bad rating.
 
     Ratings of 4 and 5 are labelled 1, those of 1 and 2 are labelled 0, and other reviews are ``open``.
@@ -121,7 +120,7 @@ def learn_review_sentiment(spark: SparkSession, data_dir: str, model_dir: str |
     )
     examples = (
         Tables(spark, data_dir)
-        .reviews()
+        .reviews("rating", "review_text")
         .withColumn("words", words("review_text"))
         .select(
             "review_id",
@@ -129,7 +128,7 @@ def learn_review_sentiment(spark: SparkSession, data_dir: str, model_dir: str |
             F.when(rating.isin(4, 5), 1).when(rating.isin(1, 2), 0).alias("target"),
         )
     )
-    return _fitted_and_scored(examples, "review_id", 2, model_dir).selectExpr(
+    return _fitted_and_scored(examples, "review_id", 2, output_dir).selectExpr(
         "review_id", "split", "target AS label", "probabilities[1] AS positive_probability"
     )
 

@@ -111,7 +111,7 @@ def hotel_reviews_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return (
         tables.hotels()
-        .join(review_summary(tables.reviews()), "hotel_id", "left")
+        .join(review_summary(tables), "hotel_id", "left")
         .select(
             "hotel_id",
             F.array_join("amenities", ",").alias("amenities"),
@@ -143,7 +143,9 @@ def _figure_tools(tables: Tables) -> Toolbox:
             tool("get_posts", "email", fold, newest_posts),
             tool("get_profile", "company_website", host, tables.companies().select("host", "profile_id")),
             tool("get_website", "url", host, tables.home_pages().select("host", "page_id")),
-            tool("get_reviews", "hotel_id", as_given, tables.reviews().groupBy("hotel_id").count(), default=0),
+            tool(
+                "get_reviews", "hotel_id", as_given, tables.reviews("hotel_id").groupBy("hotel_id").count(), default=0
+            ),
             tool("get_amenities", "hotel_id", as_given, tables.hotels().select("hotel_id", F.size("amenities"))),
         ]
     )
@@ -157,7 +159,7 @@ def resolve_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     the id of the post, profile or page that was found.
     """
     tables = Tables(spark, data_dir)
-    first_rounds = calls(tables, succeeded() & (F.col("call_round") == 1))
+    first_rounds = calls(tables, "choices", where=succeeded() & (F.col("call_round") == 1))
     served = _figure_tools(tables).look_up(first_rounds, "call_id", tool_requests(F.col("choices")))
     return served.selectExpr(
         "call_id",

@@ -25,7 +25,7 @@ from leadflow.functions.text import clean, fill, first_that_applies, is_filled,
 from leadflow.operators.frames import numbered
 from leadflow.sources.tables import LEAD_TOPICS, TOPICS, Tables, parsed
 from leadflow.statuses import ERROR, OK, PASSTHROUGH
-from leadflow.storage import RunFolder, stored
+from leadflow.storage import output_folder, stored
 
 # Slots: name, job title, company, project description, research.
 SCORING_PROMPT = "Score this lead from 0 to 100.\nWho: %s, %s at %s\nRequest: %s\nResearch: %s"
@@ -63,14 +63,15 @@ def routed(messages: DataFrame) -> DataFrame:
     )
 
 
-def route_scored_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_scored_leads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the scored leads into an outreach, a nurture and an unrouted output, in one pass.
 
     A route takes only its exact next step, so a misspelt one would vanish unnoticed. Here every message
     has a row, and an unrouted one says why: ``broken``, ``no_evaluation``, ``no_step``,
     ``disqualified`` or ``unknown_step``.
     """
-    outputs = stored(routed(Tables(spark, data_dir).read("scored_leads")), RunFolder(spark, "routes"), "route")
+    messages = routed(Tables(spark, data_dir).read("scored_leads"))
+    outputs = stored(messages, output_folder(spark, output_dir, "routes"), "route")
     return outputs.select("message_id", "route", "reason")
 
 
@@ -95,14 +96,15 @@ def triaged(messages: DataFrame) -> DataFrame:
     )
 
 
-def dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep unusable lead messages out of the data: write them, with their cause, to a dead-letter output.
 
     Each message of the three lead topics is held against what the agent that reads it needs. An
     ``error`` goes to the ``dead_letter`` sink and shows its ``original`` text, ready for repair; the
     rest go to ``data``.
     """
-    outputs = stored(triaged(Tables(spark, data_dir).messages(*LEAD_TOPICS)), RunFolder(spark, "triage"), "sink")
+    messages = triaged(Tables(spark, data_dir).messages(*LEAD_TOPICS))
+    outputs = stored(messages, output_folder(spark, output_dir, "triage"), "sink")
     original = F.when(F.col("status") == ERROR, F.col("raw_data"))
     return outputs.select("topic", "message_id", "status", "cause", "sink", original.alias("original"))
 

@@ -11,10 +11,13 @@ from leadflow.models.base import MAX_OUTPUT_TOKENS, SCORING_TIMEOUT_SECONDS, TIM
 from leadflow.operators.ordered import in_order, running_total
 from leadflow.sources.call_log import calls, is_answer, succeeded
 from leadflow.sources.tables import Tables
+from leadflow.storage import pinned
 
 # A percentile's rank is off by at most the number of calls divided by this.
 _PERCENTILE_ACCURACY = 2000
 
+_MEASURED = ("agent", "message_id", "started_at", "latency_ms", "http_status", "prompt_tokens", "completion_tokens")
+
 
 def _or_zero(column: str) -> Column:
     return F.coalesce(F.col(column).cast("bigint"), F.lit(0))
@@ -32,7 +35,7 @@ def model_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     timeout_ms = F.when(F.col("agent") == "scoring", SCORING_TIMEOUT_SECONDS * 1000).otherwise(TIMEOUT_SECONDS * 1000)
     return (
-        calls(Tables(spark, data_dir))
+        calls(Tables(spark, data_dir), *_MEASURED, "model_name")
         .fillna({"model_name": "UNKNOWN"})
         .groupBy(day_of("started_at").alias("started_on"), "agent", "model_name")
         .agg(
@@ -56,7 +59,7 @@ def agent_run_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     answered = is_answer()
     runs = (
-        calls(Tables(spark, data_dir))
+        calls(Tables(spark, data_dir), *_MEASURED, "call_round")
         .groupBy("agent", "message_id")
         .agg(
             F.count("*").alias("calls"),
@@ -95,9 +98,8 @@ def model_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     Every start counts +1 and every end -1, and the running total is the load. A call adds a 0 at
     each midnight that it runs over, so that the next day starts with the load that it inherits.
     """
-    spans = calls(Tables(spark, data_dir), F.col("latency_ms") > 0).select(
-        "agent", F.unix_micros("started_at").alias("start"), _end_micros().alias("end")
-    )
+    timed = calls(Tables(spark, data_dir), "agent", "started_at", "latency_ms", where=F.col("latency_ms") > 0)
+    spans = timed.select("agent", F.unix_micros("started_at").alias("start"), _end_micros().alias("end"))
     start, end, day = F.col("start"), F.col("end"), F.col("day")
     first_day, last_day = whole(start, DAY), whole(end - 1, DAY)
     # One row for each day on which the call is in flight, and one more for its end.
@@ -106,7 +108,7 @@ def model_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("agent", F.least(F.greatest(day * micros(DAY), start), end).alias("instant"))
         .agg(F.sum(F.when(day == first_day, 1).when(day > last_day, -1).otherwise(0)).alias("step"))
     )
-    loads = in_order(steps, ["agent"], ["instant"]).scan(load=running_total(F.col("step"))).rows
+    loads = in_order(pinned(steps), ["agent"], ["instant"]).scan(load=running_total(F.col("step"))).rows
     instant = F.timestamp_micros("instant")
     return (
         loads.where("load > 0")
@@ -123,8 +125,9 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     quantiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     estimates = F.percentile_approx("latency_ms", list(quantiles.values()), _PERCENTILE_ACCURACY)
+    timed = succeeded() & F.isnotnull("latency_ms")
     return (
-        calls(Tables(spark, data_dir), succeeded() & F.isnotnull("latency_ms"))
+        calls(Tables(spark, data_dir), "agent", "call_round", "latency_ms", where=timed)
         .groupBy("agent", "call_round")
         .agg(
             F.count("*").alias("calls"),

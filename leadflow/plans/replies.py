@@ -27,7 +27,7 @@ from leadflow.operators.joins import lookup
 from leadflow.sources.call_log import AGENT_TOPICS, LAST_ROUNDS, answers, by_agent, calls, newest_answers, succeeded
 from leadflow.sources.tables import Tables, leads_in
 from leadflow.statuses import ERROR, OK
-from leadflow.storage import RunFolder, stored
+from leadflow.storage import output_folder, stored
 
 
 def join_reply_choices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def join_reply_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     requested in a second call, when tools are no longer served; such a reply is usually empty.
     """
     choices = F.col("choices")
-    return calls(Tables(spark, data_dir), succeeded()).select(
+    return calls(Tables(spark, data_dir), "call_round", "choices", where=succeeded()).select(
         "call_id",
         reply_text(choices).alias("reply"),
         F.size(or_empty(choices)).alias("choice_count"),
@@ -95,7 +95,7 @@ def evaluations_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def campaigns_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaigns_from_replies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild outreach and nurture campaigns into one output, and list the emails in it.
 
     Only the newest answer for each agent and message counts. A campaign without emails keeps a row
@@ -108,7 +108,7 @@ def campaigns_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
         by_agent(ROUTES).alias("campaign_type"),
         F.when(F.isnotnull("answer"), record).alias("raw_data"),
     )
-    written = with_json(stored(campaigns, RunFolder(spark, "campaigns")), "doc", F.col("raw_data"))
+    written = with_json(stored(campaigns, output_folder(spark, output_dir, "campaigns")), "doc", F.col("raw_data"))
     status = first_that_applies(
         {ERROR: F.isnull("doc"), "no_emails": F.size(or_empty(elements("doc", "emails"))) == 0}, OK
     )
@@ -126,7 +126,8 @@ def tool_conversation_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     topics = {agent: topic for agent, topic in AGENT_TOPICS.items() if LAST_ROUNDS[agent] == 2}
     agent, choices = F.col("agent"), F.col("choices")
-    first_rounds = calls(tables, succeeded() & (F.col("call_round") == 1) & agent.isin(*topics))
+    opens = succeeded() & (F.col("call_round") == 1) & agent.isin(*topics)
+    first_rounds = calls(tables, "agent", "message_id", "choices", where=opens)
     messages = tables.messages(*sorted(set(topics.values())))
     conversations = lookup(first_rounds.withColumn("topic", by_agent(topics)), messages, "topic", "message_id")
     conversations = conversations.withColumn("asked", turn("user", clean("raw_data")))

@@ -35,7 +35,7 @@ from leadflow.functions.leads import (
 from leadflow.functions.text import first_that_applies, is_email, is_uri, mapped, names_that_apply
 from leadflow.sources.call_log import answers, by_agent, calls, succeeded
 from leadflow.sources.tables import Tables, parsed
-from leadflow.storage import RunFolder, stored
+from leadflow.storage import output_folder, stored
 
 MIN_TALKING_POINTS = 3
 NURTURE_EMAILS = 3
@@ -60,11 +60,12 @@ def checked(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return rows.withColumn("valid", F.col("violations") == "")
 
 
-def _with_quarantine(rows: DataFrame, text: str, *keys: str) -> DataFrame:
+def _with_quarantine(rows: DataFrame, output_dir: str | None, text: str, *keys: str) -> DataFrame:
     """Write checked rows to two outputs in one pass: the valid ones, and the others with their text."""
     outputs = rows.select(*keys, "valid", "violations", F.when(~F.col("valid"), F.col(text)).alias(text))
     outputs = outputs.withColumn("output", F.when(F.col("valid"), "passed").otherwise("quarantine"))
-    return stored(outputs, RunFolder(rows.sparkSession, "validation"), "output").select(*keys, "valid", "violations")
+    folder = output_folder(rows.sparkSession, output_dir, "validation")
+    return stored(outputs, folder, "output").select(*keys, "valid", "violations")
 
 
 def lead_message_rules(allows_context: Column) -> dict[str, Column]:
@@ -84,7 +85,7 @@ def lead_message_rules(allows_context: Column) -> dict[str, Column]:
     }
 
 
-def validate_lead_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_lead_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check incoming and researched messages against their topics' schemas; quarantine the invalid ones.
 
     No agent enforces the schema, so this finds producers that break it. The codes name absent required
@@ -92,7 +93,7 @@ def validate_lead_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     messages = parsed(Tables(spark, data_dir).messages("incoming_leads", "researched_leads"))
     rules = lead_message_rules(allows_context=F.col("topic") == "researched_leads")
-    return _with_quarantine(checked(messages, rules), "raw_data", "topic", "message_id")
+    return _with_quarantine(checked(messages, rules), output_dir, "raw_data", "topic", "message_id")
 
 
 def evaluation_rules() -> dict[str, Column]:
@@ -112,14 +113,14 @@ def evaluation_rules() -> dict[str, Column]:
     }
 
 
-def validate_lead_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_lead_evaluations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the evaluation of every scored lead; quarantine the invalid ones.
 
     A valid one has a score from 0 to 100 written as text, one of the three next steps, and three or
     more talking points.
     """
     messages = parsed(Tables(spark, data_dir).read("scored_leads"))
-    return _with_quarantine(checked(messages, evaluation_rules()), "raw_data", "message_id")
+    return _with_quarantine(checked(messages, evaluation_rules()), output_dir, "raw_data", "message_id")
 
 
 def campaign_rules(emails: Column) -> dict[str, Column]:
@@ -144,14 +145,14 @@ def drafted_emails() -> Column:
     return F.when(single, F.array("answer")).when(F.col("agent") == "nurture", elements("answer", "emails"))
 
 
-def validate_campaign_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_campaign_replies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every drafted campaign before it is published; hold back the invalid ones.
 
     One row per logged answer. Every email needs a well-formed recipient, a subject and a body, and a
     nurture sequence needs exactly three emails.
     """
     drafts = answers(Tables(spark, data_dir), *ROUTES).withColumn("emails", drafted_emails())
-    return _with_quarantine(checked(drafts, campaign_rules(F.col("emails"))), "reply", "call_id", "agent")
+    return _with_quarantine(checked(drafts, campaign_rules(F.col("emails"))), output_dir, "reply", "call_id", "agent")
 
 
 def hotel_report_rules() -> dict[str, Column]:
@@ -195,7 +196,7 @@ def validate_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     Each request gets one ``verdict``: the first fault found, from an unknown tool down to an argument
     of the wrong type, or ``ok``. A rise in faults points to a prompt or a model that changed.
     """
-    requests = calls(Tables(spark, data_dir), succeeded()).select(
+    requests = calls(Tables(spark, data_dir), "agent", "choices", where=succeeded()).select(
         "call_id", "agent", F.explode(tool_requests(F.col("choices"))).alias("request")
     )
     tool, expected, given = F.col("tool"), F.col("expected"), F.col("given")

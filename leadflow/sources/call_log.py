@@ -36,15 +36,15 @@ def is_answer() -> Column:
     return succeeded() & F.col("call_round").eqNullSafe(by_agent(LAST_ROUNDS))
 
 
-def calls(tables: Tables, condition: Column | None = None) -> DataFrame:
-    """Each call once. The condition is applied first, so that it reaches the scan."""
+def calls(tables: Tables, *columns: str, where: Column | None = None) -> DataFrame:
+    """Each call that meets the condition once, with its ``call_id`` and these columns."""
     logged = tables.read("model_calls")
-    return (logged if condition is None else logged.where(condition)).dropDuplicates(["call_id"])
+    return (logged if where is None else logged.where(where)).select("call_id", *columns).distinct()
 
 
 def answers(tables: Tables, *agents: str) -> DataFrame:
     """Each answer of these agents once, with its ``reply`` text and that text as JSON in ``answer``."""
-    return _with_answer(_replies(tables, agents).dropDuplicates(["call_id"]))
+    return _with_answer(_replies(tables, agents).distinct())
 
 
 def newest_answers(tables: Tables, *agents: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.hotels import valid_rating
 from leadflow.operators.ranking import in_rank_order, newest_first, top_per_key
+from leadflow.sources.tables import Tables
 
 MONEY = "decimal(22,2)"
 
@@ -43,13 +44,19 @@ def recent_posts(posts: DataFrame, limit: int = 3) -> DataFrame:
     return newest.groupBy("email").agg(in_rank_order(F.struct("post_id", "posted_at", "post_text")).alias("posts"))
 
 
-def review_summary(reviews: DataFrame, limit: int = 5) -> DataFrame:
+def review_summary(tables: Tables, limit: int = 5) -> DataFrame:
     """Per ``hotel_id``: ``review_count``, ``mean_rating`` and the newest distinct texts in ``recent_reviews``."""
-    reviews = reviews.dropna(subset=["hotel_id"])
-    totals = reviews.groupBy("hotel_id").agg(
-        F.count("*").alias("review_count"), F.avg(valid_rating()).alias("mean_rating")
+    totals = (
+        tables.reviews("hotel_id", "rating")
+        .groupBy("hotel_id")
+        .agg(F.count("*").alias("review_count"), F.avg(valid_rating()).alias("mean_rating"))
+    )
+    # Copies cannot change a maximum, so Spark skips removing them here and shuffles the texts only once.
+    texts = (
+        tables.reviews("hotel_id", "reviewed_at", "review_text")
+        .groupBy("hotel_id", "review_text")
+        .agg(F.max(F.struct("reviewed_at", "review_id")).alias("newest"))
     )
-    texts = reviews.groupBy("hotel_id", "review_text").agg(F.max(F.struct("reviewed_at", "review_id")).alias("newest"))
     recent = (
         top_per_key(texts, ["hotel_id"], [F.desc("newest")], limit)
         .groupBy("hotel_id")

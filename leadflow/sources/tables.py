@@ -117,19 +117,23 @@ class Tables:
 
     def posts(self) -> DataFrame:
         """Each post that has an author once, with the author's folded ``email``."""
-        posts = self.read("social_posts").where(is_filled("author_email")).dropDuplicates(["post_id"])
-        return posts.withColumn("email", fold("author_email"))
+        posts = self.read("social_posts").where(is_filled("author_email"))
+        return posts.select("post_id", fold("author_email").alias("email"), "posted_at", "post_text").distinct()
 
     def hotels(self) -> DataFrame:
         """The hotel catalogue, with ``amenities`` as a folded set."""
         return self.read("hotels").withColumn("amenities", folded_set("amenities"))
 
-    def reviews(self) -> DataFrame:
-        """Each hotel review that has a text, once."""
-        return self.read("hotel_reviews").where(is_filled("review_text")).dropDuplicates(["review_id"])
+    def reviews(self, *columns: str) -> DataFrame:
+        """Each hotel review that has a text, once, with its ``review_id`` and these columns.
+
+        Repeated rows are exact copies, so ``distinct`` removes them. A plan that uses the result
+        twice then shares one scan and one shuffle, which it cannot after ``dropDuplicates``.
+        """
+        return self.read("hotel_reviews").where(is_filled("review_text")).select("review_id", *columns).distinct()
 
 
 def _newest_fetch(fetches: DataFrame, name: str, key: Column, identifier: str) -> DataFrame:
     """The newest row of each non-null key, which is added as the column ``name``."""
-    keyed = fetches.withColumn(name, key).dropna(subset=[name])
+    keyed = computed_once(fetches, name, key).dropna(subset=[name])
     return first_per_key(keyed, [name], newest_first("fetched_at", identifier))

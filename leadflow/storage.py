@@ -42,6 +42,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._hadoop_path)
 
+    def is_mounted(self) -> bool:
+        """Whether this lies in the machine's own file tree, as on a local disk or a network mount."""
+        return self._files.getScheme() == "file"
+
     def size(self) -> int:
         """Bytes stored at or under this location."""
         return self._files.getContentSummary(self._hadoop_path).getLength()
@@ -103,6 +107,11 @@ class RunFolder(Location):
         self._files.delete(self._hadoop_path, True)
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> Location:
+    """The folder that a job was given for its outputs or, failing that, a new one under the shared folder."""
+    return Location(spark, output_dir) if output_dir else RunFolder(spark, label)
+
+
 def unique_name() -> str:
     return uuid.uuid4().hex[:16]
 

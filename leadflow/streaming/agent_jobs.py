@@ -1,7 +1,8 @@
 """The agent jobs, run over the stored topics until they have caught up.
 
 Each returns what the job published, with the payload unpacked into columns. Unless a model is
-given, a deterministic stand-in answers. ``python -m leadflow`` runs the same agents on live topics.
+given, a deterministic stand-in answers. A job that is given the same ``output_dir`` again resumes,
+and takes only the files that are new. ``python -m leadflow`` runs the same agents on live topics.
 """
 
 from __future__ import annotations
@@ -35,14 +36,16 @@ from leadflow.operators.tools import Toolbox
 from leadflow.sources.tables import Tables
 from leadflow.sources.topics import ArchiveTopic, FolderTopic, Topic
 from leadflow.statuses import OK
-from leadflow.storage import RunFolder
+from leadflow.storage import RunFolder, output_folder
 from leadflow.streaming.replay import deliver
 from leadflow.streaming.runner import AgentRunner, topics_of
 
 
-def run_over_archives(tables: Tables, agents: Sequence[Agent], archives: Mapping[str, str]) -> dict[str, Topic]:
+def run_over_archives(
+    tables: Tables, agents: Sequence[Agent], archives: Mapping[str, str], output_dir: str | None = None
+) -> dict[str, Topic]:
     """Run agents whose input topics are stored tables, as named in ``archives``; return their outputs."""
-    folder = RunFolder(tables.spark, "agents")
+    folder = output_folder(tables.spark, output_dir, "agents")
     inputs = {topic: ArchiveTopic(tables.location(table)) for topic, table in archives.items()}
     outputs = {topic: FolderTopic(folder / "topics" / topic) for topic in sorted(topics_of(agents) - inputs.keys())}
     AgentRunner(agents, inputs | outputs, folder / "checkpoints").catch_up()
@@ -56,15 +59,18 @@ def unpacked(published: DataFrame) -> DataFrame:
     )
 
 
-def _output_of(tables: Tables, agent: Agent, table: str) -> DataFrame:
-    return unpacked(run_over_archives(tables, [agent], {agent.source: table})[agent.handoffs[0]].read())
+def _output_of(tables: Tables, agent: Agent, table: str, output_dir: str | None) -> DataFrame:
+    outputs = run_over_archives(tables, [agent], {agent.source: table}, output_dir)
+    return unpacked(outputs[agent.handoffs[0]].read())
 
 
 def _campaign_type() -> Column:
     return text_at("doc", "campaign_type").alias("campaign_type")
 
 
-def lead_research_job(spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.research)) -> DataFrame:
+def lead_research_job(
+    spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.research), output_dir: str | None = None
+) -> DataFrame:
     """Research every incoming lead with the CRM and profile tools; one row per message.
 
     A lead is ``ok``: its ``payload`` is its document with the research added as ``context``, and
@@ -72,7 +78,7 @@ def lead_research_job(spark: SparkSession, data_dir: str, model: Model = stand_i
     ``passthrough`` and anything else an ``error``; both are forwarded as they came, without a call.
     """
     tables = Tables(spark, data_dir)
-    return _output_of(tables, research_agent(model, research_tools(tables)), "incoming_leads").select(
+    return _output_of(tables, research_agent(model, research_tools(tables)), "incoming_leads", output_dir).select(
         "message_id",
         "status",
         text_at("doc", "context").alias("context"),
@@ -82,7 +88,10 @@ def lead_research_job(spark: SparkSession, data_dir: str, model: Model = stand_i
 
 
 def lead_scoring_job(
-    spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.careful_scoring)
+    spark: SparkSession,
+    data_dir: str,
+    model: Model = stand_in(stand_ins.careful_scoring),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Score every researched lead with one model call; one row per message.
 
@@ -90,7 +99,7 @@ def lead_scoring_job(
     columns. A lead that lacks its research, or for which the model does not answer in JSON, is an
     ``error`` and is forwarded as it came, so that no message is lost.
     """
-    return _output_of(Tables(spark, data_dir), scoring_agent(model), "researched_leads").select(
+    return _output_of(Tables(spark, data_dir), scoring_agent(model), "researched_leads", output_dir).select(
         "message_id",
         "status",
         lead_score().alias("score"),
@@ -100,7 +109,9 @@ def lead_scoring_job(
     )
 
 
-def active_outreach_job(spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.outreach)) -> DataFrame:
+def active_outreach_job(
+    spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.outreach), output_dir: str | None = None
+) -> DataFrame:
     """Write one email for each lead marked for active engagement; no other message costs a call.
 
     The model may look up the CRM history, the company, its home page and the person's posts first. One
@@ -109,25 +120,28 @@ def active_outreach_job(spark: SparkSession, data_dir: str, model: Model = stand
     """
     tables = Tables(spark, data_dir)
     agent = outreach_agent(model, campaign_tools(tables, with_person=False))
-    return _output_of(tables, agent, "scored_leads").select(
+    return _output_of(tables, agent, "scored_leads", output_dir).select(
         "message_id", "status", _campaign_type(), *email_fields(F.get(elements("doc", "emails"), 0)), "payload"
     )
 
 
-def nurture_campaign_job(spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.nurture)) -> DataFrame:
+def nurture_campaign_job(
+    spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.nurture), output_dir: str | None = None
+) -> DataFrame:
     """Write three emails for each lead marked for nurturing; one row per email, or number 0 on error.
 
     It works like :func:`active_outreach_job` and publishes to the same topic, one campaign per lead.
     """
     tables = Tables(spark, data_dir)
-    campaigns = _output_of(tables, nurture_agent(model, campaign_tools(tables, with_person=False)), "scored_leads")
+    agent = nurture_agent(model, campaign_tools(tables, with_person=False))
+    campaigns = _output_of(tables, agent, "scored_leads", output_dir)
     return numbered(campaigns, elements("doc", "emails"), "email_no", "email").select(
         "message_id", "email_no", "status", _campaign_type(), *email_fields("email")
     )
 
 
 def hotel_insights_job(
-    spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.hotel_report)
+    spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.hotel_report), output_dir: str | None = None
 ) -> DataFrame:
     """Report on the hotel of every guest request, with the review and amenity tools.
 
@@ -135,7 +149,7 @@ def hotel_insights_job(
     is an ``error``. ``payload`` is the reply, and the other columns are what the stand-in puts into it.
     """
     tables = Tables(spark, data_dir)
-    return _output_of(tables, hotel_agent(model, hotel_tools(tables)), "hotel_requests").select(
+    return _output_of(tables, hotel_agent(model, hotel_tools(tables)), "hotel_requests", output_dir).select(
         "message_id",
         "status",
         text_at("doc", "hotel_id").alias("hotel_id"),
@@ -208,25 +222,26 @@ def _all_published(outputs: Mapping[str, Topic]) -> DataFrame:
     return published.withColumnRenamed("raw_data", "payload")
 
 
-def agent_runner_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_runner_handoffs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run :func:`handoff_agents` and return the content of all their handoff topics.
 
     One row per topic, agent and message. ``rounds`` is the number of calls that the reply took, however
     many topics received it.
     """
     tables = Tables(spark, data_dir)
-    outputs = run_over_archives(
-        tables, handoff_agents(tables), {name: name for name in ("hotel_requests", "incoming_leads")}
-    )
+    archives = {name: name for name in ("hotel_requests", "incoming_leads")}
+    outputs = run_over_archives(tables, handoff_agents(tables), archives, output_dir)
     return _all_published(outputs).select("topic", "agent", "message_id", "payload", "rounds")
 
 
-def lead_and_hotel_agents(spark: SparkSession, data_dir: str, lead_models: LeadModels, hotel_model: Model) -> DataFrame:
+def lead_and_hotel_agents(
+    spark: SparkSession, data_dir: str, lead_models: LeadModels, hotel_model: Model, output_dir: str | None = None
+) -> DataFrame:
     """Run all five agents with all their tools, as one would to try out hosted models on past traffic.
 
     Returns every message that they published, with its status and the cause of any failure.
     """
     tables = Tables(spark, data_dir)
     agents = [*lead_chain(lead_models, campaign_tools(tables)), hotel_agent(hotel_model, hotel_tools(tables))]
-    outputs = run_over_archives(tables, agents, {INCOMING: "incoming_leads", REQUESTS: "hotel_requests"})
+    outputs = run_over_archives(tables, agents, {INCOMING: "incoming_leads", REQUESTS: "hotel_requests"}, output_dir)
     return _all_published(outputs).select("topic", "agent", "message_id", "status", "cause", "payload")

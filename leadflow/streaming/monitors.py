@@ -123,16 +123,14 @@ class ReplyTracker:
             .where(f"started_at <= produced_at + INTERVAL {self._patience.total_seconds():f} SECONDS")
             .select("message_id", "call_id", (delay_ms + F.coalesce("latency_ms", F.lit(0))).alias("wait_ms"))
         )
-        return start_stream(
-            union_all([matches, requests.select("message_id")]), self._log.append, self._checkpoint, trigger
-        )
+        entries = union_all([matches, requests.select("message_id")])
+        return start_stream(entries, self._log.append, self._checkpoint, trigger)
 
     def read(self) -> DataFrame:
         log = self._log.read().select("message_id", "call_id", F.isnotnull("call_id").alias("answered"), "wait_ms")
         matches = log.where("answered")
-        return matches.unionByName(
-            log.where("NOT answered").join(matches.select("message_id").distinct(), "message_id", "left_anti")
-        )
+        unanswered = log.where("NOT answered").join(matches.select("message_id").distinct(), "message_id", "left_anti")
+        return matches.unionByName(unanswered)
 
 
 def stream_route_counts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:

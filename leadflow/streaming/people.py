@@ -41,12 +41,8 @@ class LatestEvaluations:
     def start(self, messages: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         evaluation = F.struct("produced_at", "message_id", lead_score().alias("score"), next_step().alias("next_step"))
         evaluations = leads_in(messages).select(lead_email().alias("email"), evaluation.alias("evaluation"))
-        return start_stream(
-            evaluations.where("email IS NOT NULL AND evaluation.score IS NOT NULL"),
-            self._merge,
-            self._checkpoint,
-            trigger,
-        )
+        usable = evaluations.where("email IS NOT NULL AND evaluation.score IS NOT NULL")
+        return start_stream(usable, self._merge, self._checkpoint, trigger)
 
     def read(self) -> DataFrame:
         return self._people.read().selectExpr(
@@ -59,9 +55,8 @@ class LatestEvaluations:
 
     def _merge(self, batch: DataFrame, load: str) -> None:
         batch = pinned(batch)
-        newest = top_per_key(batch, ["email"], [F.desc("evaluation")], 2).selectExpr(
-            "email", "array(evaluation) AS newest"
-        )
+        newest = top_per_key(batch, ["email"], [F.desc("evaluation")], 2)
+        newest = newest.selectExpr("email", "array(evaluation) AS newest")
         counts = batch.groupBy("email").agg(F.count("*").alias("evaluations"))
         merged = (
             union_all([newest, counts, self._people.rows_for(counts, "email")])
@@ -106,13 +101,9 @@ class CampaignCooldown:
         people = self._sends(leads)
         in_force = F.expr("array_max(filter(sends.message_id, id -> id <= lead.message_id))")
         decisions = lookup(leads, people, "email").withColumn("blocked_by", F.nullif(in_force, "lead.message_id"))
+        decision = F.when(F.isnull("blocked_by"), "send").otherwise("suppress").alias("decision")
         # The state is written last: a batch that is repeated starts from the same state as before.
-        self._decisions.append(
-            decisions.selectExpr(
-                "lead.message_id", "email", "if(blocked_by IS NULL, 'send', 'suppress') AS decision", "blocked_by"
-            ),
-            name,
-        )
+        self._decisions.append(decisions.select("lead.message_id", "email", decision, "blocked_by"), name)
         self._last_sends.upsert(people.selectExpr("email", "slice(sends, -1, 1) AS sends"), name)
 
     def _may_follow(self, sends: Column, lead: Column) -> Column:
@@ -189,12 +180,11 @@ class GuestSessions:
         # A stretch is known to lie within one session: a stored session, or new views in one clock
         # period of the gap's length. So a guest has at most two stretches per period, however busy.
         batch = pinned(batch)
+        period = floor_to("produced_at", self._gap)
         arrived = batch.select(
             "guest_email",
             "hotel_id",
-            F.struct(
-                F.lit(False).alias("is_stored"), floor_to("produced_at", self._gap).alias("start")
-            ).alias("stretch"),
+            F.struct(F.lit(False).alias("is_stored"), period.alias("start")).alias("stretch"),
             F.col("produced_at").alias("first_at"),
             F.struct("produced_at", "message_id").alias("last"),
             F.lit(1).alias("requests"),
@@ -227,6 +217,7 @@ class GuestSessions:
     def _changed_sessions(self, views: DataFrame) -> DataFrame:
         """The ``session_start`` of each stretch, for the sessions that hold a new view."""
         in_time = Window.partitionBy("guest_email").orderBy("first_at", "stretch")
+        session = Window.partitionBy("guest_email", "session_start")
         reach = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         opens = F.coalesce(micros_between(reach, "first_at") > micros(self._gap), F.lit(True))
         return (
@@ -234,9 +225,7 @@ class GuestSessions:
             .agg(F.min("first_at").alias("first_at"), F.max("last.produced_at").alias("last_at"))
             .withColumn("opened_at", F.when(opens, F.col("first_at")))
             .withColumn("session_start", F.max("opened_at").over(in_time))
-            .withColumn(
-                "unchanged", F.bool_and("stretch.is_stored").over(Window.partitionBy("guest_email", "session_start"))
-            )
+            .withColumn("unchanged", F.bool_and("stretch.is_stored").over(session))
             .where("NOT unchanged")
             .select("guest_email", "stretch", "session_start")
         )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadflow.agents.spec import Agent
+from leadflow.session import side_by_side
 from leadflow.sources.topics import Topic
 from leadflow.statuses import ERROR
 from leadflow.storage import Location, pinned
@@ -42,6 +43,10 @@ class AgentRunner:
 
     def catch_up(self) -> None:
         """Work off all waiting messages and stop. Each agent runs after those that feed it."""
+        preparations = [agent.tools.prepare for agent in self._agents if agent.tools]
+        side_by_side(self._checkpoints.spark, self._run_in_order, *preparations)
+
+    def _run_in_order(self) -> None:
         order = TopologicalSorter(
             {agent: [other for other in self._agents if agent.source in other.outputs] for agent in self._agents}
         )

@@ -24,6 +24,12 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted file system, the default manager starts several processes for each file that it commits.
+_MOUNTED_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def no_later_than(stream: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
@@ -58,7 +64,8 @@ def start_stream(
         .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
     )
-    with overridden(spark, {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}):
+    defaults = _STATE_SETTINGS | (_MOUNTED_SETTINGS if checkpoint.is_mounted() else {})
+    with overridden(spark, {key: spark.conf.get(key, default) for key, default in defaults.items()}):
         return writer.start()
 
 

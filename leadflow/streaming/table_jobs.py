@@ -23,7 +23,7 @@ from leadflow.operators.inference import spread
 from leadflow.sources.catalog import TableTopic, sql_literal
 from leadflow.sources.tables import Tables
 from leadflow.sources.topics import Topic
-from leadflow.statuses import OK
+from leadflow.statuses import OK, PASSTHROUGH
 from leadflow.storage import Location, RunFolder, unique_name
 from leadflow.streaming.agent_jobs import unpacked
 from leadflow.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start_stream, wait_for
@@ -77,13 +77,9 @@ def scoring_table_job(spark: SparkSession, model: Model, product: str = DEFAULT_
 def campaign_table_job(agent: Agent) -> TableJob:
     """The job of the outreach or the nurture agent, which drops its empty results for the other route."""
     step = f"write_{agent.name}"
-    return TableJob(
-        f"{agent.name}-table",
-        SCORED,
-        CAMPAIGNS,
-        f"SELECT * FROM {step} WHERE status <> 'declined'",
-        {step: campaign_step(agent)},
-    )
+    # A message that arrived empty is passed through as such, and is no empty result.
+    select = f"SELECT * FROM {step} WHERE raw_data <> '' OR status = '{PASSTHROUGH}'"
+    return TableJob(f"{agent.name}-table", SCORED, CAMPAIGNS, select, {step: campaign_step(agent)})
 
 
 def _inserted_by(jobs: Sequence[TableJob], tables: Tables, archive: str) -> DataFrame:

@@ -16,6 +16,7 @@ from leadflow.models.base import Choice, LeadModels, ToolCall
 from leadflow.operators.tools import Toolbox
 from leadflow.sources.tables import Tables
 from leadflow.sources.topics import ArchiveTopic, FolderTopic
+from leadflow.streaming.agent_jobs import lead_scoring_job
 from leadflow.streaming.runner import AgentRunner
 from tests.support import frame, lead, message, rows_of
 
@@ -140,6 +141,14 @@ def test_running_agents_pass_on_what_arrives_after_their_start(spark, shouting,
     assert texts_in(topics["audit"].read()) == {1: "LIVE"}
 
 
+def test_a_job_that_is_given_its_folder_again_pays_for_nothing_twice(spark, call_log, make_tables, folder):
+    tables = make_tables(researched_leads=[message(1, RESEARCHED_LEAD)])
+    model = call_log.model(lambda request: '{"score": "5"}')
+    for _ in range(2):
+        assert rows_of(lead_scoring_job(spark, tables.folder, model, folder.path).select("score")) == [(5,)]
+    assert len(call_log.requests) == 1
+
+
 def test_a_model_can_be_called_by_name_from_sql(spark, shouting, call_log):
     register_model(spark, "shout", shouting)
     called = spark.sql(

@@ -1,11 +1,17 @@
 """Each command, run once from its arguments to its stored output. All leads are made up."""
 
+import sys
+from datetime import date, timedelta
+from types import SimpleNamespace
+
 import pytest
 
 from leadflow import cli
+from leadflow.plans.backfill import Backfill
 from leadflow.plans.master_data import LeadMaster
 from leadflow.queries import queries
 from leadflow.sources.topics import FolderTopic
+from leadflow.streaming.lead_files import LeadFileLoader
 from leadflow.streaming.monitors import RouteCounts
 from tests.support import NOON, frame, lead, message, rows_of
 
@@ -64,5 +70,34 @@ def test_merge_skips_a_load_that_it_knows(run, incoming, folder, capsys):
 
 
 def test_query_writes_its_result(run, spark, folder):
-    run("query model_usage_daily --tables {tables} --output {here}/usage")
+    run("query model_usage_daily --tables {tables} --result {here}/usage")
     assert "failed_calls" in spark.read.parquet((folder / "usage").path).columns
+
+
+def test_a_query_keeps_its_outputs_where_it_is_told(run, spark, folder, make_tables):
+    scored = [lead(1, step="Nurture"), lead(2, step="Actively Engage"), message(3, "{broken \u00e9")]
+    run(f"query route_scored_leads --tables {make_tables(scored_leads=scored).folder} --output {{here}}/routes")
+    for route, sent in zip(("nurture", "outreach", "unrouted"), scored):
+        output = spark.read.parquet((folder / f"routes/route={route}").path)
+        assert rows_of(output.select("raw_data")) == [(sent["raw_data"],)]
+
+
+def test_a_query_gives_its_instructions_to_the_model_it_is_passed(run, make_tables, call_log, monkeypatch):
+    monkeypatch.setitem(sys.modules, "own_models", SimpleNamespace(model=call_log.model(lambda request: "Fine.")))
+    tables = make_tables(hotel_reviews=[{"review_id": 1, "review_text": "Quiet."}])
+    run(f"query model_predict_reviews --tables {tables.folder} --model own_models:model")
+    assert [turn["content"] for turn in call_log.requests[0]["turns"]] == ["Summarize", "Quiet."]
+    with pytest.raises(SystemExit, match="takes no model"):
+        run("query flag_thin_leads --tables {tables} --model own_models:model")
+
+
+def test_backfill_takes_a_range_of_days(run, folder, make_tables):
+    tables = make_tables(incoming_leads=[lead(day, NOON + timedelta(days=day)) for day in range(3)])
+    run(f"backfill --tables {tables.folder} --output {{here}} --stand-in --first-day 2026-01-16 --last-day 2026-01-16")
+    assert rows_of(Backfill(folder).account().select("produced_on", "messages")) == [(date(2026, 1, 16), 1)]
+
+
+def test_ingest_loads_an_export(run, folder):
+    (folder / "export/produced_on=2026-01-15/leads.txt").write_bytes(b'1\t{"lead_data": {"name": "Ada"}}')
+    run("ingest {here}/export --output {here}/loaded --once")
+    assert rows_of(LeadFileLoader(folder / "loaded").leads().select("name")) == [("Ada",)]

@@ -1,5 +1,6 @@
 """A key that holds a third of all rows is split over tasks, and the results stay exact."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -126,3 +127,13 @@ def test_a_lookup_reads_only_its_columns_and_parses_each_message_once(spark, sam
     assert plan.count("parseJson(regexp_replace(raw_data") == 1
     assert "company_domain" not in plan and "note" not in plan
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize("name", ["recent_posts_lookup", "review_context_budget"])
+def test_counting_and_ranking_share_one_scan(spark, sample, name):
+    assert final_plan(queries()[name](spark, sample.folder)).count("FileScan") == 2
+
+
+def test_a_review_summary_shuffles_all_texts_only_once(spark, sample):
+    plan = final_plan(queries()["hotel_reviews_lookup"](spark, sample.folder))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*review_text", plan)) == 1

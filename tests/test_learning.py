@@ -84,7 +84,7 @@ def test_held_out_labels_change_nothing_and_the_saved_model_can_be_reused(spark,
         {**vars(review), "rating": 6 - review.rating} if review.review_id % 5 == 0 and review.rating else vars(review)
         for review in sample.table("hotel_reviews")
     ]
-    before = rows_of(learn_review_sentiment(spark, sample.folder, model_dir=(folder / "model").path))
+    before = rows_of(learn_review_sentiment(spark, sample.folder, output_dir=(folder / "model").path))
     after = rows_of(learn_review_sentiment(spark, make_tables(hotel_reviews=flipped).folder))
     assert {row[0]: row[3] for row in after} == pytest.approx({row[0]: row[3] for row in before}, abs=2e-6)
 
