@@ -104,11 +104,9 @@ def texts_at(value: Column | str, path: str = "") -> Column:
 def scalar_text(value: Column) -> Column:
     """A string as it is, a number or boolean as its shortest plain text; null for anything else."""
     kind = F.schema_of_variant(value)
-    return F.when(
-        kind == "DOUBLE", F.call_function("format_number", _get(value, "", "double"), F.lit(_PLAIN_NUMBER))
-    ).when(
-        ~kind.rlike(r"\A(?:OBJECT|ARRAY)"), _get(value, "", "string")
-    )
+    without_exponent = F.call_function("format_number", _get(value, "", "double"), F.lit(_PLAIN_NUMBER))
+    is_scalar = ~kind.rlike(r"\A(?:OBJECT|ARRAY)")
+    return F.when(kind == "DOUBLE", without_exponent).when(is_scalar, _get(value, "", "string"))
 
 
 def valid_score(value: Column | str, path: str = "") -> Column:

@@ -11,6 +11,8 @@ from typing import Any, NamedTuple
 from leadflow.statuses import ERROR, OK, TIMEOUT
 
 _WATCH_INTERVAL_SECONDS = 0.005
+# A task has one core. While calls keep it busy for this share of the time, overlapping only slows them.
+_BUSY_SHARE = 0.5
 # A thread cannot be killed. A call that timed out keeps its slot, so that the bound holds, until it
 # has hung for this much longer. Only then is the slot given away, so that the task can finish.
 _HUNG_AFTER_SECONDS = 30.0
@@ -83,11 +85,14 @@ class CallPool:
         """The outcome for each argument, in the order of the arguments."""
         calls = [_Call(argument) for argument in arguments]
         self.waiting.extend(calls)
+        began, computed_before, slots = time.monotonic(), time.process_time(), 1
         for call in calls:
             while not call.outcomes:
                 self._expire_calls()
-                self._fill_slots()
+                self._fill_slots(slots)
                 time.sleep(_WATCH_INTERVAL_SECONDS)
+                if time.process_time() - computed_before < _BUSY_SHARE * (time.monotonic() - began):
+                    slots = self._limit
         return [call.outcomes[0] for call in calls]
 
     def _expire_calls(self) -> None:
@@ -99,8 +104,8 @@ class CallPool:
                     call.outcomes.append(self.timed_out)
                 slot.given_away = now > call.deadline + self._hung_after
 
-    def _fill_slots(self) -> None:
+    def _fill_slots(self, slots: int) -> None:
         self._slots = [slot for slot in self._slots if slot.is_alive() and not slot.given_away]
-        while self.waiting and len(self._slots) < self._limit:
+        while self.waiting and len(self._slots) < slots:
             self._slots.append(_Slot(self))
             self._slots[-1].start()

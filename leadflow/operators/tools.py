@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from leadflow.storage import RunFolder, stored
 UNKNOWN_TOOL = "unknown_tool"
 BAD_ARGUMENTS = "bad_arguments"
 
-# Agents that share tools may still be in a batch that reads one of the last few copies of the tables.
-_COPIES_KEPT = 3
+# A replaced copy of the lookup tables stays this long, since a batch that is under way may have to
+# read it again after losing an executor.
+_GRACE = timedelta(hours=12)
 
 
 @dataclass(frozen=True)
@@ -72,6 +74,16 @@ class Tool:
         return {f"{self.name}.{part.name}": part for part in self.lookups}
 
 
+class _Copy(NamedTuple):
+    folder: RunFolder
+    rows: DataFrame
+    size: int
+    written_at: float
+
+    def age(self) -> timedelta:
+        return timedelta(seconds=time.monotonic() - self.written_at)
+
+
 class _LookupTables:
     """The lookup tables of some tools as one table of ``source``, ``key`` and ``value``."""
 
@@ -79,28 +91,27 @@ class _LookupTables:
         self._sources = {source: part for tool in tools for source, part in tool.sources().items()}
         self._keep_for = keep_for
         self._lock = threading.Lock()
-        self._folders: list[RunFolder] = []
-        self._copy: tuple[DataFrame, int] | None = None
-        self._expires = 0.0
+        self._copies: list[_Copy] = []
 
     def refresh(self) -> None:
         """Write a new copy if one is to be kept and the last is too old."""
         with self._lock:
-            if self._keep_for is None or (self._copy and time.monotonic() < self._expires):
+            if self._keep_for is None or (self._copies and self._copies[-1].age() < self._keep_for):
                 return
             rows = self._build()
             folder = RunFolder(rows.sparkSession, "tools")
-            self._copy = stored(rows, folder), folder.size()
-            self._expires = time.monotonic() + self._keep_for.total_seconds()
-            self._folders.append(folder)
-            if len(self._folders) > _COPIES_KEPT:
-                self._folders.pop(0).discard()
-
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        if self._copy is None:
-            return self._build()
-        rows, size = self._copy
-        return narrowed_to(rows, wanted, "source", "key") if size > LARGE_TABLE_BYTES else rows
+            self._copies.append(_Copy(folder, stored(rows, folder), folder.size(), time.monotonic()))
+            while len(self._copies) > 1 and self._copies[1].age() >= _GRACE:
+                self._copies.pop(0).folder.discard()
+
+    def rows_for(self, wanted: DataFrame, sources: list[str]) -> DataFrame:
+        """Rows of these sources, among them all that the ``wanted`` keys can match."""
+        is_needed = F.col("source").isin(sources)
+        if not self._copies:
+            return self._build().where(is_needed)
+        copy = self._copies[-1]
+        rows = copy.rows.where(is_needed)
+        return narrowed_to(rows, wanted, "source", "key") if copy.size > LARGE_TABLE_BYTES else rows
 
     def _build(self) -> DataFrame:
         return union_all(part.table().withColumn("source", F.lit(source)) for source, part in self._sources.items())
@@ -146,7 +157,8 @@ class Toolbox:
         )
         refusal = F.when(F.col("request.name").isin(*self.tools), BAD_ARGUMENTS).otherwise(UNKNOWN_TOOL)
         default = self._by_source(lambda tool, part: json.dumps(part.default))
-        return lookup(wanted, self._tables.rows_for(wanted), "source", "key").withColumns(
+        table = self._tables.rows_for(wanted, [source for tool in self.tools.values() for source in tool.sources()])
+        return lookup(wanted, table, "source", "key").withColumns(
             {"status": F.nvl2("source", F.lit(OK), refusal), "value": F.coalesce("value", default)}
         )
 

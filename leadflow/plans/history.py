@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.functions.documents import computed_once
 from leadflow.functions.leads import lead_email, lead_host
 from leadflow.functions.text import fold, folded_set, host
 from leadflow.operators.frames import union_all
@@ -20,18 +21,13 @@ def company_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Such a change is a buying signal. One row per host and ``version_no``, valid from the snapshot that
     showed the change until the next change; the current one has no ``valid_to``.
     """
-    snapshots = (
-        Tables(spark, data_dir)
-        .read("company_profiles")
-        .select(
-            host("company_domain").alias("host"),
-            "profile_id",
-            F.col("fetched_at").alias("valid_from"),
-            F.struct(
-                "industry", "employee_count", folded_set("technologies_used").alias("technologies")
-            ).alias("facts"),
-        )
-        .dropna(subset=["host"])
+    technologies = folded_set("technologies_used").alias("technologies")
+    profiles = computed_once(Tables(spark, data_dir).read("company_profiles"), "host", host("company_domain"))
+    snapshots = profiles.dropna(subset=["host"]).select(
+        "host",
+        "profile_id",
+        F.col("fetched_at").alias("valid_from"),
+        F.struct("industry", "employee_count", technologies).alias("facts"),
     )
     snapshots = pinned(first_per_key(snapshots, ["host", "valid_from"], [F.desc("profile_id")]))
     versions = (
@@ -64,11 +60,8 @@ def activity_count_changes(revisions: DataFrame) -> DataFrame:
     highest = F.struct("revision", "holder")
     ordered = in_order(revisions, ["activity_id"], ["synced_at", "revision"]).scan(before=greatest_before(highest))
     moves = ordered.rows.where("before IS NULL OR revision > before.revision")
-    return (
-        moves.selectExpr(
-            "synced_at", "stack(2, holder, 1, before.holder, -1) AS (email, change)"
-        ).dropna(subset=["email"])
-    )
+    changes = moves.selectExpr("synced_at", "stack(2, holder, 1, before.holder, -1) AS (email, change)")
+    return changes.dropna(subset=["email"])
 
 
 def point_in_time_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

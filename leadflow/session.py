@@ -82,9 +82,10 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time, in the caller's job group, and return their results."""
-    with ThreadPoolExecutor(len(actions)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+    first, *others = actions
+    with ThreadPoolExecutor() as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in others]
+        return [first(), *[action.result() for action in running]]
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -52,6 +52,9 @@ class TableTopic(Topic):
             "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (delivery) "
             f"LOCATION {sql_literal(location.make_folder().path)}"
         )
+        if location.children():
+            # The deliveries may be older than the catalog.
+            location.spark.catalog.recoverPartitions(name)
         return cls(name, location)
 
     def read(self) -> DataFrame:

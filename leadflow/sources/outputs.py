@@ -50,9 +50,9 @@ class AppendTable:
         _write_whole(rows, self.location, f"delivery={delivery}")
         return True
 
-    def read(self) -> DataFrame:
-        """The deliveries so far."""
-        return _read_folders(self.location, map(self.folder_of, self.deliveries()), self._schema)
+    def read(self, *deliveries: str) -> DataFrame:
+        """These deliveries or, by default, all so far."""
+        return _read_folders(self.location, map(self.folder_of, deliveries or self.deliveries()), self._schema)
 
     def stream(self, **options: str) -> DataFrame:
         return self.location.spark.readStream.schema(self._schema).options(**options).parquet(self.location.path)

@@ -54,9 +54,8 @@ def run_over_archives(
 
 def unpacked(published: DataFrame) -> DataFrame:
     """Published messages with their text as ``payload`` and, where the status is ok, as JSON in ``doc``."""
-    return with_json(
-        published.withColumnRenamed("raw_data", "payload"), "doc", F.when(F.col("status") == OK, F.col("payload"))
-    )
+    result = F.when(F.col("status") == OK, F.col("raw_data"))
+    return with_json(published, "doc", result).withColumnRenamed("raw_data", "payload")
 
 
 def _output_of(tables: Tables, agent: Agent, table: str, output_dir: str | None) -> DataFrame:

@@ -33,9 +33,8 @@ class StreamJob(Protocol):
 
 def deliver(rows: DataFrame, order: str, deliveries: int, feed: AppendTable) -> Iterator[int]:
     """Hand rows to a feed in consecutive deliveries, pausing after each. The rows are written once."""
-    part = F.coalesce(
-        *[F.when(condition, number) for number, condition in enumerate(load_conditions(rows, order, deliveries))]
-    )
+    conditions = load_conditions(rows, order, deliveries)
+    part = F.coalesce(*[F.when(condition, number) for number, condition in enumerate(conditions)])
     staged = feed.location / f"_replay-{unique_name()}"
     rows.withColumn("part", part).write.partitionBy("part").parquet(staged.path)
     for number in range(deliveries):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadflow.agents.spec import Agent
-from leadflow.session import side_by_side
-from leadflow.sources.topics import Topic
+from leadflow.sources.topics import FolderTopic, Topic
 from leadflow.statuses import ERROR
-from leadflow.storage import Location, pinned
+from leadflow.storage import Location
 from leadflow.streaming.runtime import FOREVER, UNTIL_CAUGHT_UP, Trigger, start_stream, wait_for
 
 
@@ -43,10 +43,6 @@ class AgentRunner:
 
     def catch_up(self) -> None:
         """Work off all waiting messages and stop. Each agent runs after those that feed it."""
-        preparations = [agent.tools.prepare for agent in self._agents if agent.tools]
-        side_by_side(self._checkpoints.spark, self._run_in_order, *preparations)
-
-    def _run_in_order(self) -> None:
         order = TopologicalSorter(
             {agent: [other for other in self._agents if agent.source in other.outputs] for agent in self._agents}
         )
@@ -69,17 +65,13 @@ class AgentRunner:
     def _start(self, agent: Agent, trigger: Trigger) -> StreamingQuery:
         checkpoint = self._checkpoints / agent.name
         messages = self._topics[agent.source].stream(checkpoint)
-        return start_stream(
-            messages, lambda batch, name: self._hand_off(agent, batch, f"{agent.name}-{name}"), checkpoint, trigger
-        )
+        return start_stream(messages, partial(self._hand_off, agent), checkpoint, trigger)
 
-    def _hand_off(self, agent: Agent, batch: DataFrame, delivery: str) -> None:
+    def _hand_off(self, agent: Agent, batch: DataFrame, batch_name: str) -> None:
         if self._echo:
             batch.select("raw_data").foreach(lambda message: print(message.raw_data, flush=True))
-        results = agent.process(batch)
-        if len(agent.outputs) > 1:
-            # One inference per message, however many topics receive it.
-            results = pinned(results)
+        delivery = f"{agent.name}-{batch_name}"
+        results = agent.process(batch) if len(agent.outputs) == 1 else self._through_outbox(agent, batch, delivery)
         if agent.dead_letters:
             failed = F.col("status") == ERROR
             self._topics[agent.dead_letters].publish(results.where(failed), delivery)
@@ -87,6 +79,17 @@ class AgentRunner:
         for name in agent.handoffs:
             self._topics[name].publish(results, delivery)
 
+    def _through_outbox(self, agent: Agent, batch: DataFrame, delivery: str) -> DataFrame:
+        """Store the results before several topics get them.
+
+        That makes one inference per message, also if the job stops between two topics. A model that
+        was asked again could answer differently, and the topics would then disagree.
+        """
+        outbox = FolderTopic(self._checkpoints / agent.name / "outbox").table
+        if not outbox.folder_of(delivery).exists():
+            outbox.append(agent.process(batch), delivery)
+        return outbox.read(delivery).drop("delivery")
+
 
 def topics_of(agents: Iterable[Agent]) -> set[str]:
     return {name for agent in agents for name in (agent.source, *agent.outputs)}

@@ -24,7 +24,7 @@ from leadflow.sources.catalog import TableTopic, sql_literal
 from leadflow.sources.tables import Tables
 from leadflow.sources.topics import Topic
 from leadflow.statuses import OK, PASSTHROUGH
-from leadflow.storage import Location, RunFolder, unique_name
+from leadflow.storage import Location, output_folder, unique_name
 from leadflow.streaming.agent_jobs import unpacked
 from leadflow.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start_stream, wait_for
 
@@ -82,10 +82,10 @@ def campaign_table_job(agent: Agent) -> TableJob:
     return TableJob(f"{agent.name}-table", SCORED, CAMPAIGNS, select, {step: campaign_step(agent)})
 
 
-def _inserted_by(jobs: Sequence[TableJob], tables: Tables, archive: str) -> DataFrame:
+def _inserted_by(jobs: Sequence[TableJob], tables: Tables, archive: str, output_dir: str | None) -> DataFrame:
     """Run jobs that share their two tables over a stored topic, in a database of their own."""
     source, target = jobs[0].source, jobs[0].target
-    folder, database = RunFolder(tables.spark, "tables"), f"leadflow_{unique_name()}"
+    folder, database = output_folder(tables.spark, output_dir, "tables"), f"leadflow_{unique_name()}"
     tables.spark.sql(f"CREATE DATABASE {database} LOCATION {sql_literal(folder.path)}")
     declared = {
         source: TableTopic.declare_input(f"{database}.{source}", tables.location(archive)),
@@ -96,7 +96,7 @@ def _inserted_by(jobs: Sequence[TableJob], tables: Tables, archive: str) -> Data
 
 
 def lead_research_table_job(
-    spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.research)
+    spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.research), output_dir: str | None = None
 ) -> DataFrame:
     """Replay the incoming leads through the step ``research_lead``; one row per inserted message.
 
@@ -105,18 +105,21 @@ def lead_research_table_job(
     """
     tables = Tables(spark, data_dir)
     job = research_table_job(research_agent(model, research_tools(tables, with_person=False)))
-    return _inserted_by([job], tables, "incoming_leads").select(
+    return _inserted_by([job], tables, "incoming_leads", output_dir).select(
         "message_id", "status", text_at("doc", "context").alias("context"), "forwarded", "payload"
     )
 
 
-def lead_scoring_table_job(spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.scoring)) -> DataFrame:
+def lead_scoring_table_job(
+    spark: SparkSession, data_dir: str, model: Model = stand_in(stand_ins.scoring), output_dir: str | None = None
+) -> DataFrame:
     """Replay the researched leads through the function ``score_lead``; one row per inserted message.
 
     A message that cannot be scored is replaced by its cause (``broken_json``, ``lead_not_object`` or
     ``no_context``), and one without a form is copied. Either text is in ``forwarded``.
     """
-    return _inserted_by([scoring_table_job(spark, model)], Tables(spark, data_dir), "researched_leads").select(
+    job = scoring_table_job(spark, model)
+    return _inserted_by([job], Tables(spark, data_dir), "researched_leads", output_dir).select(
         "message_id", "status", "forwarded", lead_score().alias("score"), next_step().alias("next_step"), "payload"
     )
 
@@ -126,6 +129,7 @@ def email_campaigns_table_job(
     data_dir: str,
     outreach_model: Model = stand_in(stand_ins.outreach),
     nurture_model: Model = stand_in(stand_ins.repeated_outreach),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Replay the scored leads through both campaign steps into one table; one row per message and agent.
 
@@ -139,7 +143,7 @@ def email_campaigns_table_job(
         campaign_table_job(outreach_agent(outreach_model, tools)),
         campaign_table_job(nurture_agent(nurture_model, tools)),
     ]
-    return _inserted_by(jobs, tables, "scored_leads").select(
+    return _inserted_by(jobs, tables, "scored_leads", output_dir).select(
         "message_id",
         "agent",
         "status",

@@ -18,6 +18,7 @@ from leadflow.sources.tables import Tables
 from leadflow.sources.topics import ArchiveTopic, FolderTopic
 from leadflow.streaming.agent_jobs import lead_scoring_job
 from leadflow.streaming.runner import AgentRunner
+from leadflow.streaming.table_jobs import lead_scoring_table_job
 from tests.support import frame, lead, message, rows_of
 
 RESEARCHED_LEAD = json.dumps({"lead_data": {"name": "Ada"}, "context": "Promising."})
@@ -115,7 +116,7 @@ def test_one_call_serves_all_handoffs_and_failures_go_to_the_dead_letters(spark,
     assert call_log.prompts == ["bad", "good"]
 
 
-def test_a_crash_between_two_handoffs_neither_loses_nor_doubles_a_message(spark, shouting, topics, folder):
+def test_a_crash_between_two_handoffs_neither_loses_nor_doubles_a_message(spark, shouting, call_log, topics, folder):
     agents = [echo_agent(shouting, handoffs=["out", "audit"])]
     topics["in"].publish(frame(spark, message(1, "one")), "first")
     with pytest.raises(StreamingQueryException, match="cannot be published to"):
@@ -126,6 +127,7 @@ def test_a_crash_between_two_handoffs_neither_loses_nor_doubles_a_message(spark,
     AgentRunner(agents, topics, folder / "checkpoints").catch_up()
     for name in ("out", "audit"):
         assert sorted(rows_of(topics[name].read().select("raw_data"))) == [("ONE",), ("TWO",)]
+    assert call_log.prompts == ["one", "two"]
 
 
 def test_running_agents_pass_on_what_arrives_after_their_start(spark, shouting, topics, folder):
@@ -141,11 +143,12 @@ def test_running_agents_pass_on_what_arrives_after_their_start(spark, shouting,
     assert texts_in(topics["audit"].read()) == {1: "LIVE"}
 
 
-def test_a_job_that_is_given_its_folder_again_pays_for_nothing_twice(spark, call_log, make_tables, folder):
+@pytest.mark.parametrize("job", [lead_scoring_job, lead_scoring_table_job])
+def test_a_job_that_is_given_its_folder_again_pays_for_nothing_twice(spark, call_log, make_tables, folder, job):
     tables = make_tables(researched_leads=[message(1, RESEARCHED_LEAD)])
     model = call_log.model(lambda request: '{"score": "5"}')
     for _ in range(2):
-        assert rows_of(lead_scoring_job(spark, tables.folder, model, folder.path).select("score")) == [(5,)]
+        assert rows_of(job(spark, tables.folder, model, folder.path).select("score")) == [(5,)]
     assert len(call_log.requests) == 1
 
 

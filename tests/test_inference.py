@@ -171,7 +171,8 @@ def test_a_conversation_goes_on_until_the_model_stops_asking_or_meets_the_limit(
 
 
 @pytest.mark.parametrize(("keep_for", "builds"), [(timedelta(hours=1), 1), (timedelta(0), 5)])
-def test_lookup_tables_are_rebuilt_only_when_too_old(spark, keep_for, builds):
+def test_lookup_tables_are_rebuilt_only_when_too_old(spark, monkeypatch, keep_for, builds):
+    monkeypatch.setattr("leadflow.operators.tools._GRACE", timedelta(0))
     built = []
 
     def table():
