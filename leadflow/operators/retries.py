@@ -34,17 +34,14 @@ def predict_with_retries(
     pending = messages.select(*MESSAGE_COLUMNS)
     for attempt in range(1, max_passes + 1):
         called = predict(parsed(spread(pending, model)).withColumn("attempt", F.lit(attempt)), model, prompt)
-        called.select(
-            *MESSAGE_COLUMNS,
-            "reply",
-            "error",
-            F.when(status == OK, "data").otherwise("dead_letter").alias("output"),
-            F.when(status == OK, OK)
-            .when(status == SKIPPED, REJECTED)
-            .otherwise(RETRY if attempt < max_passes else EXHAUSTED)
-            .alias("status"),
-            F.when(status == SKIPPED, attempt - 1).otherwise(attempt).alias("attempts"),
-        ).write.partitionBy("output", "status", "attempts").mode("append").parquet(folder.path)
+        failed = RETRY if attempt < max_passes else EXHAUSTED
+        placed = {
+            "output": F.when(status == OK, "data").otherwise("dead_letter"),
+            "status": F.when(status == OK, OK).when(status == SKIPPED, REJECTED).otherwise(failed),
+            "attempts": F.when(status == SKIPPED, attempt - 1).otherwise(attempt),
+        }
+        results = called.withColumns(placed).select(*MESSAGE_COLUMNS, "reply", "error", *placed)
+        results.write.partitionBy(*placed).mode("append").parquet(folder.path)
         failures = folder / f"output=dead_letter/status={RETRY}/attempts={attempt}"
         if not failures.exists():
             break

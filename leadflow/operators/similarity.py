@@ -26,7 +26,8 @@ def within_one_edit(probes: DataFrame, known: DataFrame) -> DataFrame:
 
     def signatures(texts: DataFrame, name: str, length_changes: str) -> DataFrame:
         return (
-            texts.selectExpr(name, f"explode(array({length_changes})) AS change")
+            before_fan_out(texts, name)
+            .selectExpr(name, f"explode(array({length_changes})) AS change")
             .selectExpr(name, f"bigint(length({name}) + change) AS length")
             .where("length > 0")
             .selectExpr(

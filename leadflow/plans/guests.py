@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.documents import computed_once
@@ -18,11 +18,14 @@ from leadflow.functions.hotels import (
     wishes,
 )
 from leadflow.functions.text import clean, comma_joined, first_that_applies, words
+from leadflow.operators.frames import before_fan_out
 from leadflow.operators.joins import lookup
 from leadflow.operators.ranking import in_rank_order, newest_first, top_per_key
 from leadflow.sources.tables import Tables
 from leadflow.storage import pinned
 
+_FIRST_WORD_BUCKETS = 1024
+
 
 def _views(tables: Tables) -> DataFrame:
     """Each request with the ``hotel_id`` it names and the guest's ``wishes``."""
@@ -98,45 +101,46 @@ def guest_amenity_match(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _mentions(reviews: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The reviews, once for each ``phrase`` of their hotel that they contain. A phrase has a ``length`` in words.
+
+    Reviews are never paired with phrases. They are cut into runs of words of the wanted lengths,
+    and those meet the phrases in an equi-join. A small set of hashed first words per hotel and
+    length rules out most runs before they are built.
+    """
+
+    def bucket(word: Column) -> Column:
+        return F.pmod(F.hash(word), F.lit(_FIRST_WORD_BUCKETS))
+
+    shapes = (
+        phrases.groupBy("hotel_id", "length")
+        .agg(F.collect_set(bucket(F.substring_index("phrase", " ", 1))).alias("first_words"))
+        .groupBy("hotel_id")
+        .agg(F.collect_list(F.struct("length", "first_words")).alias("shapes"))
+    )
+    runs = (
+        computed_once(lookup(reviews, shapes, "hotel_id", how="inner"), "words", words("review_text"))
+        .selectExpr("*", "inline(shapes)")
+        .selectExpr("*", "posexplode(words) AS (start, word)")
+        .where(F.array_contains("first_words", bucket(F.col("word"))))
+        .selectExpr(*reviews.drop("review_text").columns, "array_join(slice(words, start + 1, length), ' ') AS phrase")
+    )
+    return lookup(runs, phrases, "hotel_id", "phrase", how="left_semi").distinct()
+
+
 def reviews_for_guest_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each wish of each guest, how many reviews of the viewed hotel mention it, and how they rate it.
 
-    A mention is the wish's words in a row, as whole words. A wish that nobody mentions keeps its row.
-
-    Reviews are never paired with requests. They are cut into phrases of the lengths that are wished for
-    at their hotel, and those meet the hotel's distinct wishes in an equi-join.
+    A mention is the wish's words in a row, as whole words. A wish that nobody mentions keeps its
+    row. The reviews are searched once per hotel and distinct wish, however many guests share it.
     """
     tables = Tables(spark, data_dir)
-    wished = (
-        _views(tables)
-        .dropna(subset=["hotel_id"])
-        .select("message_id", "hotel_id", F.explode("wishes").alias("amenity"))
-    )
+    wished = _views(tables).withColumn("amenity", F.explode("wishes")).drop("wishes").dropna(subset=["hotel_id"])
     wish_words = words("amenity")
     wished = pinned(wished.withColumns({"phrase": F.array_join(wish_words, " "), "length": F.size(wish_words)}))
     phrases = wished.where("length > 0").select("hotel_id", "phrase", "length").distinct()
-    lengths = phrases.groupBy("hotel_id").agg(F.collect_set("length").alias("lengths"))
-
-    length = F.col("length")
-    reviews = lookup(
-        tables.reviews("hotel_id", "reviewed_at", "rating", "review_text"), lengths, "hotel_id", how="inner"
-    )
-    review_phrases = (
-        computed_once(reviews, "words", words("review_text"))
-        .withColumn("length", F.explode("lengths"))
-        .where(F.size("words") >= length)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - length + 1)))
-        .select(
-            "hotel_id",
-            "review_id",
-            "reviewed_at",
-            "rating",
-            F.array_join(F.slice("words", F.col("start"), length), " ").alias("phrase"),
-        )
-    )
     mentions = (
-        lookup(review_phrases, phrases, "hotel_id", "phrase", how="left_semi")
-        .distinct()
+        _mentions(tables.reviews("hotel_id", "reviewed_at", "rating", "review_text"), phrases)
         .groupBy("hotel_id", "phrase")
         .agg(
             F.count("*").alias("mentions"),
@@ -175,7 +179,7 @@ def alternative_hotels(spark: SparkSession, data_dir: str, offers: int = 3) -> D
     views = pinned(_views(tables))
     tastes = lookup(views.select("hotel_id", "wishes").distinct(), hotels, "hotel_id", how="inner")
     compared = (
-        lookup(tastes, contenders, "city", "country", how="inner")
+        lookup(before_fan_out(tastes, "hotel_id", "wishes"), contenders, "city", "country", how="inner")
         .where("candidate <> hotel_id")
         .withColumns(
             {
@@ -184,9 +188,8 @@ def alternative_hotels(spark: SparkSession, data_dir: str, offers: int = 3) -> D
             }
         )
     )
-    best = top_per_key(
-        compared, ["hotel_id", "wishes"], [F.desc("wishes_met"), F.desc("shared_amenities"), *popularity], offers
-    )
+    suitability = [F.desc("wishes_met"), F.desc("shared_amenities"), *popularity]
+    best = top_per_key(compared, ["hotel_id", "wishes"], suitability, offers)
     return lookup(views, best, "hotel_id", "wishes", how="inner").selectExpr(
         "message_id", "rank AS rank_no", "candidate AS hotel_id", "wishes_met", "shared_amenities", "review_count"
     )

@@ -115,12 +115,8 @@ def multi_round_tool_loop(
     )
     tools = Toolbox([paged_crm_tool(tables, page_size=3, pages=max_tool_rounds)], REFRESH_EVERY)
     finished = with_json(converse(leads, model, prompt, tools, max_tool_rounds), "answer", F.col("reply"))
-    activities_seen = F.aggregate(
-        "tool_results",
-        F.lit(0),
-        lambda seen, result: seen
-        + F.coalesce(F.json_array_length(F.get_json_object(result, "$.page.activities")), F.lit(0)),
-    )
+    pages = F.transform("tool_results", lambda result: F.get_json_object(result, "$.page.activities"))
+    activities_seen = F.aggregate(pages, F.lit(0), lambda seen, page: seen + F.json_array_length(page))
     return finished.select(
         "message_id",
         F.coalesce(text_at("answer", "outcome"), "status").alias("outcome"),

@@ -137,15 +137,14 @@ def _figure_tools(tables: Tables) -> Toolbox:
         return text
 
     newest_posts = tables.posts().groupBy("email").agg(F.max(F.struct("posted_at", "post_id"))["post_id"])
+    review_counts = tables.reviews("hotel_id").groupBy("hotel_id").count()
     return Toolbox(
         [
             tool("get_crm", "email", fold, tables.activities().groupBy("email").count(), default=0),
             tool("get_posts", "email", fold, newest_posts),
             tool("get_profile", "company_website", host, tables.companies().select("host", "profile_id")),
             tool("get_website", "url", host, tables.home_pages().select("host", "page_id")),
-            tool(
-                "get_reviews", "hotel_id", as_given, tables.reviews("hotel_id").groupBy("hotel_id").count(), default=0
-            ),
+            tool("get_reviews", "hotel_id", as_given, review_counts, default=0),
             tool("get_amenities", "hotel_id", as_given, tables.hotels().select("hotel_id", F.size("amenities"))),
         ]
     )

@@ -11,7 +11,7 @@ from leadflow.operators.ranking import first_per_key
 from leadflow.sources.loads import in_loads
 from leadflow.sources.outputs import UpsertTable
 from leadflow.sources.tables import SCHEMAS, Tables, leads_in
-from leadflow.storage import Location, RunFolder
+from leadflow.storage import Location, RunFolder, pinned
 
 _PROFILE_FIELDS = ("name", "company_name", "job_title", "company_website")
 _DATED_TEXT = "struct<produced_at:timestamp,message_id:bigint,text:string>"
@@ -30,6 +30,8 @@ class LeadMaster:
 
     def merge(self, messages: DataFrame, load: str) -> bool:
         """Merge the leads among the messages, unless a load of that name was merged before."""
+        if load in self.table.loads():
+            return False
 
         def dated(field: str) -> Column:
             return F.struct("produced_at", "message_id", lead_field(field).alias("text"))
@@ -41,7 +43,8 @@ class LeadMaster:
             F.col("produced_at").alias("last_seen"),
             F.lit(1).alias("submissions"),
         )
-        return self.table.merge(forms.dropna(subset=["email"]), load, self._combine)
+        people = pinned(self._combine(forms.dropna(subset=["email"])))
+        return self.table.merge(people, load, self._combine)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(

@@ -109,11 +109,9 @@ def lead_source_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_outcomes(people: DataFrame, activities: DataFrame) -> DataFrame:
     """Per ``email``, whether the first deal to close after the person's ``produced_at`` was ``won``."""
     deals = activities.where(F.col("activity_type").isin("deal_won", "deal_lost"))
-    later = lookup(deals, people.select("email", "produced_at"), "email", how="inner").where(
-        "occurred_at > produced_at"
-    )
+    deals = lookup(deals, people.select("email", "produced_at"), "email", how="inner")
     first = F.min_by(F.col("activity_type") == "deal_won", F.struct("occurred_at", "activity_id"))
-    return later.groupBy("email").agg(first.alias("won"))
+    return deals.where("occurred_at > produced_at").groupBy("email").agg(first.alias("won"))
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

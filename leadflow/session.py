@@ -31,6 +31,8 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default type, this one lets a filter on a time skip parts of the written tables.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A speculative task would pay for its model calls a second time.
     "spark.speculation": "false",
     # Agents checkpoint every micro-batch; Spark removes the files once nothing refers to them.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leadflow.operators.frames import no_rows
 from leadflow.operators.joins import LARGE_TABLE_BYTES, narrowed_to
 from leadflow.operators.ranking import first_per_key
-from leadflow.storage import Location, pinned, unique_name
+from leadflow.storage import Location, unique_name
 
 _CHANGES = "changes"
 _WHOLE = "whole"
@@ -82,7 +82,7 @@ class UpsertTable:
 
     def rows_for(self, wanted: DataFrame, *keys: str) -> DataFrame:
         """The stored rows that agree with some row of ``wanted`` in these key columns."""
-        return self._current(wanted.select(*keys))
+        return self._current(wanted.select(*keys).distinct())
 
     def upsert(self, rows: DataFrame, load: str) -> bool:
         """Insert or replace rows with distinct keys; tell whether the load was new."""
@@ -97,13 +97,11 @@ class UpsertTable:
         return True
 
     def merge(self, rows: DataFrame, load: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
-        """Fold rows into the table; ``combine`` reduces any rows of its schema to one per key."""
-        changes = combine(rows)
-        applied = self.loads()
-        if applied and load not in applied:
-            changes = pinned(changes)
-            changes = combine(changes.unionByName(self.rows_for(changes, *self._keys)))
-        return self.upsert(changes, load)
+        """Fold rows into the table; ``combine`` reduces any rows of its schema to one per key.
+
+        The rows are read twice, first for their keys, so checkpoint them if they are costly to compute.
+        """
+        return self.upsert(combine(rows.unionByName(self.rows_for(rows, *self._keys))), load)
 
     def _versions(self) -> list[_Version]:
         return [_Version(*name.split(".")) for name in _partitions(self.location, "version")]

@@ -121,7 +121,7 @@ class CampaignCooldown:
         def extended(sends: Column, lead: Column) -> Column:
             return F.when(self._may_follow(sends, lead), F.array_append(sends, lead)).otherwise(sends)
 
-        people = self._last_sends.rows_for(leads.select("email").distinct(), "email")
+        people = self._last_sends.rows_for(leads, "email")
         so_far, queue = or_empty("sends").cast(f"array<{self._SEND}>"), or_empty("queue")
         after_pass = {"sends": F.aggregate(queue, so_far, extended), "has_more": F.size(queue) == self._leads_per_pass}
         still_open, settled = leads, []
@@ -189,7 +189,7 @@ class GuestSessions:
             F.struct("produced_at", "message_id").alias("last"),
             F.lit(1).alias("requests"),
         )
-        earlier = self._views.rows_for(batch.select("guest_email").distinct(), "guest_email").where("requests > 0")
+        earlier = self._views.rows_for(batch, "guest_email").where("requests > 0")
         earlier = earlier.selectExpr(
             "guest_email",
             "hotel_id",

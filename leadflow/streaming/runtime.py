@@ -60,6 +60,7 @@ def start_stream(
 
     writer = (
         rows.writeStream.foreachBatch(write_batch)
+        .queryName(checkpoint.path)
         .outputMode(mode)
         .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
