@@ -121,6 +121,13 @@ def test_keys_are_broadcast_only_up_to_their_bound(spark, events, max_keys, rema
     assert narrowed_to(events, spark.range(10), "id", max_keys=max_keys).count() == remaining
 
 
+@pytest.mark.parametrize("name", ["lead_research_job", "crm_change_merge"])
+def test_narrowing_a_large_table_to_a_batch_loses_no_match(spark, odd, monkeypatch, name):
+    for module in ("operators.tools", "sources.outputs"):
+        monkeypatch.setattr(f"leadflow.{module}.LARGE_TABLE_BYTES", 0)
+    assert_same_rows(queries()[name](spark, odd.folder), EXPECTED[name].rows(odd))
+
+
 def test_a_lookup_reads_only_its_columns_and_parses_each_message_once(spark, sample):
     with overridden(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = final_plan(crm_history_lookup(spark, sample.folder))
