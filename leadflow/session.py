@@ -91,7 +91,11 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application."""
+    """Make this package importable on the executors, once per application.
+
+    Where ``spark.sql.artifact.isolation.enabled`` is turned on, sessions do not share added files,
+    and the package has to be installed on the executors instead.
+    """
     package = Path(__file__).parent
     with _shipping:
         # A package that was loaded from an archive came with --py-files and is there already.
