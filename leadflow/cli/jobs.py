@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from leadflow.cli.options import add_trigger, broker_topic, chosen_trigger
 from leadflow.plans.master_data import CrmMirror, LeadMaster
 from leadflow.sources.tables import SCHEMAS
-from leadflow.sources.topics import EARLIEST, LATEST, FolderTopic
+from leadflow.sources.topics import ARCHIVE_OPTIONS, EARLIEST, LATEST, FolderTopic
 from leadflow.storage import Location
 from leadflow.streaming.deduplication import RedeliveryFilter
 from leadflow.streaming.lead_files import LeadFileLoader
@@ -54,7 +54,7 @@ def _run_monitor(spark: SparkSession, options: Namespace) -> None:
             raise SystemExit(f"--lateness-hours applies only to: {', '.join(_CAN_FORGET)}")
         make_job = partial(make_job, lateness=timedelta(hours=options.lateness_hours))
     streams = [
-        spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(path)
+        spark.readStream.schema(SCHEMAS[table]).options(**ARCHIVE_OPTIONS, recursiveFileLookup=True).parquet(path)
         for table, path in zip(tables, options.inputs)
     ]
     job = make_job(Location(spark, options.output))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from leadflow.operators.frames import no_rows, union_all
 from leadflow.sources.outputs import checked_name
 from leadflow.sources.tables import MESSAGE_COLUMNS, MESSAGE_SCHEMA
-from leadflow.sources.topics import DEFAULT_BYTES_PER_BATCH, EARLIEST, HEADER_SCHEMA, ArchiveTopic, Topic
+from leadflow.sources.topics import ARCHIVE_OPTIONS, EARLIEST, HEADER_SCHEMA, ArchiveTopic, Topic
 from leadflow.storage import Location
 
 _OUTPUT_SCHEMA = f"{MESSAGE_SCHEMA}, {HEADER_SCHEMA}"
@@ -66,7 +66,7 @@ class TableTopic(Topic):
         if self._location.is_file():
             # Spark streams a table by its name only if the table is a folder.
             return ArchiveTopic(self._location).stream(checkpoint)
-        reader = self._location.spark.readStream.option("maxBytesPerTrigger", DEFAULT_BYTES_PER_BATCH)
+        reader = self._location.spark.readStream.options(**ARCHIVE_OPTIONS)
         return reader.table(self.name).select(*MESSAGE_COLUMNS)
 
     def publish(self, messages: DataFrame, delivery: str) -> None:

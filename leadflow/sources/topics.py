@@ -20,6 +20,8 @@ HEADER_SCHEMA = "agent string, status string, cause string, rounds int"
 
 # Keeps a long backlog from becoming one micro-batch that commits nothing until it is all done.
 DEFAULT_BYTES_PER_BATCH = 64 << 30
+# For files that others put in place. Spark would ignore one that bears a time a week before the newest.
+ARCHIVE_OPTIONS = {"maxBytesPerTrigger": str(DEFAULT_BYTES_PER_BATCH), "maxFileAge": "36500d"}
 
 
 class Topic(ABC):
@@ -88,7 +90,7 @@ class ArchiveTopic(Topic):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = re.sub(r"[^/]+\Z", r"{\g<0>}", path)
         reader = self._location.spark.readStream.schema(MESSAGE_SCHEMA)
-        return reader.option("maxBytesPerTrigger", DEFAULT_BYTES_PER_BATCH).parquet(path).select(*MESSAGE_COLUMNS)
+        return reader.options(**ARCHIVE_OPTIONS).parquet(path).select(*MESSAGE_COLUMNS)
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         raise PermissionError(f"{self._location.path} is an archive and cannot be published to")

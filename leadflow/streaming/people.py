@@ -72,7 +72,7 @@ class LatestEvaluations:
 class CampaignCooldown:
     """Lets a campaign start only if the person's last one started at least ``wait`` earlier.
 
-    Messages must arrive in ``message_id`` order from one micro-batch to the next. Decisions are final.
+    Leads are decided as their micro-batches arrive, and within one by ``message_id``. Decisions are final.
     """
 
     _SEND = "struct<message_id:bigint,produced_at:timestamp>"
@@ -99,7 +99,9 @@ class CampaignCooldown:
             return
         leads = pinned(batch)
         people = self._sends(leads)
-        in_force = F.expr("array_max(filter(sends.message_id, id -> id <= lead.message_id))")
+        # The campaign of an earlier batch stands first, and is in force whatever its id.
+        latest_before = F.expr("try_element_at(filter(sends.message_id, id -> id <= lead.message_id), -1)")
+        in_force = F.coalesce(latest_before, F.expr("sends[0].message_id"))
         decisions = lookup(leads, people, "email").withColumn("blocked_by", F.nullif(in_force, "lead.message_id"))
         decision = F.when(F.isnull("blocked_by"), "send").otherwise("suppress").alias("decision")
         # The state is written last: a batch that is repeated starts from the same state as before.

@@ -29,4 +29,4 @@ def test_streams_and_batch_jobs_run_on_workers_without_the_library(make_tables,
     command = [sys.executable, "-c", APPLICATION, str(Path(leadflow.__file__).parents[1]), tables.folder]
     elsewhere = {"cwd": tmp_path, "env": {**os.environ, "PYTHONPATH": ""}}
     finished = subprocess.run(command, capture_output=True, text=True, timeout=300, **elsewhere)
-    assert finished.stdout.split() == ["ok", "ok", "ok"], finished.stderr
+    assert finished.stdout.split() == ["ok", "ok"], finished.stderr

@@ -102,6 +102,14 @@ def test_a_flood_from_one_person_starts_one_campaign_a_week(folder):
     assert blocked_by == {number: number // 100 * 100 if number % 100 else None for number in range(300)}
 
 
+def test_the_cooldown_holds_when_a_later_batch_has_lower_ids(folder):
+    feed, cooldown = Feed(folder, "scored_leads"), CampaignCooldown(folder)
+    for batch in ({9: NOON}, {1: NOON, 2: NOON + WEEK, 10: NOON + WEEK}):
+        leads = [lead(number, at, "Nurture", email="one@firm.example") for number, at in batch.items()]
+        wait_for([cooldown.start(feed.add(*leads))])
+    assert dict(cooldown.read().select("message_id", "blocked_by").collect()) == {9: None, 1: 9, 2: None, 10: 2}
+
+
 def test_a_late_view_bridges_two_stored_sessions(folder):
     feed, sessions = Feed(folder, "hotel_requests"), GuestSessions(folder)
     wait_for([sessions.start(feed.add(view(1, minutes(0), "A"), view(2, minutes(60), "B")))])

@@ -1,5 +1,7 @@
 """The jobs that keep tables over several runs: backfill, master data and file loads. All leads are made up."""
 
+import os
+import time
 from datetime import timedelta
 
 import pytest
@@ -67,8 +69,11 @@ def test_every_exported_line_lands_once_in_the_table_or_the_quarantine(folder, t
         "late.txt": ['4\t{"lead_data": {}}', '5\t{"lead_data": null}'],
     }
     loader = LeadFileLoader(folder / "loaded")
-    for name, lines in files.items():
+    for months_old, (name, lines) in enumerate(files.items()):
         (day / name).write_text("\n".join(lines))
+        # A file that is copied in late may still bear the time of its export.
+        exported_at = time.time() - timedelta(days=30 * months_old).total_seconds()
+        os.utime(day / name, (exported_at, exported_at))
         wait_for(loader.start(folder / "export"))
 
     leads = loader.leads().select("message_id", "name", "email", "produced_on")
