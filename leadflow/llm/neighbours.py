@@ -9,6 +9,7 @@ broadcast but the number of shards per range of norms, and copies of one vector
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -85,7 +86,7 @@ class PrefixForest:
             level[rising] -= 1
         return starts.T, ends.T
 
-    def candidates(self, queries: np.ndarray, bucket_size: int):
+    def candidates(self, queries: np.ndarray, bucket_size: int) -> Iterator[np.ndarray]:
         """For one query after the other, the sorted rows that share a long prefix with it in some tree."""
         for some in _row_chunks(len(queries)):
             for starts, ends in zip(*self._ascend(self._hash_strings(queries[some]), bucket_size)):
@@ -111,20 +112,22 @@ def nearest_neighbours(
     # One row per length and range of norms, of which doubles have under 8,000.
     layout = indexed.groupBy("length", "norms").agg(F.ceil(F.count("*") / settings.shard_rows).alias("shards"))
 
-    cell = ["length", "norms", "shard", "block"]
+    cell = F.struct("length", "norms", "shard", "block")
     shards = indexed.join(F.broadcast(layout), ["length", "norms"]).selectExpr(
         "*", "pmod(xxhash64(vec_id), shards) AS shard", f"explode(sequence(0L, {blocks - 1})) AS block"
     )
     visits = asked.drop("norms").join(F.broadcast(layout), "length").selectExpr(
         "*", "explode(sequence(0L, shards - 1)) AS shard", f"pmod(xxhash64(vec_id), {blocks}) AS block"
     )
-    shards, visits = (before_fan_out(side.select(*cell, "vec_id", "vector"), *cell) for side in (shards, visits))
+    shards, visits = (
+        before_fan_out(side.select(cell.alias("cell"), "vec_id", "vector"), "cell").groupBy(F.col("cell"))
+        for side in (shards, visits)
+    )
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search(shard.sort_by("vec_id"), block, count, settings)
 
-    found = shards.groupBy(*cell).cogroup(visits.groupBy(*cell))
-    found = found.applyInArrow(search, "query_id long, vec_id long, score double")
+    found = shards.cogroup(visits).applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
@@ -164,5 +167,5 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _row_chunks(count: int):
+def _row_chunks(count: int) -> Iterator[slice]:
     return chunks(np.ones(count, np.int64), _ROWS_AT_ONCE)
