@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from leadflow.llm.bpe import RankedVocabulary
 from leadflow.llm.documents import labelled_sample
 from leadflow.llm.quality import NgramRatio
+from leadflow.llm.random_forest import RandomForest
+from leadflow.llm.secret_scan import fit_secret_forest
+from leadflow.llm.starter_findings import starter_findings
 from leadflow.llm.tokens import LibraryEncoder, read_vocabulary
+from leadflow.llm.toxicity import ToxicityModel
 from leadflow.session import prepare
 from leadflow.storage import Location
 
@@ -36,6 +40,16 @@ class Corpus:
         good = self.read("labels").where("quality = 1")
         return NgramRatio.fit(labelled_sample(self.read("documents"), good, "quality", max_trusted), raw)
 
+    def toxicity_model(self, trains: Column, max_labelled: int = 20_000) -> ToxicityModel:
+        """A model from up to ``max_labelled`` documents whose rows of ``labels`` meet a condition."""
+        labels = self.read("labels").where(trains)
+        return ToxicityModel.fit(labelled_sample(self.read("documents"), labels, "toxic", max_labelled))
+
+    def secret_forest(self) -> RandomForest:
+        """A forest from the reviewed ``findings``, if the folder has that table, and else from the starter set."""
+        is_reviewed = (self._folder / "findings.parquet").exists()
+        return fit_secret_forest(self.read("findings") if is_reviewed else starter_findings(self._spark))
+
     def packing_encoder(self) -> LibraryEncoder:
         return LibraryEncoder(read_vocabulary(self._spark, "byte_bpe_50k.json", self._tokenizer_dir))
 

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from leadflow.llm import bpe
 from leadflow.llm.corpus import END_ID, Corpus
 from leadflow.llm.documents import text_bytes
+from leadflow.llm.expressions import words_of
+from leadflow.llm.minhash import MinHash, near_duplicate_groups
 from leadflow.llm.neighbours import nearest_neighbours
 from leadflow.llm.packing import pack_sequences
 from leadflow.llm.quality import judge_quality
+from leadflow.llm.secret_scan import scan_secrets
 from leadflow.llm.sharding import assign_shards, record_size
+from leadflow.llm.substring_dedup import remove_repeats
+from leadflow.llm.suffix_dedup import remove_duplicate_spans
 from leadflow.llm.tokens import token_count
+from leadflow.llm.toxicity import score_toxicity
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +65,43 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without all strings of 200 bytes that occur twice in the corpus."""
+    return remove_duplicate_spans(Corpus(spark, data_dir).read("documents")).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(remaining, 256) AS kept_sha256"
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 20 words that occurred earlier in the corpus."""
+    kept_words = F.concat_ws(" ", words_of(F.col("text")))
+    return remove_repeats(Corpus(spark, data_dir).read("documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, at a similarity of 0.8 between sets of four-word shingles."""
+    return near_duplicate_groups(Corpus(spark, data_dir).read("documents"), MinHash(shingle_words=4))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. A quarter of the ids is ``held_out`` of training, to measure accuracy on."""
+    corpus = Corpus(spark, data_dir)
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    scored = score_toxicity(corpus.read("documents"), corpus.toxicity_model(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.3D) AS predicted"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's candidates, the spans of those that are secrets, and a digest of its redacted text."""
+    corpus = Corpus(spark, data_dir)
+    return scan_secrets(corpus.read("documents"), corpus.secret_forest(), F.col("source")).select(
+        "doc_id",
+        "n_candidates",
+        F.size("secrets").cast("long").alias("n_secrets"),
+        "secrets",
+        F.sha2(text_bytes(), 256).alias("redacted_sha256"),
+    )
