@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.agents import prompts
@@ -19,7 +19,15 @@ from leadflow.agents.prompts import DEFAULT_PRODUCT, Wording
 from leadflow.agents.spec import Agent, OnError
 from leadflow.agents.tools import DECLARED_TOOLS
 from leadflow.functions.documents import child, is_text, json_object, json_text, with_text_field
-from leadflow.functions.leads import ENGAGE, NURTURE, campaign_obstacle, next_step, research_obstacle, scoring_obstacle
+from leadflow.functions.leads import (
+    ENGAGE,
+    NURTURE,
+    campaign_obstacle,
+    lead_email,
+    next_step,
+    research_obstacle,
+    scoring_obstacle,
+)
 from leadflow.functions.text import fill
 from leadflow.models.base import SCORING_TIMEOUT_SECONDS, LeadModels, Model
 from leadflow.operators.tools import Toolbox
@@ -117,6 +125,21 @@ def _campaign_agent(name: str, model: Model, tools: Toolbox, product: str, wordi
     )
 
 
+def honouring_opt_outs(agent: Agent) -> Agent:
+    """A campaign agent that passes over people whom the CRM shows as unsubscribed, without asking the model.
+
+    The rule reads the agent's own CRM tool, so it learns of an opt-out when that is next refreshed.
+    """
+
+    def still_subscribed(leads: DataFrame) -> DataFrame:
+        has_opted_out = F.get_json_object("value", "$.unsubscribed").eqNullSafe("true")
+        return agent.tools.with_value(leads, "get_crm.history", lead_email()).where(~has_opted_out).drop("value")
+
+    if agent.tools is None or "get_crm" not in agent.tools.tools:
+        raise ValueError(f"agent {agent.name!r} has no CRM tool to find opt-outs in")
+    return replace(agent, gate=still_subscribed)
+
+
 def scored_record() -> Column:
     """A scored lead, from the lead in ``doc`` and the model's ``answer``."""
     return json_object(lead_data=child("doc", "lead_data"), lead_evaluation=F.col("answer"))

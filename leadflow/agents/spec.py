@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from leadflow.functions.documents import with_json
 from leadflow.models.base import Model
 from leadflow.operators.conversation import predict_with_tools
+from leadflow.operators.frames import union_all
 from leadflow.operators.inference import predict, spread
 from leadflow.operators.tools import Toolbox
 from leadflow.sources.outputs import checked_name
 from leadflow.sources.tables import MESSAGE_COLUMNS, parsed
 from leadflow.statuses import DECLINED, ERROR, OK, PASSTHROUGH
+from leadflow.storage import pinned
 
 NO_TEXT = "no_text"
 REPLY_NOT_JSON = "reply_not_json"
@@ -28,13 +30,21 @@ class OnError(Enum):
     ORIGINAL = "original"
     FAILED = "failed"
     CAUSE = "cause"
+    CODE = "code"
 
     def text(self) -> Column:
-        """The message untouched, the word ``failed``, or the cause of the error."""
+        """The message untouched, the word ``failed``, the cause of the error, or that cause without its details."""
         if self is OnError.FAILED:
             return F.lit("failed")
+        if self is OnError.ORIGINAL:
+            return F.col("raw_data")
         # A message without text stays without text.
-        return F.col("raw_data") if self is OnError.ORIGINAL else F.nullif("cause", F.lit(NO_TEXT))
+        return F.nullif(cause_code() if self is OnError.CODE else "cause", F.lit(NO_TEXT))
+
+
+def cause_code() -> Column:
+    """The ``cause`` of an error up to its details, which follow a colon."""
+    return F.substring_index("cause", ":", 1)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -45,8 +55,10 @@ class Agent:
 
     Attributes:
         takes: Which messages the agent takes at all; the others leave no trace. By default all.
+        declines_others: Whether those others yield empty text instead, with the status ``declined``.
+        gate: Of the messages taken, returns those that may go on, for rules that need other tables.
         obstacle: Why a message does not reach the model; null if it does. ``passthrough`` forwards
-            it untouched, ``declined`` yields empty text, and anything else is the cause of an error.
+            it untouched, and anything else is the cause of an error.
         prompt: What the model is asked.
         repeat_prompt: Whether the prompt is put again after the tool results.
         payload: What is published, from the ``reply`` text and, if ``replies_json``, from that text
@@ -66,6 +78,8 @@ class Agent:
     repeat_prompt: bool = False
     reads_json: bool = False
     takes: Column | None = None
+    declines_others: bool = False
+    gate: Callable[[DataFrame], DataFrame] | None = None
     obstacle: Column | None = None
     replies_json: bool = False
     repairs_replies: bool = False
@@ -79,39 +93,63 @@ class Agent:
             raise ValueError(f"agent {self.name!r} needs a list of handoff topics")
         if len({self.source, *self.outputs}) <= len(self.outputs):
             raise ValueError(f"agent {self.name!r} names a topic twice")
+        if self.declines_others and self.takes is None:
+            raise ValueError(f"agent {self.name!r} takes all messages, so it has none to decline")
 
     @property
     def outputs(self) -> list[str]:
         return [*self.handoffs, self.dead_letters] if self.dead_letters else list(self.handoffs)
 
-    def process(self, messages: DataFrame) -> DataFrame:
+    @property
+    def rounds(self) -> int:
+        """The calls that one message takes."""
+        return 1 if self.tools is None else 2
+
+    @property
+    def batch_size(self) -> int:
+        """The messages that one micro-batch should hold."""
+        return max(1, self.model.calls_per_batch // self.rounds)
+
+    def process(self, messages: DataFrame, logged: bool = False, settled: bool = False) -> DataFrame:
         """The messages to publish for a batch, each with its ``agent``, ``status``, ``cause`` and ``rounds``.
 
-        The model is called when the result is computed, so write it once.
+        If ``logged``, each also has its ``calls``. The model is called whenever the result is computed,
+        so write it once, or have it ``settled``: computed now and kept in the shared folder.
         """
-        rows = spread(messages.select(*MESSAGE_COLUMNS), self.model)
-        if self.reads_json:
-            rows = parsed(rows)
-        if self.takes is not None:
-            rows = rows.where(self.takes)
+        rows = messages.select(*MESSAGE_COLUMNS)
+        if self.takes is None and self.gate is None:
+            taken = self._read(spread(rows, self.model))
+        else:
+            # Routing comes first, so that only this agent's messages are counted and shuffled.
+            taken = self._read(rows) if self.takes is None else self._read(rows).where(self.takes)
+            taken = spread(self.gate(taken) if self.gate else taken, self.model)
         no_text = F.when(F.isnull("raw_data"), NO_TEXT)
-        rows = rows.withColumn("obstacle", no_text if self.obstacle is None else self.obstacle)
-        return self._published(self._answered(rows))
+        taken = taken.withColumn("obstacle", no_text if self.obstacle is None else self.obstacle)
+        results = self._published(self._answered(taken, logged), ["calls"] if logged else [])
+        results = pinned(results) if settled else results
+        return union_all([results, self._declined(rows)]) if self.declines_others else results
+
+    def _read(self, rows: DataFrame) -> DataFrame:
+        return parsed(rows) if self.reads_json else rows
+
+    def _declined(self, rows: DataFrame) -> DataFrame:
+        others = self._read(rows).where(~self.takes.eqNullSafe(True)).select("message_id", "produced_at")
+        return others.withColumns({"raw_data": F.lit(""), "agent": F.lit(self.name), "status": F.lit(DECLINED)})
 
-    def _answered(self, rows: DataFrame) -> DataFrame:
+    def _answered(self, rows: DataFrame, logged: bool) -> DataFrame:
         model = replace(self.model, system=self.system)
         prompt = F.when(F.isnull("obstacle"), self.prompt)
         if self.tools is None:
-            return predict(rows, model, prompt)
-        return predict_with_tools(rows, model, prompt, self.tools, self.repeat_prompt)
+            return predict(rows, model, prompt, logged)
+        return predict_with_tools(rows, model, prompt, self.tools, self.repeat_prompt, logged)
 
-    def _published(self, rows: DataFrame) -> DataFrame:
+    def _published(self, rows: DataFrame, extra_columns: list[str]) -> DataFrame:
         obstacle, status = F.col("obstacle"), F.col("status")
         no_reply = F.when(F.isnull("reply"), "no_prompt")
         if self.replies_json:
             rows = with_json(rows, "answer", F.col("reply"), self.repairs_replies)
             no_reply = no_reply.when(F.isnull("answer"), REPLY_NOT_JSON)
-        harmless = obstacle.isin(PASSTHROUGH, DECLINED)
+        harmless = obstacle == PASSTHROUGH
         cause = F.coalesce(obstacle, "error", no_reply)
         rows = rows.withColumns(
             {
@@ -122,10 +160,9 @@ class Agent:
         text = (
             F.when(status == OK, F.col("reply") if self.payload is None else self.payload)
             .when(status == PASSTHROUGH, F.col("raw_data"))
-            .when(status == DECLINED, "")
             .otherwise((OnError.ORIGINAL if self.dead_letters else self.on_error).text())
         )
-        rounds = F.when(status == OK, 1 if self.tools is None else 2)
+        rounds = F.when(status == OK, self.rounds)
         return rows.withColumns({"raw_data": text, "agent": F.lit(self.name), "rounds": rounds}).select(
-            *MESSAGE_COLUMNS, "agent", "status", "cause", "rounds"
+            *MESSAGE_COLUMNS, "agent", "status", "cause", "rounds", *extra_columns
         )

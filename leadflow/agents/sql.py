@@ -5,32 +5,40 @@ Scoring needs nothing but the message, so it is a scalar function from text to t
     SELECT score_lead(raw_data) FROM researched_leads
 
 A step with tools joins other tables between its two model rounds, which no scalar function can do.
-It is registered as a relation over its input instead, with one result for each message::
+:class:`SqlSteps` offers every step as a table function instead, with one result for each message::
 
-    SELECT raw_data FROM write_nurture WHERE raw_data <> ''
+    SELECT raw_data FROM write_nurture(TABLE(SELECT * FROM scored_leads)) WHERE raw_data <> ''
 
 In SQL a failure shows as a short text in place of the result.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.agents import prompts
-from leadflow.agents.leads import ROUTES
+from leadflow.agents.leads import ROUTES, LeadChain
 from leadflow.agents.prompts import DEFAULT_PRODUCT, Wording
 from leadflow.agents.spec import REPLY_NOT_JSON, Agent, OnError
 from leadflow.functions.documents import LEADING_SCALAR, ONLY_WHITE_SPACE, has_key
 from leadflow.functions.leads import next_step, research_obstacle
-from leadflow.functions.text import KEEP_PRINTABLE_ASCII, first_that_applies, format_pattern
+from leadflow.functions.text import KEEP_PRINTABLE_ASCII, format_pattern
 from leadflow.models.base import SCORING_TIMEOUT_SECONDS, Model
 from leadflow.operators.inference import RESPONSE_TYPE, model_function
 from leadflow.session import prepare
 from leadflow.sources.catalog import sql_literal, sql_name
-from leadflow.statuses import DECLINED
+from leadflow.storage import pinned, unique_name
+
+# The parts of a statement that decide where a table argument ends: quoted text, comments, calls and brackets.
+_LANDMARK = re.compile(
+    r"""(?is)'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
+    r"|(?P<opens>(?:\b(?P<function>\w+)\s*(?=\(\s*TABLE\b))?\()|(?P<closes>\))"
+)
 
 
 def _define(spark: SparkSession, signature: str, body: str) -> None:
@@ -118,12 +126,56 @@ def register_scoring(
     _define(spark, f"{name}(raw_data STRING)", f"{name}_result(raw_data).payload")
 
 
-def register_step(spark: SparkSession, name: str, agent: Agent, table: str) -> None:
-    """Make the agent's results for the messages of ``table`` selectable as the view ``name``.
+def register_step(spark: SparkSession, name: str, agent: Agent, messages: DataFrame | str) -> None:
+    """Run the agent over messages, or a table of them, and name its stored results as the view ``name``.
+
+    Reading the view makes no call. Only ``raw_data`` is needed; without a ``message_id``, rows are numbered.
+    """
+    messages = spark.table(messages) if isinstance(messages, str) else messages
+    defaults = {"message_id": F.monotonically_increasing_id(), "produced_at": F.current_timestamp()}
+    missing = {column: value for column, value in defaults.items() if column not in messages.columns}
+    messages = pinned(messages.withColumns(missing)) if missing else messages
+    agent.process(messages, settled=True).createOrReplaceTempView(sql_name(name))
+
+
+class SqlSteps:
+    """Runs statements in which agents are table functions: ``name(TABLE(input))``, for a table or any query.
 
-    The first model round runs now and the second when the view is read, so insert from it once.
+    Each call is carried out first, from the inside out, and the statement then reads its stored results. So an
+    input can be another call or any table or view, but not a ``WITH`` clause from outside the call.
     """
-    agent.process(spark.table(table)).createOrReplaceTempView(sql_name(name))
+
+    def __init__(self, spark: SparkSession, steps: Mapping[str, Agent]):
+        self._spark = prepare(spark)
+        self._steps = {name.lower(): agent for name, agent in steps.items()}
+
+    def sql(self, statement: str) -> DataFrame:
+        still_open = []
+        for landmark in _LANDMARK.finditer(statement):
+            if landmark["opens"]:
+                still_open.append(landmark)
+            elif landmark["closes"] and still_open:
+                call = still_open.pop()
+                if agent := self._steps.get((call["function"] or "").lower()):
+                    view = f"{call['function']}_{unique_name()}"
+                    argument = statement[call.end() : landmark.start()].lstrip()[len("TABLE") :]
+                    register_step(self._spark, view, agent, self._spark.sql(f"SELECT * FROM {argument}"))
+                    return self.sql(f"{statement[: call.start()]}{view} {statement[landmark.end() :]}")
+        return self._spark.sql(statement)
+
+
+def lead_steps(spark: SparkSession, chain: LeadChain) -> SqlSteps:
+    """The lead agents as ``research_lead``, ``score_lead``, ``write_outreach`` and ``write_nurture``."""
+    register_text_functions(spark)
+    return SqlSteps(
+        spark,
+        {
+            "research_lead": research_step(chain.research),
+            "score_lead": replace(chain.scoring, on_error=OnError.CAUSE),
+            "write_outreach": campaign_step(chain.outreach),
+            "write_nurture": campaign_step(chain.nurture),
+        },
+    )
 
 
 def research_step(agent: Agent) -> Agent:
@@ -133,10 +185,6 @@ def research_step(agent: Agent) -> Agent:
 
 def campaign_step(agent: Agent) -> Agent:
     """Outreach or nurture as SQL users get it: a result for every message, empty for another route."""
-    routing = first_that_applies(
-        {
-            "no_next_step": ~has_key("doc", "lead_evaluation.next_step"),
-            DECLINED: ~next_step().eqNullSafe(ROUTES[agent.name]),
-        }
-    )
-    return replace(agent, takes=None, obstacle=F.coalesce(research_obstacle(), routing), on_error=OnError.CAUSE)
+    obstacle = F.coalesce(research_obstacle(), F.when(~has_key("doc", "lead_evaluation.next_step"), "no_next_step"))
+    takes = obstacle.isNotNull() | next_step().eqNullSafe(ROUTES[agent.name])
+    return replace(agent, takes=takes, declines_others=True, obstacle=obstacle, on_error=OnError.CAUSE)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.documents import json_text, text_at
 from leadflow.functions.leads import company_host
-from leadflow.functions.text import fold, host
-from leadflow.operators.ranking import in_rank_order, newest_first, top_per_key
+from leadflow.functions.text import fold, host, non_empty
+from leadflow.operators.ordered import following, in_order, running_total
+from leadflow.operators.ranking import in_rank_order
 from leadflow.operators.tools import Lookup, Tool, Toolbox
 from leadflow.sources.summaries import crm_history, recent_posts, review_summary
 from leadflow.sources.tables import Tables
+from leadflow.storage import pinned
 
 # The parameters of each tool, and the tools that each agent declares.
 _LEAD_PARAMETERS = ("email", "company_website", "company_name", "job_title", "name")
@@ -53,7 +55,7 @@ def by_company(arguments: Column) -> Column:
 
 
 def by_hotel(arguments: Column) -> Column:
-    return text_at(arguments, "hotel_id")
+    return non_empty(text_at(arguments, "hotel_id"))
 
 
 def documents(rows: DataFrame, key: str, value: str | None = None) -> DataFrame:
@@ -73,31 +75,32 @@ def crm_tool(tables: Tables) -> Tool:
     )
 
 
-def paged_crm_tool(tables: Tables, page_size: int, pages: int) -> Tool:
-    """A person's activities, newest first. Each page names the ``next_page``, or null at the end.
+def paged_crm_tool(tables: Tables, page_size: int) -> Tool:
+    """All of a person's activities, newest first. Each page names the ``next_page``, or null at the end.
 
-    A model learns of a page from the one before, so in ``pages`` rounds it can reach no further
-    than that many. Only those are prepared, which keeps a very long history out of any one task.
+    A very long history is numbered in slices and grouped by page, so it never meets in one task.
     """
 
     def table() -> DataFrame:
-        # One activity beyond the last page tells whether more remain.
-        reachable = top_per_key(
-            tables.activities().dropna(subset=["email"]),
-            ["email"],
-            newest_first("occurred_at", "activity_id"),
-            page_size * pages + 1,
+        activities = (
+            tables.activities()
+            .dropna(subset=["email"])
+            .selectExpr(
+                "email",
+                "struct(occurred_at IS NULL, -unix_micros(occurred_at), ~activity_id) AS age",
+                "struct(activity_id, activity_type, occurred_at, note) AS activity",
+            )
+        )
+        numbered = in_order(pinned(activities), ["email"], ["age"]).scan(
+            rank=running_total(F.lit(1)), next=following(F.lit(True))
+        )
+        page = F.expr(f"(rank - 1) div {page_size:d} + 1").alias("page")
+        pages = numbered.rows.groupBy("email", page).agg(
+            in_rank_order("activity").alias("activities"), F.expr("every(next IS NOT NULL) AS goes_on")
         )
-        history, page = F.col("history"), F.col("page")
         return documents(
-            reachable.groupBy("email")
-            .agg(in_rank_order(F.struct("activity_id", "activity_type", "occurred_at", "note")).alias("history"))
-            .withColumn("page", F.explode(F.sequence(F.lit(1), F.lit(pages))))
-            .where(F.size(history) > (page - 1) * page_size)
-            .select(
-                F.concat_ws(" ", page, "email").alias("key"),
-                F.slice(history, (page - 1) * page_size + 1, page_size).alias("activities"),
-                F.when(F.size(history) > page * page_size, (page + 1).cast("string")).alias("next_page"),
+            pages.selectExpr(
+                "concat_ws(' ', page, email) AS key", "activities", "if(goes_on, string(page + 1), NULL) AS next_page"
             ),
             "key",
         )

@@ -1,4 +1,4 @@
-"""The commands that run agents: as streams, between SQL tables, or over the history."""
+"""The commands that run agents: as streams, from SQL, or over the history."""
 
 from __future__ import annotations
 
@@ -7,24 +7,35 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import cache
 
 from pyspark.sql import SparkSession
 
 from leadflow.agents.hotels import hotel_agent
-from leadflow.agents.leads import INCOMING, LeadChain, nurture_agent, outreach_agent, research_agent, scoring_agent
+from leadflow.agents.leads import (
+    INCOMING,
+    ROUTES,
+    LeadChain,
+    honouring_opt_outs,
+    nurture_agent,
+    outreach_agent,
+    research_agent,
+    scoring_agent,
+)
 from leadflow.agents.prompts import DEFAULT_PRODUCT
 from leadflow.agents.spec import Agent
-from leadflow.agents.tools import campaign_tools, hotel_tools, research_tools
+from leadflow.agents.sql import lead_steps
+from leadflow.agents.tools import DECLARED_TOOLS, campaign_tools, hotel_tools, research_tools
 from leadflow.cli.options import add_model, add_tables, add_trigger, broker_topic, chosen_model, chosen_trigger
 from leadflow.models import stand_ins
 from leadflow.models.base import Model
 from leadflow.models.stand_ins import stand_in
 from leadflow.plans.backfill import Backfill
+from leadflow.plans.campaigns import run_campaigns
+from leadflow.sources.call_log import CallLog
 from leadflow.sources.catalog import TableTopic
 from leadflow.sources.tables import Tables
 from leadflow.sources.topics import EARLIEST, LATEST, FolderTopic, Topic
-from leadflow.storage import Location
+from leadflow.storage import Location, unique_name
 from leadflow.streaming.runner import AgentRunner, topics_of
 from leadflow.streaming.runtime import wait_for
 from leadflow.streaming.table_jobs import campaign_table_job, research_table_job, scoring_table_job
@@ -45,16 +56,31 @@ def _add_agent_options(command: ArgumentParser) -> None:
     command.add_argument("--product", default=DEFAULT_PRODUCT, help="what is being sold, for the prompts")
 
 
-def _add_stream_options(command: ArgumentParser) -> None:
+def _add_opt_outs(command: ArgumentParser) -> None:
+    command.add_argument("--honour-opt-outs", action="store_true", help="write no campaign for people who unsubscribed")
+
+
+def _add_topic_options(command: ArgumentParser) -> None:
     _add_agent_options(command)
+    _add_opt_outs(command)
     place = command.add_mutually_exclusive_group(required=True)
     place.add_argument("--topics", help="folder with one subfolder per topic")
     place.add_argument("--broker", metavar="PROPERTIES", help="client properties file of a Kafka broker")
     command.add_argument("--producer-properties", help="other client properties for writing")
+
+
+def _add_stream_options(command: ArgumentParser) -> None:
+    _add_topic_options(command)
     command.add_argument("--checkpoints", required=True, help="folder for the positions of the streams")
     add_trigger(command)
 
 
+def _topic(spark: SparkSession, options: Namespace, name: str, start: str | None = None) -> Topic:
+    if options.broker:
+        return broker_topic(spark, options, name, start or LATEST)
+    return FolderTopic(Location(spark, options.topics) / name, start or EARLIEST)
+
+
 def _model(options: Namespace, agent: str) -> Model:
     model = stand_in(_STAND_INS[agent]) if options.stand_in else chosen_model(options, agent)
     if model is None:
@@ -64,19 +90,20 @@ def _model(options: Namespace, agent: str) -> Model:
 
 def _agents(options: Namespace, tables: Tables, names: Sequence[str]) -> list[Agent]:
     """Built-in agents by name, ``chain`` for the four lead agents, or ``module:function`` for one's own."""
-    shared_tools = cache(lambda: campaign_tools(tables))
+    names = [part for name in names for part in (_LEAD_AGENTS if name == "chain" else [name])]
+    # All lead agents of one command share one copy of the lookup tables.
+    tools = campaign_tools(tables) if ROUTES.keys() & names else research_tools(tables)
+    gated = honouring_opt_outs if getattr(options, "honour_opt_outs", False) else lambda agent: agent
     built_in = {
-        "research": lambda model: research_agent(model, research_tools(tables), options.product),
+        "research": lambda model: research_agent(model, tools.only(*DECLARED_TOOLS["research"]), options.product),
         "scoring": lambda model: scoring_agent(model, options.product),
-        "outreach": lambda model: outreach_agent(model, shared_tools(), options.product),
-        "nurture": lambda model: nurture_agent(model, shared_tools(), options.product),
+        "outreach": lambda model: gated(outreach_agent(model, tools, options.product)),
+        "nurture": lambda model: gated(nurture_agent(model, tools, options.product)),
         "hotel": lambda model: hotel_agent(model, hotel_tools(tables)),
     }
     agents = []
     for name in names:
-        if name == "chain":
-            agents += _agents(options, tables, _LEAD_AGENTS)
-        elif name in built_in:
+        if name in built_in:
             agents.append(built_in[name](_model(options, name)))
         elif ":" in name:
             agents += pkgutil.resolve_name(name)(tables)
@@ -93,6 +120,7 @@ def _declare_agents(command: ArgumentParser) -> None:
     command.add_argument("--dead-letters", metavar="TOPIC", help="send failed messages here instead of onward")
     command.add_argument("--repair-replies", action="store_true", help="accept JSON inside a code fence or prose")
     command.add_argument("--echo", action="store_true", help="print every message that is received")
+    command.add_argument("--call-log", metavar="FOLDER", help="append every call to this folder's model_calls")
 
 
 def _run_agents(spark: SparkSession, options: Namespace) -> None:
@@ -102,14 +130,9 @@ def _run_agents(spark: SparkSession, options: Namespace) -> None:
         agents = [replace(agent, dead_letters=options.dead_letters) for agent in agents]
     if options.repair_replies:
         agents = [replace(agent, repairs_replies=True) for agent in agents]
-
-    def topic(name: str) -> Topic:
-        if options.broker:
-            return broker_topic(spark, options, name, options.start or LATEST)
-        return FolderTopic(Location(spark, options.topics) / name, options.start or EARLIEST)
-
-    topics = {name: topic(name) for name in topics_of(agents)}
-    runner = AgentRunner(agents, topics, Location(spark, options.checkpoints), options.echo)
+    topics = {name: _topic(spark, options, name, options.start) for name in topics_of(agents)}
+    call_log = CallLog(Location(spark, options.call_log)) if options.call_log else None
+    runner = AgentRunner(agents, topics, Location(spark, options.checkpoints), options.echo, call_log)
     if options.once:
         runner.catch_up()
     else:
@@ -131,7 +154,9 @@ def _run_table_job(spark: SparkSession, options: Namespace) -> None:
 
     def declared(name: str) -> Topic:
         if options.broker:
-            return broker_topic(spark, options, name, EARLIEST)
+            topic = broker_topic(spark, options, name, EARLIEST)
+            topic.name_in_sql(name)
+            return topic
         declare = TableTopic.declare_input if name == INCOMING else TableTopic.declare_output
         return declare(name, Location(spark, options.topics) / name)
 
@@ -139,6 +164,41 @@ def _run_table_job(spark: SparkSession, options: Namespace) -> None:
     wait_for([job.start(tables, Location(spark, options.checkpoints), chosen_trigger(options))])
 
 
+def _declare_sql(command: ArgumentParser) -> None:
+    command.add_argument("query", help="a SELECT, in which a step is called as research_lead(TABLE(input))")
+    command.add_argument("--read", nargs="+", default=[], metavar="TOPIC", help="topics that the query names")
+    command.add_argument("--insert-into", metavar="TOPIC", help="publish the result's messages instead of showing them")
+    _add_topic_options(command)
+
+
+def _run_sql(spark: SparkSession, options: Namespace) -> None:
+    """Run one query over tables and topics, with the lead steps as table functions."""
+    tables = Tables(spark, options.tables)
+    tables.name_in_sql()
+    for name in options.read:
+        _topic(spark, options, name).name_in_sql(name)
+    result = lead_steps(spark, LeadChain(*_agents(options, tables, _LEAD_AGENTS))).sql(options.query)
+    if options.insert_into:
+        _topic(spark, options, options.insert_into).publish(result, f"sql-{unique_name()}")
+    else:
+        result.show()
+
+
+def _declare_campaigns(command: ArgumentParser) -> None:
+    command.add_argument("query", help="a SELECT over the tables that gives each lead's JSON as raw_data")
+    command.add_argument("--output", required=True, help="new folder for the results")
+    _add_agent_options(command)
+    _add_opt_outs(command)
+
+
+def _run_campaigns(spark: SparkSession, options: Namespace) -> None:
+    """Research, score and write to the leads of a query."""
+    tables = Tables(spark, options.tables)
+    tables.name_in_sql()
+    chain = LeadChain(*_agents(options, tables, _LEAD_AGENTS))
+    run_campaigns(spark, options.query, chain, "campaigns", Location(spark, options.output)).show()
+
+
 def _declare_backfill(command: ArgumentParser) -> None:
     _add_agent_options(command)
     command.add_argument("--output", required=True, help="folder of the daily tables")
@@ -157,5 +217,7 @@ def _run_backfill(spark: SparkSession, options: Namespace) -> None:
 COMMANDS = {
     "agents": (_declare_agents, _run_agents),
     "table-job": (_declare_table_job, _run_table_job),
+    "sql": (_declare_sql, _run_sql),
+    "campaigns": (_declare_campaigns, _run_campaigns),
     "backfill": (_declare_backfill, _run_backfill),
 }

@@ -8,12 +8,14 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from leadflow.cli.options import add_trigger, broker_topic, chosen_trigger
+from leadflow.cli.options import add_tables, add_trigger, broker_topic, chosen_trigger
+from leadflow.plans.erasure import erase
 from leadflow.plans.master_data import CrmMirror, LeadMaster
-from leadflow.sources.tables import SCHEMAS
-from leadflow.sources.topics import ARCHIVE_OPTIONS, EARLIEST, LATEST, FolderTopic
+from leadflow.sources.tables import SCHEMAS, Tables
+from leadflow.sources.topics import EARLIEST, LATEST, FolderTopic, file_stream_options
 from leadflow.storage import Location
 from leadflow.streaming.deduplication import RedeliveryFilter
+from leadflow.streaming.lateness import bounded_failure_shares, bounded_route_counts
 from leadflow.streaming.lead_files import LeadFileLoader
 from leadflow.streaming.monitors import FailureAlerts, ReplyTracker, RouteCounts
 from leadflow.streaming.people import CampaignCooldown, GuestSessions, LatestEvaluations
@@ -31,8 +33,10 @@ _MONITORS = {
     "guest-sessions": (GuestSessions, ["hotel_requests"]),
     "failure-alerts": (FailureAlerts, ["model_calls"]),
     "replies": (ReplyTracker, ["hotel_requests", "model_calls"]),
+    "bounded-routes": (bounded_route_counts, ["scored_leads"]),
+    "bounded-failures": (bounded_failure_shares, ["model_calls"]),
 }
-_CAN_FORGET = ("redeliveries", "route-counts", "failure-alerts", "replies")
+_CAN_FORGET = ("redeliveries", "route-counts", "failure-alerts", "replies", "bounded-routes", "bounded-failures")
 _MASTER_TABLES = {"leads": (LeadMaster, "incoming_leads"), "crm": (CrmMirror, "crm_activities")}
 
 
@@ -53,8 +57,9 @@ def _run_monitor(spark: SparkSession, options: Namespace) -> None:
         if options.job not in _CAN_FORGET:
             raise SystemExit(f"--lateness-hours applies only to: {', '.join(_CAN_FORGET)}")
         make_job = partial(make_job, lateness=timedelta(hours=options.lateness_hours))
+    reading = {**file_stream_options(), "recursiveFileLookup": "true"}
     streams = [
-        spark.readStream.schema(SCHEMAS[table]).options(**ARCHIVE_OPTIONS, recursiveFileLookup=True).parquet(path)
+        spark.readStream.schema(SCHEMAS[table]).options(**reading).parquet(path)
         for table, path in zip(tables, options.inputs)
     ]
     job = make_job(Location(spark, options.output))
@@ -108,9 +113,23 @@ def _run_merge(spark: SparkSession, options: Namespace) -> None:
     print(f"load {options.load}: {'applied' if applied else 'was applied before'}")
 
 
+def _declare_erase(command: ArgumentParser) -> None:
+    command.add_argument("addresses", help="Parquet table with a column email")
+    add_tables(command)
+    command.add_argument("--output", required=True, help="new folder for the remaining rows and the account")
+
+
+def _run_erase(spark: SparkSession, options: Namespace) -> None:
+    """Write the tables anew without the listed people."""
+    addresses = spark.read.parquet(options.addresses)
+    account = erase(Tables(spark, options.tables), addresses, Location(spark, options.output))
+    account.groupBy("source_table").sum("removed_rows").show()
+
+
 COMMANDS = {
     "monitor": (_declare_monitor, _run_monitor),
     "relay": (_declare_relay, _run_relay),
     "ingest": (_declare_ingest, _run_ingest),
     "merge": (_declare_merge, _run_merge),
+    "erase": (_declare_erase, _run_erase),
 }

@@ -12,6 +12,7 @@ MAX_IN_FLIGHT = 10
 TIMEOUT_SECONDS = 90
 SCORING_TIMEOUT_SECONDS = 30
 CALLS_PER_TASK = 20_000
+CALLS_PER_BATCH = 2_000_000
 
 
 class ToolCall(NamedTuple):
@@ -43,7 +44,23 @@ class Request(NamedTuple):
     timeout: float
 
 
-Client = Callable[[Request], Sequence[Choice] | str]
+class Completion(NamedTuple):
+    """A response with the tokens that the model says it used."""
+
+    choices: Sequence[Choice]
+    prompt_tokens: int | None = None
+    completion_tokens: int | None = None
+
+
+class ModelError(RuntimeError):
+    """A call that failed for a known cause, which is reported just as it is given."""
+
+    def __init__(self, cause: str, http_status: int | None = None):
+        super().__init__(cause)
+        self.http_status = http_status
+
+
+Client = Callable[[Request], Completion | Sequence[Choice] | str]
 
 
 @dataclass(frozen=True)
@@ -52,12 +69,13 @@ class Model:
 
     ``connect`` runs on the executors, once per task, and returns the client. That is the place to
     read secrets and open connections. The client is called from up to ``max_in_flight`` threads at
-    once and returns choices, or plain text for a single one. If it has a ``close`` method, that is
-    called when the task ends.
+    once and returns a completion, only its choices, or plain text for a single one. If it has a
+    ``close`` method, that is called when the task ends, and ``cancel`` when all its calls hang.
 
     A task is given about ``calls_per_task`` calls at most, which bounds what is paid for twice when
-    an executor is lost. To keep within a provider's quota, ``max_tasks`` limits the calls that one
-    step has in flight on the whole cluster to ``max_tasks`` times ``max_in_flight``.
+    an executor is lost; ``calls_per_batch`` does the same for a stream that crashes. To keep within a
+    provider's quota, ``max_tasks`` limits the calls that one step has in flight on the whole cluster
+    to ``max_tasks`` times ``max_in_flight``.
     """
 
     name: str
@@ -68,11 +86,12 @@ class Model:
     max_in_flight: int = MAX_IN_FLIGHT
     timeout: float = TIMEOUT_SECONDS
     calls_per_task: int = CALLS_PER_TASK
+    calls_per_batch: int = CALLS_PER_BATCH
     max_tasks: int | None = None
 
     def __post_init__(self):
-        if min(self.max_in_flight, self.timeout, self.calls_per_task) <= 0:
-            raise ValueError("max_in_flight, timeout and calls_per_task must be positive")
+        if min(self.max_in_flight, self.timeout, self.calls_per_task, self.calls_per_batch) <= 0:
+            raise ValueError("max_in_flight, timeout, calls_per_task and calls_per_batch must be positive")
 
 
 class LeadModels(NamedTuple):

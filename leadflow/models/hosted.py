@@ -11,33 +11,51 @@ import json
 import os
 import queue
 import random
+import socket
+import ssl
 import time
 from collections.abc import Callable, Mapping
+from contextlib import suppress
+from email.utils import mktime_tz, parsedate_tz
 from functools import partial
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.parse import urlsplit
 
-from leadflow.models.base import Choice, Model, Request, ToolCall
+from leadflow.models.base import Choice, Completion, Model, ModelError, Request, ToolCall
 
 KEY_VARIABLE = "LEADFLOW_MODEL_KEY"
 
 _WORTH_RETRYING = frozenset({408, 429, 500, 502, 503, 504})
 _ATTEMPTS = 4
 _FIRST_PAUSE_SECONDS = 0.5
-# At several seconds a call, this keeps a task, and what its loss costs, to some minutes.
-_CALLS_PER_TASK = 1000
+# At several seconds a call, these keep a task and a batch, and what their loss costs, to some minutes.
+_SIZES = {"calls_per_task": 1000, "calls_per_batch": 200_000}
 
 
-class ModelServiceError(RuntimeError):
+class ModelServiceError(ModelError):
     """The service refused a call, or could not be reached."""
 
 
+class Response(NamedTuple):
+    """What came back: the status, or None if nothing did, the body, and any ``Retry-After`` header."""
+
+    status: int | None
+    body: bytes
+    retry_after: str | None = None
+
+    def seconds_to_wait(self) -> float:
+        """The pause that the service asks for, as a number of seconds or as a date."""
+        asked = (self.retry_after or "").strip()
+        until = parsedate_tz(asked)
+        return int(asked) if asked.isdecimal() else mktime_tz(until) - time.time() if until else 0
+
+
 class Transport(Protocol):
-    def post(self, body: bytes, headers: Mapping[str, str], timeout: float) -> tuple[int, bytes]:
-        """Send one request and return the status and body of the response."""
+    def post(self, body: bytes, headers: Mapping[str, str], timeout: float) -> Response | tuple[int, bytes]:
+        """Send one request and return the response."""
 
     def close(self) -> None:
-        """Release the connections."""
+        """Release the connections, and break off the requests under way. Later ones open new connections."""
 
 
 class HttpsTransport:
@@ -46,8 +64,9 @@ class HttpsTransport:
     def __init__(self, url: str):
         self._url = urlsplit(url)
         self._idle: queue.SimpleQueue[http.client.HTTPSConnection] = queue.SimpleQueue()
+        self._busy: set[http.client.HTTPSConnection] = set()
 
-    def post(self, body: bytes, headers: Mapping[str, str], timeout: float) -> tuple[int, bytes]:
+    def post(self, body: bytes, headers: Mapping[str, str], timeout: float) -> Response:
         try:
             connection = self._idle.get_nowait()
         except queue.Empty:
@@ -55,23 +74,31 @@ class HttpsTransport:
         connection.timeout = timeout
         if connection.sock:
             connection.sock.settimeout(timeout)
+        self._busy.add(connection)
         try:
             connection.request("POST", self._url._replace(scheme="", netloc="").geturl(), body, headers)
             response = connection.getresponse()
-            result = response.status, response.read()
+            result = Response(response.status, response.read(), response.getheader("Retry-After"))
         except BaseException:
             connection.close()
             raise
+        finally:
+            self._busy.discard(connection)
         self._idle.put(connection)
         return result
 
     def close(self) -> None:
-        while not self._idle.empty():
-            self._idle.get().close()
+        # Unlike closing, shutting a socket down wakes the thread that waits on it.
+        for waited_on in filter(None, [connection.sock for connection in self._busy.copy()]):
+            with suppress(OSError):
+                waited_on.shutdown(socket.SHUT_RDWR)
+        with suppress(queue.Empty):
+            while True:
+                self._idle.get_nowait().close()
 
 
 class ChatClient:
-    """Turns requests into chat-completions calls, and retries overloads within a call's timeout."""
+    """Turns requests into chat-completions calls. Overloads and network faults are retried within a call's timeout."""
 
     def __init__(self, url: str, key_variable: str, transport: Callable[[str], Transport]):
         self._key = os.environ.get(key_variable, "").strip()
@@ -79,31 +106,38 @@ class ChatClient:
             raise ModelServiceError(f"the environment variable {key_variable} holds no usable key on this executor")
         self._transport = transport(url)
 
-    def __call__(self, request: Request) -> list[Choice]:
+    def __call__(self, request: Request) -> Completion:
         response = json.loads(self._post(json.dumps(_request_body(request)).encode(), request.timeout))
-        return [_choice(choice) for choice in response.get("choices") or []]
+        choices, usage = [_choice(choice) for choice in response.get("choices") or []], response.get("usage") or {}
+        return Completion(choices, usage.get("prompt_tokens"), usage.get("completion_tokens"))
 
     def close(self) -> None:
         self._transport.close()
 
+    cancel = close
+
     def _post(self, body: bytes, timeout: float) -> bytes:
         headers = {"Authorization": f"Bearer {self._key}", "Content-Type": "application/json"}
         deadline = time.monotonic() + timeout
         for attempt in range(1, _ATTEMPTS + 1):
             try:
-                status, content = self._transport.post(body, headers, deadline - time.monotonic())
-            except ConnectionError as failure:
-                status, content = None, str(failure).encode()
+                response = Response(*self._transport.post(body, headers, deadline - time.monotonic()))
+            except (TimeoutError, ssl.SSLCertVerificationError):
+                raise
+            except (OSError, http.client.HTTPException) as failure:
+                response = Response(None, repr(failure).encode())
+            status = response.status
             if status == 200:
-                return content
+                return response.body
             # The random share keeps the tasks that met a rate limit together from returning together.
             pause = _FIRST_PAUSE_SECONDS * 2 ** (attempt - 1) * random.uniform(0.5, 1)
+            pause += max(response.seconds_to_wait(), 0)
             hopeless = status is not None and status not in _WORTH_RETRYING
             if hopeless or attempt == _ATTEMPTS or time.monotonic() + pause >= deadline:
                 break
             time.sleep(pause)
-        explanation = content.decode(errors="replace").replace(self._key, "<key>")
-        raise ModelServiceError(f"status {status}: {explanation}" if status else f"no response: {explanation}")
+        explanation = response.body.decode(errors="replace").replace(self._key, "<key>")
+        raise ModelServiceError(f"status {status}: {explanation}" if status else f"no response: {explanation}", status)
 
 
 def _request_body(request: Request) -> dict:
@@ -146,5 +180,4 @@ def hosted_model(
     """The model behind a chat-completions ``url``; ``settings`` are those of :class:`Model`."""
     if urlsplit(url).scheme != "https":
         raise ValueError("the model's URL must use https, since every call carries the key")
-    settings.setdefault("calls_per_task", _CALLS_PER_TASK)
-    return Model(model_id, model_id, partial(ChatClient, url, key_variable, transport), **settings)
+    return Model(model_id, model_id, partial(ChatClient, url, key_variable, transport), **_SIZES | settings)

@@ -14,7 +14,7 @@ import time
 from leadflow.agents.prompts import EVALUATION_LABEL, FORM_LABEL, RESEARCH_LABEL
 from leadflow.functions.hotels import NO_REVIEWS
 from leadflow.functions.leads import DISQUALIFY, ENGAGE, NURTURE
-from leadflow.models.base import Choice, Client, LeadModels, Model, Request, ToolCall
+from leadflow.models.base import Choice, Client, Completion, LeadModels, Model, ModelError, Request, ToolCall
 
 _HOTEL_ID = re.compile(r"Hotel ID: \|([^|]*)")
 _NAMES_A_HOST = re.compile(r"(?:https?://)?+(?:www\.)?+[^/?#:]")
@@ -96,6 +96,35 @@ def research(request: Request) -> list[Choice] | str:
     return "research:" + _joined(form.get("name"), activities, *job_title, industry)
 
 
+def _round_and_length(request: Request) -> tuple[int, int]:
+    """Which of its two calls a lead is at, and the length of its description."""
+    return 1 + (len(request.turns) > 2), len(_form(request).get("project_description", ""))
+
+
+def metered_research(request: Request) -> Completion:
+    """As :func:`research`, but reports its tokens, and refuses one call in twenty by the description's length."""
+    call_round, length = _round_and_length(request)
+    if length % 20 == call_round:
+        raise ModelError("rate_limited", 429)
+    answer = research(request)
+    opening = f"checking {_joined(_form(request).get('name'))}"
+    choice = Choice(answer) if isinstance(answer, str) else answer[0]._replace(content=opening)
+    return Completion([choice], length * call_round, len(choice.content))
+
+
+def faulty_research(request: Request) -> list[Choice] | str:
+    """Reports the number of activities, but by the description's length fails in either round or invents a tool."""
+    call_round, length = _round_and_length(request)
+    if length % 10 == call_round:
+        raise ModelError("rate_limited", 429) if call_round == 1 else ModelError("server_error", 500)
+    if length % 10 == 3:
+        return [Choice(None, "tool_calls", [ToolCall("call_0", "get_news", "{}")])]
+    form, results = _form(request), _results(request)
+    if not results:
+        return _request_tools(request, form)
+    return "research:" + _joined(form.get("name"), _found(results, "history", "activity_count"))
+
+
 def scoring(request: Request) -> str:
     """Scores a lead by the length of its description and its research."""
     form = _form(request)

@@ -8,32 +8,41 @@ from collections import deque
 from collections.abc import Callable, Iterable
 from typing import Any, NamedTuple
 
+from leadflow.models.base import ModelError
 from leadflow.statuses import ERROR, OK, TIMEOUT
 
 _WATCH_INTERVAL_SECONDS = 0.005
-# A task has one core. While calls keep it busy for this share of the time, overlapping only slows them.
-_BUSY_SHARE = 0.5
-# A thread cannot be killed. A call that timed out keeps its slot, so that the bound holds, until it
-# has hung for this much longer. Only then is the slot given away, so that the task can finish.
+# A call counts as hung this long after its timeout, and a cancelled one gets as long again to end.
 _HUNG_AFTER_SECONDS = 30.0
 
 
 class Outcome(NamedTuple):
+    """How a call ended, when it ``started``, in seconds since 1970, and how many ``seconds`` it was waited for."""
+
     status: str
-    value: Any = None
-    error: str | None = None
+    value: Any
+    error: str | None
+    http_status: int | None
+    started: float
+    seconds: float
 
 
 class _Call:
     """A call and its outcomes. The first outcome counts, which is how a late reply is discarded."""
 
-    __slots__ = ("argument", "deadline", "outcomes")
+    __slots__ = ("argument", "started", "clock", "outcomes")
 
     def __init__(self, argument: Any):
         self.argument = argument
-        self.deadline = 0.0
+        self.started = self.clock = 0.0
         self.outcomes: list[Outcome] = []
 
+    def seconds(self) -> float:
+        return time.monotonic() - self.clock
+
+    def end(self, status: str, value: Any = None, error: str | None = None, http_status: int | None = None) -> None:
+        self.outcomes.append(Outcome(status, value, error, http_status, self.started, self.seconds()))
+
 
 class _Slot(threading.Thread):
     """A thread that makes one call after the other until none is waiting."""
@@ -51,61 +60,86 @@ class _Slot(threading.Thread):
                 call = pool.waiting.popleft()
             except IndexError:
                 return
-            call.deadline = time.monotonic() + pool.timeout
+            call.started, call.clock = time.time(), time.monotonic()
             self.call = call
             try:
-                outcome = Outcome(OK, pool.function(call.argument))
+                ending = OK, pool.function(call.argument)
             except TimeoutError:
-                outcome = pool.timed_out
+                ending = pool.timed_out
+            except ModelError as failure:
+                ending = ERROR, None, _printable(str(failure)), failure.http_status
             except BaseException as failure:
-                message = f"{type(failure).__name__}: {failure}"
-                outcome = Outcome(ERROR, error=message.encode(errors="replace").decode())
-            call.outcomes.append(outcome if time.monotonic() <= call.deadline else pool.timed_out)
+                ending = ERROR, None, _printable(f"{type(failure).__name__}: {failure}")
+            call.end(*(ending if call.seconds() <= pool.timeout else pool.timed_out))
+            self.call = None
+
+
+def _printable(message: str) -> str:
+    return message.encode(errors="replace").decode()
 
 
 class CallPool:
-    """Runs a function on many arguments, at most ``limit`` at a time.
+    """Runs a function on many arguments, ``limit`` at a time.
 
-    A call's clock starts when it gets a slot. No failure of a call escapes: each ends as an
-    :class:`Outcome`.
+    A call's clock starts when it gets a slot. No failure of a call escapes: each ends as an :class:`Outcome`.
+
+    A thread cannot be killed, so a call that timed out keeps its slot until it returns. Only when every slot hangs
+    are the calls told to ``cancel``. If not even that frees one, they are abandoned, so that the task can finish.
     """
 
     def __init__(
-        self, function: Callable[[Any], Any], limit: int, timeout: float, hung_after: float = _HUNG_AFTER_SECONDS
+        self,
+        function: Callable[[Any], Any],
+        limit: int,
+        timeout: float,
+        hung_after: float = _HUNG_AFTER_SECONDS,
+        cancel: Callable[[], None] | None = None,
     ):
         self.function = function
         self.timeout = timeout
-        self.timed_out = Outcome(TIMEOUT, error=f"no reply within {timeout:g} s")
+        self.timed_out = TIMEOUT, None, f"no reply within {timeout:g} s"
         self.waiting: deque[_Call] = deque()
         self._limit = limit
         self._hung_after = hung_after
+        self._cancel = cancel
         self._slots: list[_Slot] = []
 
     def map(self, arguments: Iterable[Any]) -> list[Outcome]:
         """The outcome for each argument, in the order of the arguments."""
         calls = [_Call(argument) for argument in arguments]
         self.waiting.extend(calls)
-        began, computed_before, slots = time.monotonic(), time.process_time(), 1
         for call in calls:
             while not call.outcomes:
                 self._expire_calls()
-                self._fill_slots(slots)
+                if self._all_hang():
+                    self._free_slots()
+                self._fill_slots()
                 time.sleep(_WATCH_INTERVAL_SECONDS)
-                if time.process_time() - computed_before < _BUSY_SHARE * (time.monotonic() - began):
-                    slots = self._limit
         return [call.outcomes[0] for call in calls]
 
+    def _calls_older_than(self, seconds: float) -> list[_Call]:
+        return [call for slot in self._slots if (call := slot.call) and call.seconds() > seconds]
+
     def _expire_calls(self) -> None:
-        now = time.monotonic()
-        for slot in self._slots:
-            call = slot.call
-            if call and now > call.deadline:
-                if not call.outcomes:
-                    call.outcomes.append(self.timed_out)
-                slot.given_away = now > call.deadline + self._hung_after
-
-    def _fill_slots(self, slots: int) -> None:
+        for call in self._calls_older_than(self.timeout):
+            if not call.outcomes:
+                call.end(*self.timed_out)
+
+    def _all_hang(self) -> bool:
+        return len(self._calls_older_than(self.timeout + self._hung_after)) == self._limit
+
+    def _free_slots(self) -> None:
+        if self._cancel:
+            self._cancel()
+            patience = time.monotonic() + self._hung_after
+            while self._all_hang() and time.monotonic() < patience:
+                time.sleep(_WATCH_INTERVAL_SECONDS)
+        if self._all_hang():
+            for slot in self._slots:
+                slot.given_away = True
+
+    def _fill_slots(self) -> None:
         self._slots = [slot for slot in self._slots if slot.is_alive() and not slot.given_away]
-        while self.waiting and len(self._slots) < slots:
+        while self.waiting and len(self._slots) < self._limit:
             self._slots.append(_Slot(self))
             self._slots[-1].start()

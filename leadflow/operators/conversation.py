@@ -16,7 +16,7 @@ from leadflow.functions.chat import or_empty
 from leadflow.functions.documents import computed_once
 from leadflow.models.base import Model
 from leadflow.operators.frames import union_all
-from leadflow.operators.inference import REPLY_COLUMNS, failed_response, model_function
+from leadflow.operators.inference import REPLY_COLUMNS, failed_response, logged_calls, model_function
 from leadflow.operators.tools import Toolbox
 from leadflow.session import side_by_side
 from leadflow.statuses import ERROR, OK, ROUND_LIMIT
@@ -27,15 +27,21 @@ _STILL_ASKING = "size(_response.requests) > 0"
 
 
 def predict_with_tools(
-    rows: DataFrame, model: Model, prompt: Column, tools: Toolbox, repeat_prompt: bool = False
+    rows: DataFrame, model: Model, prompt: Column, tools: Toolbox, repeat_prompt: bool = False, logged: bool = False
 ) -> DataFrame:
     """Ask, serve the requested tools, and ask again; what the second call requests is ignored.
 
-    Adds ``status``, ``reply`` and ``error``. A failed first call or a request that cannot be served
-    ends that row's conversation. With ``repeat_prompt`` the prompt is put again after the results.
+    Adds ``status``, ``reply`` and ``error`` and, if ``logged``, the row's ``calls``. A failed first
+    call or a request that cannot be served ends that row's conversation. With ``repeat_prompt`` the
+    prompt is put again after the results.
     """
-    ask_again = model_function(rows.sparkSession, model, tools.declarations(), repeat_prompt=repeat_prompt)
-    return _continued(_opened(rows, model, prompt, tools), tools, ask_again).select(*rows.columns, *_REPLY)
+    ask = model_function(rows.sparkSession, model, tools.declarations(), repeat_prompt=repeat_prompt, logged=logged)
+    opened = _opened(rows, model, prompt, tools, logged)
+    if not logged:
+        return _continued(opened, tools, ask).select(*rows.columns, *_REPLY)
+    calls = logged_calls(("_first", "if(_response.call IS NULL, NULL, _results)"), ("_response.call", "NULL"))
+    answered = _continued(opened.withColumn("_first", F.col("_response.call")), tools, ask)
+    return answered.select(*rows.columns, *_REPLY, calls.alias("calls"))
 
 
 def converse(rows: DataFrame, model: Model, prompt: Column, tools: Toolbox, max_tool_rounds: int) -> DataFrame:
@@ -60,9 +66,9 @@ def converse(rows: DataFrame, model: Model, prompt: Column, tools: Toolbox, max_
     return union_all(finished).select(*rows.columns, *nothing_served, *_REPLY)
 
 
-def _opened(rows: DataFrame, model: Model, prompt: Column, tools: Toolbox) -> DataFrame:
+def _opened(rows: DataFrame, model: Model, prompt: Column, tools: Toolbox, logged: bool = False) -> DataFrame:
     """Ask for the first time, and number the rows; the checkpoint makes the numbers permanent."""
-    ask = model_function(rows.sparkSession, model, tools.declarations(), goes_on=True)
+    ask = model_function(rows.sparkSession, model, tools.declarations(), goes_on=True, logged=logged)
     asked = computed_once(rows, "_prompt", prompt).withColumns(
         {"_response": ask(F.struct("_prompt")), "_row": F.monotonically_increasing_id()}
     )

@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         later = components.toDF("component", "final")
         components = lookup(merge, later, "component").selectExpr("node", "coalesce(final, component) AS component")
-    return components
+    return _settled(components, folder)
 
 
 def follow_to_end(links: DataFrame) -> DataFrame:
@@ -71,4 +71,11 @@ def follow_to_end(links: DataFrame) -> DataFrame:
         ended.append(advanced.where("ended"))
         if not advanced.selectExpr("any(ended) AND NOT every(ended)").first()[0]:
             break
-    return union_all([still_open, *ended])
+    return _settled(union_all([still_open, *ended]), folder)
+
+
+def _settled(result: DataFrame, passes: RunFolder) -> DataFrame:
+    """Checkpoint the result, after which nothing can need the passes again."""
+    result = pinned(result)
+    passes.discard()
+    return result

@@ -8,15 +8,18 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from leadflow.functions.chat import TOOL_CALLS_TYPE
+from leadflow.functions.chat import CHOICES_TYPE, TOOL_CALLS_TYPE
 from leadflow.functions.documents import computed_once
-from leadflow.models.base import Choice, Client, Model, Request, ToolCall
+from leadflow.models.base import Choice, Client, Completion, Model, Request, ToolCall
 from leadflow.models.turns import conversation, from_transcript, to_transcript
 from leadflow.operators.concurrency import CallPool, Outcome
 from leadflow.session import ship_library
@@ -25,11 +28,15 @@ from leadflow.statuses import OK, SKIPPED
 # What a finished call adds to its row.
 REPLY_COLUMNS = ("status", "reply", "error")
 
-RESPONSE_TYPE = f"struct<status:string,reply:string,error:string,requests:{TOOL_CALLS_TYPE},transcript:string>"
-_TEXT = pa.string()
-_ARROW_REQUESTS = pa.list_(pa.struct({"id": _TEXT, "name": _TEXT, "arguments": _TEXT}))
-_ARROW_RESPONSE = pa.struct(
-    {"status": _TEXT, "reply": _TEXT, "error": _TEXT, "requests": _ARROW_REQUESTS, "transcript": _TEXT}
+# What is noted of one call, if calls are logged.
+CALL_TYPE = (
+    "struct<started_at:timestamp,latency_ms:int,http_status:int,"
+    f"prompt_tokens:int,completion_tokens:int,choices:{CHOICES_TYPE}>"
+)
+# The calls of one row in order, each with the results of the tools that it requested.
+CALLS_TYPE = f"array<struct<call:{CALL_TYPE},results:array<string>>>"
+RESPONSE_TYPE = (
+    f"struct<status:string,reply:string,error:string,requests:{TOOL_CALLS_TYPE},transcript:string,call:{CALL_TYPE}>"
 )
 
 
@@ -39,6 +46,7 @@ class _Response(NamedTuple):
     error: str | None = None
     requests: Sequence[ToolCall] = ()
     transcript: str | None = None
+    call: tuple | None = None
 
 
 def model_function(
@@ -48,55 +56,67 @@ def model_function(
     *,
     repeat_prompt: bool = False,
     goes_on: bool = False,
+    logged: bool = False,
 ) -> Callable[[Column], Column]:
     """A UDF that makes one call for each struct of a ``prompt`` and, after tools, ``transcript`` and ``results``.
 
     Its result has the ``status`` (``ok``, ``error`` or ``timeout``), the ``reply`` (the contents of
     all choices, joined by line feeds) and the ``error``. A null prompt makes no call and is
     ``skipped``. If the conversation ``goes_on``, it also has the tool ``requests`` and the
-    ``transcript`` for the next call. The UDF is non-deterministic, so Catalyst never repeats it.
+    ``transcript`` for the next call, and if it is ``logged``, a record of the ``call``. The UDF is
+    non-deterministic, so Catalyst never repeats it.
     """
     ship_library(spark)
+    response_type = DataType.fromDDL(RESPONSE_TYPE)
+    arrow_type = to_arrow_type(response_type)
 
-    def call(client: Client, row: tuple) -> _Response:
+    def call(client: Client, row: tuple) -> tuple[_Response, Completion]:
         prompt, *after_tools = row
         exchanges = from_transcript(*after_tools) if after_tools else []
         turns = conversation(model.system, prompt, exchanges, repeat_prompt)
-        choices = _checked(client(Request(model.model_id, turns, tools, model.max_output_tokens, model.timeout)))
-        reply = "\n".join([choice.content or "" for choice in choices])
+        completion = _checked(client(Request(model.model_id, turns, tools, model.max_output_tokens, model.timeout)))
+        reply = "\n".join([choice.content or "" for choice in completion.choices])
         if not goes_on:
-            return _Response(OK, reply)
-        requests = [request for choice in choices for request in choice.tool_calls]
-        return _Response(OK, reply, None, requests, to_transcript(exchanges, choices))
+            return _Response(OK, reply), completion
+        requests = [request for choice in completion.choices for request in choice.tool_calls]
+        return _Response(OK, reply, None, requests, to_transcript(exchanges, completion.choices)), completion
 
     def call_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         client = model.connect()
-        pool = CallPool(partial(call, client), model.max_in_flight, model.timeout)
+        pool = CallPool(partial(call, client), model.max_in_flight, model.timeout, cancel=getattr(client, "cancel", None))
         try:
             for batch in batches:
                 rows = list(zip(*[field.to_numpy(zero_copy_only=False) for field in batch.flatten()]))
-                outcomes = iter(pool.map(row for row in rows if row[0] is not None))
-                responses = [_Response(SKIPPED) if row[0] is None else _response(next(outcomes)) for row in rows]
-                yield pa.array(responses, _ARROW_RESPONSE)
+                made = (_response(outcome, logged) for outcome in pool.map(row for row in rows if row[0] is not None))
+                yield pa.array([_Response(SKIPPED) if row[0] is None else next(made) for row in rows], arrow_type)
         finally:
             if hasattr(client, "close"):
                 client.close()
 
-    return F.arrow_udf(call_model, RESPONSE_TYPE).asNondeterministic()
+    return F.arrow_udf(call_model, response_type).asNondeterministic()
 
 
-def _response(outcome: Outcome) -> _Response:
-    return outcome.value if outcome.status == OK else _Response(outcome.status, error=outcome.error)
+def _response(outcome: Outcome, logged: bool) -> _Response:
+    if outcome.status == OK:
+        (response, (choices, *tokens)), http_status = outcome.value, 200
+    else:
+        response, http_status = _Response(outcome.status, error=outcome.error), outcome.http_status
+        choices, tokens = None, (None, None)
+    if not logged:
+        return response
+    return response._replace(call=(int(outcome.started * 1e6), round(outcome.seconds * 1e3), http_status, *tokens, choices))
 
 
-def _checked(response: Sequence[Choice] | str) -> list[Choice]:
+def _checked(response: Completion | Sequence[Choice] | str) -> Completion:
     """Make a misshapen response fail its own call, not the conversion of the whole batch."""
     if isinstance(response, str):
-        return [Choice(_text(response), tool_calls=())]
-    return [
-        Choice(_text(choice.content), tool_calls=[ToolCall(*map(_text, call)) for call in choice.tool_calls or ()])
-        for choice in response
+        return Completion([Choice(_text(response), tool_calls=())])
+    choices, *tokens = response if isinstance(response, Completion) else Completion(response)
+    checked = [
+        Choice(_text(content), _text(reason), [ToolCall(*map(_text, call)) for call in calls or ()])
+        for content, reason, calls in map(attrgetter(*Choice._fields), choices)
     ]
+    return Completion(checked, *(count if type(count) is int and 0 <= count < 1 << 31 else None for count in tokens))
 
 
 def _text(value: str | None) -> str | None:
@@ -106,14 +126,25 @@ def _text(value: str | None) -> str | None:
 
 def failed_response(status: Column | str, error: Column | str) -> Column:
     """A value like those of :func:`model_function`, for a conversation that ends without a reply."""
-    return F.struct(status, F.lit(None), error, F.array(), F.lit(None)).cast(RESPONSE_TYPE)
+    return F.struct(status, F.lit(None), error, F.array(), F.lit(None), F.lit(None)).cast(RESPONSE_TYPE)
+
+
+def logged_calls(*rounds: tuple[str, str]) -> Column:
+    """The calls that were made, from SQL for each round's record and for the tool results that followed it."""
+    entries = ", ".join(f"struct({call} AS call, {results} AS results)" for call, results in rounds)
+    return F.expr(f"filter(cast(array({entries}) AS {CALLS_TYPE}), entry -> entry.call IS NOT NULL)")
 
 
-def predict(rows: DataFrame, model: Model, prompt: Column) -> DataFrame:
-    """Call a model without tools once for each row with a prompt; adds ``status``, ``reply`` and ``error``."""
+def predict(rows: DataFrame, model: Model, prompt: Column, logged: bool = False) -> DataFrame:
+    """Call a model without tools once for each row with a prompt.
+
+    Adds ``status``, ``reply`` and ``error`` and, if ``logged``, the row's ``calls``.
+    """
+    ask = model_function(rows.sparkSession, model, logged=logged)
     # Spark fails to plan a UDF whose argument holds nested lambdas, so the UDF gets a plain column.
-    prompted = computed_once(rows, "_prompt", prompt)
-    called = prompted.withColumn("_response", model_function(rows.sparkSession, model)(F.struct("_prompt")))
+    called = computed_once(rows, "_prompt", prompt).withColumn("_response", ask(F.struct("_prompt")))
+    if logged:
+        called = called.withColumn("calls", logged_calls(("_response.call", "NULL")))
     return (
         called.withColumns({name: F.expr(f"_response.{name}") for name in REPLY_COLUMNS}).drop("_prompt", "_response")
     )

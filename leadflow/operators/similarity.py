@@ -1,19 +1,22 @@
-"""Exact similarity searches as equi-joins on signatures, without comparing all pairs."""
+"""Similarity searches as equi-joins on signatures, without comparing all pairs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.operators.frames import before_fan_out, union_all
+from leadflow.functions.documents import computed_once
+from leadflow.operators.frames import before_fan_out
 from leadflow.operators.joins import lookup
-from leadflow.operators.ranking import first_per_key
-from leadflow.storage import pinned
+from leadflow.operators.ranking import first_per_key, top_per_key
 
 # A text is cut into at most this many pieces: single characters for any ordinary name.
 _PIECES = 64
-# Sets up to this size are matched through their subsets, of which there are at most 2,510.
-SMALL_SET = 12
+_MINIMA = 96
+# The 32 narrow bands join 98 % of the pairs with a similarity of 0.5. Where their buckets are crowded, the wider
+# ones still single out the closest sets.
+_BAND_WIDTHS = (3, 4, 6, 12)
+_KNOWN_PER_BUCKET = 3
 
 
 def within_one_edit(probes: DataFrame, known: DataFrame) -> DataFrame:
@@ -54,81 +57,40 @@ def within_one_edit(probes: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def most_similar_set(probes: DataFrame, known: DataFrame, small_set: int = SMALL_SET) -> DataFrame:
-    """For each distinct ``probe`` set, a ``known`` set of the highest Jaccard ``similarity``, if that is 0.5 or more.
+def most_similar_set(probes: DataFrame, known: DataFrame) -> DataFrame:
+    """For each distinct ``probe`` set, its candidate ``known`` set of the highest Jaccard ``similarity`` from 0.5 on.
 
-    Sets are sorted, non-empty arrays, and both inputs must be cheap to read more than once.
+    The similarity is exact, but the search may miss a better set. Sets are sorted, non-empty arrays of any size, and
+    both inputs must be cheap to read more than once.
     """
-    candidates = [
-        _through_subsets(probes.where(F.size("probe") <= small_set), known.where(F.size("known") <= small_set))
-    ]
-    if not (probes.where(F.size("probe") > small_set).isEmpty() and known.where(F.size("known") > small_set).isEmpty()):
-        candidates.append(_through_rare_items(probes, known, small_set))
+    pairs = similar_candidates(probes, known).join(_with_id(probes, "probe"), "probe_id")
+    pairs = lookup(pairs, _with_id(known, "known"), "known_id").select("probe", "known")
     shared = F.size(F.array_intersect("probe", "known"))
-    scored = union_all(candidates).withColumn("similarity", shared / (F.size("probe") + F.size("known") - shared))
+    scored = pairs.withColumn("similarity", shared / (F.size("probe") + F.size("known") - shared))
     return first_per_key(scored.where("similarity >= 0.5"), ["probe"], [F.desc("similarity"), F.asc("known")])
 
 
-def _through_subsets(probes: DataFrame, known: DataFrame) -> DataFrame:
-    """Candidates among small sets: a few per probe, however many known sets there are.
+def similar_candidates(probes: DataFrame, known: DataFrame) -> DataFrame:
+    """The hashes, ``probe_id`` and ``known_id``, of sets that agree on a band of their MinHash signatures.
 
-    What two similar sets share is at least half of each. Of the known sets of one size that contain
-    a given subset, any is at least as similar as one that shares just that subset with the probe,
-    so it can stand for them all. Until the end, sets travel as their hashes.
+    A bucket offers only a few of its known sets, chosen anew in each, so a probe has a bounded number of candidates
+    however many sets there are and however common an item is.
     """
+    draw = [F.xxhash64("bucket", "known_id")]
+    offered = top_per_key(_band_buckets(known, "known"), ["bucket"], draw, _KNOWN_PER_BUCKET)
+    pairs = lookup(_band_buckets(probes, "probe"), offered, "bucket", how="inner")
+    return pairs.select("probe_id", "known_id").distinct()
 
-    def subsets(sets: DataFrame, name: str) -> DataFrame:
-        chosen = " ^ ".join(f"if(bit_get(mask, {bit}) = 1, get(hashes, {bit}), 0L)" for bit in range(SMALL_SET))
-        return (
-            before_fan_out(sets.withColumn(f"{name}_id", F.xxhash64(name)), f"{name}_id")
-            .selectExpr(
-                f"{name}_id", f"size({name}) AS {name}_size", f"transform({name}, item -> xxhash64(item)) AS hashes"
-            )
-            .selectExpr("*", f"explode(sequence(1, shiftleft(1, {name}_size) - 1)) AS mask")
-            .where(f"2 * bit_count(mask) >= {name}_size")
-            .selectExpr(f"{name}_id", f"{name}_size", "bit_count(mask) AS shared", f"{chosen} AS subset")
-        )
-
-    any_one = F.min("known_id").alias("known_id")
-    offered = subsets(known, "known").groupBy("subset", "known_size").agg(any_one)
-    pairs = (
-        lookup(subsets(probes, "probe"), offered, "subset", how="inner")
-        .where("3 * shared >= probe_size + known_size")
-        .groupBy("probe_id", F.expr("shared / (probe_size + known_size - shared) AS at_least"))
-        .agg(any_one)
-    )
-    best = first_per_key(pairs, ["probe_id"], [F.desc("at_least")]).join(
-        probes, F.col("probe_id") == F.xxhash64("probe")
-    )
-    return lookup(best, known.withColumn("known_id", F.xxhash64("known")), "known_id").select("probe", "known")
 
+def _with_id(sets: DataFrame, name: str) -> DataFrame:
+    return sets.select(name, F.xxhash64(name).alias(f"{name}_id"))
 
-def _through_rare_items(probes: DataFrame, known: DataFrame, small_set: int) -> DataFrame:
-    """Candidates in which a large set takes part, by prefix filtering (Bayardo, Ma and Srikant, 2007).
 
-    With all items ordered from rare to common, two similar sets share one among the rarer half of each.
-    """
-    sets = union_all(
-        [
-            probes.selectExpr("probe AS items", "true AS is_probe"),
-            known.selectExpr("known AS items", "false AS is_probe"),
-        ]
-    )
-    members = sets.where(F.size("items") * 2 > small_set).withColumn("item", F.explode("items"))
-    rarer_half = F.expr("slice(sort_array(collect_list(struct(count, item))).item, 1, int(size(items) div 2 + 1))")
-    prefixes = pinned(
-        lookup(members, members.groupBy("item").count(), "item")
-        .groupBy("items", "is_probe")
-        .agg(rarer_half.alias("prefix"))
-        .selectExpr("items", "is_probe", f"size(items) > {small_set:d} AS is_large", "explode(prefix) AS item")
-    )
-    # A large probe looks among large and small known sets, a small one only among the large.
-    seeking = prefixes.where("is_probe").selectExpr(
-        "items AS probe", "item", "explode(array_distinct(array(true, NOT is_large))) AS is_large"
-    )
-    offered = prefixes.where("NOT is_probe").selectExpr("items AS known", "item", "is_large")
-    return (
-        lookup(seeking, offered, "item", "is_large", how="inner")
-        .where("size(probe) <= 2 * size(known) AND size(known) <= 2 * size(probe)")
-        .select("probe", "known")
+def _band_buckets(sets: DataFrame, name: str) -> DataFrame:
+    minima = f"transform(sequence(1, {_MINIMA}), seed -> array_min(transform({name}, item -> xxhash64(item, seed))))"
+    bands = ", ".join(
+        f"transform(sequence(1, {_MINIMA}, {width}), at -> xxhash64(slice(minima, at, {width})))"
+        for width in _BAND_WIDTHS
     )
+    signed = computed_once(before_fan_out(_with_id(sets, name), f"{name}_id"), "minima", F.expr(minima))
+    return signed.selectExpr(f"{name}_id", f"explode(concat({bands})) AS bucket")

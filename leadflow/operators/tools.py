@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import threading
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +18,11 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.documents import text_at, with_json
 from leadflow.functions.text import mapped
+from leadflow.operators.buckets import among_keys, bucket_count, bucket_of, write_buckets
 from leadflow.operators.frames import union_all
 from leadflow.operators.joins import LARGE_TABLE_BYTES, lookup, narrowed_to
 from leadflow.statuses import OK
-from leadflow.storage import RunFolder, stored
+from leadflow.storage import Location, OwnFolder, RunFolder, draft_in, pinned
 
 UNKNOWN_TOOL = "unknown_tool"
 BAD_ARGUMENTS = "bad_arguments"
@@ -27,6 +30,7 @@ BAD_ARGUMENTS = "bad_arguments"
 # A replaced copy of the lookup tables stays this long, since a batch that is under way may have to
 # read it again after losing an executor.
 _GRACE = timedelta(hours=12)
+_UNKNOWN_SIZE = (1 << 63) - 1
 
 
 @dataclass(frozen=True)
@@ -75,48 +79,89 @@ class Tool:
 
 
 class _Copy(NamedTuple):
-    folder: RunFolder
-    rows: DataFrame
-    size: int
-    written_at: float
+    """The lookup tables as they were at one time. Both numbers are in the name of the copy's folder."""
+
+    written_at_ns: int
+    buckets: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.written_at_ns}-{self.buckets}"
 
     def age(self) -> timedelta:
-        return timedelta(seconds=time.monotonic() - self.written_at)
+        return timedelta(seconds=(time.time_ns() - self.written_at_ns) / 1e9)
 
 
 class _LookupTables:
-    """The lookup tables of some tools as one table of ``source``, ``key`` and ``value``."""
+    """The lookup tables of some tools as one table of ``source``, ``key`` and ``value``.
+
+    A kept copy is divided by source and bucket, so what a batch reads follows its requests, not the tables' size.
+    """
 
     def __init__(self, tools: Sequence[Tool], keep_for: timedelta | None):
         self._sources = {source: part for tool in tools for source, part in tool.sources().items()}
         self._keep_for = keep_for
         self._lock = threading.Lock()
-        self._copies: list[_Copy] = []
+        self._home: Location | None = None
+        self._in_use: tuple[_Copy, DataFrame, int] | None = None
+        self._written: list[tuple[_Copy, OwnFolder]] = []
+
+    def keep_in(self, folder: Location) -> None:
+        if self._home is None:
+            self._home = folder / hashlib.sha256(json.dumps(sorted(self._sources)).encode()).hexdigest()[:16]
 
     def refresh(self) -> None:
-        """Write a new copy if one is to be kept and the last is too old."""
+        """If a copy is to be kept and the one in use is too old, take up a newer one or write it."""
         with self._lock:
-            if self._keep_for is None or (self._copies and self._copies[-1].age() < self._keep_for):
+            if self._keep_for is None or (self._in_use and self._in_use[0].age() < self._keep_for):
                 return
-            rows = self._build()
-            folder = RunFolder(rows.sparkSession, "tools")
-            self._copies.append(_Copy(folder, stored(rows, folder), folder.size(), time.monotonic()))
-            while len(self._copies) > 1 and self._copies[1].age() >= _GRACE:
-                self._copies.pop(0).folder.discard()
+            names = [name for name in self._home.children() if name[0].isdigit()] if self._home else []
+            copy = max((_Copy(*map(int, name.split("-"))) for name in names), default=None)
+            if copy is None or copy.age() >= self._keep_for:
+                copy = self._write()
+            folder = self._home / copy.name
+            rows = folder.spark.read.schema("key string, value string, source string, bucket int").parquet(folder.path)
+            self._in_use = copy, rows, folder.size()
 
     def rows_for(self, wanted: DataFrame, sources: list[str]) -> DataFrame:
         """Rows of these sources, among them all that the ``wanted`` keys can match."""
         is_needed = F.col("source").isin(sources)
-        if not self._copies:
+        if self._in_use is None:
             return self._build().where(is_needed)
-        copy = self._copies[-1]
-        rows = copy.rows.where(is_needed)
-        return narrowed_to(rows, wanted, "source", "key") if copy.size > LARGE_TABLE_BYTES else rows
+        copy, rows, size = self._in_use
+        if copy.buckets > 1:
+            wanted = pinned(wanted.select("source", "key").dropna().distinct())
+            touched = wanted.groupBy("source").agg(F.collect_set(bucket_of("key", copy.buckets))).collect()
+            folders = (
+                (F.col("source") == source) & F.expr(f"bucket IN ({', '.join(map(str, buckets))})")
+                for source, buckets in touched
+            )
+            is_needed = reduce(or_, folders, F.lit(False)) & among_keys(wanted, "key")
+        rows = rows.where(is_needed).drop("bucket")
+        return narrowed_to(rows, wanted, "source", "key") if size > LARGE_TABLE_BYTES else rows
+
+    def _write(self) -> _Copy:
+        rows = self._build()
+        self.keep_in(RunFolder(rows.sparkSession, "tools"))
+        draft, buckets = draft_in(self._home), bucket_count(rows.sparkSession, _input_bytes(rows) // len(self._sources))
+        write_buckets(rows, draft, "key", buckets, "source")
+        copy = _Copy(time.time_ns(), buckets)
+        self._written.append((copy, draft.publish_as(self._home / copy.name)))
+        while len(self._written) > 1 and self._written[1][0].age() >= _GRACE:
+            self._written.pop(0)[1].discard()
+        return copy
 
     def _build(self) -> DataFrame:
         return union_all(part.table().withColumn("source", F.lit(source)) for source, part in self._sources.items())
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that rows are computed from, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(number).stats().sizeInBytes() for number in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 class Toolbox:
     """The tools that an agent may call.
 
@@ -139,6 +184,16 @@ class Toolbox:
     def declarations(self) -> list[dict]:
         return [tool.declaration() for tool in self.tools.values()]
 
+    def keep_in(self, folder: Location) -> None:
+        """Keep the lookup tables where a restarted job finds them again, unless they have a place already."""
+        self._tables.keep_in(folder)
+
+    def with_value(self, rows: DataFrame, source: str, key: Column) -> DataFrame:
+        """Add the JSON ``value`` that one lookup, named ``tool.lookup``, has for each row's key; null if none."""
+        self.prepare()
+        wanted = rows.withColumns({"source": F.lit(source), "key": key})
+        return lookup(wanted, self._tables.rows_for(wanted, [source]), "source", "key").drop("source", "key")
+
     def prepare(self) -> None:
         """Bring the kept lookup tables up to date, ahead of a batch of conversations."""
         self._tables.refresh()

@@ -18,17 +18,53 @@ from leadflow.functions.times import day_of
 from leadflow.models.base import LeadModels
 from leadflow.models.stand_ins import LEAD_CHAIN
 from leadflow.operators.frames import union_all
+from leadflow.operators.joins import lookup
 from leadflow.session import side_by_side
-from leadflow.sources.outputs import DailyTable
+from leadflow.sources.outputs import DailyTable, UpsertTable
 from leadflow.sources.tables import MESSAGE_COLUMNS, MESSAGE_SCHEMA, Tables, parsed
 from leadflow.statuses import OK
-from leadflow.storage import Location, output_folder, pinned
+from leadflow.storage import Location, output_folder, pinned, unique_name
 
 DUPLICATE = "duplicate"
 
 _TALLIES = ("rejected", "duplicates", "outreach", "nurture", "evaluated", "emails")
 
 
+class FirstCopies:
+    """The lowest ``message_id`` of every text in a history that only grows, stored by the text's digest.
+
+    Copies are looked for in all days, so a day comes out the same whichever range it is processed in.
+    """
+
+    def __init__(self, folder: Location):
+        self._firsts = UpsertTable(folder / "texts", "digest string, first_id bigint", ["digest"])
+        self._days = UpsertTable(folder / "days", "produced_on date, count bigint", ["produced_on"])
+
+    def update(self, history: DataFrame) -> None:
+        """Take in the days that are new or have gained messages. Of the others, only the times are read."""
+        counts = history.groupBy(day_of("produced_at").alias("produced_on")).count()
+        changed = pinned(counts.subtract(self._days.read()))
+        days = [row.produced_on for row in changed.collect()]
+        if not days:
+            return
+        arrived = history.where(_within(min(days), max(days)) & day_of("produced_at").isin(days))
+        texts = arrived.select(digest("raw_data").alias("digest"), F.col("message_id").alias("first_id")).dropna()
+        # Merging a day twice does no harm, so the days are noted last.
+        load = unique_name()
+        self._firsts.merge(pinned(self._lowest(texts)), load, self._lowest)
+        self._days.upsert(changed, load)
+
+    def marked(self, messages: DataFrame) -> DataFrame:
+        """Add whether each message ``is_first`` among those with its text; null without one."""
+        messages = pinned(messages.withColumn("digest", digest("raw_data")))
+        known = lookup(messages, self._firsts.rows_for(messages, "digest"), "digest")
+        return known.select(*MESSAGE_COLUMNS, F.expr("message_id = first_id AS is_first"))
+
+    @staticmethod
+    def _lowest(texts: DataFrame) -> DataFrame:
+        return texts.groupBy("digest").agg(F.min("first_id").alias("first_id"))
+
+
 class Backfill:
     """Three tables by day, which together account for every incoming message.
 
@@ -42,12 +78,16 @@ class Backfill:
         self.set_aside = DailyTable(folder / "set-aside", f"{MESSAGE_SCHEMA}, cause string")
         self.evaluations = DailyTable(folder / "evaluations", MESSAGE_SCHEMA)
         self.campaigns = DailyTable(folder / "campaigns", f"{MESSAGE_SCHEMA}, agent string")
+        self.first_copies = FirstCopies(folder / "first-copies")
 
     def run(
         self, history: DataFrame, chain: LeadChain, first_day: date | None = None, last_day: date | None = None
     ) -> None:
         """Process the days from ``first_day`` to ``last_day``, by default all, and replace only those."""
-        messages = pinned(_screened(history, _within(first_day, last_day)))
+        self.first_copies.update(history)
+        messages = parsed(self.first_copies.marked(history.where(_within(first_day, last_day))))
+        cause = F.coalesce(why_no_lead(), F.when(~F.col("is_first"), DUPLICATE))
+        messages = pinned(messages.select(*MESSAGE_COLUMNS, cause.alias("cause")))
         days = [row[0] for row in messages.select(day_of("produced_at")).distinct().collect()]
         succeeded = F.col("status") == OK
 
@@ -115,17 +155,6 @@ def _within(first_day: date | None, last_day: date | None) -> Column:
     return condition
 
 
-def _screened(history: DataFrame, in_range: Column) -> DataFrame:
-    """The messages in range, with a ``cause`` unless they are the first copy of a lead.
-
-    Copies are looked for in the whole history, so a day comes out the same whichever range it is in.
-    """
-    firsts = history.groupBy(F.unhex(digest("raw_data"))).agg(F.min("message_id").alias("message_id"))
-    messages = history.where(in_range).join(firsts.selectExpr("message_id", "true AS is_first"), "message_id", "left")
-    cause = F.coalesce(why_no_lead(), F.when(F.isnull("is_first"), DUPLICATE))
-    return parsed(messages).select(*MESSAGE_COLUMNS, cause.alias("cause"))
-
-
 def lead_to_campaign_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -113,7 +113,7 @@ def multi_round_tool_loop(
         f'one JSON object of "outcome" ("found" or "never_met") and "activity_id".\n{FORM_LABEL}%s',
         "form",
     )
-    tools = Toolbox([paged_crm_tool(tables, page_size=3, pages=max_tool_rounds)], REFRESH_EVERY)
+    tools = Toolbox([paged_crm_tool(tables, page_size=3)], REFRESH_EVERY)
     finished = with_json(converse(leads, model, prompt, tools, max_tool_rounds), "answer", F.col("reply"))
     pages = F.transform("tool_results", lambda result: F.get_json_object(result, "$.page.activities"))
     activities_seen = F.aggregate(pages, F.lit(0), lambda seen, page: seen + F.json_array_length(page))

@@ -30,7 +30,7 @@ class LeadMaster:
 
     def merge(self, messages: DataFrame, load: str) -> bool:
         """Merge the leads among the messages, unless a load of that name was merged before."""
-        if load in self.table.loads():
+        if self.table.has(load):
             return False
 
         def dated(field: str) -> Column:

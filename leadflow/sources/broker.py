@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from leadflow.sources.topics import EARLIEST, LATEST, Topic
+from leadflow.sources.topics import EARLIEST, LATEST, MESSAGES_PER_BATCH, Topic
 from leadflow.storage import Location
 
 # Client settings that the connector manages itself: it refuses them, or two queries would clash.
@@ -87,8 +87,8 @@ class BrokerTopic(Topic):
     def read(self) -> DataFrame:
         return _as_messages(self._consume(self._spark.read.options(**self._reading, startingOffsets=EARLIEST)))
 
-    def stream(self, checkpoint: Location) -> DataFrame:
-        position = {"startingOffsets": self.start, "maxOffsetsPerTrigger": self._messages_per_batch}
+    def stream(self, checkpoint: Location, batch_size: int = MESSAGES_PER_BATCH) -> DataFrame:
+        position = {"startingOffsets": self.start, "maxOffsetsPerTrigger": min(batch_size, self._messages_per_batch)}
         return _as_messages(self._consume(self._spark.readStream.options(**self._reading, **position)))
 
     def publish(self, messages: DataFrame, delivery: str) -> None:

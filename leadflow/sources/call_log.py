@@ -1,15 +1,17 @@
-"""Views of the log of model calls, in which a call may have been written more than once."""
+"""The log of model calls: writing it, and views of it that allow for a call written more than once."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.chat import reply_text
+from leadflow.functions.chat import reply_text, tool_requests
 from leadflow.functions.documents import with_json
 from leadflow.functions.text import mapped
 from leadflow.operators.ranking import first_per_key, newest_first
-from leadflow.sources.tables import Tables
+from leadflow.sources.outputs import AppendTable
+from leadflow.sources.tables import SCHEMAS, Tables
+from leadflow.storage import Location
 
 # The topic whose messages each logged agent works on, and the round in which it answers.
 AGENT_TOPICS = {
@@ -22,6 +24,40 @@ AGENT_TOPICS = {
 LAST_ROUNDS = {"research": 2, "scoring": 1, "outreach": 2, "nurture": 2, "hotel": 2}
 
 
+class CallLog:
+    """The table ``model_calls`` of a folder, to which agents append every call, so that the reports can read it.
+
+    It has one more column: a call's ``tool_results``, each as the model got it, with the ``id`` and ``name`` of
+    its request. A ``call_id`` is a 64-bit hash of the batch, the message and the round.
+    """
+
+    def __init__(self, folder: Location):
+        schema = f"{SCHEMAS['model_calls']}, tool_results array<struct<id:string,name:string,content:string>>"
+        self._table = AppendTable(folder / "model_calls.parquet", schema)
+
+    def append(self, results: DataFrame, model_name: str, delivery: str) -> None:
+        """Add the ``calls`` of an agent's results, unless that delivery is in the log already."""
+        each = results.select("agent", "message_id", F.posexplode("calls")).selectExpr(
+            "agent", "message_id", "pos + 1 AS call_round", "col.call.*", "col.results"
+        )
+        answers = F.zip_with(
+            tool_requests(F.col("choices")),
+            "results",
+            lambda request, content: request.dropFields("arguments").withField("content", content),
+        )
+        logged = each.withColumns(
+            {
+                "call_id": F.xxhash64(F.lit(delivery), "message_id", "call_round"),
+                "model_name": F.lit(model_name),
+                "tool_results": answers,
+            }
+        )
+        self._table.append(logged.drop("results"), delivery)
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("delivery")
+
+
 def by_agent(values: dict) -> Column:
     """The value that a mapping holds for the column ``agent``; null for an agent it lacks."""
     return mapped(F.col("agent"), values)
@@ -48,14 +84,15 @@ def answers(tables: Tables, *agents: str) -> DataFrame:
 
 
 def newest_answers(tables: Tables, *agents: str) -> DataFrame:
-    """As :func:`answers`, but only the newest for each agent and message."""
+    """As :func:`answers`, but only the newest for each agent and message, with its ``model_name``."""
     order = newest_first("started_at", "call_id")
-    return _with_answer(first_per_key(_replies(tables, agents), ["agent", "message_id"], order))
+    return _with_answer(first_per_key(_replies(tables, agents, "model_name"), ["agent", "message_id"], order))
 
 
-def _replies(tables: Tables, agents: tuple[str, ...]) -> DataFrame:
+def _replies(tables: Tables, agents: tuple[str, ...], *columns: str) -> DataFrame:
     final = tables.read("model_calls").where(F.col("agent").isin(*agents) & is_answer())
-    return final.select("call_id", "agent", "message_id", "started_at", reply_text(F.col("choices")).alias("reply"))
+    reply = reply_text(F.col("choices")).alias("reply")
+    return final.select("call_id", "agent", "message_id", "started_at", *columns, reply)
 
 
 def _with_answer(replies: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from leadflow.operators.frames import no_rows, union_all
 from leadflow.sources.outputs import checked_name
 from leadflow.sources.tables import MESSAGE_COLUMNS, MESSAGE_SCHEMA
-from leadflow.sources.topics import ARCHIVE_OPTIONS, EARLIEST, HEADER_SCHEMA, ArchiveTopic, Topic
+from leadflow.sources.topics import EARLIEST, HEADER_SCHEMA, MESSAGES_PER_BATCH, ArchiveTopic, Topic, file_stream_options
 from leadflow.storage import Location
 
 _OUTPUT_SCHEMA = f"{MESSAGE_SCHEMA}, {HEADER_SCHEMA}"
@@ -62,11 +62,11 @@ class TableTopic(Topic):
         spark.catalog.refreshTable(self.name)
         return spark.table(self.name).drop("delivery")
 
-    def stream(self, checkpoint: Location) -> DataFrame:
+    def stream(self, checkpoint: Location, batch_size: int = MESSAGES_PER_BATCH) -> DataFrame:
         if self._location.is_file():
             # Spark streams a table by its name only if the table is a folder.
-            return ArchiveTopic(self._location).stream(checkpoint)
-        reader = self._location.spark.readStream.options(**ARCHIVE_OPTIONS)
+            return ArchiveTopic(self._location).stream(checkpoint, batch_size)
+        reader = self._location.spark.readStream.options(**file_stream_options(batch_size))
         return reader.table(self.name).select(*MESSAGE_COLUMNS)
 
     def publish(self, messages: DataFrame, delivery: str) -> None:

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.operators.buckets import among_keys, bucket_count, touched_buckets, write_buckets
 from leadflow.operators.frames import no_rows
 from leadflow.operators.joins import LARGE_TABLE_BYTES, narrowed_to
 from leadflow.operators.ranking import first_per_key
-from leadflow.storage import Location, unique_name
+from leadflow.storage import Location, OwnFolder, draft_in, pinned
 
-_CHANGES = "changes"
-_WHOLE = "whole"
+# The batches of one stream have names that differ only in a final number of ten digits, which rises.
+BATCH_NUMBER = r"-[0-9]{10}$"
+_STATE_FILE = "_state.json"
 
 
 def checked_name(name: str) -> str:
@@ -26,6 +29,11 @@ def checked_name(name: str) -> str:
     return name
 
 
+def newest_of_each_stream(names: Iterable[str]) -> dict[str, str]:
+    """The last batch of each stream, which implies all before it, by their common name. Other names stand alone."""
+    return {re.sub(BATCH_NUMBER, "-", name): name for name in sorted(names)}
+
+
 class AppendTable:
     """A table that grows by named deliveries. Each appears whole, by a rename, and only once.
 
@@ -47,9 +55,15 @@ class AppendTable:
         """Add a delivery unless it is there already; tell whether it was added."""
         if self.folder_of(delivery).exists():
             return False
-        _write_whole(rows, self.location, f"delivery={delivery}")
+        self.add_new(rows, delivery)
         return True
 
+    def add_new(self, rows: DataFrame, delivery: str) -> OwnFolder:
+        """Add a delivery that must not be there yet, and return its folder."""
+        draft = draft_in(self.location)
+        rows.write.parquet(draft.path)
+        return draft.publish_as(self.folder_of(delivery))
+
     def read(self, *deliveries: str) -> DataFrame:
         """These deliveries or, by default, all so far."""
         return _read_folders(self.location, map(self.folder_of, deliveries or self.deliveries()), self._schema)
@@ -58,82 +72,146 @@ class AppendTable:
         return self.location.spark.readStream.schema(self._schema).options(**options).parquet(self.location.path)
 
 
+class _Piece(NamedTuple):
+    """What one version wrote to one bucket."""
+
+    version: int
+    bucket: int
+    size: int
+
+
+class _State(NamedTuple):
+    """A table as one version left it: the loads so far, and the pieces that are still read, oldest first."""
+
+    version: int = 0
+    buckets: int = 1
+    loads: Sequence[str] = ()
+    pieces: Sequence[_Piece] = ()
+
+
 class UpsertTable:
     """A table with one row per key, changed by named loads from a single writer.
 
-    A load writes only the rows that it changes, to a new version folder, and readers take each
-    key's latest version. The folder appears whole, by a rename, and bears the load's name. So a load
-    that stops halfway is never seen, and one that is applied again is skipped. Every
-    ``compact_every`` loads the whole table is written instead, and older versions are no longer read.
+    A load writes only the rows that it changes, to a new version folder, and readers take each key's latest
+    version. The folder appears whole, by a rename, and records the loads so far. So a load that stops halfway is
+    never seen, and one that is applied again is skipped.
+
+    Rows lie in buckets by their first key, which is never null, and a load reads and writes only the buckets that
+    it touches. Once a bucket has ``compact_every`` pieces, those of like size are merged into the load. The whole
+    table is written only when it has doubled and needs more buckets. A version that this object wrote is removed
+    ``compact_every`` loads after the last read from it, which leaves time to readers under way.
     """
 
-    def __init__(self, location: Location, schema: str, keys: Sequence[str], compact_every: int = 32):
+    def __init__(self, location: Location, schema: str, keys: Sequence[str], compact_every: int = 16):
         self.location = location
-        self._schema = f"{schema}, version string"
+        self._schema = f"{schema}, version bigint, bucket int"
         self._keys = list(keys)
         self._compact_every = compact_every
+        self._written: dict[int, OwnFolder] = {}
+        self._last_needed: dict[int, int] = {}
 
     def loads(self) -> list[str]:
-        """The names of the applied loads, oldest first."""
-        return [version.load for version in self._versions()]
+        """The sorted names of the applied loads; of a stream's batches, only the last."""
+        return list(self._state().loads)
+
+    def has(self, load: str) -> bool:
+        return _is_among(load, self._state().loads)
 
     def read(self) -> DataFrame:
-        return self._current()
+        pieces = self._state().pieces
+        return self._latest(self._rows_of(pieces), pieces)
 
     def rows_for(self, wanted: DataFrame, *keys: str) -> DataFrame:
-        """The stored rows that agree with some row of ``wanted`` in these key columns."""
-        return self._current(wanted.select(*keys).distinct())
-
-    def upsert(self, rows: DataFrame, load: str) -> bool:
-        """Insert or replace rows with distinct keys; tell whether the load was new."""
-        versions = self._versions()
-        if checked_name(load) in {version.load for version in versions}:
+        """The stored rows that agree with some row of ``wanted`` in these key columns, among them the first."""
+        state = self._state()
+        touched = set(touched_buckets(wanted, self._keys[0], state.buckets))
+        pieces = [piece for piece in state.pieces if piece.bucket in touched]
+        rows = self._rows_of(pieces)
+        if sum(piece.size for piece in pieces) > LARGE_TABLE_BYTES:
+            rows = narrowed_to(rows.where(among_keys(wanted, self._keys[0])), wanted, *keys)
+        matching = rows.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+        return self._latest(matching.select(*rows.columns), pieces)
+
+    def upsert(self, rows: DataFrame, load: str, expired: Column | None = None) -> bool:
+        """Insert or replace rows with distinct keys; tell whether the load was new.
+
+        Rows that have ``expired`` are left out of all that is written. If a row has, so must its earlier versions.
+        """
+        state = self._state()
+        if _is_among(checked_name(load), state.loads):
             return False
-        kind = _CHANGES
-        if len(_live(versions)) >= self._compact_every:
-            both = rows.withColumn("version", F.lit(1)).unionByName(self.read().withColumn("version", F.lit(0)))
-            rows, kind = self._latest(both), _WHOLE
-        _write_whole(rows, self.location, _Version(f"{len(versions):010d}", kind, load).folder)
+        version, buckets = state.version + 1, bucket_count(rows.sparkSession, sum(p.size for p in state.pieces))
+        if buckets >= 2 * state.buckets:
+            merged = state.pieces
+        else:
+            buckets, merged = state.buckets, self._due_for_merging(state.pieces)
+            if merged and buckets > 1:
+                rows = pinned(rows)
+                touched = set(touched_buckets(rows, self._keys[0], buckets))
+                merged = [piece for piece in merged if piece.bucket in touched]
+        if merged:
+            both = rows.withColumn("version", F.lit(version)).unionByName(self._rows_of(merged))
+            rows = first_per_key(both, self._keys, [F.desc("version")]).drop("version")
+
+        draft = draft_in(self.location)
+        write_buckets(rows if expired is None else rows.where(~expired), draft, self._keys[0], buckets)
+        new = (_Piece(version, int(name), (draft / f"bucket={name}").size()) for name in _partitions(draft, "bucket"))
+        loads = list(newest_of_each_stream([*state.loads, load]).values())
+        state = _State(version, buckets, loads, sorted({*state.pieces, *new}.difference(merged)))
+        (draft / _STATE_FILE).write_bytes(json.dumps(state._asdict()).encode())
+        self._written[version] = draft.publish_as(self.location / f"version={version}")
+        self._release(state)
         return True
 
     def merge(self, rows: DataFrame, load: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
         """Fold rows into the table; ``combine`` reduces any rows of its schema to one per key.
 
-        The rows are read twice, first for their keys, so checkpoint them if they are costly to compute.
+        The rows are read more than once, so checkpoint them if they are costly to compute.
         """
         return self.upsert(combine(rows.unionByName(self.rows_for(rows, *self._keys))), load)
 
-    def _versions(self) -> list[_Version]:
-        return [_Version(*name.split(".")) for name in _partitions(self.location, "version")]
-
-    def _current(self, wanted: DataFrame | None = None) -> DataFrame:
-        folders = [self.location / version.folder for version in _live(self._versions())]
-        rows = _read_folders(self.location, folders, self._schema)
-        if folders and wanted is not None:
-            if sum(folder.size() for folder in folders) > LARGE_TABLE_BYTES:
-                rows = narrowed_to(rows, wanted, *wanted.columns)
-            rows = rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
-        return self._latest(rows) if len(folders) > 1 else rows.drop("version")
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self._keys, [F.desc("version")]).drop("version")
-
-
-class _Version(NamedTuple):
-    """The parts of a version folder's name. The number is padded, so that names sort by age."""
-
-    number: str
-    kind: str
-    load: str
-
-    @property
-    def folder(self) -> str:
-        return f"version={'.'.join(self)}"
-
-
-def _live(versions: list[_Version]) -> list[_Version]:
-    """The latest version that holds the whole table, and the changes since."""
-    return versions[max((place for place, version in enumerate(versions) if version.kind == _WHOLE), default=0) :]
+    def _state(self) -> _State:
+        latest = max(map(int, _partitions(self.location, "version")), default=0)
+        if not latest:
+            return _State()
+        state = _State(**json.loads((self.location / f"version={latest}" / _STATE_FILE).read_bytes()))
+        return state._replace(pieces=[_Piece(*piece) for piece in state.pieces])
+
+    def _due_for_merging(self, pieces: Sequence[_Piece]) -> list[_Piece]:
+        """Of each crowded bucket, the newest pieces up to one that is over twice as large as they are together."""
+        by_bucket: dict[int, list[_Piece]] = {}
+        for piece in reversed(pieces):
+            by_bucket.setdefault(piece.bucket, []).append(piece)
+        due = []
+        for newest_first in (own for own in by_bucket.values() if len(own) >= self._compact_every):
+            size = 0
+            for count, piece in enumerate(newest_first):
+                if count > 1 and piece.size > 2 * size:
+                    break
+                due.append(piece)
+                size += piece.size
+        return due
+
+    def _release(self, state: _State) -> None:
+        needed = {state.version, *(piece.version for piece in state.pieces)}
+        self._last_needed.update(dict.fromkeys(needed & self._written.keys(), state.version))
+        for version, last_needed in list(self._last_needed.items()):
+            if state.version - last_needed > self._compact_every:
+                self._written.pop(version).discard()
+                del self._last_needed[version]
+
+    def _rows_of(self, pieces: Iterable[_Piece]) -> DataFrame:
+        folders = (self.location / f"version={piece.version}/bucket={piece.bucket}" for piece in pieces)
+        return _read_folders(self.location, folders, self._schema).drop("bucket")
+
+    def _latest(self, rows: DataFrame, pieces: Sequence[_Piece]) -> DataFrame:
+        if len({piece.bucket for piece in pieces}) < len(pieces):
+            rows = first_per_key(rows, self._keys, [F.desc("version")])
+        return rows.drop("version")
+
+
+def _is_among(load: str, newest: Sequence[str]) -> bool:
+    return newest_of_each_stream([*newest, load]) == newest_of_each_stream(newest)
 
 
 class DailyTable:
@@ -150,7 +228,7 @@ class DailyTable:
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make ``rows`` the whole content of ``days``, which leaves a day without rows empty."""
-        draft = _draft_in(self.location)
+        draft = draft_in(self.location)
         # Rebalancing gives few files per day and still splits a day that is too large for one task.
         rows.hint("rebalance", "produced_on").write.partitionBy("produced_on").parquet(draft.path)
         for empty_day in {f"produced_on={day}" for day in days}.difference(draft.children()):
@@ -169,18 +247,6 @@ class DailyTable:
         return sorted(map(int, _partitions(self.location, "run")))
 
 
-def _write_whole(rows: DataFrame, table: Location, folder: str) -> None:
-    """Write rows to a new folder of a table that no reader sees before all of them are in it."""
-    draft = _draft_in(table)
-    rows.write.parquet(draft.path)
-    draft.move_to(table / folder)
-
-
-def _draft_in(table: Location) -> Location:
-    # Spark's readers skip names that start with an underscore.
-    return table / f"_draft-{unique_name()}"
-
-
 def _partitions(folder: Location, column: str) -> list[str]:
     """The values of the subfolders that are named ``column=value``."""
     return [name.removeprefix(f"{column}=") for name in folder.children() if name.startswith(f"{column}=")]

@@ -88,6 +88,12 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name).path)
 
+    def name_in_sql(self) -> None:
+        """Let this session select each table that the folder has by its name."""
+        for name in SCHEMAS:
+            if self.location(name).exists():
+                self.read(name).createOrReplaceTempView(name)
+
     def messages(self, *topics: str) -> DataFrame:
         """The messages of several topics, each with the name of its ``topic``."""
         return union_all(self.read(topic).withColumn("topic", F.lit(topic)) for topic in topics)

@@ -8,7 +8,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.sources.outputs import AppendTable
+from leadflow.functions.text import mapped
+from leadflow.sources.outputs import BATCH_NUMBER, AppendTable, newest_of_each_stream
 from leadflow.sources.tables import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from leadflow.storage import Location
 
@@ -19,9 +20,14 @@ LATEST = "latest"
 HEADER_SCHEMA = "agent string, status string, cause string, rounds int"
 
 # Keeps a long backlog from becoming one micro-batch that commits nothing until it is all done.
-DEFAULT_BYTES_PER_BATCH = 64 << 30
-# For files that others put in place. Spark would ignore one that bears a time a week before the newest.
-ARCHIVE_OPTIONS = {"maxBytesPerTrigger": str(DEFAULT_BYTES_PER_BATCH), "maxFileAge": "36500d"}
+MESSAGES_PER_BATCH = 500_000_000
+# File streams are limited by bytes, not by rows. A short message takes about this many in Parquet.
+_STORED_MESSAGE_BYTES = 128
+
+
+def file_stream_options(batch_size: int = MESSAGES_PER_BATCH) -> dict[str, str]:
+    """Options for batches of about this many messages, in whole files, which may bear any time however old."""
+    return {"maxBytesPerTrigger": str(batch_size * _STORED_MESSAGE_BYTES), "maxFileAge": "36500d"}
 
 
 class Topic(ABC):
@@ -41,33 +47,39 @@ class Topic(ABC):
         """Everything that the topic holds now."""
 
     @abstractmethod
-    def stream(self, checkpoint: Location) -> DataFrame:
-        """The messages for the consumer that keeps its position in ``checkpoint``."""
+    def stream(self, checkpoint: Location, batch_size: int = MESSAGES_PER_BATCH) -> DataFrame:
+        """The messages for the consumer that keeps its position in ``checkpoint``, about ``batch_size`` at a time."""
 
     @abstractmethod
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Append messages. Where the topic can tell, a repeated ``delivery`` adds nothing."""
 
+    def name_in_sql(self, name: str) -> None:
+        """Let this session select the topic's messages by name. No setting or login enters the catalog."""
+        self.read().createOrReplaceTempView(name)
+
 
 class FolderTopic(Topic):
     """A topic kept as Parquet deliveries in a shared folder; every delivery arrives exactly once."""
 
-    def __init__(self, location: Location, start: str = EARLIEST, bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH):
+    def __init__(self, location: Location, start: str = EARLIEST):
         super().__init__(start)
         self.table = AppendTable(location, f"{MESSAGE_SCHEMA}, {HEADER_SCHEMA}")
-        self._bytes_per_batch = bytes_per_batch
 
     def read(self) -> DataFrame:
         return self.table.read().drop("delivery")
 
-    def stream(self, checkpoint: Location) -> DataFrame:
+    def stream(self, checkpoint: Location, batch_size: int = MESSAGES_PER_BATCH) -> DataFrame:
         skipped = (checkpoint / "skipped-backlog").remember(
-            lambda: " ".join(self.table.deliveries() if self.start == LATEST else [])
+            lambda: " ".join(newest_of_each_stream(self.table.deliveries() if self.start == LATEST else []).values())
         )
-        messages = self.table.stream(maxBytesPerTrigger=str(self._bytes_per_batch))
+        # Deliveries bear the time of their writing, so Spark may forget the files of past weeks.
+        messages = self.table.stream(maxBytesPerTrigger=file_stream_options(batch_size)["maxBytesPerTrigger"])
         if skipped:
             # The delivery is a partition column, so the files of the backlog are never opened.
-            messages = messages.where(~F.col("delivery").isin(skipped.split()))
+            stream = F.regexp_replace("delivery", BATCH_NUMBER, "-")
+            last_skipped = F.coalesce(mapped(stream, newest_of_each_stream(skipped.split())), F.lit(""))
+            messages = messages.where(F.col("delivery") > last_skipped)
         return messages.select(*MESSAGE_COLUMNS)
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
@@ -84,13 +96,13 @@ class ArchiveTopic(Topic):
     def read(self) -> DataFrame:
         return self._location.spark.read.schema(MESSAGE_SCHEMA).parquet(self._location.path)
 
-    def stream(self, checkpoint: Location) -> DataFrame:
+    def stream(self, checkpoint: Location, batch_size: int = MESSAGES_PER_BATCH) -> DataFrame:
         path = self._location.path
         if self._location.is_file():
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = re.sub(r"[^/]+\Z", r"{\g<0>}", path)
         reader = self._location.spark.readStream.schema(MESSAGE_SCHEMA)
-        return reader.options(**ARCHIVE_OPTIONS).parquet(path).select(*MESSAGE_COLUMNS)
+        return reader.options(**file_stream_options(batch_size)).parquet(path).select(*MESSAGE_COLUMNS)
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         raise PermissionError(f"{self._location.path} is an archive and cannot be published to")

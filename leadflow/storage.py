@@ -97,16 +97,35 @@ class Location:
         return value
 
 
-class RunFolder(Location):
-    """A folder with a new name under the shared folder: the only kind the library ever removes."""
+class OwnFolder(Location):
+    """A folder that this run makes under a name that nothing else has: the only kind the library ever removes."""
 
-    def __init__(self, spark: SparkSession, label: str):
-        super().__init__(spark, f"{shared_folder(spark)}/leadflow/{label}-{unique_name()}")
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{unique_name()}")
+
+    def publish_as(self, target: Location) -> OwnFolder:
+        """Give the folder its final name, which must be free."""
+        self.move_to(target)
+        self.path = target.path
+        del self._hadoop_path
+        return self
 
     def discard(self) -> None:
         self._files.delete(self._hadoop_path, True)
 
 
+class RunFolder(OwnFolder):
+    """A new folder under the shared folder."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(Location(spark, shared_folder(spark)) / "leadflow", label)
+
+
+def draft_in(table: Location) -> OwnFolder:
+    """A new folder that readers of the table do not see, since Spark skips names that start with an underscore."""
+    return OwnFolder(table, "_draft")
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> Location:
     """The folder that a job was given for its outputs or, failing that, a new one under the shared folder."""
     return Location(spark, output_dir) if output_dir else RunFolder(spark, label)

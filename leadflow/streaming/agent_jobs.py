@@ -8,6 +8,7 @@ and takes only the files that are new. ``python -m leadflow`` runs the same agen
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,16 +24,18 @@ from leadflow.agents.leads import (
     research_agent,
     scoring_agent,
 )
-from leadflow.agents.spec import Agent
-from leadflow.agents.tools import REFRESH_EVERY, amenities_tool, campaign_tools, hotel_tools, research_tools
+from leadflow.agents.spec import Agent, OnError, cause_code
+from leadflow.agents.tools import REFRESH_EVERY, amenities_tool, campaign_tools, crm_tool, hotel_tools, research_tools
+from leadflow.functions.chat import reply_text, tool_requests
 from leadflow.functions.documents import elements, key_list, text_at, texts_at, with_json
 from leadflow.functions.leads import email_fields, lead_score, next_step
-from leadflow.functions.text import clean
+from leadflow.functions.text import clean, non_empty
 from leadflow.models import stand_ins
 from leadflow.models.base import LeadModels, Model
 from leadflow.models.stand_ins import stand_in
 from leadflow.operators.frames import numbered, union_all
 from leadflow.operators.tools import Toolbox
+from leadflow.sources.call_log import CallLog, succeeded
 from leadflow.sources.tables import Tables
 from leadflow.sources.topics import ArchiveTopic, FolderTopic, Topic
 from leadflow.statuses import OK
@@ -42,13 +45,17 @@ from leadflow.streaming.runner import AgentRunner, topics_of
 
 
 def run_over_archives(
-    tables: Tables, agents: Sequence[Agent], archives: Mapping[str, str], output_dir: str | None = None
+    tables: Tables,
+    agents: Sequence[Agent],
+    archives: Mapping[str, str],
+    output_dir: str | None = None,
+    call_log: CallLog | None = None,
 ) -> dict[str, Topic]:
     """Run agents whose input topics are stored tables, as named in ``archives``; return their outputs."""
     folder = output_folder(tables.spark, output_dir, "agents")
     inputs = {topic: ArchiveTopic(tables.location(table)) for topic, table in archives.items()}
     outputs = {topic: FolderTopic(folder / "topics" / topic) for topic in sorted(topics_of(agents) - inputs.keys())}
-    AgentRunner(agents, inputs | outputs, folder / "checkpoints").catch_up()
+    AgentRunner(agents, inputs | outputs, folder / "checkpoints", call_log=call_log).catch_up()
     return outputs
 
 
@@ -174,9 +181,9 @@ def lead_to_campaign_stream(spark: SparkSession, data_dir: str, models: LeadMode
     for _ in deliver(tables.read("incoming_leads"), "message_id", 2, topics[INCOMING].table):
         AgentRunner(chain, topics, folder / "checkpoints").catch_up()
 
-    succeeded = F.col("status") == OK
-    scores = unpacked(topics[SCORED].read().where(succeeded)).select("message_id", lead_score().alias("score"))
-    campaigns = unpacked(topics[CAMPAIGNS].read().where(succeeded).join(scores, "message_id"))
+    is_ok = F.col("status") == OK
+    scores = unpacked(topics[SCORED].read().where(is_ok)).select("message_id", lead_score().alias("score"))
+    campaigns = unpacked(topics[CAMPAIGNS].read().where(is_ok).join(scores, "message_id"))
     return (
         numbered(campaigns, elements("doc", "emails"), "email_no", "email")
         .where("email_no > 0")
@@ -233,6 +240,67 @@ def agent_runner_handoffs(spark: SparkSession, data_dir: str, output_dir: str |
     return _all_published(outputs).select("topic", "agent", "message_id", "payload", "rounds")
 
 
+def agent_call_log(
+    spark: SparkSession,
+    data_dir: str,
+    model: Model = stand_in(stand_ins.metered_research),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Research every incoming lead while logging the calls, and return the log; one row per call, failed ones too.
+
+    Each shows its time, its tokens, the model's ``reply`` and the tools that it ``requested``, with the
+    ``activity_count`` and ``industry`` from their results. The reports on ``model_calls`` run on ``output_dir``.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "agents")
+    agent, log = research_agent(model, research_tools(tables, with_person=False)), CallLog(folder)
+    run_over_archives(tables, [agent], {INCOMING: "incoming_leads"}, folder.path, log)
+
+    def told(tool: str, path: str) -> Column:
+        result = F.get(F.filter("tool_results", lambda result: result["name"] == tool), 0)["content"]
+        return F.try_variant_get(F.try_parse_json(result), path, "string")
+
+    return log.read().select(
+        *("message_id", "call_round", "call_id", "started_at", "latency_ms"),
+        *("http_status", "prompt_tokens", "completion_tokens"),
+        F.when(succeeded(), reply_text(F.col("choices"))).alias("reply"),
+        non_empty(F.array_join(tool_requests(F.col("choices"))["name"], ",")).alias("requested"),
+        told("get_crm", "$.history.activity_count").cast("bigint").alias("activity_count"),
+        told("get_profile", "$.company.industry").alias("industry"),
+    )
+
+
+def agent_error_policies(
+    spark: SparkSession,
+    data_dir: str,
+    model: Model = stand_in(stand_ins.faulty_research),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Research the incoming leads under each error policy, to compare what consumers would receive.
+
+    One row per ``policy`` and message. A failed one is ``forwarded`` as it came (``original``), as the word
+    ``failed`` (``literal``) or as its cause (``message``), or it goes to another ``sink`` (``dead_letter``).
+    """
+    tables = Tables(spark, data_dir)
+    research = research_agent(model, Toolbox([crm_tool(tables)], REFRESH_EVERY))
+    policies = {
+        "original": {"on_error": OnError.ORIGINAL},
+        "literal": {"on_error": OnError.FAILED},
+        "message": {"on_error": OnError.CODE},
+        "dead_letter": {"dead_letters": "dead_letters"},
+    }
+    agents = [replace(research, name=name, handoffs=[f"{name}_data"], **policy) for name, policy in policies.items()]
+    outputs = run_over_archives(tables, agents, {INCOMING: "incoming_leads"}, output_dir)
+    return unpacked(_all_published(outputs).withColumnRenamed("payload", "raw_data")).select(
+        F.col("agent").alias("policy"),
+        "message_id",
+        "status",
+        cause_code().alias("cause"),
+        text_at("doc", "context").alias("context"),
+        F.when(F.col("status") != OK, F.col("payload")).alias("forwarded"),
+        F.expr("if(topic = 'dead_letters', 'dead_letter', 'data') AS sink"),
+    )
+
+
 def lead_and_hotel_agents(
     spark: SparkSession, data_dir: str, lead_models: LeadModels, hotel_model: Model, output_dir: str | None = None
 ) -> DataFrame:

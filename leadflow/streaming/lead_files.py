@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadflow.functions.documents import with_json
 from leadflow.functions.leads import LEAD_FIELDS, lead_field, why_no_lead
-from leadflow.sources.topics import ARCHIVE_OPTIONS
+from leadflow.sources.topics import file_stream_options
 from leadflow.storage import Location
 from leadflow.streaming.runtime import UNTIL_CAUGHT_UP, Trigger
 
@@ -32,7 +32,7 @@ class LeadFileLoader:
         self._folder = folder
 
     def start(self, export: Location, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-        reader = export.spark.readStream.schema(EXPORT_SCHEMA).options(**ARCHIVE_OPTIONS)
+        reader = export.spark.readStream.schema(EXPORT_SCHEMA).options(**file_stream_options())
         halves = F.split("value", "\t", 2)
         lines = reader.text(export.path, lineSep="\n").withColumn("message_id", F.get(halves, 0).try_cast("bigint"))
         cause = F.when(F.isnull("message_id"), "no_message_id").otherwise(why_no_lead())

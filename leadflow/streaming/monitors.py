@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +27,12 @@ from leadflow.streaming.replay import DELIVERIES, replayed
 from leadflow.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, no_later_than, start_stream
 
 
+def route_name() -> Column:
+    """Where a scored lead goes: ``outreach``, ``nurture``, ``disqualified`` or ``unrouted``."""
+    routes = {step: agent for agent, step in ROUTES.items()} | {DISQUALIFY: "disqualified"}
+    return F.coalesce(mapped(next_step(), routes), F.lit("unrouted"))
+
+
 class RouteCounts:
     """How many scored leads go to each route in each clock hour, and how they score."""
 
@@ -40,10 +46,9 @@ class RouteCounts:
         self._lateness = lateness
 
     def start(self, messages: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        routes = {step: agent for agent, step in ROUTES.items()} | {DISQUALIFY: "disqualified"}
         counts = (
             parsed(no_later_than(messages, "produced_at", self._lateness))
-            .withColumns({"route": F.coalesce(mapped(next_step(), routes), F.lit("unrouted")), "score": lead_score()})
+            .withColumns({"route": route_name(), "score": lead_score()})
             .groupBy(F.window("produced_at", "1 hour"), "route")
             .agg(F.count("*").alias("messages"), F.count("score").alias("scored"), F.avg("score").alias("mean_score"))
             .selectExpr("window.start AS hour_start", "route", "messages", "scored", "mean_score")

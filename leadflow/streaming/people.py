@@ -95,7 +95,7 @@ class CampaignCooldown:
         return self._decisions.read().drop("delivery")
 
     def _decide(self, batch: DataFrame, name: str) -> None:
-        if name in self._last_sends.loads():
+        if self._last_sends.has(name):
             return
         leads = pinned(batch)
         people = self._sends(leads)

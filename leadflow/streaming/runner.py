@@ -12,20 +12,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadflow.agents.spec import Agent
-from leadflow.sources.topics import FolderTopic, Topic
+from leadflow.operators.inference import CALLS_TYPE
+from leadflow.sources.call_log import CallLog
+from leadflow.sources.outputs import AppendTable
+from leadflow.sources.tables import MESSAGE_SCHEMA
+from leadflow.sources.topics import HEADER_SCHEMA, Topic
 from leadflow.statuses import ERROR
-from leadflow.storage import Location
+from leadflow.storage import Location, OwnFolder
 from leadflow.streaming.runtime import FOREVER, UNTIL_CAUGHT_UP, Trigger, start_stream, wait_for
 
 
 class AgentRunner:
-    """One streaming query per agent, each with its own position under ``checkpoints``.
+    """One streaming query per agent, each with its position and its tools' tables under ``checkpoints``.
 
     The declarations are checked before anything starts. With ``echo``, the executors print every
-    message that an agent receives.
+    message that an agent receives. With a ``call_log``, every model call is appended to it.
     """
 
-    def __init__(self, agents: Sequence[Agent], topics: Mapping[str, Topic], checkpoints: Location, echo: bool = False):
+    def __init__(
+        self,
+        agents: Sequence[Agent],
+        topics: Mapping[str, Topic],
+        checkpoints: Location,
+        echo: bool = False,
+        call_log: CallLog | None = None,
+    ):
         repeated = sorted(name for name, count in Counter(agent.name for agent in agents).items() if count > 1)
         if repeated:
             raise ValueError(f"agents declared more than once: {', '.join(repeated)}")
@@ -36,6 +47,11 @@ class AgentRunner:
         self._topics = topics
         self._checkpoints = checkpoints
         self._echo = echo
+        self._call_log = call_log
+        self._in_outbox: dict[Agent, OwnFolder] = {}
+        for agent in agents:
+            if agent.tools:
+                agent.tools.keep_in(checkpoints / agent.name / "tools")
 
     def start(self, trigger: Trigger = FOREVER) -> list[StreamingQuery]:
         """Start all agents side by side."""
@@ -50,6 +66,8 @@ class AgentRunner:
         while order.is_active():
             ready = order.get_ready()
             wait_for(self._start_all(ready, UNTIL_CAUGHT_UP))
+            for agent in ready:
+                self._empty_outbox(agent)
             order.done(*ready)
 
     def _start_all(self, agents: Iterable[Agent], trigger: Trigger) -> list[StreamingQuery]:
@@ -64,14 +82,20 @@ class AgentRunner:
 
     def _start(self, agent: Agent, trigger: Trigger) -> StreamingQuery:
         checkpoint = self._checkpoints / agent.name
-        messages = self._topics[agent.source].stream(checkpoint)
+        messages = self._topics[agent.source].stream(checkpoint, agent.batch_size)
         return start_stream(messages, partial(self._hand_off, agent), checkpoint, trigger)
 
     def _hand_off(self, agent: Agent, batch: DataFrame, batch_name: str) -> None:
         if self._echo:
             batch.select("raw_data").foreach(lambda message: print(message.raw_data, flush=True))
         delivery = f"{agent.name}-{batch_name}"
-        results = agent.process(batch) if len(agent.outputs) == 1 else self._through_outbox(agent, batch, delivery)
+        if len(agent.outputs) == 1 and not self._call_log:
+            results = agent.process(batch)
+        else:
+            results = self._through_outbox(agent, batch, delivery)
+        if self._call_log:
+            self._call_log.append(results, agent.model.model_id, delivery)
+        results = results.drop("calls")
         if agent.dead_letters:
             failed = F.col("status") == ERROR
             self._topics[agent.dead_letters].publish(results.where(failed), delivery)
@@ -80,16 +104,23 @@ class AgentRunner:
             self._topics[name].publish(results, delivery)
 
     def _through_outbox(self, agent: Agent, batch: DataFrame, delivery: str) -> DataFrame:
-        """Store the results before several topics get them.
+        """Store the results before several outputs get them.
 
         That makes one inference per message, also if the job stops between two topics. A model that
         was asked again could answer differently, and the topics would then disagree.
         """
-        outbox = FolderTopic(self._checkpoints / agent.name / "outbox").table
+        schema = f"{MESSAGE_SCHEMA}, {HEADER_SCHEMA}, calls {CALLS_TYPE}"
+        outbox = AppendTable(self._checkpoints / agent.name / "outbox", schema)
         if not outbox.folder_of(delivery).exists():
-            outbox.append(agent.process(batch), delivery)
+            self._empty_outbox(agent)
+            self._in_outbox[agent] = outbox.add_new(agent.process(batch, logged=bool(self._call_log)), delivery)
         return outbox.read(delivery).drop("delivery")
 
+    def _empty_outbox(self, agent: Agent) -> None:
+        """Remove the results that this runner stored last, once their batch is committed and cannot come again."""
+        if agent in self._in_outbox:
+            self._in_outbox.pop(agent).discard()
+
 
 def topics_of(agents: Iterable[Agent]) -> set[str]:
     return {name for agent in agents for name in (agent.source, *agent.outputs)}

@@ -22,9 +22,9 @@ from leadflow.models.stand_ins import stand_in
 from leadflow.operators.inference import spread
 from leadflow.sources.catalog import TableTopic, sql_literal
 from leadflow.sources.tables import Tables
-from leadflow.sources.topics import Topic
-from leadflow.statuses import OK, PASSTHROUGH
-from leadflow.storage import Location, output_folder, unique_name
+from leadflow.sources.topics import MESSAGES_PER_BATCH, FolderTopic, Topic
+from leadflow.statuses import OK
+from leadflow.storage import Location, RunFolder, output_folder, unique_name
 from leadflow.streaming.agent_jobs import unpacked
 from leadflow.streaming.runtime import UNTIL_CAUGHT_UP, Trigger, start_stream, wait_for
 
@@ -56,7 +56,12 @@ class TableJob:
             tables[self.target].publish(session.sql(self.select), f"{self.name}-{delivery}")
 
         checkpoint = checkpoints / self.name
-        return start_stream(tables[self.source].stream(checkpoint), insert, checkpoint, trigger)
+        sizes = [self.model.calls_per_batch if self.model else MESSAGES_PER_BATCH]
+        for name, agent in self.steps.items():
+            sizes.append(agent.batch_size)
+            if agent.tools:
+                agent.tools.keep_in(checkpoint / f"tools-{name}")
+        return start_stream(tables[self.source].stream(checkpoint, min(sizes)), insert, checkpoint, trigger)
 
 
 def research_table_job(agent: Agent) -> TableJob:
@@ -77,22 +82,27 @@ def scoring_table_job(spark: SparkSession, model: Model, product: str = DEFAULT_
 def campaign_table_job(agent: Agent) -> TableJob:
     """The job of the outreach or the nurture agent, which drops its empty results for the other route."""
     step = f"write_{agent.name}"
-    # A message that arrived empty is passed through as such, and is no empty result.
-    select = f"SELECT * FROM {step} WHERE raw_data <> '' OR status = '{PASSTHROUGH}'"
+    select = f"SELECT * FROM {step} WHERE raw_data <> ''"
     return TableJob(f"{agent.name}-table", SCORED, CAMPAIGNS, select, {step: campaign_step(agent)})
 
 
 def _inserted_by(jobs: Sequence[TableJob], tables: Tables, archive: str, output_dir: str | None) -> DataFrame:
-    """Run jobs that share their two tables over a stored topic, in a database of their own."""
+    """Run jobs that share their two tables over a stored topic, in a database that lasts as long as they do."""
     source, target = jobs[0].source, jobs[0].target
     folder, database = output_folder(tables.spark, output_dir, "tables"), f"leadflow_{unique_name()}"
-    tables.spark.sql(f"CREATE DATABASE {database} LOCATION {sql_literal(folder.path)}")
-    declared = {
-        source: TableTopic.declare_input(f"{database}.{source}", tables.location(archive)),
-        target: TableTopic.declare_output(f"{database}.{target}", folder / target),
-    }
-    wait_for([job.start(declared, folder / "checkpoints") for job in jobs])
-    return unpacked(declared[target].read()).withColumn("forwarded", F.when(F.col("status") != OK, F.col("payload")))
+    # Both tables are external and lie outside the database's own folder, so dropping it leaves their files alone.
+    home = RunFolder(tables.spark, "database")
+    tables.spark.sql(f"CREATE DATABASE {database} LOCATION {sql_literal(home.path)}")
+    try:
+        declared = {
+            source: TableTopic.declare_input(f"{database}.{source}", tables.location(archive)),
+            target: TableTopic.declare_output(f"{database}.{target}", folder / target),
+        }
+        wait_for([job.start(declared, folder / "checkpoints") for job in jobs])
+    finally:
+        tables.spark.sql(f"DROP DATABASE {database} CASCADE")
+    inserted = unpacked(FolderTopic(folder / target).read())
+    return inserted.withColumn("forwarded", F.when(F.col("status") != OK, F.col("payload")))
 
 
 def lead_research_table_job(

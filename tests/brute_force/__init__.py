@@ -4,7 +4,7 @@ Each function takes the tables as a :class:`Data` and yields the expected rows a
 ``@returns`` line states the query's columns.
 """
 
-from tests.brute_force import agents, audits, calls, guests, leads, messages, sales, streams
+from tests.brute_force import agents, audits, calls, erasure, guests, leads, messages, sales, streams
 from tests.brute_force.terms import EXPECTED, Data
 
-__all__ = ["EXPECTED", "Data", "agents", "audits", "calls", "guests", "leads", "messages", "sales", "streams"]
+__all__ = ["EXPECTED", "Data", "agents", "audits", "calls", "erasure", "guests", "leads", "messages", "sales", "streams"]

@@ -9,17 +9,21 @@ from tests.brute_force.terms import (
     ABSENT,
     BROKEN,
     ROUTES,
+    STEPS,
     AnyText,
     Json,
     at,
     clean,
+    field,
     form_facts,
     grouped,
     label,
+    mean,
     of,
     returns,
     shown,
     trimmed,
+    valid_score,
 )
 
 
@@ -168,6 +172,8 @@ def lead_scoring_table_job(data):
 def email_campaigns_table_job(data):
     for agent, route in ROUTES.items():
         for m in data.messages("scored_leads"):
+            if m.raw_data == "":
+                continue
             if unusable(m) == "passthrough":
                 yield m.message_id, agent, "passthrough", None, None, None, m.raw_data
             elif not m.is_lead or at(m.evaluation, "next_step") is ABSENT:
@@ -296,3 +302,78 @@ def review_summary_tree(data):
             ]
             levels, calls = levels + 1, calls + len(texts)
         yield hotel, len(reviews), levels, calls, texts[0]
+
+
+@returns("policy string, message_id bigint, status string, cause string, context string, forwarded string, sink string")
+def agent_error_policies(data):
+    faults = {1: "rate_limited", 2: "server_error", 3: "unknown_tool"}
+    for policy in ("original", "literal", "message", "dead_letter"):
+        for m in data.messages("incoming_leads"):
+            no_lead = "broken_json" if m.doc is BROKEN else "lead_not_object"
+            cause = faults.get(len(m.project_description or "") % 10) if m.is_lead else no_lead
+            if unusable(m) == "passthrough":
+                yield policy, m.message_id, "passthrough", None, None, m.raw_data, "data"
+            elif cause:
+                forwarded = {"literal": "failed", "message": cause}.get(policy, m.raw_data)
+                yield policy, m.message_id, "error", cause, None, forwarded, policy if "dead" in policy else "data"
+            else:
+                context = "research:" + shown(m.name, len(data.history[m.person]))
+                yield policy, m.message_id, "ok", None, context, None, "data"
+
+
+def logged_research_calls(data):
+    """Each call's message, round, status, two counts of tokens, reply, requests and two facts from the tools."""
+    for m in data.leads():
+        length = len(m.project_description or "")
+        rounds = [
+            (f"checking {shown(m.name)}", "get_crm,get_profile", *tool_facts(data, m)[:2]),
+            (short_research(data, m), None, None, None),
+        ]
+        for number, (reply, *told) in enumerate(rounds, 1):
+            if length % 20 == number:
+                yield m.message_id, number, 429, *[None] * 6
+                break
+            yield m.message_id, number, 200, length * number, len(reply), reply, *told
+
+
+@returns(
+    """activity_id bigint, email_no int, context string, score int, next_step string, recipient string,
+    subject string, body string"""
+)
+def sql_winback_campaigns(data):
+    for person, history in list(data.history.items()):
+        deal = next((row for row in history if row.activity_type in ("deal_won", "deal_lost")), None)
+        if of(deal, "activity_type") != "deal_lost":
+            continue
+        form = {
+            "name": of(data.people.get(person), "full_name"),
+            "email": person,
+            "company_website": deal.company_domain,
+            "project_description": deal.note,
+        }
+        lead = SimpleNamespace(**form_facts({key: clean(value) for key, value in form.items()}))
+        score = chain_score(data, lead)
+        verdict = below_del(short_research(data, lead)), score, step_for(score)
+        if score < 20:
+            yield deal.activity_id, 0, *verdict, None, None, None
+            continue
+        body = shown(score, *tool_facts(data, lead)[2:])
+        for number in [1] if score >= 60 else [1, 2, 3]:
+            yield deal.activity_id, number, *verdict, shown(lead.email), f"Hello {shown(lead.name)} {number}", body
+
+
+@returns(
+    """old_model string, old_step string, new_step string, leads bigint, compared bigint, mean_shift double,
+    mean_gap double"""
+)
+def scoring_model_trial(data):
+    answers, moves = {call.message_id: call for call in data.newest_answers("scoring")}, []
+    for m in data.leads("researched_leads"):
+        if "context" in m.doc and (call := answers.get(m.message_id)):
+            step, old, new = field(call.answer, "next_step"), valid_score(at(call.answer, "score")), evaluation_of(m)[0]
+            model = "UNKNOWN" if call.model_name is None else call.model_name
+            key = model, step if step in STEPS else "unusable", step_for(new)
+            moves.append((key, None if old is None else new - old))
+    for key, group in grouped(moves, lambda move: move[0]).items():
+        shifts = [shift for _, shift in group if shift is not None]
+        yield *key, len(group), len(shifts), mean(shifts), mean(map(abs, shifts))

@@ -96,3 +96,32 @@ def stream_model_failure_alerts(data):
         failed = len(statuses) - statuses.count(200)
         if len(statuses) >= 5 and 4 * failed >= len(statuses):
             yield *key, len(statuses), failed, statuses.count(429)
+
+
+def bounded_windows(records, minutes, slide):
+    """Rows from (id, time, label, value) records, of which those over 12 hours behind an earlier one are late."""
+    placed, newest = [], None
+    for number, time, name, value in sorted(records):
+        newest = max(newest or time, time)
+        if newest - time > timedelta(hours=12):
+            yield "late", name, time, number, 1, mean([value])
+            continue
+        start = time.replace(minute=time.minute // slide * slide, second=0, microsecond=0)
+        placed += [((name, start - timedelta(minutes=back)), number, value) for back in range(0, minutes, slide)]
+    for key, group in grouped(placed, lambda entry: entry[0]).items():
+        yield "window", *key, group[0][1], len(group), mean(entry[2] for entry in group)
+
+
+@returns(
+    """monitor string, kind string, label string, event_time timestamp, first_id bigint, records bigint,
+    measure double"""
+)
+def stream_bounded_lateness(data):
+    routes = {"Actively Engage": "outreach", "Nurture": "nurture", "Disqualify": "disqualified"}
+    scored = data.messages("scored_leads")
+    leads = [(m.message_id, m.produced_at, routes.get(m.step, "unrouted"), m.score) for m in scored]
+    calls = [(call.call_id, call.started_at, call.agent, not call.ok) for call in data.calls]
+    yield from (("routes", *row) for row in bounded_windows(leads, 60, 60))
+    for row in bounded_windows(calls, 15, 5):
+        if row[0] == "late" or (row[4] >= 5 and row[5] >= 0.25):
+            yield "failures", *row

@@ -77,6 +77,9 @@ _STEPS = [
     "Nur\u200bture",
 ]
 _KINDS = ["email_sent"] * 4 + ["email_replied"] * 3 + ["deal_won", "deal_lost", "web_visit", "unsubscribe", "meeting"]
+# A request without a hotel must not find these.
+_HOTEL_WITH_EMPTY_ID = {"hotel_id": "", "hotel_name": "Nameless", "amenities": ["Spa"]}
+_REVIEW_WITH_EMPTY_ID = {"review_id": 5000, "hotel_id": "", "rating": 3, "review_text": "Of no hotel."}
 
 
 def write_tables(folder: Path, like: Path, tables: dict[str, list[dict]]) -> Path:
@@ -102,8 +105,9 @@ class OddTables(random.Random):
             "person_profiles": [self.person(number) for number in self.sample(range(500), 60)],
             "company_pages": [self.page(number) for number in range(80)] + self.redirect_chain(40),
             "social_posts": self.with_copies([self.post(number) for number in range(150)]),
-            "hotels": [self.hotel(number) for number in range(30)],
-            "hotel_reviews": self.with_copies([self.review(number) for number in self.sample(range(-500, 5000), 1000)]),
+            "hotels": [self.hotel(number) for number in range(30)] + [_HOTEL_WITH_EMPTY_ID],
+            "hotel_reviews": self.with_copies([self.review(number) for number in self.sample(range(-500, 5000), 1000)])
+            + [_REVIEW_WITH_EMPTY_ID],
         }
 
     def maybe(self, value):

@@ -3,23 +3,30 @@
 import json
 import time
 from dataclasses import replace
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from leadflow.agents.leads import lead_chain, outreach_agent, scoring_agent
+from leadflow.agents.leads import honouring_opt_outs, lead_chain, outreach_agent, scoring_agent
 from leadflow.agents.spec import Agent, OnError
-from leadflow.agents.sql import register_model, register_scoring
-from leadflow.agents.tools import campaign_tools, posts_tool
+from leadflow.agents.sql import SqlSteps, campaign_step, register_model, register_scoring, register_step
+from leadflow.agents.tools import campaign_tools, posts_tool, research_tools
+from leadflow.models import stand_ins
 from leadflow.models.base import Choice, LeadModels, ToolCall
-from leadflow.operators.tools import Toolbox
+from leadflow.operators.tools import Lookup, Tool, Toolbox
+from leadflow.plans.model_usage import model_usage_daily
+from leadflow.plans.validation import validate_tool_calls
+from leadflow.sources.call_log import CallLog
 from leadflow.sources.tables import Tables
 from leadflow.sources.topics import ArchiveTopic, FolderTopic
-from leadflow.streaming.agent_jobs import lead_scoring_job
+from leadflow.streaming.agent_jobs import agent_call_log, lead_research_job, lead_scoring_job
 from leadflow.streaming.runner import AgentRunner
-from leadflow.streaming.table_jobs import lead_scoring_table_job
-from tests.support import frame, lead, message, rows_of
+from leadflow.streaming.table_jobs import email_campaigns_table_job, lead_research_table_job, lead_scoring_table_job
+from tests.brute_force.agents import logged_research_calls
+from tests.support import assert_same_rows, final_plan, frame, lead, message, rows_of
 
 RESEARCHED_LEAD = json.dumps({"lead_data": {"name": "Ada"}, "context": "Promising."})
 
@@ -52,7 +59,12 @@ def topics(folder):
 
 @pytest.mark.parametrize(
     ("policy", "text"),
-    [(OnError.ORIGINAL, "bad"), (OnError.FAILED, "failed"), (OnError.CAUSE, "ConnectionError: overloaded")],
+    [
+        (OnError.ORIGINAL, "bad"),
+        (OnError.FAILED, "failed"),
+        (OnError.CAUSE, "ConnectionError: overloaded"),
+        (OnError.CODE, "ConnectionError"),
+    ],
 )
 def test_the_error_policy_decides_what_a_failure_publishes(spark, shouting, policy, text):
     published = echo_agent(shouting, on_error=policy).process(frame(spark, message(1, "good"), message(2, "bad")))
@@ -111,7 +123,7 @@ def test_faulty_declarations_are_refused_before_anything_starts(spark, shouting,
 def test_one_call_serves_all_handoffs_and_failures_go_to_the_dead_letters(spark, shouting, call_log, topics, folder):
     topics["in"].publish(frame(spark, message(1, "good"), message(2, "bad")), "first")
     agent = echo_agent(shouting, handoffs=["out", "audit"], dead_letters="failures")
-    AgentRunner([agent], topics, folder / "checkpoints", echo=True).catch_up()
+    AgentRunner([agent], topics, folder / "checkpoints").catch_up()
     assert [texts_in(topics[name].read()) for name in agent.outputs] == [{1: "GOOD"}, {1: "GOOD"}, {2: "bad"}]
     assert call_log.prompts == ["bad", "good"]
 
@@ -173,3 +185,116 @@ def test_scoring_in_sql_asks_once_and_the_same_as_the_agent(spark, call_log):
     assert in_sql == texts_in(scoring_agent(model, product).process(messages))
     asked_by_sql, asked_by_agent = call_log.requests
     assert asked_by_sql == asked_by_agent
+
+
+@pytest.mark.parametrize("echo", [True, False])
+def test_messages_are_printed_only_on_request(spark, shouting, topics, folder, monkeypatch, capsys, echo):
+    # What the executors would do for each row is done here, where its output can be read.
+    monkeypatch.setattr(type(spark.range(0)), "foreach", lambda rows, action: list(map(action, rows.collect())))
+    topics["in"].publish(frame(spark, message(1, "one"), message(2, "two")), "first")
+    AgentRunner([echo_agent(shouting)], topics, folder / "checkpoints", echo).catch_up()
+    assert capsys.readouterr().out.split() == ["one", "two"] * echo
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "models"), [(lead_research_table_job, "incoming_leads", 1), (email_campaigns_table_job, "scored_leads", 2)]
+)
+def test_a_table_job_with_tools_resumes_with_only_the_new_messages(spark, call_log, empty, tmp_path, job, table, models):
+    for other in Path(empty.folder).iterdir():
+        if other.stem != table:
+            (tmp_path / other.name).symlink_to(other)
+    model, databases = call_log.model(lambda request: "{}"), spark.catalog.listDatabases()
+    for number in (1, 2):
+        frame(spark, lead(number, step="Nurture")).write.parquet(f"{tmp_path}/{table}.parquet", mode="append")
+        inserted = job(spark, str(tmp_path), *[model] * models, f"{tmp_path}/output")
+    assert sorted(rows_of(inserted.select("message_id", "status"))) == [(1, "ok"), (2, "ok")]
+    assert len(call_log.requests) == 4 and spark.catalog.listDatabases() == databases
+
+
+def test_a_restart_takes_up_the_lookup_tables_of_the_last_run(spark, shouting, topics, folder):
+    def run(number, table):
+        tool = Tool("get", "", [], [], [Lookup("all", lambda _: F.lit("k"), table)])
+        topics["in"].publish(frame(spark, message(number, "text")), f"wave-{number}")
+        AgentRunner([echo_agent(shouting, tools=Toolbox([tool], timedelta(hours=1)))], topics, folder).catch_up()
+
+    run(1, lambda: spark.sql("SELECT 'k' AS key, '1' AS value"))
+    run(2, lambda: pytest.fail("the tables were built again"))
+    assert texts_in(topics["out"].read()) == {1: "TEXT", 2: "TEXT"}
+
+
+def test_a_batch_holds_about_as_many_messages_as_its_calls_allow(spark, shouting, topics, folder):
+    for number in range(3):
+        topics["in"].publish(frame(spark, message(number, "text")), f"wave-{number}")
+    agent = echo_agent(replace(shouting, calls_per_batch=1), handoffs=["out", "audit"])
+    AgentRunner([agent], topics, folder).catch_up()
+    assert len(topics["out"].table.deliveries()) == 3
+    assert (folder / "echo/outbox").children() == []
+
+
+def test_messages_are_routed_before_the_first_shuffle(spark, shouting):
+    agent = echo_agent(shouting, takes=F.col("raw_data") == "mine")
+    plan = final_plan(agent.process(frame(spark, message(1, "mine"), message(2, "other"))))
+    assert plan.rindex("Exchange") < plan.index("= mine")
+
+
+def test_declined_messages_are_neither_shuffled_nor_stored(spark, call_log, empty):
+    agent = campaign_step(outreach_agent(call_log.model(lambda request: "{}"), research_tools(Tables(spark, empty.folder))))
+    results = agent.process(frame(spark, lead(1, step="Actively Engage"), lead(2, step="Nurture")), settled=True)
+    assert sorted(rows_of(results.select("message_id", "status"))) == [(1, "ok"), (2, "declined")]
+    assert "Exchange" not in final_plan(results) and "Union" not in final_plan(results.where("raw_data <> ''"))
+
+
+def test_the_opt_out_gate_keeps_unsubscribed_people_from_the_model(spark, call_log, make_tables):
+    opt_out = {"activity_id": 1, "revision": 1, "is_deleted": False, "activity_type": "unsubscribe"}
+    tables = make_tables(crm_activities=[{**opt_out, "email": " LEAD1@firm.example"}])
+    agent = outreach_agent(call_log.model(lambda request: "{}"), research_tools(Tables(spark, tables.folder)))
+    leads = frame(spark, *[lead(number, step="Actively Engage") for number in (1, 2)])
+    assert texts_in(honouring_opt_outs(agent).process(leads)).keys() == {2}
+    assert len(call_log.requests) == 2
+    assert texts_in(agent.process(leads)).keys() == {1, 2}
+
+
+def test_reading_a_step_again_makes_no_call(spark, shouting, call_log):
+    register_step(spark, "shouted", echo_agent(shouting), frame(spark, message(1, "one")))
+    assert [texts_in(spark.table("shouted")) for _ in range(2)] == [{1: "ONE"}] * 2
+    assert call_log.prompts == ["one"]
+
+
+def test_steps_apply_to_queries_and_to_each_other_but_not_within_quotes(spark, shouting, call_log):
+    result = SqlSteps(spark, {"shout": echo_agent(shouting)}).sql(
+        """SELECT raw_data, 'shout(TABLE(x))' -- shout(TABLE(y))
+        FROM Shout(TABLE(shout (table (SELECT concat('a', ')') AS raw_data))))"""
+    )
+    assert rows_of(result) == rows_of(result) == [("A)", "shout(TABLE(x))")]
+    assert call_log.prompts == ["A)", "a)"]
+
+
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"], indirect=True)
+def test_the_call_log_holds_every_call_and_feeds_the_reports(spark, data, folder):
+    log, expected = agent_call_log(spark, data.folder, output_dir=folder.path), list(logged_research_calls(data))
+    assert_same_rows(log.drop("call_id", "started_at", "latency_ms"), expected)
+    assert log.where("started_at <= now() AND latency_ms >= 0").select("call_id").distinct().count() == len(expected)
+
+    usage = model_usage_daily(spark, folder.path).collect()
+    assert sum(day.calls for day in usage) == len(expected)
+    assert sum(day.failed_calls for day in usage) == sum(call[2] == 429 for call in expected)
+    assert sum(day.prompt_tokens for day in usage) == sum(call[3] or 0 for call in expected)
+    assert validate_tool_calls(spark, folder.path).count() == 2 * sum(call[6] is not None for call in expected)
+
+
+def test_logging_changes_no_published_message(spark, odd, folder):
+    model = stand_ins.stand_in(stand_ins.faulty_research)
+    agent_call_log(spark, odd.folder, model, folder.path)
+    unlogged = lead_research_job(spark, odd.folder, model).selectExpr("message_id", "payload AS raw_data")
+    assert texts_in(FolderTopic(folder / "topics/lead_ingestion_output").read()) == texts_in(unlogged)
+
+
+def test_a_crash_after_logging_neither_loses_nor_doubles_a_call(spark, shouting, call_log, topics, folder):
+    agents, log = [echo_agent(shouting)], CallLog(folder)
+    topics["in"].publish(frame(spark, message(1, "good"), message(2, "bad")), "first")
+    with pytest.raises(StreamingQueryException, match="cannot be published to"):
+        AgentRunner(agents, {**topics, "out": ArchiveTopic(folder / "out")}, folder, call_log=log).catch_up()
+    AgentRunner(agents, topics, folder, call_log=log).catch_up()
+    calls = log.read().selectExpr("message_id", "call_round", "http_status", "choices.content", "tool_results")
+    assert sorted(rows_of(calls)) == [(1, 1, 200, ["GOOD"], None), (2, 1, None, None, None)]
+    assert call_log.prompts == ["bad", "good"] and topics["out"].read().count() == 2

@@ -3,6 +3,7 @@
 import threading
 import time
 
+from leadflow.models.base import ModelError
 from leadflow.operators.concurrency import CallPool
 
 
@@ -50,6 +51,49 @@ def test_calls_that_hang_in_every_slot_do_not_block_the_rest():
         released.set()
 
 
+def test_calls_overlap_even_if_they_keep_the_processor_busy():
+    sleeper = Sleeper()
+
+    def computes_then_waits(seconds):
+        until = time.thread_time() + 0.03
+        while time.thread_time() < until:
+            pass
+        return sleeper(seconds)
+
+    CallPool(computes_then_waits, limit=10, timeout=30).map([0.02] * 30)
+    assert sleeper.peak > 1
+
+
+def test_the_limit_holds_while_some_calls_hang():
+    sleeper = Sleeper()
+    outcomes = CallPool(sleeper, limit=10, timeout=0.3, hung_after=0.01).map([3] * 9 + [0.02] * 50)
+    assert [outcome.status for outcome in outcomes] == ["timeout"] * 9 + ["ok"] * 50
+    assert sleeper.peak == 10
+
+
+def test_calls_that_all_hang_are_cancelled_before_any_is_replaced():
+    cancelled, under_way = threading.Event(), threading.Semaphore(2)
+
+    def call(hangs):
+        assert under_way.acquire(blocking=False), "a third call was under way"
+        cancelled.wait(10 * hangs)
+        under_way.release()
+
+    pool = CallPool(call, limit=2, timeout=0.2, hung_after=0.5, cancel=cancelled.set)
+    assert [outcome.status for outcome in pool.map([True, True, False, False])] == ["timeout"] * 2 + ["ok"] * 2
+
+
+def test_an_outcome_tells_the_time_and_the_known_cause_of_a_failure():
+    def refuse(seconds):
+        time.sleep(seconds)
+        raise ModelError("rate_limited", 429)
+
+    before = time.time()
+    [outcome] = CallPool(refuse, limit=1, timeout=30).map([0.1])
+    assert (outcome.error, outcome.http_status) == ("rate_limited", 429)
+    assert before <= outcome.started <= time.time() - outcome.seconds and outcome.seconds >= 0.1
+
+
 def test_no_failure_escapes_or_touches_another_call():
     def call(failure):
         if failure:

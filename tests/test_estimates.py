@@ -88,7 +88,7 @@ def test_frequent_companies_are_all_found_and_none_is_rare(spark, data):
 
 
 @on_all_tables
-def test_every_prospect_gets_its_most_similar_customer(spark, data):
+def test_nine_in_ten_prospects_get_nearly_their_most_similar_customer(spark, data):
     result = lookalike_companies(spark, data.folder)
     assert columns_of(result) == "prospect_host string, customer_host string, similarity double"
     stacks = {company: set(folded_set(row.technologies_used)) for company, row in data.companies.items()}
@@ -103,7 +103,8 @@ def test_every_prospect_gets_its_most_similar_customer(spark, data):
         for prospect in stacks.keys() - won
     }
     rows = rows_of(result)
-    assert sorted((row[0], row[2]) for row in rows) == sorted(entry for entry in best.items() if entry[1] >= 0.5)
+    assert len({row[0] for row in rows}) == len(rows) and all(row[2] >= 0.5 for row in rows)
+    assert sum(best[row[0]] - row[2] <= 0.1 for row in rows) >= 9 * sum(value >= 0.5 for value in best.values()) // 10
     assert all(customer in customers and similarity(prospect, customer) == found for prospect, customer, found in rows)
 
 

@@ -3,12 +3,15 @@
 import http.client
 import json
 import pickle
+import socket
+import time
+from email.utils import formatdate
 from unittest.mock import Mock
 
 import pytest
 
 from leadflow.models import hosted
-from leadflow.models.base import Choice, Request, ToolCall
+from leadflow.models.base import Choice, Completion, Request, ToolCall
 from leadflow.models.hosted import KEY_VARIABLE, HttpsTransport, ModelServiceError, hosted_model
 from leadflow.models.turns import from_transcript, to_transcript
 
@@ -33,7 +36,7 @@ class ScriptedService:
         response = self._responses.pop(0)
         if isinstance(response, Exception):
             raise response
-        return response[0], json.dumps(response[1]).encode()
+        return response[0], json.dumps(response[1]).encode(), *response[2:]
 
 
 @pytest.fixture(autouse=True)
@@ -44,13 +47,12 @@ def key_and_short_pauses(monkeypatch):
 
 def test_requests_and_responses_follow_the_chat_protocol():
     on_the_wire = {"id": "1", "type": "function", "function": {"name": "get_crm", "arguments": "{}"}}
-    service = ScriptedService(
-        (200, {"choices": [{"finish_reason": "tool_calls", "message": {"tool_calls": [on_the_wire]}}]})
-    )
+    choices = [{"finish_reason": "tool_calls", "message": {"tool_calls": [on_the_wire]}}]
+    service = ScriptedService((200, {"choices": choices, "usage": {"prompt_tokens": 7, "completion_tokens": 3}}))
     requested = Choice(None, "tool_calls", [ToolCall("1", "get_crm", "{}")])
     turns = from_transcript(to_transcript([], [requested, Choice(None)]), ["found"])
 
-    assert service.client()(Request("big", turns, [{"name": "get_crm"}], 2048, 90)) == [requested]
+    assert service.client()(Request("big", turns, [{"name": "get_crm"}], 2048, 90)) == Completion([requested], 7, 3)
     [(body, headers)] = service.received
     assert headers["Authorization"] == f"Bearer {KEY}"
     assert body == {
@@ -65,11 +67,28 @@ def test_requests_and_responses_follow_the_chat_protocol():
     }
 
 
-def test_overloads_and_broken_connections_are_retried():
-    assert (
-        ScriptedService((429, "slow down"), ConnectionResetError(), (503, ""), HELLO).client()(GREETING)[0].content
-        == "Hello"
-    )
+@pytest.mark.parametrize("fault", [ConnectionResetError(), socket.gaierror(), http.client.IncompleteRead(b"")])
+def test_overloads_and_network_faults_are_retried(fault):
+    service = ScriptedService((429, "slow down"), fault, (503, ""), HELLO)
+    assert service.client()(GREETING).choices[0].content == "Hello"
+
+
+@pytest.mark.parametrize("as_header", [str, lambda seconds: formatdate(time.time() + seconds, usegmt=True)])
+def test_the_pause_that_the_service_asks_for_is_kept_or_the_call_given_up(monkeypatch, as_header):
+    pauses = []
+    monkeypatch.setattr(time, "sleep", pauses.append)
+    ScriptedService((429, "", as_header(20)), HELLO).client()(GREETING)
+    with pytest.raises(ModelServiceError, match="status 429"):
+        ScriptedService((429, "", as_header(200)), HELLO).client()(GREETING)
+    assert pauses == [pytest.approx(20, abs=1.5)]
+
+
+def test_cancelling_shuts_down_the_connections_that_are_waited_on(monkeypatch):
+    client, connect = hosted_model("big", URL).connect(), Mock()
+    connect.return_value.getresponse.side_effect = lambda: client.cancel() or Mock(status=200, read=lambda: b"{}")
+    monkeypatch.setattr(http.client, "HTTPSConnection", connect)
+    client(GREETING)
+    connect.return_value.sock.shutdown.assert_called_once()
 
 
 @pytest.mark.parametrize(("status", "timeout", "attempts"), [(401, 90, 1), (429, 90, 4), (429, 0.001, 1)])
@@ -78,7 +97,7 @@ def test_retries_end_and_the_error_never_shows_the_key(status, timeout, attempts
     with pytest.raises(ModelServiceError, match=f"status {status}") as failure:
         service.client()(GREETING._replace(timeout=timeout))
     assert len(service.received) == attempts
-    assert KEY not in str(failure.value)
+    assert KEY not in str(failure.value) and failure.value.http_status == status
 
 
 def test_the_key_is_read_only_where_the_client_is_opened(monkeypatch):

@@ -1,13 +1,19 @@
 """A key that holds a third of all rows is split over tasks, and the results stay exact."""
 
+import json
 import re
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from leadflow.agents.tools import paged_crm_tool
 from leadflow.functions.documents import text_at
+from leadflow.models.base import Choice, ToolCall
+from leadflow.operators.buckets import BUCKET_BYTES_SETTING
+from leadflow.operators.conversation import converse
 from leadflow.operators.joins import lookup, narrowed_to
 from leadflow.operators.ordered import (
     HOT_KEY_ROWS_SETTING,
@@ -23,10 +29,11 @@ from leadflow.operators.tools import Lookup, Tool, Toolbox
 from leadflow.plans.lookups import crm_history_lookup
 from leadflow.queries import queries
 from leadflow.session import overridden
+from leadflow.sources.tables import Tables
 from leadflow.storage import stored
 from leadflow.streaming.runtime import start_stream, wait_for
 from tests.brute_force import EXPECTED
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.support import assert_same_rows, final_plan, minutes, rows_of
 
 # Lets a few thousand rows stand for a partition that is too large for one task.
 AS_IF_LARGE = {
@@ -81,8 +88,10 @@ def test_sliced_scans_equal_plain_windows(events):
         "campaign_reply_attribution",
         "company_profile_history",
         "model_peak_concurrency",
+        "multi_round_tool_loop",
         "point_in_time_enrichment",
         "review_summary_tree",
+        "stream_bounded_lateness",
     ],
 )
 def test_ordered_queries_stay_exact_when_their_hot_keys_are_sliced(spark, odd, name):
@@ -121,11 +130,46 @@ def test_keys_are_broadcast_only_up_to_their_bound(spark, events, max_keys, rema
     assert narrowed_to(events, spark.range(10), "id", max_keys=max_keys).count() == remaining
 
 
-@pytest.mark.parametrize("name", ["lead_research_job", "crm_change_merge"])
+@pytest.mark.parametrize("name", ["lead_research_job", "crm_change_merge", "stream_guest_sessions"])
 def test_narrowing_a_large_table_to_a_batch_loses_no_match(spark, odd, monkeypatch, name):
     for module in ("operators.tools", "sources.outputs"):
         monkeypatch.setattr(f"leadflow.{module}.LARGE_TABLE_BYTES", 0)
-    assert_same_rows(queries()[name](spark, odd.folder), EXPECTED[name].rows(odd))
+    with overridden(spark, {BUCKET_BYTES_SETTING: "1500"}):
+        assert_same_rows(queries()[name](spark, odd.folder), EXPECTED[name].rows(odd))
+
+
+def test_one_request_reads_one_bucket_of_one_source(spark, events, folder):
+    table = stored(events.selectExpr("string(id) AS key", "string(id) AS value"), folder / "table")
+    parts = [Lookup("number", lambda arguments: text_at(arguments, "key"), lambda: table)]
+    tools = Toolbox([Tool(name, "", ["key"], ["key"], parts) for name in ("first", "second")], timedelta(hours=1))
+    with overridden(spark, {BUCKET_BYTES_SETTING: "20000", "spark.sql.maxMetadataStringLength": "2000"}):
+        tools.prepare()
+        requests = F.expr("""array(struct('1' AS id, 'second' AS name, '{"key": "42"}' AS arguments))""")
+        served = tools.serve(spark.range(1).toDF("row"), "row", requests, 1)
+        plan = final_plan(served)
+    assert rows_of(served) == [(0, ['{"number":42}'], None)]
+    assert re.search(r"PartitionFilters: \[.*source#\d+ = second.number.*bucket#\d+ = \d+.*EqualTo\(key,42\)", plan)
+
+
+def test_every_page_of_a_long_history_is_served_in_one_round(spark, make_tables, call_log):
+    history = [
+        {"activity_id": number, "revision": 1, "is_deleted": False, "email": "a@firm.example", "occurred_at": minutes(-number)}
+        for number in range(532)
+    ]
+    tool = paged_crm_tool(Tables(spark, make_tables(crm_activities=history).folder), page_size=3)
+
+    def asks_for_many(request):
+        pages = [json.dumps({"email": "a@firm.example", "page": str(page)}) for page in (*range(1, 9), 178, 179)]
+        return "done" if request.turns[2:] else [Choice(tool_calls=[ToolCall(page, tool_name, page) for page in pages])]
+
+    tool_name = tool.name
+    done = converse(spark.range(1), call_log.model(asks_for_many), F.lit("all"), Toolbox([tool]), 1).first()
+    *first_eight, last, beyond = (json.loads(result)["page"] for result in done.tool_results)
+    assert [activity["activity_id"] for page in first_eight for activity in page["activities"]] == list(range(24))
+    assert [page["next_page"] for page in first_eight] == list("23456789")
+    assert ([activity["activity_id"] for activity in last["activities"]], last["next_page"]) == ([531], None)
+    assert beyond == {"activities": [], "next_page": None}
+    assert "windowspecdefinition(_slice" in final_plan(tool.lookups[0].table())
 
 
 def test_a_lookup_reads_only_its_columns_and_parses_each_message_once(spark, sample):

@@ -1,5 +1,6 @@
 """The learned models: the right rows and labels, accuracy on held-out rows, and no leak from those."""
 
+import json
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
@@ -13,7 +14,7 @@ from leadflow.plans.learning import (
     learn_next_step_router,
     learn_review_sentiment,
 )
-from tests.brute_force.terms import STEPS, age, first_outcome, grouped, newest_by
+from tests.brute_force.terms import STEPS, age, first_outcome, fold, grouped, newest_by
 from tests.support import columns_of, rows_of
 
 on_all_tables = pytest.mark.parametrize("data", ["large", "odd", "empty"], indirect=True)
@@ -93,6 +94,40 @@ def test_held_out_labels_change_nothing_and_the_saved_model_can_be_reused(spark,
     assert praise > blame
 
 
+def as_rows(data, *tables):
+    return {table: [vars(row) for row in data.table(table)] for table in tables}
+
+
+def test_the_deals_of_held_out_people_change_no_probability(spark, sample, make_tables):
+    before = rows_of(learn_lead_conversion(spark, sample.folder))
+    held_out, opposite = {row[0] for row in before if row[2] == "test"}, {"deal_won": "deal_lost", "deal_lost": "deal_won"}
+    flipped = [
+        {**row, "activity_type": opposite.get(row["activity_type"])} if fold(row["email"]) in held_out else row
+        for row in map(vars, sample.table("crm_activities"))
+    ]
+    tables = make_tables(crm_activities=flipped, **as_rows(sample, "incoming_leads", "company_profiles"))
+    after = rows_of(learn_lead_conversion(spark, tables.folder))
+    assert held_out and {row[0] for row in {row[:4] for row in after} - {row[:4] for row in before}} == held_out
+    assert {row[0]: row[4] for row in after} == pytest.approx({row[0]: row[4] for row in before}, abs=2e-6)
+
+
+def test_the_steps_of_held_out_leads_change_no_prediction(spark, sample, make_tables):
+    before = rows_of(learn_next_step_router(spark, sample.folder))
+    held_out = {row[0] for row in before if row[1] == "test"}
+    changed = {
+        m.message_id: json.dumps({**m.doc, "lead_evaluation": {"next_step": STEPS[STEPS.index(m.step) - 1]}})
+        for m in sample.leads("scored_leads")
+        if m.message_id in held_out
+    }
+    leads = [{**vars(row), "raw_data": changed.get(row.message_id, row.raw_data)} for row in sample.table("scored_leads")]
+    tables = make_tables(scored_leads=leads, **as_rows(sample, "company_profiles"))
+    after = rows_of(learn_next_step_router(spark, tables.folder))
+    assert held_out and {row[0] for row in {row[:4] for row in after} - {row[:4] for row in before}} == held_out
+    assert {(row[0], row[3]): row[4] for row in after} == pytest.approx(
+        {(row[0], row[3]): row[4] for row in before}, abs=2e-6
+    )
+
+
 def spread_around_mean(term_sets):
     """The summed squared distance of unit vectors to their mean."""
     sums = Counter()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadflow.operators.graphs import connected_components, follow_to_end
-from leadflow.operators.similarity import most_similar_set, within_one_edit
+from leadflow.operators.similarity import most_similar_set, similar_candidates, within_one_edit
 from leadflow.storage import pinned
 from tests.support import rows_of
 
@@ -66,16 +66,37 @@ def test_no_pair_within_one_edit_is_missed_however_long_the_texts(spark):
     assert sorted(rows_of(within_one_edit(probes, probes.toDF("known")))) == sorted(expected)
 
 
-@pytest.mark.parametrize("small_set", [12, 4])
-def test_the_most_similar_set_is_found_among_small_and_large_sets(spark, small_set):
-    draw = random.Random(4)
-    probes, known = ({frozenset(draw.sample(range(24), draw.randint(1, 16))) for _ in range(200)} for _ in range(2))
-    best = {probe: max(len(probe & other) / len(probe | other) for other in known) for probe in probes}
+def related_sets(count, smallest, largest, seed):
+    """Sets from 144 items of very unequal popularity, each a changed copy of one of ``count / 4`` originals."""
+    shared, own, popularity = random.Random(0), random.Random(seed), [1 / rank for rank in range(1, 145)]
+
+    def drawn(draw, size, items=()):
+        items = set(items)
+        while len(items) < size:
+            items.update(draw.choices(range(144), popularity))
+        return frozenset(items)
+
+    originals = [drawn(shared, shared.randint(smallest, largest)) for _ in range(count // 4)]
+    copies = (own.choice(originals) for _ in range(count))
+    return {drawn(own, len(items), own.sample(sorted(items), len(items) * own.randint(7, 10) // 10)) for items in copies}
+
 
+@pytest.mark.parametrize("sizes", [(1, 12), (13, 40)])
+def test_nine_in_ten_sets_find_nearly_their_best_match_whatever_their_size(spark, sizes):
+    probes, known = (related_sets(800, *sizes, seed) for seed in (1, 2))
+    best = {probe: max(len(probe & other) / len(probe | other) for other in known) for probe in probes}
     found = most_similar_set(
-        column(spark, map(sorted, probes), "probe array<int>"),
-        column(spark, map(sorted, known), "known array<int>"),
-        small_set,
+        column(spark, map(sorted, probes), "probe array<int>"), column(spark, map(sorted, known), "known array<int>")
     )
-    expected = [(sorted(probe), similarity) for probe, similarity in best.items() if similarity >= 0.5]
-    assert sorted(rows_of(found.select("probe", "similarity"))) == sorted(expected)
+    pairs = [(frozenset(row.probe), frozenset(row.known), row.similarity) for row in found.collect()]
+    assert all(similarity == len(a & b) / len(a | b) >= 0.5 for a, b, similarity in pairs)
+    near_enough = sum(best[probe] - similarity <= 0.1 for probe, _, similarity in pairs)
+    assert near_enough >= 0.9 * sum(similarity >= 0.5 for similarity in best.values()) > 300
+
+
+def test_twice_the_sets_give_about_twice_the_candidates(spark):
+    def candidates(count):
+        probes, known = (map(sorted, related_sets(count, 13, 13, seed)) for seed in (1, 2))
+        return similar_candidates(column(spark, probes, "probe array<int>"), column(spark, known, "known array<int>"))
+
+    assert candidates(8000).count() < 2.5 * candidates(4000).count()

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from leadflow.operators.buckets import BUCKET_BYTES_SETTING
 from leadflow.session import overridden
 from leadflow.sources.outputs import AppendTable, DailyTable, UpsertTable
 from leadflow.storage import SHARED_FOLDER_SETTING, RunFolder, shared_folder
@@ -49,7 +50,38 @@ def test_merging_counts_each_load_once_also_across_a_compaction(folder, rows):
     applied = [table.merge(rows(total=1, **{load: 5}), load, summed) for load in "abcda"]
     assert applied == [True, True, True, True, False]
     assert sorted(rows_of(table.read())) == [("a", 5), ("b", 5), ("c", 5), ("d", 5), ("total", 4)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+
+
+def buckets_in(files):
+    return {Path(file).parent.name for file in files}
+
+
+def test_a_load_of_one_key_reads_and_compacts_only_its_bucket(spark, folder, tmp_path, rows):
+    table = UpsertTable(folder, SCHEMA, ["key"], compact_every=3)
+    with overridden(spark, {BUCKET_BYTES_SETTING: "50000"}):
+        table.upsert(spark.range(40_000).selectExpr("string(id) AS key", "1L AS amount"), "all")
+        for load in "abcde":
+            table.merge(rows(**{"7": 1}), load, summed)
+
+    written = {int(path.name[8:]): list(path.rglob("*.parquet")) for path in tmp_path.glob("version=*")}
+    own_bucket = buckets_in(table.rows_for(rows(**{"7": 0}), "key").inputFiles())
+    assert len(own_bucket) == 1 and len(buckets_in(written[2])) > 4
+    assert all(buckets_in(written[version]) == own_bucket for version in range(3, 7))
+    # The changes were merged with each other, not with the bucket's far larger first piece.
+    assert spark.read.parquet(*map(str, written[5])).count() == 1
+    assert rows_of(table.read().selectExpr("count(*)", "sum(amount)")) == [(40_000, 40_005)]
+
+
+def test_superseded_versions_go_unless_another_run_wrote_them(folder, tmp_path, rows):
+    UpsertTable(folder, SCHEMA, ["key"]).upsert(rows(a=0), "by-hand")
+    table = UpsertTable(folder, SCHEMA, ["key"], compact_every=1)
+    for number in range(6):
+        table.upsert(rows(a=number), f"stream-{number:010d}")
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["version=1", "version=6", "version=7"]
+    assert table.loads() == ["by-hand", "stream-0000000005"]
+    assert table.has("stream-0000000002") and not table.has("stream-0000000006")
+    assert rows_of(table.read()) == [("a", 5)]
 
 
 def test_a_run_replaces_its_own_days_only_even_by_nothing(folder, rows):

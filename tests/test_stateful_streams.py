@@ -11,11 +11,13 @@ from leadflow.sources.outputs import AppendTable, UpsertTable
 from leadflow.sources.tables import SCHEMAS
 from leadflow.storage import unique_name
 from leadflow.streaming.deduplication import RedeliveryFilter
+from leadflow.streaming.lateness import bounded_failure_shares
 from leadflow.streaming.monitors import FailureAlerts, ReplyTracker, RouteCounts
 from leadflow.streaming.people import CampaignCooldown, GuestSessions, LatestEvaluations
 from leadflow.streaming.preview import RoutePreview
 from leadflow.streaming.runtime import wait_for
 from tests.brute_force import EXPECTED
+from tests.brute_force.streams import bounded_windows
 from tests.support import NOON, assert_same_rows, lead, message, minutes, rows_of
 
 WEEK = timedelta(hours=168)
@@ -143,3 +145,25 @@ def test_a_bound_on_lateness_drops_old_state_but_no_results(folder, make_job, ta
     job = make_job(folder, lateness=timedelta(days=1))
     assert state_rows_after(job, *map(weekly, tables)) == state_rows
     assert job.read().count() == (12 if isinstance(job, FailureAlerts) else 4)
+
+
+def test_a_bounded_monitor_closes_windows_forgets_ids_and_keeps_late_records(folder, monkeypatch):
+    feed, monitor = Feed(folder, "model_calls"), bounded_failure_shares(folder, timedelta(hours=12))
+    calls = [hotel_call(number, NOON + number * WEEK) for number in range(5)]
+    # The first is exactly as late as it may be; the second is later, and comes again in a batch of its own.
+    calls += [hotel_call(5 + over, calls[4]["started_at"] - timedelta(hours=12, microseconds=over)) for over in (0, 1)]
+
+    def crash(*_, **__):
+        raise RuntimeError("lost before the batch was committed")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
+        patch.setattr(monitor.open, "upsert", crash)
+        wait_for([monitor.start(feed.add(calls[0]))])
+    for batch in (calls[1:2], calls[2:4], calls[4:], calls[5:]):
+        wait_for([monitor.start(feed.add(*batch))])
+
+    records = [(call["call_id"], call["started_at"], "hotel", 0) for call in calls]
+    assert_same_rows(monitor.read(), bounded_windows(records, 15, 5))
+    assert rows_of(monitor.late.read().select(*calls[6])) == [tuple(calls[6].values())]
+    assert monitor.open.read().count() == 6
+    assert sorted(row.id for row in monitor.seen.read().collect()) == [4, 5, 6]

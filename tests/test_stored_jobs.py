@@ -5,17 +5,19 @@ import time
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadflow.agents.leads import lead_chain
 from leadflow.agents.tools import research_tools
 from leadflow.models import stand_ins
 from leadflow.models.stand_ins import LEAD_CHAIN
-from leadflow.plans.backfill import Backfill
+from leadflow.plans.backfill import Backfill, FirstCopies
+from leadflow.plans.erasure import person_erasure
 from leadflow.plans.master_data import CrmMirror, LeadMaster
 from leadflow.sources.tables import Tables
 from leadflow.streaming.lead_files import LeadFileLoader
 from leadflow.streaming.runtime import wait_for
-from tests.brute_force import EXPECTED
+from tests.brute_force import EXPECTED, Data, erasure
 from tests.support import NOON, assert_same_rows, frame, lead, message, rows_of
 
 NEXT_NOON = NOON + timedelta(days=1)
@@ -45,11 +47,32 @@ def test_running_a_day_again_replaces_that_day_and_still_knows_the_copies_of_oth
         (5, "scoring: ConnectionError: overloaded", lead(5)["raw_data"]),
     ]
 
+    only_that_day = F.when(F.col("produced_at") == NEXT_NOON, F.col("raw_data")).otherwise(F.raise_error("message_id"))
+    history = history.withColumn("raw_data", only_that_day)
     backfill.run(history, lead_chain(LEAD_CHAIN, tools), NEXT_NOON.date(), NEXT_NOON.date())
     account = backfill.account().select("produced_on", "messages", "rejected", "duplicates", "nurture", "emails")
     assert sorted(rows_of(account)) == [(NOON.date(), 2, 1, 0, 1, 3), (NEXT_NOON.date(), 3, 0, 1, 2, 6)]
 
 
+def test_a_message_that_joins_a_known_day_is_taken_into_the_first_copies(spark, folder):
+    first_copies, known = FirstCopies(folder), [message(5, "a"), message(6, "b", NEXT_NOON)]
+    first_copies.update(frame(spark, *known))
+    history = frame(spark, *known, message(2, "b"), message(7, "a"))
+    first_copies.update(history)
+    marked = first_copies.marked(history).select("message_id", "is_first")
+    assert dict(marked.collect()) == {2: True, 5: True, 6: False, 7: False}
+
+
+def test_erasure_leaves_all_other_rows_and_nothing_more_to_erase(spark, folder, sample):
+    listed = Tables(spark, sample.folder).activities().where("activity_type = 'unsubscribe'")
+    gone = {(row.source_table, row.record_id) for row in person_erasure(spark, sample.folder, listed, folder.path).collect()}
+    assert {table for table, _ in gone} == set(erasure.TABLES)
+    for table in erasure.TABLES:
+        others = [row for row in sample.table(table) if (table, erasure.record_id(row)) not in gone]
+        assert sorted(map(repr, Data(folder.path).table(table))) == sorted(map(repr, others))
+    assert person_erasure(spark, folder.path, listed).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("make_table", "source", "query"),
     [(LeadMaster, "incoming_leads", "lead_master_upsert"), (CrmMirror, "crm_activities", "crm_change_merge")],

@@ -98,3 +98,24 @@ def test_messages_go_to_the_broker_as_keyless_text_that_every_replica_confirms(s
     messages.select.return_value.write.options.assert_called_once_with(
         **OPTIONS, **{"kafka.acks": "all"}, topic="campaigns"
     )
+
+
+def test_a_backlog_is_remembered_by_the_last_batch_of_each_stream(spark, folder):
+    topic, copy = FolderTopic(folder / "topic", "latest"), FolderTopic(folder / "copy")
+    for number in range(4):
+        if number == 3:
+            wait_for([relay(topic, copy, folder / "position")])
+        topic.publish(frame(spark, message(number, None)), f"agent-{number:010d}")
+    wait_for([relay(topic, copy, folder / "position")])
+    assert ids_in(copy) == [3]
+    assert (folder / "position/skipped-backlog").read_bytes() == b"agent-0000000002"
+
+
+def test_a_broker_topic_can_be_selected_by_name(spark):
+    session = MagicMock()
+    session.read.options.return_value.format("kafka").load.return_value = spark.createDataFrame(
+        [(0, 7, NOON, b"text")], "partition int, offset bigint, timestamp timestamp, value binary"
+    )
+    BrokerTopic(session, "leads", PROPERTIES).name_in_sql("broker_leads")
+    assert rows_of(spark.sql("SELECT message_id, raw_data FROM broker_leads")) == [(7, "text")]
+    session.read.options.assert_called_once_with(**OPTIONS, subscribe="leads", startingOffsets="earliest")
