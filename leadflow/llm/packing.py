@@ -94,7 +94,7 @@ def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np
         if not fits.any():
             number, room = number + 1, capacity
             continue
-        best = int((room @ weighted * fits).argmax())
+        best = int(((weighted * room[:, None]).sum(axis=0) * fits).argmax())
         order.append(best)
         bins.append(number)
         room = room - waiting[:, best]

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm.anchors import shared_seeds, winnow
-from leadflow.llm.arrays import Texts, integers, merged, nested, offsets_of, runs, structs, text_chunks, unnested
+from leadflow.llm.arrays import Texts, changes, integers, merged, nested, offsets_of, runs, structs, text_chunks, unnested
 from leadflow.llm.documents import KEY, intermediate_tables, keyed_texts, text_bytes, with_findings
 from leadflow.llm.external_memory import Workspace
 from leadflow.llm.induced_sorting import sort_suffixes
@@ -70,14 +70,14 @@ def remove_duplicate_spans(
         stretch = F.xxhash64("leader.id", "leader.version", F.expr(f"leader.position div {_STRETCH_BYTES}"))
         is_hot = F.col("picks") > max_picks
         group = F.when(is_hot | (F.col("picks") > _FEW_PICKS), F.col("anchor")).otherwise(stretch)
-        piece = F.struct(is_hot.cast("int").alias("is_hot"), group.alias("group"), "position", "windows")
+        piece = F.struct("position", "windows", group.alias("group"), is_hot.cast("int").alias("is_hot"))
         seeds = shared_seeds(texts.mapInArrow(search.seed, search.SEEDS), keep)
-        wanted = pinned(seeds.groupBy(*KEY).agg(F.collect_set(piece).alias("pieces")))
+        wanted = pinned(seeds.groupBy(*KEY).agg(F.sort_array(F.collect_set(piece)).alias("pieces")))
 
     with intermediate_tables(spark, "passages") as keep:
         passages = keep(texts.join(wanted, list(KEY)).mapInArrow(search.passages, search.PASSAGES))
         copies = before_fan_out(passages.where("is_hot = 0"), "group").groupBy("group", "text")
-        distinct = copies.agg(F.collect_list(F.struct(*KEY, "start")).alias("places")).sortWithinPartitions("group")
+        distinct = copies.agg(F.collect_set(F.struct(*KEY, "start")).alias("places")).sortWithinPartitions("group")
         spans = distinct.mapInArrow(search.repeats, search.SPANS)
         spans = spans.union(_counted_windows(passages.where("is_hot = 1"), window))
         findings = pinned(spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
@@ -95,7 +95,7 @@ def _mounted_shared_folder(spark: SparkSession) -> str | None:
 
 def _counted_windows(passages: DataFrame, window: int) -> DataFrame:
     """The repeated spans of passages, by aggregations that reduce copies before every shuffle."""
-    distinct = passages.groupBy("text").agg(F.count("*").alias("copies"))
+    distinct = passages.groupBy("text").agg(F.count_distinct(*KEY, "start").alias("copies"))
     offsets = distinct.select("*", F.explode(F.sequence(F.lit(0), F.length("text") - window)).alias("offset"))
     windows = offsets.select(
         F.md5("text").alias("passage"), "copies", "offset", F.expr(f"substring(text, offset + 1, {window}) AS bytes")
@@ -141,12 +141,15 @@ class _Search:
         )
 
     def passages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The text of each document's pieces, with those of one group united where they overlap."""
+        """The text of each document's pieces, with neighbours of one group united where they overlap.
+
+        No window may lie in two passages, or a shard that got both would take it for a repeat.
+        """
         for rows in (batch[some] for batch in batches for some in text_chunks(batch["text"])):
             texts = Texts.of(rows["text"])
             row, pieces = unnested(rows["pieces"])
-            is_hot, group, starts, windows = integers(pieces, "is_hot", "group", "position", "windows")
-            firsts, ends = merged(starts, starts + windows + self.window - 1, row, group, overlap=1)
+            starts, windows, group, is_hot = integers(pieces, "position", "windows", "group", "is_hot")
+            firsts, ends = merged(starts, starts + windows + self.window - 1, np.cumsum(changes(row, group)), overlap=1)
             row, starts = row[firsts], starts[firsts]
             passages = texts.cut(texts.offsets[row] + starts, texts.offsets[row] + ends).to_arrow()
             yield pa.record_batch(
