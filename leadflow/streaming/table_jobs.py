@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leadflow.agents.leads import CAMPAIGNS, INCOMING, RESEARCHED, SCORED, nurture_agent, outreach_agent, research_agent
 from leadflow.agents.prompts import DEFAULT_PRODUCT
 from leadflow.agents.spec import Agent
-from leadflow.agents.sql import campaign_step, register_scoring, register_step, research_step
+from leadflow.agents.sql import SqlSteps, campaign_step, register_scoring, register_step, research_step
 from leadflow.agents.tools import campaign_tools, research_tools
 from leadflow.functions.documents import elements, text_at
 from leadflow.functions.leads import lead_score, next_step
@@ -162,3 +162,28 @@ def email_campaigns_table_job(
         text_at("doc", "emails[0].body").alias("body"),
         "payload",
     )
+
+
+def outreach_between_topics(
+    tables: Tables, scored: Topic, campaigns: Topic, model: Model = stand_in(stand_ins.outreach)
+) -> DataFrame:
+    """Name two topics ``scored_topic`` and ``campaign_topic``, and insert the outreach for the first into the second.
+
+    Returns, for each text that the second then holds, its first email and its number of ``messages``. Only the text
+    is relied on, so the topics may be a broker's. Failures are not inserted, and both names last for the session.
+    """
+    agent = outreach_agent(model, campaign_tools(tables, with_person=False))
+    scored.name_in_sql("scored_topic")
+    written = SqlSteps(tables.spark, {"write_outreach": campaign_step(agent)}).sql(
+        f"SELECT * FROM write_outreach(TABLE(scored_topic)) WHERE status = '{OK}' AND raw_data <> ''"
+    )
+    campaigns.publish(written, f"sql-{unique_name()}")
+    campaigns.name_in_sql("campaign_topic")
+    return tables.spark.sql("""
+        SELECT get_json_object(raw_data, '$.emails[0].to') AS recipient,
+            get_json_object(raw_data, '$.emails[0].body') AS body,
+            count(*) AS messages,
+            raw_data
+        FROM campaign_topic
+        GROUP BY raw_data
+    """)
