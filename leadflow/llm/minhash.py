@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +39,8 @@ from leadflow.storage import pinned, unique_name
 
 # A pair at the threshold has signatures this many standard deviations worse than expected about once in 10**8 times.
 _SIGNATURE_SLACK = 6
+# Tables of buckets and links are far smaller than the texts. A file per shuffle partition would be mostly overhead.
+_NODES_PER_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -102,12 +105,13 @@ class MinHash:
         width = 4 * self.band_rows
         return F.array(*(F.xxhash64(F.lit(band), F.substring(signature, band * width + 1, width)) for band in range(self.bands)))
 
-    def signatures_agree(self, left: pa.Array, right: pa.Array) -> pa.Array:
+    def signatures_agree(self, left: Column, right: Column) -> Column:
         """Whether enough minima are equal for the pair to be worth confirming."""
         count, share = self.bands * self.band_rows, self.percent / 100
-        equal = Texts.of(left).data.view("<u4") == Texts.of(right).data.view("<u4")
+        starts = F.sequence(F.lit(1), F.lit(4 * count), F.lit(4))
+        equal = F.filter(starts, lambda at: F.substring(left, at, 4) == F.substring(right, at, 4))
         least = count * share - _SIGNATURE_SLACK * math.sqrt(count * share * (1 - share))
-        return pa.array(equal.reshape(-1, count).sum(axis=1) >= least)
+        return F.size(equal) >= least
 
     def sets_agree(self, left: pa.Array, right: pa.Array) -> pa.Array:
         """Whether two sorted sets reach the threshold."""
@@ -149,19 +153,24 @@ def _grouped(documents: DataFrame, settings: MinHash) -> DataFrame:
         sketches = keep(texts.select("node", sketch("text").alias("sketch")).select("node", "sketch.*"))
         equal_sets = sketches.where("size > 0").groupBy("high", "low")
         nodes = keep(equal_sets.agg(F.min("node").alias("node"), F.first("signature").alias("signature")))
-        members = keep(_bucket_members(nodes, settings, keep))
+        files = max(documents.sparkSession.sparkContext.defaultParallelism, nodes.count() // _NODES_PER_FILE)
 
+        def compact(rows: DataFrame) -> DataFrame:
+            return keep(rows.repartition(files))
+
+        members = compact(_bucket_members(nodes, settings, compact))
         involved = texts.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
         sets = keep(involved.select("node", F.arrow_udf(settings.shingles, "array<long>")("text").alias("shingles")))
 
         def links(pairs: DataFrame) -> DataFrame:
             likely = _passing(pairs.toDF("a", "b").distinct(), nodes.select("node", "signature"), settings.signatures_agree)
-            return keep(_passing(likely, sets, settings.sets_agree))
+            return compact(_passing(likely, sets, F.arrow_udf(settings.sets_agree, "boolean")))
 
-        roots = star_components(links(members.where("node <> centre").select("node", "centre")), keep)
-        missed = links(_across_components(_in_mixed_buckets(members, roots).join(sets, "node"), settings.percent, keep))
+        roots = star_components(links(members.where("node <> centre").select("node", "centre")), compact)
+        unsettled = compact(_in_mixed_buckets(members, roots)).join(sets, "node")
+        missed = links(_across_components(unsettled, settings.percent, compact))
         if not missed.isEmpty():
-            roots = star_components(roots.union(missed), keep)
+            roots = star_components(roots.union(missed), compact)
 
         by_set = _with_roots(nodes, roots).select("high", "low", "root")
         return pinned(lookup(sketches, by_set, "high", "low").selectExpr("node", "size", "coalesce(root, node) AS root"))
@@ -180,11 +189,11 @@ def _bucket_members(nodes: DataFrame, settings: MinHash, keep: Keep) -> DataFram
     return lookup(shared, centres, "bucket").drop("company")
 
 
-def _passing(pairs: DataFrame, values: DataFrame, test) -> DataFrame:
-    """The pairs of nodes ``a`` and ``b`` whose values, the second column of ``values``, pass an Arrow function."""
+def _passing(pairs: DataFrame, values: DataFrame, test: Callable[[Column, Column], Column]) -> DataFrame:
+    """The pairs of nodes ``a`` and ``b`` whose values, the second column of ``values``, pass a test."""
     for side in "ab":
         pairs = pairs.join(values.toDF(side, f"value_{side}"), side)
-    return pairs.where(F.arrow_udf(test, "boolean")("value_a", "value_b")).select("a", "b")
+    return pairs.where(test(F.col("value_a"), F.col("value_b"))).select("a", "b")
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
