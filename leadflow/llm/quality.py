@@ -8,6 +8,7 @@ the JVM. Fitting shuffles one count per bucket and task, and judging shuffles no
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 _ENDING_LENGTH = 2
+_POSITION_MASK = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
@@ -37,10 +39,13 @@ class NgramRatio:
         with little evidence has a ratio near one whatever the tables' sizes. If a table has no words, all do.
         """
         both = trusted.select("text", F.lit(0).alias("side")).union(raw.select("text", F.lit(1)))
+        grams = F.col("hash"), _joined(F.col("hash"), F.col("next"), 1), _ending_hash(F.col("word"))
         counted = (
             both.select("side", F.explode(F.array(words_of(F.col("text")))).alias("words"))
             .select("side", "words", F.posexplode("words").alias("at", "word"))
-            .select("side", F.explode(F.array(*_buckets(F.col("words"), F.col("at"), buckets))).alias("bucket"))
+            .withColumn("hash", F.xxhash64("word"))
+            .withColumn("next", F.expr("if(at + 1 < size(words), xxhash64(get(words, at + 1)), NULL)"))
+            .select("side", F.explode(F.array(*(F.pmod(gram, buckets) for gram in grams))).alias("bucket"))
             .groupBy("side", "bucket")
             .count()
         )
@@ -54,14 +59,19 @@ class NgramRatio:
 
     def score(self, words: Column) -> Column:
         """The log-likelihood ratio per word; 0 without words."""
+        return _with_hashes(words, self.score_hashed)
+
+    def score_hashed(self, words: Column, hashes: Column, pairs: Column) -> Column:
+        """The same, for a caller that has the hashes of the words and of their pairs already."""
         # One string that the optimizer folds into an array is far quicker to build than a literal per bucket.
         table = F.split(F.lit(",".join(f"{value:.4f}" for value in self.log_ratios)), ",").cast("array<double>")
 
         def summed(ratios: Column) -> Column:
-            def at_word(at: Column) -> Column:
-                return sum(ratios[bucket] for bucket in _buckets(words, at, len(self.log_ratios)))
+            def ratio(gram: Column) -> Column:
+                return ratios[F.pmod(gram, len(self.log_ratios))]
 
-            return total(indices(F.size(words)), at_word, "double")
+            endings = total(words, lambda word: ratio(_ending_hash(word)), "double")
+            return total(hashes, ratio, "double") + total(pairs, ratio, "double") + endings
 
         return let(table, summed) / F.greatest(F.size(words), F.lit(1))
 
@@ -80,14 +90,14 @@ def judge_quality(documents: DataFrame, model: NgramRatio, threshold: float = -1
     """
     text = F.coalesce(F.col("text"), F.lit(""))
 
-    def measured(words: Column) -> Column:
+    def measured(words: Column, hashes: Column, pairs: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
             sum(_occurrences(text, symbol) for symbol in SYMBOLS).cast("long").alias("n_symbols"),
             _duplicate_lines(text).cast("long").alias("n_dup_lines"),
-            _repeated_words(words).alias("n_repeat_words"),
-            model.score(words).alias("log_ratio"),
+            _repeated_words(hashes, pairs).alias("n_repeat_words"),
+            model.score_hashed(words, hashes, pairs).alias("log_ratio"),
         )
 
     def judged(counts: Column) -> Column:
@@ -95,17 +105,41 @@ def judge_quality(documents: DataFrame, model: NgramRatio, threshold: float = -1
         failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
         return counts.withField("base_failed", failed).withField("kept", ~failed & (counts["log_ratio"] >= threshold))
 
-    return with_fields(documents, let(let(words_of(text), measured), judged))
+    return with_fields(documents, let(_with_hashes(words_of(text), measured), judged))
+
+
+def _with_hashes(words: Column, body: Callable[[Column, Column, Column], Column]) -> Column:
+    """``body(words, hashes, pairs)``, with each word hashed once for all the n-grams that it is part of."""
+
+    def hashed(bound: Column) -> Column:
+        def paired(hashes: Column) -> Column:
+            return let(_extended(hashes, hashes, 1), lambda pairs: body(bound, hashes, pairs))
+
+        return let(F.transform(bound, lambda word: F.xxhash64(word)), paired)
 
+    return let(words, hashed)
 
-def _buckets(words: Column, at: Column, buckets: int) -> list[Column]:
-    """The buckets of the n-grams at one word: itself, the pair that it starts, and its last two characters.
+
+def _ending_hash(word: Column) -> Column:
+    """Beside words and their pairs, the n-grams are the last two characters of each word.
 
     Junk turns most words into unseen ones, which scatter evenly over the buckets; their endings do not.
     """
-    word = F.get(words, at)
-    grams = [(word,), (word, F.get(words, at + 1)), (F.substring(word, -_ENDING_LENGTH, _ENDING_LENGTH),)]
-    return [F.pmod(F.xxhash64(F.lit(kind), *gram), F.lit(buckets)).cast("int") for kind, gram in enumerate(grams)]
+    return F.hash(F.substring(word, -_ENDING_LENGTH, _ENDING_LENGTH))
+
+
+def _joined(head: Column, tail: Column, head_words: int) -> Column:
+    """The hash of a run of words from those of its two parts; the tail is null at the end of a text.
+
+    Each word's hash ends up shifted by its place, so two runs of five words collide at most once in 2**60 times.
+    """
+    return head.bitwiseXOR(F.shiftrightunsigned(F.coalesce(tail, F.lit(-1)), head_words))
+
+
+def _extended(heads: Column, tails: Column, head_words: int) -> Column:
+    """For each word, the hash of the run that it starts in ``heads`` and the run of ``tails`` that follows."""
+    following = F.slice(tails, head_words + 1, F.size(tails))
+    return F.zip_with(heads, following, lambda head, tail: _joined(head, tail, head_words))
 
 
 def _occurrences(text: Column, symbol: str) -> Column:
@@ -117,23 +151,37 @@ def _duplicate_lines(text: Column) -> Column:
     return let(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting by hash brings equal windows together; each then covers the words up to the next such window."""
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. Sorting the items must bring equal keys together."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
-    def starts_of_repeats(by_hash: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["hash"].isin(F.get(by_hash, at - 1)["hash"], F.get(by_hash, at + 1)["hash"])
+    return let(F.sort_array(items), among)
 
-        return F.sort_array(F.filter(by_hash, has_twin)["at"])
+
+def _repeated_words(hashes: Column, pairs: Column) -> Column:
+    """Each repeated window covers the words up to the next such window.
+
+    Numbers sort far faster than records, so windows are first sifted by half of their hash, packed with their position.
+    """
 
     def covered(starts: Column) -> Column:
         return total(indices(F.size(starts)), lambda at: F.least(F.get(starts, at + 1) - starts[at], width))
 
-    def counted(hashes: Column) -> Column:
-        windows = F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("at")))
-        repeated = let(let(F.sort_array(windows), starts_of_repeats), covered)
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), repeated).otherwise(0)
+    def counted(windows: Column) -> Column:
+        def unpacked(number: Column) -> Column:
+            at = number.bitwiseAND(_POSITION_MASK).cast("int")
+            return F.struct(windows[at].alias("hash"), at.alias("at"))
+
+        packed = F.transform(windows, lambda value, at: value.bitwiseAND(~_POSITION_MASK).bitwiseOR(at))
+        suspects = F.transform(_twins(packed, lambda number: number.bitwiseAND(~_POSITION_MASK)), unpacked)
+        repeated = let(F.sort_array(_twins(suspects, lambda window: window["hash"])["at"]), covered)
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
 
     width = F.lit(REPEAT_WINDOW)
-    starts = indices(F.size(words) - width + 1)
-    return let(F.transform(starts, lambda at: F.xxhash64(F.concat_ws(" ", F.slice(words, at + 1, width)))), counted)
+    fives = _extended(_extended(pairs, pairs, 2), hashes, 4)
+    return let(F.slice(fives, 1, F.greatest(F.size(hashes) - width + 1, F.lit(0))), counted)
