@@ -21,28 +21,32 @@ def star_components(edges: DataFrame, keep: Keep) -> DataFrame:
     """
     edges = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     while True:
-        edges = keep(_small_star(_large_star(edges)))
-        if _are_stars(edges):
+        neighbourhoods = keep(_neighbourhoods(edges))
+        if neighbourhoods.where("degree > 1").isEmpty():
             return edges
+        edges = keep(_small_star(keep(_large_star(edges, neighbourhoods))))
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+def joined_components(roots: DataFrame, bridges: DataFrame, keep: Keep) -> DataFrame:
+    """A result of ``star_components`` after more edges between its roots. Only those edges go through the passes."""
+    joined = star_components(bridges, keep)
+    moved = lookup(roots, joined.toDF("root", "least"), "root")
+    return keep(moved.selectExpr("node", "coalesce(least, root) AS root").union(joined))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has a smaller neighbour, with the ``least`` one and its ``degree``, which is 1 in a star."""
+    ends = edges.selectExpr("stack(2, node, root, root, root) AS (node, least)")
+    return ends.groupBy("node").agg(F.min("least").alias("least"), F.count("*").alias("degree")).where("least < node")
+
+
+def _large_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to the least of that node and its neighbours."""
-    moved = lookup(edges, _least_neighbours(edges).toDF("root", "least"), "root")
-    return moved.selectExpr("node", "coalesce(least, root) AS root").distinct()
+    moved = lookup(edges, neighbourhoods.selectExpr("node AS root", "least"), "root")
+    return moved.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link every node and its smaller neighbours to the least of them."""
-    moved = lookup(edges, _least_neighbours(edges), "node")
+    """Link every node and its smaller neighbours to the least of them, and drop repeated edges."""
+    moved = lookup(edges, edges.groupBy("node").agg(F.min("root").alias("least")), "node")
     return moved.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node that has a smaller neighbour has any other."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, is_larger)")
-    return ends.groupBy("node").agg(F.expr("any(is_larger) AND count(*) > 1 AS inner")).where("inner").isEmpty()

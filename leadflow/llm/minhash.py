@@ -12,7 +12,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,8 +30,8 @@ from leadflow.llm.arrays import (
     text_chunks,
     window_hashes,
 )
-from leadflow.llm.components import star_components
-from leadflow.llm.documents import NO_ID, Keep, intermediate_tables, key_columns, text_bytes, with_findings
+from leadflow.llm.components import joined_components, star_components
+from leadflow.llm.documents import NO_ID, Keep, intermediate_tables, key_columns, text_bytes
 from leadflow.operators.joins import lookup
 from leadflow.session import ship_library
 from leadflow.storage import pinned, unique_name
@@ -113,11 +112,10 @@ class MinHash:
         least = count * share - _SIGNATURE_SLACK * math.sqrt(count * share * (1 - share))
         return F.size(equal) >= least
 
-    def sets_agree(self, left: pa.Array, right: pa.Array) -> pa.Array:
-        """Whether two sorted sets reach the threshold."""
-        sets = zip(*(side.to_numpy(zero_copy_only=False) for side in (left, right)))
-        sizes = ((len(a) + len(b), np.count_nonzero(b.take(b.searchsorted(a), mode="clip") == a)) for a, b in sets)
-        return pa.array([100 * shared >= self.percent * (both - shared) for both, shared in sizes], pa.bool_())
+    def sets_agree(self, left: Column, right: Column) -> Column:
+        """Whether two sets reach the threshold. Their union is both sizes less their intersection."""
+        shared, both = F.size(F.array_intersect(left, right)), F.size(left).cast("long") + F.size(right)
+        return (100 + self.percent) * shared.cast("long") >= self.percent * both
 
 
 def near_duplicate_groups(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
@@ -151,26 +149,27 @@ def _grouped(documents: DataFrame, settings: MinHash) -> DataFrame:
     sketch = F.arrow_udf(settings.sketches, "size long, high long, low long, signature binary")
     with intermediate_tables(documents.sparkSession, "minhash") as keep:
         sketches = keep(texts.select("node", sketch("text").alias("sketch")).select("node", "sketch.*"))
-        equal_sets = sketches.where("size > 0").groupBy("high", "low")
-        nodes = keep(equal_sets.agg(F.min("node").alias("node"), F.first("signature").alias("signature")))
-        files = max(documents.sparkSession.sparkContext.defaultParallelism, nodes.count() // _NODES_PER_FILE)
+        files = max(documents.sparkSession.sparkContext.defaultParallelism, sketches.count() // _NODES_PER_FILE)
 
         def compact(rows: DataFrame) -> DataFrame:
-            return keep(rows.repartition(files))
+            return keep(rows.coalesce(files))
 
+        equal_sets = sketches.where("size > 0").groupBy("high", "low")
+        nodes = compact(equal_sets.agg(F.min("node").alias("node"), F.first("signature").alias("signature")))
         members = compact(_bucket_members(nodes, settings, compact))
-        involved = texts.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-        sets = keep(involved.select("node", F.arrow_udf(settings.shingles, "array<long>")("text").alias("shingles")))
-
-        def links(pairs: DataFrame) -> DataFrame:
-            likely = _passing(pairs.toDF("a", "b").distinct(), nodes.select("node", "signature"), settings.signatures_agree)
-            return compact(_passing(likely, sets, F.arrow_udf(settings.sets_agree, "boolean")))
-
-        roots = star_components(links(members.where("node <> centre").select("node", "centre")), compact)
-        unsettled = compact(_in_mixed_buckets(members, roots)).join(sets, "node")
-        missed = links(_across_components(unsettled, settings.percent, compact))
-        if not missed.isEmpty():
-            roots = star_components(roots.union(missed), compact)
+        signatures = nodes.select("node", "signature").join(members.select("node").distinct(), "node", "left_semi")
+        involved = texts.join(signatures, "node").dropDuplicates(["node"])
+        shingles = F.arrow_udf(settings.shingles, "array<long>")("text")
+        # A task holds a Python function's buffers for every partition that it reads, so these are not merged.
+        sets = keep(involved.repartition(files).select("node", "signature", shingles.alias("shingles")))
+
+        spokes = members.where("node <> centre").selectExpr("centre AS a", "node AS b").distinct()
+        roots = star_components(compact(_passing(spokes, sets, settings)), compact)
+        unsettled = compact(_in_mixed_buckets(members, roots, compact)).join(sets, "node")
+        suspects = compact(_across_components(unsettled, settings.percent, compact).distinct())
+        if not suspects.isEmpty():
+            bridges = compact(_passing(suspects, sets, settings).select("root_a", "root_b"))
+            roots = joined_components(roots, bridges, compact)
 
         by_set = _with_roots(nodes, roots).select("high", "low", "root")
         return pinned(lookup(sketches, by_set, "high", "low").selectExpr("node", "size", "coalesce(root, node) AS root"))
@@ -189,26 +188,30 @@ def _bucket_members(nodes: DataFrame, settings: MinHash, keep: Keep) -> DataFram
     return lookup(shared, centres, "bucket").drop("company")
 
 
-def _passing(pairs: DataFrame, values: DataFrame, test: Callable[[Column, Column], Column]) -> DataFrame:
-    """The pairs of nodes ``a`` and ``b`` whose values, the second column of ``values``, pass a test."""
-    for side in "ab":
-        pairs = pairs.join(values.toDF(side, f"value_{side}"), side)
-    return pairs.where(test(F.col("value_a"), F.col("value_b"))).select("a", "b")
+def _passing(pairs: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
+    """The pairs of nodes ``a`` and ``b`` whose signatures agree, and then their sets. Only those move a set."""
+    likely = (
+        pairs.join(sets.selectExpr("node AS a", "signature AS signature_a"), "a")
+        .join(sets.selectExpr("node AS b", "signature AS signature_b", "shingles AS set_b"), "b")
+        .where(settings.signatures_agree(F.col("signature_a"), F.col("signature_b")))
+        .join(sets.selectExpr("node AS a", "shingles AS set_a"), "a")
+    )
+    return likely.where(settings.sets_agree(F.col("set_a"), F.col("set_b"))).select(*pairs.columns)
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame, roots: DataFrame, keep: Keep) -> DataFrame:
     """Each ``node``, with its ``root``, that shares a bucket with another component and is not that bucket's centre."""
-    others = _with_roots(members.where("members > 2 AND node <> centre"), roots)
+    others = keep(_with_roots(members.where("members > 2 AND node <> centre").select("bucket", "node"), roots))
     is_mixed = others.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("is_mixed")).where("is_mixed")
     return lookup(others, is_mixed, "bucket", how="inner").select("node", "root").distinct()
 
 
 def _across_components(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
-    """Pairs of nodes with different roots, among them all that reach the threshold.
+    """Pairs of nodes ``a`` and ``b`` with different roots, among them all that reach the threshold.
 
     With every set ordered from rare to common, two sets share at most the ``rest`` of either from their first
     common shingle on. That bounds the size of a possible partner at each shingle, and rules most shingles out.
@@ -224,12 +227,13 @@ def _across_components(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
         .where(f"100 * rest >= {percent} * size")
         .selectExpr("shingle", "node", "root", "size", f"rest * {100 + percent} div {percent} - size AS largest")
     )
-    smallest = prefixes.groupBy("shingle").agg(F.min("size").alias("smallest"))
-    hopeful = lookup(prefixes, smallest, "shingle").where("smallest <= largest")
+    spread = prefixes.groupBy("shingle").agg(F.min("size").alias("smallest"), F.expr("min(root) <> max(root) AS is_mixed"))
+    hopeful = lookup(prefixes, spread.where("is_mixed"), "shingle", how="inner").where("smallest <= largest")
+    hopeful = keep(hopeful.select(*prefixes.columns))
     shares = hopeful.groupBy("shingle", "root").count()
     dominant = shares.groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("dominant"))
     entries = keep(lookup(hopeful, dominant, "shingle"))
     pairs = entries.where("root <> dominant").alias("a").join(entries.alias("b"), "shingle")
     return pairs.where(
         "(b.root = b.dominant OR a.root < b.root) AND a.size <= b.largest AND b.size <= a.largest"
-    ).select("a.node", "b.node")
+    ).selectExpr("a.node AS a", "b.node AS b", "a.root AS root_a", "b.root AS root_b")

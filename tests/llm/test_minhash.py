@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from leadflow.llm import minhash
-from leadflow.llm.components import star_components
+from leadflow.llm.components import joined_components, star_components
 from leadflow.llm.documents import intermediate_tables
 from leadflow.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
 from leadflow.llm.queries import minhash_near_dedup
@@ -31,6 +31,13 @@ def test_stars_find_the_least_node_of_a_chain_a_hub_and_random_edges(spark):
     assert found == sorted((node, root) for node, root in expected.items() if node != root)
 
 
+def test_edges_between_roots_join_their_components(spark):
+    roots = spark.createDataFrame([(2, 1), (4, 3), (5, 3), (9, 8)], "node int, root int")
+    bridges = spark.createDataFrame([(3, 6), (6, 3), (1, 6)], "a int, b int")
+    with intermediate_tables(spark, "test") as keep:
+        assert sorted(rows_of(joined_components(roots, bridges, keep))) == [*[(node, 1) for node in range(2, 7)], (9, 8)]
+
+
 def test_equal_minima_estimate_the_similarity_like_independent_draws():
     texts = [numbers(1000 * pair + shift, 1000 * pair + shift + 90) for pair in range(500) for shift in (0, 10)]
     signatures = MinHash(shingle_words=1).sketches(pa.array(texts)).field("signature").to_pylist()
