@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.documents import computed_once
 from leadflow.operators.frames import before_fan_out
 from leadflow.operators.joins import lookup
 from leadflow.operators.ranking import first_per_key, top_per_key
+from leadflow.storage import pinned
 
 # A text is cut into at most this many pieces: single characters for any ordinary name.
 _PIECES = 64
@@ -16,7 +17,10 @@ _MINIMA = 96
 # The 32 narrow bands join 98 % of the pairs with a similarity of 0.5. Where their buckets are crowded, the wider
 # ones still single out the closest sets.
 _BAND_WIDTHS = (3, 4, 6, 12)
-_KNOWN_PER_BUCKET = 3
+# These two decide how much work the exact search has and how it is divided, never what it finds.
+_GUESSES_PER_BUCKET = 3
+_SETS_PER_BLOCK = 2048
+_LEAST_SIMILARITY = 0.5
 
 
 def within_one_edit(probes: DataFrame, known: DataFrame) -> DataFrame:
@@ -58,30 +62,82 @@ def within_one_edit(probes: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def most_similar_set(probes: DataFrame, known: DataFrame) -> DataFrame:
-    """For each distinct ``probe`` set, its candidate ``known`` set of the highest Jaccard ``similarity`` from 0.5 on.
+    """For each distinct ``probe`` set, the ``known`` set of the highest Jaccard ``similarity``, if that is 0.5 or more.
 
-    The similarity is exact, but the search may miss a better set. Sets are sorted, non-empty arrays of any size, and
-    both inputs must be cheap to read more than once.
+    The result is that of comparing all pairs, with ties going to the set that sorts first. A quick guess gives each
+    probe a ``floor``, and an exact search then visits every known set that could reach it. Sets are sorted, non-empty
+    arrays of any size, and both inputs must be cheap to read more than once.
     """
-    pairs = similar_candidates(probes, known).join(_with_id(probes, "probe"), "probe_id")
-    pairs = lookup(pairs, _with_id(known, "known"), "known_id").select("probe", "known")
-    shared = F.size(F.array_intersect("probe", "known"))
-    scored = pairs.withColumn("similarity", shared / (F.size("probe") + F.size("known") - shared))
-    return first_per_key(scored.where("similarity >= 0.5"), ["probe"], [F.desc("similarity"), F.asc("known")])
+    guesses = similar_candidates(probes, known).join(_with_id(probes, "probe"), "probe_id")
+    guesses = _scored(lookup(guesses, _with_id(known, "known"), "known_id"))
+    reached = guesses.groupBy("probe_id").agg(F.max("similarity").alias("floor"))
+    floors = _with_id(probes, "probe").join(reached, "probe_id", "left")
+    floors = pinned(floors.withColumn("floor", F.greatest("floor", F.lit(_LEAST_SIMILARITY))))
+    pairs = _scored(_pairs_within_reach(floors, _with_id(known, "known"))).where("similarity >= floor")
+    return first_per_key(pairs.select("probe", "known", "similarity"), ["probe"], [F.desc("similarity"), F.asc("known")])
 
 
 def similar_candidates(probes: DataFrame, known: DataFrame) -> DataFrame:
     """The hashes, ``probe_id`` and ``known_id``, of sets that agree on a band of their MinHash signatures.
 
-    A bucket offers only a few of its known sets, chosen anew in each, so a probe has a bounded number of candidates
-    however many sets there are and however common an item is.
+    These are first guesses, which may lack the best set: a bucket offers only a few of its known sets, chosen anew in
+    each, so a probe has a bounded number of them however many sets there are and however common an item is.
     """
     draw = [F.xxhash64("bucket", "known_id")]
-    offered = top_per_key(_band_buckets(known, "known"), ["bucket"], draw, _KNOWN_PER_BUCKET)
+    offered = top_per_key(_band_buckets(known, "known"), ["bucket"], draw, _GUESSES_PER_BUCKET)
     pairs = lookup(_band_buckets(probes, "probe"), offered, "bucket", how="inner")
     return pairs.select("probe_id", "known_id").distinct()
 
 
+def _pairs_within_reach(probes: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs of sets, among them, at least once, every pair whose similarity reaches the probe's ``floor``.
+
+    This is a prefix filter. With the items of all sets in one order, rarest first, two sets share at most the ``rest``
+    that each has from their first common item on, so only their leading items need to be joined. The sets under one
+    item are cut into blocks on both sides, and every two blocks meet, which spreads a common item over many tasks.
+    """
+    uses = pinned(known.select(F.explode("known").alias("item")).groupBy("item").agg(F.count("*").alias("uses")))
+    asking = pinned(_leading_items(probes, "probe", uses, F.col("floor")))
+    offering = pinned(_leading_items(known, "known", uses, F.lit(_LEAST_SIMILARITY)))
+
+    def blocks(items: DataFrame, name: str) -> DataFrame:
+        return items.groupBy("item").agg(F.ceil(F.count("*") / _SETS_PER_BLOCK).alias(f"{name}_blocks"))
+
+    grid = blocks(asking, "probe").join(blocks(offering, "known"), "item")
+    cell = ["item", "probe_block", "known_block"]
+
+    def in_cells(items: DataFrame, sets: DataFrame, name: str, other: str) -> DataFrame:
+        placed = lookup(items, grid, "item", how="inner").join(sets, f"{name}_id").selectExpr(
+            *sets.columns,
+            "item",
+            f"rest AS {name}_rest",
+            f"size({name}) AS {name}_size",
+            f"aggregate({name}, 0L, (bits, one) -> bits | shiftleft(1L, int(pmod(xxhash64(one), 64)))) AS {name}_bits",
+            f"pmod({name}_id, {name}_blocks) AS {name}_block",
+            f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
+        )
+        return before_fan_out(placed, *cell)
+
+    # Each bit that only one of two sets has stands for at least one item that they do not share.
+    by_bits = "(probe_size + known_size - bit_count(probe_bits ^ known_bits)) div 2"
+    most_shared = f"least(probe_rest, known_rest, {by_bits})"
+    pairs = in_cells(asking, probes, "probe", "known").join(in_cells(offering, known, "known", "probe"), cell)
+    return pairs.where(f"{most_shared} / (probe_size + known_size - {most_shared}) >= floor")
+
+
+def _leading_items(sets: DataFrame, name: str, uses: DataFrame, floor: Column) -> DataFrame:
+    """Each ``item`` that, together with all more common ones, makes a ``rest`` of at least ``floor`` of its set."""
+    items = sets.select(f"{name}_id", F.size(name).alias("size"), floor.alias("floor"), F.explode(name).alias("item"))
+    rest = F.row_number().over(Window.partitionBy(f"{name}_id").orderBy(F.desc_nulls_last("uses"), "item"))
+    ranked = lookup(items, uses, "item").withColumn("rest", rest)
+    return ranked.where("rest / size >= floor").select(f"{name}_id", "item", "rest")
+
+
+def _scored(pairs: DataFrame) -> DataFrame:
+    counted = computed_once(pairs, "shared", F.size(F.array_intersect("probe", "known")))
+    return counted.withColumn("similarity", F.expr("shared / (size(probe) + size(known) - shared)"))
+
+
 def _with_id(sets: DataFrame, name: str) -> DataFrame:
     return sets.select(name, F.xxhash64(name).alias(f"{name}_id"))
 

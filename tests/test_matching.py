@@ -3,6 +3,7 @@
 import random
 from itertools import pairwise, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,45 @@ def test_nine_in_ten_sets_find_nearly_their_best_match_whatever_their_size(spark
     assert near_enough >= 0.9 * sum(similarity >= 0.5 for similarity in best.values()) > 300
 
 
+def independent_sets(count, smallest, largest, seed):
+    """Distinct sorted sets, in order, from 144 items of very unequal popularity."""
+    draw = np.random.default_rng(seed)
+    orders = np.argsort(draw.exponential(np.arange(1, 145), (count, 144)))
+    sizes = draw.integers(smallest, largest + 1, count)
+    return sorted({tuple(sorted(order[:size].tolist())) for order, size in zip(orders, sizes)})
+
+
+def best_matches(probes, known):
+    members = np.zeros((144, len(known)), np.int8)
+    for at, items in enumerate(known):
+        members[list(items), at] = 1
+    sizes = members.sum(axis=0)
+    for probe in probes:
+        shared = members[list(probe)].sum(axis=0)
+        similarities = shared / (len(probe) + sizes - shared)
+        if similarities.max() >= 0.5:
+            yield probe, known[similarities.argmax()], similarities.max()
+
+
+def matches_found(spark, probes, known):
+    found = most_similar_set(
+        column(spark, map(list, probes), "probe array<int>"), column(spark, map(list, known), "known array<int>")
+    )
+    return sorted((tuple(row.probe), tuple(row.known), row.similarity) for row in found.collect())
+
+
+def test_every_set_finds_its_best_match_among_twenty_thousand_with_popular_items(spark):
+    probes, known = independent_sets(600, 13, 13, 1), independent_sets(20_000, 13, 13, 2)
+    expected = list(best_matches(probes, known))
+    assert len(expected) > 300 and matches_found(spark, probes, known) == expected
+
+
+def test_sets_of_unequal_sizes_find_their_best_match_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr("leadflow.operators.similarity._SETS_PER_BLOCK", 16)
+    probes, known = independent_sets(600, 1, 90, 1), independent_sets(1000, 1, 90, 2)
+    assert matches_found(spark, probes, known) == list(best_matches(probes, known))
+
+
 def test_twice_the_sets_give_about_twice_the_candidates(spark):
     def candidates(count):
         probes, known = (map(sorted, related_sets(count, 13, 13, seed)) for seed in (1, 2))
