@@ -26,13 +26,15 @@ HASH_BITS = 32
 # Norms in one shard differ by at most this factor.
 _NORM_RANGE = 1.2
 _ROWS_AT_ONCE = 1024
+_DIMENSIONS_PER_BUCKET = 64
 
 
 class ForestSettings(NamedTuple):
     """More ``trees`` or a larger ``bucket_size`` raise recall and cost; larger shards lower both.
 
-    The defaults reach a recall of 0.9 on evenly spread directions in 64 dimensions, the hardest case of that size.
-    Clustered embeddings need far fewer trees.
+    The longer the vectors, the less a hyperplane tells near ones from far ones, so ``bucket_size`` counts once for
+    every 64 dimensions or part of them. The defaults then reach a recall of 0.9 on evenly spread directions, the
+    hardest case, where long vectors have most of each shard scored. Clustered embeddings need far fewer trees.
     """
 
     trees: int = 128
@@ -151,7 +153,8 @@ def _search(shard: pa.Table, block: pa.Table, count: int, settings: ForestSettin
     if len(shard) and len(block):
         ids, vectors, queries = shard["vec_id"].to_numpy(), _matrix(shard), _matrix(block)
         forest = PrefixForest(vectors, settings.trees, settings.seed)
-        candidates = forest.candidates(queries, max(settings.bucket_size, count + 1))
+        buckets = math.ceil(vectors.shape[1] / _DIMENSIONS_PER_BUCKET)
+        candidates = forest.candidates(queries, buckets * max(settings.bucket_size, count + 1))
         for query_id, query, rows in zip(block["vec_id"].to_numpy(), queries, candidates):
             rows = rows[ids[rows] != query_id]
             # Unlike a matrix product, this sums every row in the same order, so that equal vectors tie exactly.

@@ -42,6 +42,14 @@ def test_recall_is_at_least_nine_tenths(spark, shape):
         assert sorted(row.vec_id for row in result.where("query_id = 0").collect()) == list(range(3, 61, 3))
 
 
+@pytest.mark.parametrize("length", [64, 128, 384])
+def test_recall_holds_on_a_full_shard_whatever_the_length(spark, length):
+    vectors = np.random.default_rng(3).standard_normal((ForestSettings().shard_rows, length))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)}))
+    assert recall(nearest_neighbours(table, table.where("vec_id % 20 = 0"), 20), vectors, 20) >= 0.9
+
+
 def test_clustered_vectors_are_found_among_few_candidates():
     draw = np.random.default_rng(2)
     vectors = np.repeat(draw.standard_normal((100, 32)), 40, axis=0) + 0.1 * draw.standard_normal((4000, 32))
