@@ -31,13 +31,22 @@ DICTIONARY = """
 """.split()
 
 _SIGNS = r"(?:=>|:=|[:=])"
-# Only the value is matched, so that splitting a text at the matches leaves exactly what lies between them.
+_NAME = f"(?i:{'|'.join(CREDENTIAL_WORDS)})"
+_LONG_RUN = r"(?<![\w+/-])(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|[\w+/-]{20,}+={0,2})"
+# What leads from a setting's name, or from a URL's scheme, to the value. It may be of any length, which a look-behind
+# may not. The previous candidate, such as a long name, can reach into it; it then goes on from there (\G).
+_SETTING_LEAD = (
+    rf"""(?:(?<=[A-Za-z])(?=["']?\h*+[:=])(?<={_NAME})["']?\h*+{_SIGNS}"""
+    rf"""|\G(?<=(?:{_NAME}|\h){_SIGNS}|\h)>?)\h*+["']?"""
+)
+_URL_LEAD = rf"(?:(?<=://)|\G(?<=[\w-]))(?:(?!{_LONG_RUN})[\w.-])*+:"
+# A match is a value after its lead, if it has one. The leads are the pattern's only two groups.
 CANDIDATE = "|".join(
     (
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w\s+/=\\:,]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-        rf"""(?<=[:=>][ "']|[:=>] ["']|[:=>])(?<=(?i:{"|".join(CREDENTIAL_WORDS)})["']? ?{_SIGNS} ?["']?)[^\s"'`,;=>][^\s"'`,;]{{5,}}+""",
-        r"(?<=:)(?<=://[\w.-]{1,40}:)[^\s@/]{6,200}+(?=@)",
-        r"(?<![\w+/-])(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|[\w+/-]{20,}+={0,2})",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\w\s+/=\\:,]++|\b-\b)*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+        rf"""({_SETTING_LEAD})[^\s"'`,;=>][^\s"'`,;]{{5,}}+""",
+        rf"({_URL_LEAD})[^\s@/]{{6,200}}+(?=@)",
+        _LONG_RUN,
     )
 )
 NEIGHBOURHOOD = 40
@@ -91,7 +100,9 @@ def scan_secrets(
 
     def judged(values: Column, gaps: Column) -> Column:
         def finding(value: Column, at: Column) -> Column:
-            before, after = F.right(gaps[at], F.lit(NEIGHBOURHOOD)), F.left(gaps[at + 1], F.lit(NEIGHBOURHOOD))
+            # The blanks that align a setting must not push its name out of the neighbourhood.
+            unaligned = F.regexp_replace(gaps[at], r"\h+", " ")
+            before, after = F.right(unaligned, F.lit(NEIGHBOURHOOD)), F.left(gaps[at + 1], F.lit(NEIGHBOURHOOD))
             return forest.votes(_features(value, before, after, path))
 
         return let(F.transform(values, finding), lambda scores: reported(values, gaps, scores))
@@ -111,13 +122,23 @@ def scan_secrets(
             F.filter(spans, lambda found: found["score"] >= threshold).alias("secrets"),
         )
 
-    def scanned(gaps: Column) -> Column:
-        values = F.when(F.size(gaps) > 1, F.regexp_extract_all(text, F.lit(CANDIDATE), 0)).otherwise(F.array())
-        return let(values, lambda found: judged(found, gaps))
+    def scanned(unmatched: Column) -> Column:
+        def matched(group: int) -> Column:
+            return F.when(F.size(unmatched) > 1, F.regexp_extract_all(text, F.lit(CANDIDATE), group)).otherwise(F.array())
+
+        def parted(leads: Column) -> Column:
+            values = F.zip_with(matched(0), leads, lambda match, lead: F.substr(match, F.length(lead) + 1))
+            return let(values, lambda found: let(_joined(unmatched, leads), lambda gaps: judged(found, gaps)))
+
+        return let(_joined(matched(1), matched(2)), parted)
 
     return with_fields(documents, let(F.split(text, CANDIDATE), scanned))
 
 
+def _joined(texts: Column, endings: Column) -> Column:
+    return F.zip_with(texts, endings, lambda text, ending: F.concat_ws("", text, ending))
+
+
 def _features(value: Column, before: Column, after: Column, path: Column) -> Column:
     length = F.greatest(F.length(value), F.lit(1))
     words = "|".join(sorted(DICTIONARY, key=len, reverse=True))
@@ -131,8 +152,8 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
         path.rlike(_any_word(SETTINGS_WORDS)),
         before.rlike(rf"(?i)(?:{'|'.join(CREDENTIAL_WORDS)})(?:_id| is)?\W*$"),
         before.rlike(rf"{_any_word(DIGEST_WORDS)}\W*$"),
-        before.rlike(r"://[\w.-]+:$"),
-        before.rlike(rf"""{_SIGNS} ?["']?$"""),
+        before.rlike(r"://[\w.-]*:$"),
+        before.rlike(rf"""{_SIGNS}\h*["']?$"""),
         F.concat_ws(" ", before, after).rlike(_any_word(SAMPLE_WORDS)),
     ]
     return F.array(*(F.coalesce(measure.cast("double"), F.lit(0.0)) for measure in measures))
