@@ -149,6 +149,10 @@ class SqlSteps:
         self._spark = prepare(spark)
         self._steps = {name.lower(): agent for name, agent in steps.items()}
 
+    def apply(self, step: str, query: str, view: str) -> None:
+        """Name a step's stored results for the rows of a query as ``view``. The query reaches Spark unchanged."""
+        register_step(self._spark, view, self._steps[step.lower()], self._spark.sql(query))
+
     def sql(self, statement: str) -> DataFrame:
         still_open = []
         for landmark in _LANDMARK.finditer(statement):

@@ -47,17 +47,20 @@ def run_campaigns(spark: SparkSession, leads: str, chain: LeadChain, name: str,
     """
     steps = lead_steps(spark, chain)
     researched, scored = f"{sql_name(name)}_researched", f"{name}_scored"
-    steps.sql(f"SELECT * FROM research_lead(TABLE({leads}\n))").createOrReplaceTempView(researched)
-    steps.sql(f"SELECT * FROM score_lead(TABLE({researched}))").createOrReplaceTempView(scored)
-    results = steps.sql(
+    outreach, nurture = f"{name}_outreach", f"{name}_nurture"
+    steps.apply("research_lead", leads, researched)
+    steps.apply("score_lead", f"SELECT * FROM {researched}", scored)
+    steps.apply("write_outreach", f"SELECT * FROM {scored}", outreach)
+    steps.apply("write_nurture", f"SELECT * FROM {scored}", nurture)
+    results = spark.sql(
         f"""
         SELECT message_id, first.raw_data AS researched, second.raw_data AS scored, third.raw_data AS campaign
         FROM {researched} AS first
         JOIN {scored} AS second USING (message_id)
         LEFT JOIN (
-            SELECT * FROM write_outreach(TABLE({scored})) WHERE status = 'ok'
+            SELECT * FROM {outreach} WHERE status = 'ok'
             UNION ALL
-            SELECT * FROM write_nurture(TABLE({scored})) WHERE status = 'ok'
+            SELECT * FROM {nurture} WHERE status = 'ok'
         ) AS third USING (message_id)
         """
     )

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leadflow.agents.leads import CAMPAIGNS, INCOMING, RESEARCHED, SCORED, nurture_agent, outreach_agent, research_agent
 from leadflow.agents.prompts import DEFAULT_PRODUCT
 from leadflow.agents.spec import Agent
-from leadflow.agents.sql import SqlSteps, campaign_step, register_scoring, register_step, research_step
+from leadflow.agents.sql import campaign_step, register_scoring, register_step, research_step
 from leadflow.agents.tools import campaign_tools, research_tools
 from leadflow.functions.documents import elements, text_at
 from leadflow.functions.leads import lead_score, next_step
@@ -174,9 +174,8 @@ def outreach_between_topics(
     """
     agent = outreach_agent(model, campaign_tools(tables, with_person=False))
     scored.name_in_sql("scored_topic")
-    written = SqlSteps(tables.spark, {"write_outreach": campaign_step(agent)}).sql(
-        f"SELECT * FROM write_outreach(TABLE(scored_topic)) WHERE status = '{OK}' AND raw_data <> ''"
-    )
+    register_step(tables.spark, "write_outreach", campaign_step(agent), "scored_topic")
+    written = tables.spark.sql(f"SELECT * FROM write_outreach WHERE status = '{OK}' AND raw_data <> ''")
     campaigns.publish(written, f"sql-{unique_name()}")
     campaigns.name_in_sql("campaign_topic")
     return tables.spark.sql("""
