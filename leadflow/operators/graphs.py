@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators.frames import union_all
 from leadflow.operators.joins import lookup
-from leadflow.storage import RunFolder, stored
+from leadflow.storage import RunFolder, pinned, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

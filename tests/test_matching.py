@@ -54,6 +54,12 @@ def test_paths_end_where_stepping_ends_and_circles_are_told_apart(spark):
     }
 
 
+def test_components_can_be_read_again_after_their_passes_are_gone(spark):
+    components = connected_components(spark.sql("SELECT 1 AS a, 2 AS b"))
+    for _ in range(2):
+        assert rows_of(components.selectExpr("count(node)", "count(DISTINCT component)")) == [(2, 1)]
+
+
 def test_no_pair_within_one_edit_is_missed_however_long_the_texts(spark):
     short = ["".join(letters) for length in range(1, 5) for letters in product("ab", repeat=length)]
     base = "".join(random.Random(3).choices("abc", k=150))
