@@ -60,6 +60,12 @@ def test_components_can_be_read_again_after_their_passes_are_gone(spark):
         assert rows_of(components.selectExpr("count(node)", "count(DISTINCT component)")) == [(2, 1)]
 
 
+def test_paths_can_be_read_again_after_their_passes_are_gone(spark):
+    paths = follow_to_end(spark.sql("SELECT * FROM VALUES (1, 2), (2, 3) AS links(node, target)"))
+    for _ in range(2):
+        assert rows_of(paths.orderBy("node")) == [(1, 3, 2, True), (2, 3, 1, True)]
+
+
 def test_no_pair_within_one_edit_is_missed_however_long_the_texts(spark):
     short = ["".join(letters) for length in range(1, 5) for letters in product("ab", repeat=length)]
     base = "".join(random.Random(3).choices("abc", k=150))
