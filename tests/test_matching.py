@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators.graphs import connected_components, follow_to_end
 from leadflow.operators.similarity import most_similar_set, similar_candidates, within_one_edit
+from leadflow.plans.matching import contact_identity_clusters
 from leadflow.storage import pinned
 from tests.support import rows_of
 
@@ -66,6 +67,17 @@ def test_paths_can_be_read_again_after_their_passes_are_gone(spark):
         assert rows_of(paths.orderBy("node")) == [(1, 3, 2, True), (2, 3, 1, True)]
 
 
+def test_addresses_that_share_contacts_are_one_person(spark, make_tables):
+    # The addresses are made up for the test.
+    a, b, c, alone = (f"{name}@firm.example" for name in "abcd")
+    activities = [
+        {"activity_id": number, "revision": 1, "is_deleted": False, "contact_id": contact, "email": email}
+        for number, (contact, email) in enumerate([(1, a), (1, b), (2, b), (2, c), (None, c), (None, alone)])
+    ]
+    people = contact_identity_clusters(spark, make_tables(crm_activities=activities).folder)
+    assert sorted(rows_of(people)) == [(a, a, 3, 2, 5), (b, a, 3, 2, 5), (c, a, 3, 2, 5), (alone, alone, 1, 0, 1)]
+
+
 def test_no_pair_within_one_edit_is_missed_however_long_the_texts(spark):
     short = ["".join(letters) for length in range(1, 5) for letters in product("ab", repeat=length)]
     base = "".join(random.Random(3).choices("abc", k=150))
