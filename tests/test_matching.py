@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators.graphs import connected_components, follow_to_end
 from leadflow.operators.similarity import most_similar_set, similar_candidates, within_one_edit
-from leadflow.plans.matching import contact_identity_clusters
+from leadflow.plans.matching import contact_identity_clusters, website_redirect_resolution
 from leadflow.storage import pinned
 from tests.support import rows_of
 
@@ -78,6 +78,23 @@ def test_addresses_that_share_contacts_are_one_person(spark, make_tables):
     assert sorted(rows_of(people)) == [(a, a, 3, 2, 5), (b, a, 3, 2, 5), (c, a, 3, 2, 5), (alone, alone, 1, 0, 1)]
 
 
+def test_redirects_end_at_a_page_nowhere_or_in_a_loop(spark, make_tables):
+    # The hosts are made up for the test.
+    redirects = {"a.example": "b.example", "b.example": "c.example", "d.example": "x.example", "e.example": "e.example"}
+    pages = [
+        {"page_id": number, "url": f"https://{host}/", "http_status": 301, "redirect_url": f"https://{target}/"}
+        for number, (host, target) in enumerate(redirects.items())
+    ]
+    pages.append({"page_id": 9, "url": "https://c.example/", "http_status": 200})
+    assert sorted(rows_of(website_redirect_resolution(spark, make_tables(company_pages=pages).folder))) == [
+        ("a.example", "resolved", "c.example", 9, 2),
+        ("b.example", "resolved", "c.example", 9, 1),
+        ("c.example", "resolved", "c.example", 9, 0),
+        ("d.example", "dead_end", None, None, None),
+        ("e.example", "loop", None, None, None),
+    ]
+
+
 def test_no_pair_within_one_edit_is_missed_however_long_the_texts(spark):
     short = ["".join(letters) for length in range(1, 5) for letters in product("ab", repeat=length)]
     base = "".join(random.Random(3).choices("abc", k=150))
