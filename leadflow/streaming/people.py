@@ -136,7 +136,11 @@ class CampaignCooldown:
             people = people.where("has_more").drop("has_more")
             if people.isEmpty():
                 return union_all(settled).drop("has_more")
-            with_sends = lookup(leads, people, "email", how="inner")
+            # Spark underrates a checkpointed batch, and would broadcast its leads through the driver in every pass.
+            busy = people.hint("merge")
+            if len(settled) == 1:
+                leads = pinned(lookup(leads, busy, "email", how="left_semi"))
+            with_sends = lookup(leads, busy, "email", how="inner")
             still_open = with_sends.where(self._may_follow(F.col("sends"), F.col("lead"))).drop("sends")
 
 

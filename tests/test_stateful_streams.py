@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from leadflow.session import SHUFFLE_PARTITIONS, overridden
 from leadflow.sources.outputs import AppendTable, UpsertTable
 from leadflow.sources.tables import SCHEMAS
-from leadflow.storage import unique_name
+from leadflow.storage import pinned, unique_name
 from leadflow.streaming.deduplication import RedeliveryFilter
 from leadflow.streaming.lateness import bounded_failure_shares
 from leadflow.streaming.monitors import FailureAlerts, ReplyTracker, RouteCounts
@@ -18,7 +18,7 @@ from leadflow.streaming.preview import RoutePreview
 from leadflow.streaming.runtime import wait_for
 from tests.brute_force import EXPECTED
 from tests.brute_force.streams import bounded_windows
-from tests.support import NOON, assert_same_rows, lead, message, minutes, rows_of
+from tests.support import NOON, assert_same_rows, final_plan, lead, message, minutes, rows_of
 
 WEEK = timedelta(hours=168)
 
@@ -104,6 +104,21 @@ def test_a_flood_from_one_person_starts_one_campaign_a_week(folder):
     assert blocked_by == {number: number // 100 * 100 if number % 100 else None for number in range(300)}
 
 
+def test_further_passes_of_the_cooldown_broadcast_nothing(folder, monkeypatch):
+    plans = []
+
+    def noting(rows):
+        plans.append(final_plan(rows))
+        return pinned(rows)
+
+    monkeypatch.setattr("leadflow.streaming.people.pinned", noting)
+    weekly = [lead(number, NOON + number * WEEK, "Nurture", email="shared@firm.example") for number in range(5)]
+    cooldown = CampaignCooldown(folder, leads_per_pass=2)
+    wait_for([cooldown.start(Feed(folder, "scored_leads").add(*weekly, lead(9, step="Nurture")))])
+    assert rows_of(cooldown.read().select("decision")) == [("send",)] * 6
+    assert len(plans) > 3 and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_the_cooldown_holds_when_a_later_batch_has_lower_ids(folder):
     feed, cooldown = Feed(folder, "scored_leads"), CampaignCooldown(folder)
     for batch in ({9: NOON}, {1: NOON, 2: NOON + WEEK, 10: NOON + WEEK}):
