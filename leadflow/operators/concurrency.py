@@ -5,7 +5,8 @@ from __future__ import annotations
 import threading
 import time
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import Any, NamedTuple
 
 from leadflow.models.base import ModelError
@@ -14,6 +15,8 @@ from leadflow.statuses import ERROR, OK, TIMEOUT
 _WATCH_INTERVAL_SECONDS = 0.005
 # A call counts as hung this long after its timeout, and a cancelled one gets as long again to end.
 _HUNG_AFTER_SECONDS = 30.0
+# How far each slot may work ahead of a slow call, whose outcome has to be handed on first.
+_CALLS_AHEAD_PER_SLOT = 100
 
 
 class Outcome(NamedTuple):
@@ -106,16 +109,25 @@ class CallPool:
 
     def map(self, arguments: Iterable[Any]) -> list[Outcome]:
         """The outcome for each argument, in the order of the arguments."""
-        calls = [_Call(argument) for argument in arguments]
-        self.waiting.extend(calls)
-        for call in calls:
+        return list(self.outcomes(arguments))
+
+    def outcomes(self, arguments: Iterable[Any]) -> Iterator[Outcome]:
+        """As :meth:`map`, but one at a time, holding only a bounded number of arguments and outcomes."""
+        coming, calls = map(_Call, arguments), deque()
+        while True:
+            for call in islice(coming, self._limit * _CALLS_AHEAD_PER_SLOT - len(calls)):
+                calls.append(call)
+                self.waiting.append(call)
+            if not calls:
+                return
+            call = calls.popleft()
             while not call.outcomes:
                 self._expire_calls()
                 if self._all_hang():
                     self._free_slots()
                 self._fill_slots()
                 time.sleep(_WATCH_INTERVAL_SECONDS)
-        return [call.outcomes[0] for call in calls]
+            yield call.outcomes[0]
 
     def _calls_older_than(self, seconds: float) -> list[_Call]:
         return [call for slot in self._slots if (call := slot.call) and call.seconds() > seconds]

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import batched
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -39,6 +40,9 @@ RESPONSE_TYPE = (
     f"struct<status:string,reply:string,error:string,requests:{TOOL_CALLS_TYPE},transcript:string,call:{CALL_TYPE}>"
 )
 
+# As Python objects, conversations take many times their size in Arrow, so only this many are converted at once.
+_ROWS_PER_SLICE = 250
+
 
 class _Response(NamedTuple):
     status: str
@@ -86,9 +90,10 @@ def model_function(
         pool = CallPool(partial(call, client), model.max_in_flight, model.timeout, cancel=getattr(client, "cancel", None))
         try:
             for batch in batches:
-                rows = list(zip(*[field.to_numpy(zero_copy_only=False) for field in batch.flatten()]))
-                made = (_response(outcome, logged) for outcome in pool.map(row for row in rows if row[0] is not None))
-                yield pa.array([_Response(SKIPPED) if row[0] is None else next(made) for row in rows], arrow_type)
+                outcomes = pool.outcomes(row for row in _rows_of(batch) if row[0] is not None)
+                made = (_response(outcome, logged) for outcome in outcomes)
+                for have_prompts in batched(batch.flatten()[0].is_valid().to_pylist(), _ROWS_PER_SLICE):
+                    yield pa.array([next(made) if asked else _Response(SKIPPED) for asked in have_prompts], arrow_type)
         finally:
             if hasattr(client, "close"):
                 client.close()
@@ -96,6 +101,11 @@ def model_function(
     return F.arrow_udf(call_model, response_type).asNondeterministic()
 
 
+def _rows_of(batch: pa.StructArray) -> Iterator[tuple]:
+    for start in range(0, len(batch), _ROWS_PER_SLICE):
+        yield from zip(*[field.to_pylist() for field in batch.slice(start, _ROWS_PER_SLICE).flatten()])
+
+
 def _response(outcome: Outcome, logged: bool) -> _Response:
     if outcome.status == OK:
         (response, (choices, *tokens)), http_status = outcome.value, 200

@@ -106,3 +106,10 @@ def test_no_failure_escapes_or_touches_another_call():
         ("error", "SystemExit: 3"),
         ("timeout", "no reply within 30 s"),
     ]
+
+
+def test_outcomes_come_in_order_while_most_arguments_are_still_unread():
+    arguments = iter(range(5000))
+    outcomes = CallPool(str, 2, 60).outcomes(arguments)
+    assert [next(outcomes).value for _ in range(700)] == list(map(str, range(700)))
+    assert next(arguments) <= 900

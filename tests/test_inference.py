@@ -81,6 +81,14 @@ def test_a_bad_call_or_response_harms_only_its_own_row(spark, call_log):
     assert by_prompt(result, "status", "reply") == expected
 
 
+def test_replies_stay_with_their_rows_across_long_runs_without_prompts(spark, call_log):
+    model = call_log.model(lambda request: request.turns[1]["content"], max_in_flight=2)
+    prompt = F.expr("if(id % 7 > 0 AND id % 1000 < 400, string(id), NULL)")
+    assert rows_of(predict(spark.range(0, 2000, 1, 1), model, prompt).select("id", "reply")) == [
+        (number, str(number) if number % 7 and number % 1000 < 400 else None) for number in range(2000)
+    ]
+
+
 def test_tasks_are_sized_by_calls(spark, call_log):
     cores, model = spark.sparkContext.defaultParallelism, call_log.model(str, calls_per_task=100)
     assert task_count(spark, model, 0) == task_count(spark, model, 10) == 1
