@@ -5,8 +5,8 @@ import weakref
 
 import pytest
 
-from leadflow.agents.leads import outreach_agent
-from leadflow.agents.sql import campaign_step
+from leadflow.agents.leads import outreach_agent, research_agent
+from leadflow.agents.sql import campaign_step, research_step
 from leadflow.agents.tools import crm_tool
 from leadflow.models.base import Choice, Model, ToolCall
 from leadflow.operators.tools import Toolbox
@@ -52,3 +52,8 @@ def assert_few_were_held(counts):
 def test_a_campaign_step_hands_replies_on_as_it_goes(spark, empty, leads, counting):
     step = campaign_step(outreach_agent(counting, Toolbox([crm_tool(Tables(spark, empty.folder))])))
     assert_few_were_held([json.loads(row.raw_data)["emails"][0] for row in step.process(leads).collect()])
+
+
+def test_the_research_step_hands_replies_on_as_it_goes(spark, empty, leads, counting):
+    step = research_step(research_agent(counting, Toolbox([crm_tool(Tables(spark, empty.folder))])))
+    assert_few_were_held([json.loads(row.raw_data)["context"] for row in step.process(leads).collect()])
