@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.storage import pinned
@@ -26,6 +26,11 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return rows.withColumn("_lookup_key", packed).join(right, "_lookup_key", how).drop("_lookup_key")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes beyond which a join shuffles a table; negative if it always does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def narrowed_to(table: DataFrame, wanted: DataFrame, *keys: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Drop rows of a large table that a small batch cannot match, before the table is shuffled.
 

@@ -20,7 +20,7 @@ from leadflow.functions.documents import text_at, with_json
 from leadflow.functions.text import mapped
 from leadflow.operators.buckets import among_keys, bucket_count, bucket_of, write_buckets
 from leadflow.operators.frames import union_all
-from leadflow.operators.joins import LARGE_TABLE_BYTES, lookup, narrowed_to
+from leadflow.operators.joins import LARGE_TABLE_BYTES, broadcast_limit, lookup, narrowed_to
 from leadflow.statuses import OK
 from leadflow.storage import Location, OwnFolder, RunFolder, draft_in, pinned
 
@@ -138,7 +138,10 @@ class _LookupTables:
             )
             is_needed = reduce(or_, folders, F.lit(False)) & among_keys(wanted, "key")
         rows = rows.where(is_needed).drop("bucket")
-        return narrowed_to(rows, wanted, "source", "key") if size > LARGE_TABLE_BYTES else rows
+        if size <= min(broadcast_limit(rows.sparkSession), LARGE_TABLE_BYTES):
+            return rows
+        # Left whole, the copy would be shuffled again for every batch. Sources share their keys, so each is sent once.
+        return narrowed_to(rows, wanted, "key")
 
     def _write(self) -> _Copy:
         rows = self._build()

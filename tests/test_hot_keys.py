@@ -151,6 +151,18 @@ def test_one_request_reads_one_bucket_of_one_source(spark, events, folder):
     assert re.search(r"PartitionFilters: \[.*source#\d+ = second.number.*bucket#\d+ = \d+.*EqualTo\(key,42\)", plan)
 
 
+def test_a_lookup_table_too_large_to_broadcast_is_narrowed_before_its_shuffle(spark, events, folder):
+    table = stored(events.selectExpr("string(id) AS key", "string(id) AS value"), folder / "table")
+    parts = [Lookup("number", lambda arguments: text_at(arguments, "key"), lambda: table)]
+    tools = Toolbox([Tool("get", "", ["key"], ["key"], parts)], timedelta(hours=1))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        found = tools.with_value(spark.range(-1, 300), "get.number", F.col("id").cast("string"))
+        plan = final_plan(found)
+    assert dict(found.collect()) == {-1: None} | {number: str(number) for number in range(300)}
+    between_shuffle_and_scan = plan.partition("FileScan")[0].rpartition("Exchange")[2]
+    assert "LeftSemi" in between_shuffle_and_scan
+
+
 def test_every_page_of_a_long_history_is_served_in_one_round(spark, make_tables, call_log):
     history = [
         {"activity_id": number, "revision": 1, "is_deleted": False, "email": "a@firm.example", "occurred_at": minutes(-number)}
