@@ -7,8 +7,9 @@ import pytest
 
 from leadflow.agents.leads import outreach_agent, research_agent
 from leadflow.agents.sql import campaign_step, research_step
-from leadflow.agents.tools import crm_tool
+from leadflow.agents.tools import crm_tool, paged_crm_tool
 from leadflow.models.base import Choice, Model, ToolCall
+from leadflow.operators.conversation import converse
 from leadflow.operators.tools import Toolbox
 from leadflow.sources.tables import Tables
 from tests.support import frame, lead
@@ -57,3 +58,8 @@ def test_a_campaign_step_hands_replies_on_as_it_goes(spark, empty, leads, counti
 def test_the_research_step_hands_replies_on_as_it_goes(spark, empty, leads, counting):
     step = research_step(research_agent(counting, Toolbox([crm_tool(Tables(spark, empty.folder))])))
     assert_few_were_held([json.loads(row.raw_data)["context"] for row in step.process(leads).collect()])
+
+
+def test_a_later_round_of_a_conversation_hands_replies_on_as_it_goes(spark, empty, leads, counting):
+    tools = Toolbox([paged_crm_tool(Tables(spark, empty.folder), page_size=3)])
+    assert_few_were_held([row.reply for row in converse(leads, counting, leads.raw_data, tools, 4).collect()])
