@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import Any
 
@@ -45,7 +46,7 @@ DEFAULT_SETTINGS = {
 
 _shipped_to: weakref.WeakSet = weakref.WeakSet()
 _shipping = threading.Lock()
-_overriding = threading.RLock()
+_overriding = ContextVar("overriding", default=threading.RLock())
 
 
 def build_session(
@@ -68,13 +69,16 @@ def prepare(spark: SparkSession) -> SparkSession:
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings for the length of a short block, one thread at a time."""
-    with _overriding:
+    with _overriding.get():
         before = {key: spark.conf.get(key, None) for key in settings}
+        # Actions that the block runs side by side take turns among themselves; waiting for the block would never end.
+        outer = _overriding.set(threading.RLock())
         try:
             for key, value in settings.items():
                 spark.conf.set(key, value)
             yield
         finally:
+            _overriding.reset(outer)
             for key, value in before.items():
                 if value is None:
                     spark.conf.unset(key)
@@ -86,7 +90,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time, in the caller's job group, and return their results."""
     first, *others = actions
     with ThreadPoolExecutor() as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in others]
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in others]
         return [first(), *[action.result() for action in running]]
 
 
