@@ -279,7 +279,8 @@ def test_the_call_log_holds_every_call_and_feeds_the_reports(spark, data, folder
     assert sum(day.calls for day in usage) == len(expected)
     assert sum(day.failed_calls for day in usage) == sum(call[2] == 429 for call in expected)
     assert sum(day.prompt_tokens for day in usage) == sum(call[3] or 0 for call in expected)
-    assert validate_tool_calls(spark, folder.path).count() == 2 * sum(call[6] is not None for call in expected)
+    verdicts = validate_tool_calls(spark, folder.path).collect()
+    assert sum(verdict.requests for verdict in verdicts) == 2 * sum(call[6] is not None for call in expected)
 
 
 def test_logging_changes_no_published_message(spark, odd, folder):
