@@ -6,9 +6,10 @@ Only what the model has to see crosses into Python. Prompts are built, and repli
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, chain, repeat
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -42,6 +43,9 @@ RESPONSE_TYPE = (
 
 # As Python objects, conversations take many times their size in Arrow, so only this many are converted at once.
 _ROWS_PER_SLICE = 250
+# A worker holds the Arrow batch that it works on while it reads the next, and Spark lets each grow to 64 MB.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1 << 20
 
 
 class _Response(NamedTuple):
@@ -69,8 +73,13 @@ def model_function(
     ``skipped``. If the conversation ``goes_on``, it also has the tool ``requests`` and the
     ``transcript`` for the next call, and if it is ``logged``, a record of the ``call``. The UDF is
     non-deterministic, so Catalyst never repeats it.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, it is given a small one. That
+    stays set, because Spark reads it only when the UDF runs.
     """
     ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
     response_type = DataType.fromDDL(RESPONSE_TYPE)
     arrow_type = to_arrow_type(response_type)
 
@@ -89,11 +98,10 @@ def model_function(
         client = model.connect()
         pool = CallPool(partial(call, client), model.max_in_flight, model.timeout, cancel=getattr(client, "cancel", None))
         try:
-            for batch in batches:
-                outcomes = pool.outcomes(row for row in _rows_of(batch) if row[0] is not None)
-                made = (_response(outcome, logged) for outcome in outcomes)
-                for have_prompts in batched(batch.flatten()[0].is_valid().to_pylist(), _ROWS_PER_SLICE):
-                    yield pa.array([next(made) if asked else _Response(SKIPPED) for asked in have_prompts], arrow_type)
+            # Calls go on across batches, so that no slot idles while the slowest call of a batch ends.
+            rows = chain.from_iterable(map(_rows_of, batches))
+            for responses in batched(_responses(pool, rows, logged), _ROWS_PER_SLICE):
+                yield pa.array(responses, arrow_type)
         finally:
             if hasattr(client, "close"):
                 client.close()
@@ -106,6 +114,21 @@ def _rows_of(batch: pa.StructArray) -> Iterator[tuple]:
         yield from zip(*[field.to_pylist() for field in batch.slice(start, _ROWS_PER_SLICE).flatten()])
 
 
+def _responses(pool: CallPool, rows: Iterable[tuple], logged: bool) -> Iterator[_Response]:
+    """The response for each row, in order. Rows without a prompt pass the pool by."""
+    have_prompts: deque[bool] = deque()
+
+    def has_prompt(row: tuple) -> bool:
+        have_prompts.append(row[0] is not None)
+        return have_prompts[-1]
+
+    for outcome in pool.outcomes(filter(has_prompt, rows)):
+        while not have_prompts.popleft():
+            yield _Response(SKIPPED)
+        yield _response(outcome, logged)
+    yield from repeat(_Response(SKIPPED), len(have_prompts))
+
+
 def _response(outcome: Outcome, logged: bool) -> _Response:
     if outcome.status == OK:
         (response, (choices, *tokens)), http_status = outcome.value, 200

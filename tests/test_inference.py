@@ -2,6 +2,7 @@
 
 import json
 import os
+import threading
 import time
 from collections import Counter
 from dataclasses import replace
@@ -11,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadflow.functions.documents import text_at
-from leadflow.models.base import Choice, ToolCall
+from leadflow.models.base import Choice, Model, ToolCall
 from leadflow.operators.cache import ReplyCache
 from leadflow.operators.conversation import converse, predict_with_tools
-from leadflow.operators.inference import predict, task_count
+from leadflow.operators.inference import BATCH_BYTES_SETTING, predict, task_count
 from leadflow.operators.retries import predict_with_retries
 from leadflow.operators.summary_tree import summarize
 from leadflow.operators.tools import Lookup, Tool, Toolbox
@@ -57,6 +58,33 @@ def test_a_client_is_opened_once_per_task_and_gets_the_limits(spark, call_log):
     } in call_log.requests
 
 
+def test_a_slow_call_does_not_hold_up_the_next_batch(spark):
+    def connect():
+        last_is_asked = threading.Event()
+
+        def answer(request):
+            prompt = request.turns[1]["content"]
+            if prompt == "17":
+                last_is_asked.set()
+            return prompt if prompt != "2" or last_is_asked.wait(10) else "held up"
+
+        return answer
+
+    prompt = F.expr("if(id IN (2, 3, 11, 17), string(id), NULL)")
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        rows = predict(spark.range(0, 30, 1, 1), Model("waiting", "waiting-1", connect), prompt).collect()
+    assert [(row.id, row.status, row.reply) for row in rows] == [
+        (number, "ok", str(number)) if number in (2, 3, 11, 17) else (number, "skipped", None) for number in range(30)
+    ]
+
+
+def test_a_session_keeps_its_own_limit_on_batches(spark, call_log):
+    with overridden(spark, {BATCH_BYTES_SETTING: "1b"}):
+        called = predict(prompts(spark, "a", None, "b"), call_log.model(lambda request: "fine"), F.col("prompt"))
+        assert by_prompt(called, "reply") == {"a": ("fine",), None: (None,), "b": ("fine",)}
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "1b"
+
+
 def test_a_bad_call_or_response_harms_only_its_own_row(spark, call_log):
     def answer(request):
         return {

@@ -1,8 +1,10 @@
 """A Python worker holds few conversations at a time, however many its task has. All leads and replies are made up."""
 
+import gc
 import json
 import weakref
 
+import pyarrow as pa
 import pytest
 
 from leadflow.agents.leads import outreach_agent, research_agent
@@ -15,6 +17,7 @@ from leadflow.sources.tables import Tables
 from tests.support import frame, lead
 
 LEADS = 1500
+LONG_TEXT = "x" * 20_000
 
 
 @pytest.fixture
@@ -46,6 +49,30 @@ def counting():
     return Model("counting", "counting-1", connect, max_in_flight=2, max_tasks=1)
 
 
+def weighing(tool_rounds):
+    """A model that uses a tool this often, and then tells the bytes of the largest Arrow array in its worker."""
+
+    def connect():
+        sizes = []
+
+        def answer(request):
+            if sum(turn["role"] == "tool" for turn in request.turns) < tool_rounds:
+                tool = request.tools[0]
+                arguments = json.dumps(dict.fromkeys(tool["parameters"]["required"], "1"))
+                return [Choice(tool_calls=[ToolCall("1", tool["name"], arguments)])]
+            if not sizes:
+                sizes.extend(held.nbytes for held in gc.get_objects() if type(held) is pa.StructArray)
+            return str(max(sizes))
+
+        return answer
+
+    return Model("weighing", "weighing-1", connect, max_in_flight=1, max_tasks=1)
+
+
+def assert_little_arrived_at_once(sizes):
+    assert len(sizes) == LEADS and len(LONG_TEXT) < max(map(int, sizes)) < LEADS * len(LONG_TEXT) / 10
+
+
 def assert_few_were_held(counts):
     assert len(counts) == LEADS and max(map(int, counts)) < LEADS / 5
 
@@ -63,3 +90,9 @@ def test_the_research_step_hands_replies_on_as_it_goes(spark, empty, leads, coun
 def test_a_later_round_of_a_conversation_hands_replies_on_as_it_goes(spark, empty, leads, counting):
     tools = Toolbox([paged_crm_tool(Tables(spark, empty.folder), page_size=3)])
     assert_few_were_held([row.reply for row in converse(leads, counting, leads.raw_data, tools, 4).collect()])
+
+
+def test_the_research_step_takes_long_forms_a_few_at_a_time(spark, empty):
+    leads = frame(spark, *[lead(number, project_description=LONG_TEXT) for number in range(LEADS)])
+    step = research_step(research_agent(weighing(1), Toolbox([crm_tool(Tables(spark, empty.folder))])))
+    assert_little_arrived_at_once([json.loads(row.raw_data)["context"] for row in step.process(leads).collect()])
