@@ -10,9 +10,11 @@ import pytest
 from leadflow.agents.leads import outreach_agent, research_agent
 from leadflow.agents.sql import campaign_step, research_step
 from leadflow.agents.tools import crm_tool, paged_crm_tool
+from leadflow.functions.documents import text_at
 from leadflow.models.base import Choice, Model, ToolCall
 from leadflow.operators.conversation import converse
-from leadflow.operators.tools import Toolbox
+from leadflow.operators.frames import no_rows
+from leadflow.operators.tools import Lookup, Tool, Toolbox
 from leadflow.sources.tables import Tables
 from tests.support import frame, lead
 
@@ -96,3 +98,12 @@ def test_the_research_step_takes_long_forms_a_few_at_a_time(spark, empty):
     leads = frame(spark, *[lead(number, project_description=LONG_TEXT) for number in range(LEADS)])
     step = research_step(research_agent(weighing(1), Toolbox([crm_tool(Tables(spark, empty.folder))])))
     assert_little_arrived_at_once([json.loads(row.raw_data)["context"] for row in step.process(leads).collect()])
+
+
+def test_conversations_that_grow_with_each_use_of_a_tool_arrive_a_few_at_a_time(spark, leads):
+    no_pages = no_rows(spark, "key string, value string")
+    page = Lookup("page", lambda arguments: text_at(arguments, "number"), lambda: no_pages, default=LONG_TEXT)
+    tools = Toolbox([Tool("get_page", "One long page.", ["number"], ["number"], [page])])
+    finished = converse(leads, weighing(2), leads.raw_data, tools, 4).select("tool_rounds", "reply").collect()
+    assert {row.tool_rounds for row in finished} == {2}
+    assert_little_arrived_at_once([row.reply for row in finished])
