@@ -140,9 +140,10 @@ class UpsertTable:
         state = self._state()
         if _is_among(checked_name(load), state.loads):
             return False
-        version, buckets = state.version + 1, bucket_count(rows.sparkSession, sum(p.size for p in state.pieces))
-        if buckets >= 2 * state.buckets:
-            merged = state.pieces
+        version, size = state.version + 1, sum(piece.size for piece in state.pieces)
+        if bucket_count(rows.sparkSession, size) > state.buckets:
+            # New buckets start half full, so the table can double before they outgrow their size.
+            buckets, merged = bucket_count(rows.sparkSession, 2 * size), state.pieces
         else:
             buckets, merged = state.buckets, self._due_for_merging(state.pieces)
             if merged and buckets > 1:
